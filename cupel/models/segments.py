@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.numbers import mean_and_deviation
 from cupel.workspace import materialize
 
+_MIN_TASKS = 8
 _USERS_PER_TASK = 250_000
 
 
@@ -36,10 +37,12 @@ def segment_users(users: DataFrame, segments: int = 4, seed: int = 1) -> DataFra
 
     placed, vector = _with_point(known), array_to_vector(F.col("point"))
     points = materialize(placed.groupBy("point").agg(F.count("*").alias("users")))
-    points = points.repartition(count // _USERS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    tasks = max(_MIN_TASKS, count // _USERS_PER_TASK)
+    points = points.repartition(tasks, "point").sortWithinPartitions("point")
     points = points.withColumn("features", vector)
     kmeans = KMeans(k=segments, seed=seed, weightCol="users", initSteps=4, maxIter=100, tol=1e-3)
-    model = kmeans.fit(points)
+    # The block solver fails when there are fewer points than segments.
+    model = kmeans.setSolver("row").fit(points)
 
     sizes = model.transform(points).groupBy("prediction").agg(F.sum("users").alias("users"))
     by_size = [row.prediction for row in sizes.orderBy(F.desc("users"), "prediction").take(segments)]

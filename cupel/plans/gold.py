@@ -11,7 +11,10 @@ from cupel.sources.tables import BY_DATE, Table
 _LAYOUT = {"daily": BY_DATE, "users": ()}
 
 # The event count and the amount that each gold table's rows hold.
-_MEASURES = {"daily": ("total_events", "total_revenue"), "users": ("total_orders", "lifetime_value")}
+_MEASURES = {
+    "daily": ("total_events", "total_revenue"),
+    "users": ("total_orders", "lifetime_value"),
+}
 
 
 def gold_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
@@ -21,13 +24,19 @@ def gold_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
 
 def read_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The rows of both gold tables."""
-    return {name: table.read() for name, table in gold_tables(spark, folder).items()}
+    tables = gold_tables(spark, folder)
+    # The folder names reveal no type if the only partition is that of null.
+    daily = tables["daily"].read().withColumn("event_date", F.col("event_date").cast("date"))
+    return {"daily": daily, "users": tables["users"].read()}
 
 
 def write_gold(folder: str, daily: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """Replace both gold tables and read them back."""
+    """Replace both gold tables and read them back. An empty table still tells its columns."""
     tables = gold_tables(daily.sparkSession, folder)
-    return {"daily": tables["daily"].replace(daily), "users": tables["users"].replace(users)}
+    written = {"daily": tables["daily"].replace(daily), "users": tables["users"].replace(users)}
+    if written["daily"].isEmpty():
+        tables["daily"].write_empty_partition(None, daily.schema)
+    return written
 
 
 def gold_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +48,16 @@ def gold_files(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, listings)
 
 
-def publish_gold(destination: str, daily: DataFrame, users: DataFrame) -> DataFrame:
-    """Make ``gold/`` at the destination hold exactly these rows, and measure what arrived.
+def publish_gold(spark: SparkSession, source: str, destination: str) -> DataFrame:
+    """Make ``gold/`` at the destination hold exactly the source's rows, and measure what arrived.
 
     The executors copy the rows, so the destination can be on any storage that Spark writes to.
     """
     folder = f"{destination}/gold"
-    published = write_gold(folder, daily, users)
-    arrived = gold_files(daily.sparkSession, folder)
+    if Table(spark, folder).uri() == Table(spark, source).uri():
+        raise ValueError(f"Publishing {source} onto itself would destroy it")
+    published = write_gold(folder, **read_gold(spark, source))
+    arrived = gold_files(spark, folder)
     for name, (events, amount) in _MEASURES.items():
         totals = published[name].agg(
             F.lit(name).alias("table_name"),

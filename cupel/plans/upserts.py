@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import average_of_cents
+from cupel.functions.times import instant
 from cupel.operators.cleaning import first_copies, with_event_date
 from cupel.operators.constraints import (
     DAILY_EVENTS,
@@ -31,83 +32,81 @@ def _set_aside(rows: DataFrame, root: str, load_no: int) -> None:
     table.replace_partitions(rows.withColumn("load_no", F.lit(load_no)))
 
 
-def _upsert_serving(
-    changes: DataFrame,
-    serving: ServingTable,
-    stored: Table,
-    keep: tuple[str, ...],
-    at: datetime | None,
+def _screen(
+    changes: DataFrame, table: ServingTable, root: str, load_no: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Upsert the acceptable changes and withdraw the other keys. Returns the table and those."""
-    checked = materialize(with_broken_rules(changes, serving))
-    accepted = conform_serving(checked.where(is_acceptable()), serving, at, keep)
+    """The changes that a serving table accepts, and those that it refuses, which are set aside."""
+    checked = materialize(with_broken_rules(changes, table))
     refused = checked.where(~is_acceptable())
-    stored.upsert(accepted, serving.key, withdrawn=refused)
-    return stored.read(accepted.schema), refused
+    _set_aside(refused, root, load_no)
+    return checked.where(is_acceptable()), refused
 
 
-def upsert_daily_events(
-    load: DataFrame, load_no: int, root: str, at: datetime | None = None
-) -> DataFrame:
+def upsert_daily_events(load: DataFrame, load_no: int, root: str, as_of: datetime) -> DataFrame:
     """Upsert the daily keys that a load of new, clean and flagged transactions touches.
 
     Distinct users cannot be added up over loads. So the few columns behind the measures are kept
     by date and load, and a touched key is recomputed from its own date alone, however old.
     """
-    spark = load.sparkSession
-    facts = load.select(*DAILY_KEY, "user_id", "amount", "is_anomaly", F.lit(load_no).alias("load_no"))
+    spark, of_this_load = load.sparkSession, F.col("load_no") == load_no
+    facts = load.select(*DAILY_KEY, "user_id", "amount", "is_anomaly")
+    facts = facts.withColumn("load_no", F.lit(load_no))
     history = Table(spark, f"{root}/daily_facts", (*BY_DATE, "load_no"))
     history.replace_partitions(facts)
 
-    of_this_load = F.col("load_no") == load_no
+    known = history.read(facts.schema)
     changes = (
-        history.read_partitions_of(history.read(facts.schema).where(of_this_load))
+        known.where(history.in_partitions(history.partitions_of(known.where(of_this_load))))
         .groupBy(*DAILY_KEY)
         .agg(
             *daily_measures(exact=True),
             F.min("load_no").alias("first_load"),
             F.max("load_no").alias("last_load"),
-            F.bool_or(of_this_load).alias("touched"),
         )
-        .where("touched")
-        .drop("touched")
+        .where(F.col("last_load") == load_no)
     )
+    accepted, refused = _screen(changes, DAILY_EVENTS, root, load_no)
+    rows = conform_serving(accepted, DAILY_EVENTS, as_of, keep=["first_load", "last_load"])
     stored = Table(spark, f"{root}/{DAILY_EVENTS.name}", BY_DATE)
-    table, refused = _upsert_serving(changes, DAILY_EVENTS, stored, ("first_load", "last_load"), at)
-    _set_aside(refused, root, load_no)
-    return table
+    stored.upsert(rows, DAILY_EVENTS.key, withdrawn=refused)
+    return stored.read(rows.schema)
 
 
-def upsert_user_profiles(
-    load: DataFrame, load_no: int, root: str, as_of: datetime, buckets: int = USER_BUCKETS
-) -> DataFrame:
-    """Add a load of new, clean transactions to the user profiles and refresh everyone's churn.
-
-    Running totals are kept apart from the profiles, in wider types, so that a user who is set aside
-    loses no history. ``updated_at`` moves only for users with new rows or a changed flag.
-    """
-    spark = load.sparkSession
-    deltas = materialize(with_user_bucket(user_summary(load, exact=True), buckets))
+def _add_to_user_totals(load: DataFrame, load_no: int, root: str, buckets: int) -> DataFrame:
+    """Every user's running totals, in types wide enough for users that the profiles refuse."""
     orders, value = F.sum("total_orders"), F.sum("lifetime_value")
-    combined = [
+    totals = [
         orders.alias("total_orders"),
         value.alias("lifetime_value"),
         average_of_cents(value, orders).alias("avg_order"),
         F.max("last_seen").alias("last_seen"),
     ]
-    ledger = Table(spark, f"{root}/user_totals", BY_BUCKET)
-    ledger.accumulate(deltas, USER_PROFILES.key, combined, load_no)
-    users = with_churn(ledger.read(ledger.accumulated_schema(deltas)), as_of)
+    deltas = materialize(with_user_bucket(user_summary(load, exact=True), buckets))
+    table = Table(load.sparkSession, f"{root}/user_totals", BY_BUCKET)
+    table.accumulate(deltas, USER_PROFILES.key, totals, load_no)
+    return table.read(table.accumulated_schema(deltas))
+
 
-    stored = Table(spark, f"{root}/{USER_PROFILES.name}", BY_BUCKET)
-    flags = stored.read(conform_serving(users, USER_PROFILES, keep=BY_BUCKET).schema).select(
-        "user_id", F.col("is_churned").alias("was_churned"), "updated_at"
+def upsert_user_profiles(
+    load: DataFrame, load_no: int, root: str, as_of: datetime, buckets: int = USER_BUCKETS
+) -> DataFrame:
+    """Add a load of new, clean transactions to the user profiles and refresh everyone's churn.
+
+    ``updated_at`` moves to ``as_of`` for users with new rows or a changed flag, and never back.
+    """
+    users = with_churn(_add_to_user_totals(load, load_no, root, buckets), as_of)
+    schema = conform_serving(users, USER_PROFILES, keep=BY_BUCKET).schema
+    stored = Table(load.sparkSession, f"{root}/{USER_PROFILES.name}", BY_BUCKET)
+    earlier = stored.read(schema).select(
+        "user_id", F.struct("is_churned", "updated_at").alias("old")
     )
-    differs = (F.col("last_load") == load_no) | (F.col("is_churned") != F.col("was_churned"))
-    changes = users.join(flags, "user_id", "left").where(differs).select(users.columns)
-    table, refused = _upsert_serving(changes, USER_PROFILES, stored, BY_BUCKET, as_of)
-    _set_aside(refused, root, load_no)
-    return table
+    differs = (F.col("last_load") == load_no) | (F.col("is_churned") != F.col("old.is_churned"))
+    not_newer = F.col("old").isNull() | (F.col("old.updated_at") <= instant(as_of))
+    changes = users.join(earlier, "user_id", "left").where(differs & not_newer).drop("old")
+    accepted, refused = _screen(changes, USER_PROFILES, root, load_no)
+    rows = conform_serving(accepted, USER_PROFILES, as_of, keep=BY_BUCKET)
+    stored.upsert(rows, USER_PROFILES.key, withdrawn=refused)
+    return stored.read(schema)
 
 
 def merge_transactions(load: DataFrame, load_no: int, root: str) -> DataFrame:

@@ -81,13 +81,16 @@ def serving_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_daily_events(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (NEW_YEAR,)
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (NEW_YEAR,),
+    as_of: datetime = PERIOD_END,
 ) -> DataFrame:
     """Backfill the daily serving table load by load, and say what the last did to each key."""
     clean = inputs.clean(spark, data_dir).select(*DAILY_KEY, "user_id", "amount", "arrived_at")
-    root = fresh_folder(spark, "daily-upserts")
+    root, ends = fresh_folder(spark, "daily-upserts"), [*cutoffs, as_of]
     for load_no, load in _loads(threshold_anomaly(materialize(clean)), cutoffs):
-        table = upserts.upsert_daily_events(load, load_no, root)
+        table = upserts.upsert_daily_events(load, load_no, root, as_of=ends[load_no - 1])
     action = (
         F.when(F.col("last_load") < load_no, "untouched")
         .when(F.col("first_load") == load_no, "inserted")

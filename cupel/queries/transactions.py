@@ -52,9 +52,9 @@ def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both gold tables, publish them to a second location and measure what arrived."""
-    layers = _layers(spark, data_dir)
-    written = gold.write_gold(fresh_folder(spark, "gold"), layers.daily, layers.users)
-    return gold.publish_gold(fresh_folder(spark, "published"), **written)
+    layers, source = _layers(spark, data_dir), fresh_folder(spark, "gold")
+    gold.write_gold(source, layers.daily, layers.users)
+    return gold.publish_gold(spark, source, fresh_folder(spark, "published"))
 
 
 def daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

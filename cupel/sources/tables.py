@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,8 @@ class Table:
         reader = self.spark.readStream.format(self.format).schema(schema)
         file_system, path = self._location()
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        source = f"{path.getParent()}/{{{path.getName()}}}" if file_system.isFile(path) else self.path
+        pattern = f"{path.getParent()}/{{{path.getName()}}}"
+        source = pattern if file_system.isFile(path) else self.path
         return reader.options(**{**FILES_OF_ANY_AGE, **options}).load(source)
 
     def files(self) -> DataFrame:
@@ -100,33 +102,34 @@ class Table:
         """A writer in the table's format and layout, for rows that are already well distributed."""
         return rows.write.format(self.format).partitionBy(*self.partition_by)
 
-    def _balanced_writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         """Rebalancing gives a small partition one file and splits a hot one over many tasks."""
-        return self.writer(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows)
+        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        self.writer(balanced).save(self.path, mode=mode, **options)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, so that partitions without new rows vanish, and read it back."""
-        self._balanced_writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
         return self.read(rows.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files."""
-        self._balanced_writer(rows).save(self.path, mode="append")
+        self._save(rows, "append")
 
-    def replace_partitions(self, rows: DataFrame, including: Collection = ()) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others alone.
 
-        Partitions named in ``including`` are replaced even if no row is left for them. The rows
-        may derive from the table itself: its files stay until all new ones are written.
+        The rows may derive from the table itself: its files stay until all new ones are written.
         """
-        vacated = set(including) - self.partitions_of(rows) if including else set()
-        if vacated and self.format not in _FOLDER_FORMATS:
-            raise ValueError(f"Cannot empty a partition of a {self.format} table by its folder")
-        self._balanced_writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
-        for value in vacated:
-            folder = f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
-            nothing = empty_frame(self.spark, rows.drop(*self.partition_by).schema)
-            nothing.write.save(f"{self.path}/{folder}", format=self.format, mode="overwrite")
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+
+    def write_empty_partition(self, value: date | int | None, schema: StructType) -> None:
+        """Replace one partition by a file with no rows, which a partitioned write never makes."""
+        if self.format not in _FOLDER_FORMATS:
+            raise ValueError(f"Cannot write a partition of a {self.format} table by its folder")
+        folder = f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}"
+        nothing = empty_frame(self.spark, schema).drop(*self.partition_by)
+        nothing.write.save(f"{self.path}/{folder}", format=self.format, mode="overwrite")
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
@@ -136,14 +139,22 @@ class Table:
         Only their partitions are rewritten. ``withdrawn`` holds the keys and partitions of further
         rows to take out, such as the old version of a row that moves to another partition.
         """
-        address = list(dict.fromkeys([*keys, self.partition_by[0]]))
-        touched = rows.select(address)
+        if not self.exists():
+            self.replace_partitions(rows)
+            return
+        stored, touched = self.read(rows.schema), rows.select(*keys)
+        receiving, shrinking = self.partitions_of(rows), set()
         if withdrawn is not None:
-            touched = touched.unionByName(withdrawn.select(address))
-        partitions = self.partitions_of(touched) if self.exists() else set()
-        stored = self.read(rows.schema).where(self.in_partitions(partitions))
-        merged = stored.join(touched, list(keys), "anti").unionByName(rows).select(rows.columns)
-        self.replace_partitions(merged, including=() if withdrawn is None else partitions)
+            touched = touched.unionByName(withdrawn.select(*keys))
+            shrinking = self.partitions_of(withdrawn) - receiving
+
+        def kept_in(partitions: set) -> DataFrame:
+            return stored.where(self.in_partitions(partitions)).join(touched, list(keys), "anti")
+
+        vacated = shrinking - self.partitions_of(kept_in(shrinking)) if shrinking else set()
+        self.replace_partitions(rows.unionByName(kept_in(receiving | shrinking)))
+        for value in vacated:
+            self.write_empty_partition(value, rows.schema)
 
     @staticmethod
     def accumulated_schema(deltas: DataFrame) -> StructType:
