@@ -5,19 +5,22 @@ table; every iteration is then one aggregation over it that returns a few number
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cupel.functions.numbers import sum_or_zero
 from cupel.operators.anomalies import AMOUNT_LIMIT, SIGMAS
-from cupel.workspace import materialize
+from cupel.workspace import staged
 
 _MIN_DEVIATION = 0.01
 
 
 def _amount_counts(clean: DataFrame) -> DataFrame:
-    return materialize(clean.groupBy("amount").agg(F.count("*").alias("rows")))
+    return clean.groupBy("amount").agg(F.count("*").alias("rows"))
 
 
 def _describe(counts: DataFrame) -> Row:
@@ -27,7 +30,7 @@ def _describe(counts: DataFrame) -> Row:
     mean = F.when(F.count("*") == 1, F.min(amount)).otherwise(average)
     centred = counts.withColumn("distance", amount - counts.agg(mean).scalar())
     return centred.agg(
-        F.sum(rows).alias("rows"),
+        sum_or_zero(rows).alias("rows"),
         F.min(amount).alias("least"),
         F.max(amount).alias("greatest"),
         mean.alias("mean"),
@@ -35,26 +38,31 @@ def _describe(counts: DataFrame) -> Row:
     ).first()
 
 
+def _clipping_passes(counts: DataFrame, sigmas: float) -> Iterator[tuple]:
+    """Rows, mean, deviation and removed rows of each pass, until one removes nothing."""
+    amount, kept = F.col("amount"), _describe(counts)
+    while kept.rows:
+        deviation = math.sqrt(kept.squares / (kept.rows - 1)) if kept.rows > 1 else None
+        reach, left = sigmas * (deviation or 0.0), kept
+        if max(kept.greatest - kept.mean, kept.mean - kept.least) > reach:
+            survivors = counts.where(amount.between(kept.least, kept.greatest))
+            left = _describe(survivors.where(F.abs(amount - kept.mean) <= reach))
+        yield kept.rows, kept.mean, deviation, kept.rows - left.rows
+        if left.rows == kept.rows:
+            return
+        kept = left
+
+
 def sigma_clipping(clean: DataFrame, sigmas: float = SIGMAS, max_passes: int = 50) -> DataFrame:
     """Apply the three-sigma rule again and again to what it left, until it removes nothing.
 
     The largest outliers inflate the deviation and so hide lesser ones. Returns one row per pass.
     """
-    counts, amount = _amount_counts(clean), F.col("amount")
-    passes = []
-    kept = _describe(counts)
-    while kept.rows and len(passes) < max_passes:
-        deviation = math.sqrt(kept.squares / (kept.rows - 1)) if kept.rows > 1 else None
-        reach = sigmas * (deviation or 0.0)
-        settled = max(kept.greatest - kept.mean, kept.mean - kept.least) <= reach
-        inside = amount.between(kept.least, kept.greatest) & (F.abs(amount - kept.mean) <= reach)
-        left = kept if settled else _describe(counts.where(inside))
-        passes.append((len(passes) + 1, kept.rows, kept.mean, deviation, kept.rows - (left.rows or 0)))
-        if settled:
-            break
-        kept = left
+    with staged(_amount_counts(clean)) as counts:
+        passes = islice(_clipping_passes(counts, sigmas), max_passes)
+        rows = [(number, *figures) for number, figures in enumerate(passes, start=1)]
     schema = "round_no int, rows_in long, amount_mean double, amount_stddev double, removed long"
-    return clean.sparkSession.createDataFrame(passes, schema)
+    return clean.sparkSession.createDataFrame(rows, schema)
 
 
 @dataclass(frozen=True)
@@ -97,22 +105,13 @@ def _expectation(counts: DataFrame, ordinary: _Normal, outlier: _Normal) -> Row:
     ).first()
 
 
-def amount_mixture(
-    clean: DataFrame,
-    split: float = AMOUNT_LIMIT,
-    tolerance: float = 1e-10,
-    max_iterations: int = 200,
-) -> DataFrame:
-    """Fit an ``ordinary`` and an ``outlier`` normal distribution by expectation-maximisation.
-
-    The fit starts from the amounts on either side of ``split``, and has no rows if one is empty.
-    """
-    schema = "component string, weight double, amount_mean double, amount_stddev double"
-    counts, is_small = _amount_counts(clean), F.col("amount") <= split
+def _fit_mixture(
+    counts: DataFrame, split: float, tolerance: float, max_iterations: int
+) -> dict[str, _Normal]:
+    is_small = F.col("amount") <= split
     sides = [_describe(counts.where(side)) for side in (is_small, ~is_small)]
     if not all(side.rows for side in sides):
-        return clean.sparkSession.createDataFrame([], schema)
-
+        return {}
     total = sum(side.rows for side in sides)
     ordinary, outlier = (
         _Normal.of(side.rows / total, side.mean, side.squares / side.rows) for side in sides
@@ -124,6 +123,21 @@ def amount_mixture(
             break
         likelihood = step.likelihood
         ordinary, outlier = ordinary.refit(step.ordinary, total), outlier.refit(step.outlier, total)
-    fits = {"ordinary": ordinary, "outlier": outlier}
+    return {"ordinary": ordinary, "outlier": outlier}
+
+
+def amount_mixture(
+    clean: DataFrame,
+    split: float = AMOUNT_LIMIT,
+    tolerance: float = 1e-10,
+    max_iterations: int = 200,
+) -> DataFrame:
+    """Fit an ``ordinary`` and an ``outlier`` normal distribution by expectation-maximisation.
+
+    The fit starts from the amounts on either side of ``split``, and has no rows if one is empty.
+    """
+    with staged(_amount_counts(clean)) as counts:
+        fits = _fit_mixture(counts, split, tolerance, max_iterations)
     rows = [(name, fit.weight, fit.mean, fit.deviation) for name, fit in fits.items()]
+    schema = "component string, weight double, amount_mean double, amount_stddev double"
     return clean.sparkSession.createDataFrame(rows, schema)

@@ -43,7 +43,8 @@ def revenue_forecast(
     fitted = (
         sales.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("revenue", F.coalesce(F.try_element_at("by_day", day), F.lit(0.0)))
-        .withColumns({"offset": day - F.avg(day).over(weekday), "level": F.avg(revenue).over(weekday)})
+        .withColumn("offset", day - F.avg(day).over(weekday))
+        .withColumn("level", F.avg(revenue).over(weekday))
         .withColumn("daily_trend", F.regr_slope(revenue - level, offset).over(series))
         .withColumn("rmse", F.sqrt(F.avg((revenue - level - slope * offset) ** 2).over(series)))
     )

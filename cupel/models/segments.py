@@ -27,7 +27,7 @@ def segment_users(users: DataFrame, segments: int = 4, seed: int = 1) -> DataFra
     """Give each user with a known idle time a ``segment``, numbered from 1 by falling size.
 
     Equal users are fitted as one weighted point, so that a crowd of them cannot take up several
-    starting centres. Points are laid out by their values alone, which with the seed fixes the start.
+    starting centres. Points are laid out by their values alone, so the seed fixes the start.
     """
     columns = ["user_id", "total_orders", "avg_order", "days_since_last"]
     known = materialize(users.where(F.col("days_since_last").isNotNull()).select(columns))
@@ -45,6 +45,7 @@ def segment_users(users: DataFrame, segments: int = 4, seed: int = 1) -> DataFra
     model = kmeans.setSolver("row").fit(points)
 
     sizes = model.transform(points).groupBy("prediction").agg(F.sum("users").alias("users"))
-    by_size = [row.prediction for row in sizes.orderBy(F.desc("users"), "prediction").take(segments)]
+    ranked = sizes.orderBy(F.desc("users"), "prediction").take(segments)
+    by_size = [row.prediction for row in ranked]
     segment = F.array_position(F.lit(by_size), F.col("prediction")).cast("int").alias("segment")
     return model.transform(placed.withColumn("features", vector)).select(*columns, segment)

@@ -17,7 +17,7 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 
 
 def alarm_measures(threshold: int = ALARM_FAILURES) -> list[Column]:
-    """Aggregates: the ``failed_tasks``, null if none were counted, and whether they raise the alarm."""
+    """Aggregates: the ``failed_tasks``, null if none were counted, and the alarm's state."""
     failed = F.sum("failed_tasks")
     return [
         failed.alias("failed_tasks"),

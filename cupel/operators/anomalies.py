@@ -38,8 +38,8 @@ def global_stats(events: DataFrame) -> DataFrame:
 def sigma_anomaly(events: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Add ``is_anomaly`` for amounts far from the mean of all amounts, in either direction.
 
-    The statistics reach the rows as a scalar subquery, so nothing is shuffled or joined. ``events``
-    is read twice, and had better be a stored table.
+    The statistics reach the rows as a scalar subquery, so nothing is joined. That subquery computes
+    the amounts of ``events`` a second time.
     """
     amount = F.col("amount")
     statistics = events.agg(mean_and_deviation(amount)).scalar()

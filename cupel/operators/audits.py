@@ -49,7 +49,7 @@ def duplicate_ids(events: DataFrame) -> DataFrame:
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:
-    """Per event date and band of delay, how many events came that late and when the last one did."""
+    """Per event date and band of delay, how many events came that late and when the last did."""
     delay = micros_between("timestamp", "arrived_at") / MICROS_PER_SECOND
     band = F.coalesce(
         F.when(delay < 0, "early"),

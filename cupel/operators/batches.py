@@ -72,7 +72,7 @@ def latency_quantiles(
 
 
 def hourly_throughput(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Per job and UTC hour: attempts, rows, speed, and batches that overran the trigger interval."""
+    """Per job and UTC hour: attempts, rows, speed, and batches that overran their interval."""
     rows, latency = F.col("input_rows"), F.when(_has_latency(), F.col("latency_s"))
     measured = rows.isNotNull() & _has_latency()
     speed = F.try_divide(F.sum(F.when(measured, rows)), F.sum(F.when(measured, latency)))
@@ -87,7 +87,7 @@ def hourly_throughput(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> Dat
 
 
 def replay_audit(log: DataFrame) -> DataFrame:
-    """Per job and checkpoint: batches that ran again, the rows they repeated, and gaps in the log."""
+    """Per job and checkpoint: replayed batches, the rows they repeated, and gaps in the log."""
     rows = F.coalesce("input_rows", F.lit(0))
     batches = log.groupBy("job_name", "checkpoint_id", "batch_id").agg(
         F.count("*").alias("tries"),

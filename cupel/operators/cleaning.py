@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import is_finite, parse_number
+from cupel.functions.numbers import finite_or_null, is_finite, parse_number
 from cupel.functions.times import instant, parse_timestamp, utc_date
 from cupel.operators.groups import Ordering, dedupe_by_key, with_group_measures
 from cupel.schemas import TRANSACTION_FIELDS
@@ -28,6 +28,11 @@ def type_records(records: DataFrame) -> DataFrame:
     )
 
 
+def with_finite_amounts(events: DataFrame) -> DataFrame:
+    """Turn NaN and infinite amounts into null, for totals over events that are not cleaned."""
+    return events.withColumn("amount", finite_or_null(F.col("amount")))
+
+
 def is_valid_transaction() -> Column:
     """Whether a row has a user and a finite amount above zero. Never null."""
     amount = F.col("amount")

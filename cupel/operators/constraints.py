@@ -13,9 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import finite_or_null
 from cupel.functions.times import instant, utc_date
-from cupel.operators.cleaning import with_event_date
+from cupel.operators.cleaning import with_event_date, with_finite_amounts
 from cupel.operators.revenue import total_and_average
 from cupel.schemas import DAILY_KEY
 
@@ -133,10 +132,9 @@ def constraint_violations(candidates: DataFrame, table: ServingTable) -> DataFra
 
 
 def monthly_append_violations(events: DataFrame) -> DataFrame:
-    """What would break if each month's uncleaned events were aggregated and appended as they are."""
-    loads = with_event_date(events).withColumns(
-        {"load": F.trunc(utc_date("arrived_at"), "month"), "amount": finite_or_null(F.col("amount"))}
-    )
+    """What would break if each month's raw events were aggregated and appended as they are."""
+    month = F.trunc(utc_date("arrived_at"), "month")
+    loads = with_event_date(with_finite_amounts(events)).withColumn("load", month)
 
     def violations(table: ServingTable, total: str) -> DataFrame:
         candidates = loads.groupBy("load", *table.key).agg(*total_and_average(total, exact=False))

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import finite_or_null
 from cupel.operators.batches import latency_histogram
+from cupel.operators.cleaning import with_finite_amounts
 from cupel.operators.lag import partition_lag, topic_lag
 from cupel.operators.traffic import active_users_now, anomalies_detected, events_processed
 
@@ -22,13 +22,12 @@ def _series(rows: DataFrame, metric: str, value: str) -> DataFrame:
 
 def health_metrics(events: DataFrame, batch_log: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per metric and set of labels. Labels that do not apply to a metric are null."""
-    amounts = events.withColumn("amount", finite_or_null(F.col("amount")))
     buckets = latency_histogram(batch_log, by=())
     overall = buckets.where(F.col("le") == "+Inf").drop("le")
     lags = topic_lag(partition_lag(readings)).where(F.col("partition_count") > 0)
     series = [
         _series(events_processed(events), "events_processed_total", "events_processed"),
-        _series(anomalies_detected(amounts), "anomalies_total", "anomalies"),
+        _series(anomalies_detected(with_finite_amounts(events)), "anomalies_total", "anomalies"),
         _series(buckets, "processing_latency_seconds_bucket", "bucket_count"),
         _series(overall, "processing_latency_seconds_sum", "latency_sum"),
         _series(overall, "processing_latency_seconds_count", "latency_count"),

@@ -40,7 +40,7 @@ _EPSILON = 1e-9
 
 
 def normalize_market(quotes: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """Bronze: every feed row with missing numbers as 0, its symbol in capitals, tier and direction."""
+    """Bronze: every feed row, labelled, with missing numbers as 0 and its symbol in capitals."""
     numbers = {name: finite_or_zero(F.col(field)) for field, name in FEED_NUMBERS.items()}
     labels = {
         "symbol": F.upper("symbol"),

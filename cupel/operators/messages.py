@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.json_text import is_json, parse_json
+from cupel.functions.json_text import KEEP_NULLS, is_json, parse_json
 from cupel.functions.numbers import finite_or_null
 from cupel.functions.times import MICROS_PER_SECOND, parse_timestamp
 from cupel.schemas import TRANSACTION_FIELDS, TRANSACTION_MESSAGE
@@ -49,7 +49,7 @@ def failing_messages(messages: DataFrame) -> DataFrame:
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """One message ``value`` per row: a JSON object of all seven fields, which ``parse_events`` reads.
+    """One message ``value`` per row: a JSON object of all seven fields.
 
     JSON has no NaN or infinity, so such amounts become null. The time is UTC text without a zone,
     with microseconds unless they are zero.
@@ -57,7 +57,7 @@ def encode_events(events: DataFrame) -> DataFrame:
     fields = F.struct(*TRANSACTION_FIELDS).withField("amount", finite_or_null(F.col("amount")))
 
     def as_json(time_format: str) -> Column:
-        options = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": time_format}
+        options = {**KEEP_NULLS, "timeZone": "UTC", "timestampFormat": time_format}
         return F.to_json(fields, options)
 
     on_the_second = F.unix_micros("timestamp") % MICROS_PER_SECOND == 0

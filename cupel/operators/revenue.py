@@ -1,5 +1,7 @@
 """The gold daily table and the revenue reports made from clean, flagged transactions."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +62,25 @@ def revenue_by_region(daily: DataFrame) -> DataFrame:
     return numbered(regions, [F.round("total_revenue", 2).desc(), "region"])
 
 
+def _rollup_levels() -> Column:
+    """A row's daily key with every choice of its parts blanked."""
+
+    def level(shown: tuple[bool, ...]) -> Column:
+        parts = zip(DAILY_KEY, shown, strict=True)
+        return F.struct(*[F.when(F.lit(show), F.col(name)).alias(name) for name, show in parts])
+
+    return F.array(*map(level, product((True, False), repeat=len(DAILY_KEY))))
+
+
 def revenue_rollup(silver: DataFrame) -> DataFrame:
     """The daily measures for all eight combinations of date, region and category.
 
-    A null key means "all", so rows with an incomplete key are left out. Averages and distinct users
-    are computed at each level, since they cannot be derived from the level below.
+    A null key means "all", so rows with an incomplete key are left out. A plain cube would shuffle
+    each event eight times to count distinct users. Here a user is first reduced to one row per
+    daily key, which bounds even the busiest, and those rows are counted for all levels in one task.
     """
-    # Reducing to one row per user and daily key first spares the cube eight copies of each event.
-    visits = (
+    sums = [F.sum(name).alias(name) for name in ("events", "revenue", "anomalies")]
+    per_level_and_user = (
         silver.where(has_daily_key())
         .groupBy(*DAILY_KEY, "user_id")
         .agg(
@@ -75,12 +88,16 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
             F.sum("amount").alias("revenue"),
             F.count_if("is_anomaly").alias("anomalies"),
         )
+        .repartition("user_id")
+        .select(F.inline(_rollup_levels()), "user_id", "events", "revenue", "anomalies")
+        .groupBy(*DAILY_KEY, "user_id")
+        .agg(*sums)
     )
-    return visits.cube(*DAILY_KEY).agg(
+    return per_level_and_user.groupBy(*DAILY_KEY).agg(
         F.sum("events").alias("total_events"),
         F.sum("revenue").alias("total_revenue"),
         (F.sum("revenue") / F.sum("events")).alias("avg_order"),
-        F.count_distinct("user_id").alias("unique_users"),
+        F.count("*").alias("unique_users"),
         F.sum("anomalies").alias("anomaly_count"),
     )
 

@@ -70,9 +70,9 @@ def heavy_users(events: DataFrame, share: float = 0.005, slack: float = 0.001) -
     One scan fills a frequent-items sketch, so no user is shuffled. The sketch errs by less than
     ``3.5 / counters`` of all events, which the number of counters keeps under half the slack.
     """
-    counters = math.ceil(8 / slack)
-    most_possible = math.ceil(1 / (share - slack))
-    sketch = F.call_function("approx_top_k", F.col("user_id"), F.lit(most_possible), F.lit(counters))
+    counters = F.lit(math.ceil(8 / slack))
+    most_possible = F.lit(math.ceil(1 / (share - slack)))
+    sketch = F.call_function("approx_top_k", F.col("user_id"), most_possible, counters)
     summary = events.where(F.col("user_id").isNotNull()).agg(
         sketch.alias("leaders"), F.count("*").alias("total_events")
     )

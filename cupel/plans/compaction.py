@@ -1,11 +1,11 @@
 """Rewriting the many small files that micro-batch appends leave in a partitioned table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.sources.tables import Table
-from cupel.workspace import fresh_folder, materialize
+from cupel.sources.tables import Partition, Table
+from cupel.workspace import materialize, staged
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -21,42 +21,35 @@ def _fingerprint(rows: DataFrame) -> tuple:
     return tuple(rows.agg(F.count("*"), checksum).first())
 
 
-def _layout(table: Table, schema: StructType) -> DataFrame:
+def _layout(table: Table) -> DataFrame:
     """``files`` and ``bytes`` per ``partition``, from the listing."""
-    field = schema[table.partition_by[0]]
     files = table.files()
-    value = F.col(field.name) if field.name in files.columns else F.lit(None)
-    return files.groupBy(value.cast(field.dataType).alias("partition")).agg(
+    partition = table.partition() if table.partition_by[0] in files.columns else F.lit(None)
+    return files.groupBy(partition.cast("string").alias("partition")).agg(
         F.count("*").alias("files"), F.sum("bytes").alias("bytes")
     )
 
 
-def _same_partition(column: str) -> Column:
-    return F.col(column).eqNullSafe(F.col("partition"))
-
-
 def _rewrite(table: Table, schema: StructType, plan: DataFrame) -> None:
-    """Give each partition in ``plan`` its ``wanted`` number of files."""
-    wanted = dict(plan.collect())
+    """Give each ``partition`` of the plan its ``wanted`` number of files."""
+    wanted: dict[Partition, int] = dict(plan.collect())
     if not wanted:
         return
-    spark, column, chosen = table.spark, table.partition_by[0], table.in_partitions(wanted)
-    before = table.read(schema).where(chosen)
-    expected = _fingerprint(before)
-
-    # Rows are dealt out by their place in the copy, so that identical ones spread too.
-    backup = Table(spark, fresh_folder(spark, "before-compaction"))
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    dealt = (
-        backup.replace(before)
-        .withColumn("_place", place)
-        .join(F.broadcast(plan), _same_partition(column))
-        .repartition(sum(wanted.values()), column, F.pmod("_place", "wanted"))
-    )
-    writer = table.writer(dealt.select(*schema.names))
-    writer.save(table.path, mode="overwrite", partitionOverwriteMode="dynamic")
-    if _fingerprint(table.read(schema).where(chosen)) != expected:
-        raise CompactionError(f"Rows of {table.path} changed; the originals are in {backup.path}")
+    chosen = table.in_partitions(wanted)
+    originals = table.read(schema).where(chosen)
+    expected = _fingerprint(originals)
+    with staged(originals) as backup:
+        # Rows are dealt out by their place in the backup, so that identical ones spread too.
+        dealt = (
+            backup.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+            .join(F.broadcast(plan), table.partition().eqNullSafe(plan["partition"]))
+            .repartition(sum(wanted.values()), plan["partition"], F.pmod("_place", plan["wanted"]))
+            .select([backup[name] for name in schema.names])
+        )
+        table.writer(dealt).save(table.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        if _fingerprint(table.read(schema).where(chosen)) != expected:
+            folder = backup.inputFiles()[0].rpartition("/")[0]
+            raise CompactionError(f"Rows of {table.path} changed; the originals are in {folder}")
 
 
 def compact_table(
@@ -68,11 +61,14 @@ def compact_table(
     Nothing else may write to the table meanwhile. Returns ``files_before`` and ``files_after`` for
     each partition. Only such lists of one row per partition are collected or broadcast.
     """
-    schema, column = schema or table.read().schema, table.partition_by[0]
-    before = materialize(_layout(table, schema))
+    schema = schema or table.read().schema
+    before = materialize(_layout(table))
     sized = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
     _rewrite(table, schema, sized.where("files > wanted").select("partition", "wanted"))
-    counts = before.select(F.col("partition").alias(column), F.col("files").alias("files_before"))
-    return counts.join(_layout(table, schema), _same_partition(column)).select(
-        column, "files_before", F.col("files").alias("files_after")
+
+    after, field = _layout(table), schema[table.partition_by[0]]
+    return before.join(after, before["partition"].eqNullSafe(after["partition"])).select(
+        before["partition"].cast(field.dataType).alias(field.name),
+        before["files"].alias("files_before"),
+        after["files"].alias("files_after"),
     )

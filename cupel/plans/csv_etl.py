@@ -15,7 +15,7 @@ from cupel.plans.gold import write_gold
 from cupel.sources.csv_files import read_csv_records, stream_csv_records
 from cupel.sources.tables import Table
 from cupel.streaming.sinks import StreamOutput, append_stream
-from cupel.workspace import materialize
+from cupel.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -34,8 +34,8 @@ def run_batch_etl(spark: SparkSession, job_name: str, raw: str, gold: str) -> di
 
     The files are parsed and deduplicated once, and both tables come from that one result.
     """
-    clean = materialize(clean_records(read_csv_records(spark, raw)).drop("id", "event_type"))
-    tables = _build_gold(clean, gold)
+    with staged(clean_records(read_csv_records(spark, raw)).drop("id", "event_type")) as clean:
+        tables = _build_gold(clean, gold)
     for name, rows in tables.items():
         logger.info("%s wrote %d rows to %s/%s", job_name, rows.count(), gold, name)
     return tables

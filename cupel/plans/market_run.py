@@ -9,16 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.json_text import KEEP_NULLS
 from cupel.functions.labels import market_mood
 from cupel.functions.numbers import round_scaled
 from cupel.operators import analyst, market
 from cupel.operators.cleaning import audit_stamp
 from cupel.sources.market_feed import ACCEPTED, RESPONSE_KEY, judge_responses, response_quotes
 from cupel.sources.tables import Table
-from cupel.workspace import materialize
 
 _DOCUMENT_JSON = {
-    "ignoreNullFields": "false",
+    **KEEP_NULLS,
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
@@ -33,25 +33,26 @@ class MarketLayers:
 
 
 def screen_responses(responses: DataFrame, root: str) -> DataFrame:
-    """Judge every response, and replace ``rejected`` with the unusable ones, whole."""
-    unusable = F.col("verdict") != ACCEPTED
+    """Replace ``parsed`` with every response's verdict and coins, and return it.
+
+    The unusable responses also go to ``rejected``, whole.
+    """
+    spark, unusable = responses.sparkSession, F.col("verdict") != ACCEPTED
     judged = judge_responses(responses).withColumn("body", F.when(unusable, F.col("body")))
-    judged = materialize(judged)
-    rejected = judged.where(unusable).drop("quotes")
-    Table(responses.sparkSession, f"{root}/rejected").replace(rejected)
-    return judged
+    parsed = Table(spark, f"{root}/parsed").replace(judged)
+    Table(spark, f"{root}/rejected").replace(parsed.where(unusable).drop("quotes"))
+    return parsed
 
 
 def write_layers(
-    responses: DataFrame, root: str, universe: int = market.UNIVERSE_SIZE
+    responses: DataFrame, root: str, universe: int | None = market.UNIVERSE_SIZE
 ) -> MarketLayers:
     """Replace bronze with the largest coins of each accepted response, and silver with scores."""
     spark = responses.sparkSession
     accepted = screen_responses(responses, root).where(F.col("verdict") == ACCEPTED)
-    quotes = response_quotes(accepted).withColumnRenamed("position", "quote_id")
-    coins = market.normalize_market(quotes, RESPONSE_KEY)
-    largest = market.top_market_cap(coins, RESPONSE_KEY, universe).drop("position")
-    bronze = Table(spark, f"{root}/bronze").replace(audit_stamp(largest, "_ingested_at"))
+    quotes = response_quotes(accepted, universe).withColumnRenamed("position", "quote_id")
+    coins = audit_stamp(market.normalize_market(quotes, RESPONSE_KEY), "_ingested_at")
+    bronze = Table(spark, f"{root}/bronze").replace(coins)
     silver = Table(spark, f"{root}/silver").replace(market.score_market(bronze, RESPONSE_KEY))
     return MarketLayers(bronze, silver)
 
@@ -95,7 +96,8 @@ def documents(layers: MarketLayers, source: str) -> DataFrame:
     }
     nested = bronze.groupBy(*by).agg(F.max("_ingested_at").alias("run_at"))
     for name, rows in sections.items():
-        nested = nested.join(rows.select(*by, F.struct(*rows.drop(*by).columns).alias(name)), list(by))
+        section = F.struct(*rows.drop(*by).columns).alias(name)
+        nested = nested.join(rows.select(*by, section), list(by))
     document = F.struct(
         *by,
         "run_at",

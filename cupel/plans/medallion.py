@@ -15,7 +15,6 @@ from cupel.operators.users import churn_summary, top_spenders, user_summary, wit
 from cupel.plans.gold import write_gold
 from cupel.schemas import TRANSACTION_FIELDS
 from cupel.sources.tables import Table
-from cupel.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,11 +36,15 @@ def write_bronze(events: DataFrame, root: str) -> DataFrame:
 
 
 def write_silver(bronze: DataFrame, root: str) -> DataFrame:
-    """Replace silver with bronze's clean rows, their date, anomaly flag and processing time."""
-    clean = clean_transactions(bronze).select(*TRANSACTION_FIELDS, "event_date", "_ingested_at")
-    flagged = sigma_anomaly(materialize(clean))
-    silver = flagged.select(*TRANSACTION_FIELDS, "event_date", "is_anomaly", "_ingested_at")
-    return Table(bronze.sparkSession, f"{root}/silver").replace(audit_stamp(silver, "_processed_at"))
+    """Replace silver with bronze's clean rows, their date, anomaly flag and processing time.
+
+    The flag's statistics take a pass over four columns, which costs less than storing the whole
+    rows once more without it.
+    """
+    flagged = sigma_anomaly(clean_transactions(bronze))
+    columns = [*TRANSACTION_FIELDS, "event_date", "is_anomaly", "_ingested_at"]
+    silver = audit_stamp(flagged.select(columns), "_processed_at")
+    return Table(bronze.sparkSession, f"{root}/silver").replace(silver)
 
 
 def run_medallion(events: DataFrame, root: str, as_of: datetime) -> Layers:

@@ -18,7 +18,7 @@ from cupel.plans.gold import gold_tables, read_gold
 from cupel.schemas import MESSAGE_KEY
 from cupel.sources.serving import REVENUE_VIEW, ServingTarget
 from cupel.sources.tables import Table
-from cupel.workspace import materialize
+from cupel.workspace import staged
 
 
 def load_serving(
@@ -33,10 +33,11 @@ def load_serving(
     Rows that break a constraint are never truncated to fit. They go whole, with the rules they
     break, to a table of the same name below ``set_aside``.
     """
-    checked = materialize(with_broken_rules(gold, table))
-    Table(gold.sparkSession, f"{set_aside}/{table.name}").replace(checked.where(~is_acceptable()))
+    refused = Table(gold.sparkSession, f"{set_aside}/{table.name}")
     target.create()
-    target.replace_rows(table, conform_serving(checked.where(is_acceptable()), table, at))
+    with staged(with_broken_rules(gold, table)) as checked:
+        refused.replace(checked.where(~is_acceptable()))
+        target.replace_rows(table, conform_serving(checked.where(is_acceptable()), table, at))
     return target.read(table.name)
 
 

@@ -1,9 +1,11 @@
 """Stored tables kept current load by load. Loads are numbered in order; repeating one is harmless.
 
 Each job keeps its tables below ``root``, rewrites only the partitions that a load touches, and
-records the rows it cannot accept in ``set_aside``, by load.
+records the rows it cannot accept in ``set_aside``, by table and load.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -24,55 +26,67 @@ from cupel.operators.revenue import daily_measures
 from cupel.operators.users import USER_BUCKETS, user_summary, with_churn, with_user_bucket
 from cupel.schemas import DAILY_KEY, TRANSACTION_FIELDS
 from cupel.sources.tables import BY_BUCKET, BY_DATE, Table
-from cupel.workspace import materialize
+from cupel.workspace import staged
 
 
-def _set_aside(rows: DataFrame, root: str, load_no: int) -> None:
-    table = Table(rows.sparkSession, f"{root}/set_aside", ("load_no",))
-    table.replace_partitions(rows.withColumn("load_no", F.lit(load_no)))
+@dataclass(frozen=True)
+class Load:
+    """The transactions of one load, its number, and the time up to which it reaches."""
 
+    rows: DataFrame
+    number: int
+    as_of: datetime
 
-def _screen(
-    changes: DataFrame, table: ServingTable, root: str, load_no: int
-) -> tuple[DataFrame, DataFrame]:
-    """The changes that a serving table accepts, and those that it refuses, which are set aside."""
-    checked = materialize(with_broken_rules(changes, table))
-    refused = checked.where(~is_acceptable())
-    _set_aside(refused, root, load_no)
-    return checked.where(is_acceptable()), refused
 
+def _set_aside(rows: DataFrame, name: str, load: Load, root: str) -> None:
+    table = Table(rows.sparkSession, f"{root}/set_aside/{name}", ("load_no",))
+    table.replace_partitions(rows.withColumn("load_no", F.lit(load.number)))
 
-def upsert_daily_events(load: DataFrame, load_no: int, root: str, as_of: datetime) -> DataFrame:
+
+def _upsert_serving(
+    changes: DataFrame,
+    serving: ServingTable,
+    load: Load,
+    root: str,
+    partition_by: tuple[str, ...],
+    keep: Sequence[str],
+) -> DataFrame:
+    """Upsert changed keys by primary key. One that breaks a constraint leaves the table."""
+    stored = Table(changes.sparkSession, f"{root}/{serving.name}", partition_by)
+    with staged(with_broken_rules(changes, serving)) as checked:
+        _set_aside(checked.where(~is_acceptable()), serving.name, load, root)
+        accepted = conform_serving(checked.where(is_acceptable()), serving, load.as_of, keep)
+        stored.swap_rows(checked, accepted, serving.key)
+    return stored.read(accepted.schema)
+
+
+def upsert_daily_events(load: Load, root: str) -> DataFrame:
     """Upsert the daily keys that a load of new, clean and flagged transactions touches.
 
     Distinct users cannot be added up over loads. So the few columns behind the measures are kept
     by date and load, and a touched key is recomputed from its own date alone, however old.
     """
-    spark, of_this_load = load.sparkSession, F.col("load_no") == load_no
-    facts = load.select(*DAILY_KEY, "user_id", "amount", "is_anomaly")
-    facts = facts.withColumn("load_no", F.lit(load_no))
-    history = Table(spark, f"{root}/daily_facts", (*BY_DATE, "load_no"))
+    load_no = F.lit(load.number).alias("load_no")
+    facts = load.rows.select(*DAILY_KEY, "user_id", "amount", "is_anomaly", load_no)
+    history = Table(facts.sparkSession, f"{root}/daily_facts", (*BY_DATE, "load_no"))
     history.replace_partitions(facts)
 
     known = history.read(facts.schema)
+    dates = history.partitions_of(known.where(F.col("load_no") == load.number))
     changes = (
-        known.where(history.in_partitions(history.partitions_of(known.where(of_this_load))))
+        known.where(history.in_partitions(dates))
         .groupBy(*DAILY_KEY)
         .agg(
             *daily_measures(exact=True),
             F.min("load_no").alias("first_load"),
             F.max("load_no").alias("last_load"),
         )
-        .where(F.col("last_load") == load_no)
+        .where(F.col("last_load") == load.number)
     )
-    accepted, refused = _screen(changes, DAILY_EVENTS, root, load_no)
-    rows = conform_serving(accepted, DAILY_EVENTS, as_of, keep=["first_load", "last_load"])
-    stored = Table(spark, f"{root}/{DAILY_EVENTS.name}", BY_DATE)
-    stored.upsert(rows, DAILY_EVENTS.key, withdrawn=refused)
-    return stored.read(rows.schema)
+    return _upsert_serving(changes, DAILY_EVENTS, load, root, BY_DATE, ["first_load", "last_load"])
 
 
-def _add_to_user_totals(load: DataFrame, load_no: int, root: str, buckets: int) -> DataFrame:
+def _add_to_user_totals(load: Load, root: str, buckets: int) -> DataFrame:
     """Every user's running totals, in types wide enough for users that the profiles refuse."""
     orders, value = F.sum("total_orders"), F.sum("lifetime_value")
     totals = [
@@ -81,54 +95,52 @@ def _add_to_user_totals(load: DataFrame, load_no: int, root: str, buckets: int)
         average_of_cents(value, orders).alias("avg_order"),
         F.max("last_seen").alias("last_seen"),
     ]
-    deltas = materialize(with_user_bucket(user_summary(load, exact=True), buckets))
-    table = Table(load.sparkSession, f"{root}/user_totals", BY_BUCKET)
-    table.accumulate(deltas, USER_PROFILES.key, totals, load_no)
+    table = Table(load.rows.sparkSession, f"{root}/user_totals", BY_BUCKET)
+    with staged(with_user_bucket(user_summary(load.rows, exact=True), buckets)) as deltas:
+        table.accumulate(deltas, USER_PROFILES.key, totals, load.number)
     return table.read(table.accumulated_schema(deltas))
 
 
-def upsert_user_profiles(
-    load: DataFrame, load_no: int, root: str, as_of: datetime, buckets: int = USER_BUCKETS
-) -> DataFrame:
+def upsert_user_profiles(load: Load, root: str, buckets: int = USER_BUCKETS) -> DataFrame:
     """Add a load of new, clean transactions to the user profiles and refresh everyone's churn.
 
-    ``updated_at`` moves to ``as_of`` for users with new rows or a changed flag, and never back.
+    ``updated_at`` moves to the load's time for users with new rows or a changed flag, never back.
     """
-    users = with_churn(_add_to_user_totals(load, load_no, root, buckets), as_of)
-    schema = conform_serving(users, USER_PROFILES, keep=BY_BUCKET).schema
-    stored = Table(load.sparkSession, f"{root}/{USER_PROFILES.name}", BY_BUCKET)
-    earlier = stored.read(schema).select(
+    users = with_churn(_add_to_user_totals(load, root, buckets), load.as_of)
+    profiles = Table(users.sparkSession, f"{root}/{USER_PROFILES.name}")
+    stored = profiles.read(conform_serving(users, USER_PROFILES).schema).select(
         "user_id", F.struct("is_churned", "updated_at").alias("old")
     )
-    differs = (F.col("last_load") == load_no) | (F.col("is_churned") != F.col("old.is_churned"))
-    not_newer = F.col("old").isNull() | (F.col("old.updated_at") <= instant(as_of))
-    changes = users.join(earlier, "user_id", "left").where(differs & not_newer).drop("old")
-    accepted, refused = _screen(changes, USER_PROFILES, root, load_no)
-    rows = conform_serving(accepted, USER_PROFILES, as_of, keep=BY_BUCKET)
-    stored.upsert(rows, USER_PROFILES.key, withdrawn=refused)
-    return stored.read(schema)
+    differs = (F.col("last_load") == load.number) | (F.col("is_churned") != F.col("old.is_churned"))
+    not_newer = F.col("old").isNull() | (F.col("old.updated_at") <= instant(load.as_of))
+    changes = users.join(stored, "user_id", "left").where(differs & not_newer).drop("old")
+    return _upsert_serving(changes, USER_PROFILES, load, root, BY_BUCKET, keep=BY_BUCKET)
 
 
-def merge_transactions(load: DataFrame, load_no: int, root: str) -> DataFrame:
+def merge_transactions(load: Load, root: str) -> DataFrame:
     """Merge raw transactions into the event table by id: the row with the highest ``seq`` wins.
 
-    Only four narrow columns of the whole table are scanned, to find the rows being replaced. A row
-    whose date was corrected leaves its old partition.
+    Only four narrow columns of the whole table are scanned, to find the rows being replaced. Those
+    are staged on their own, so that Spark knows their size and shuffles the rows that stay only if
+    it is too large to broadcast. A row whose date was corrected leaves its old partition.
     """
-    _set_aside(load.where(F.col("id").isNull()), root, load_no)
-    latest = first_copies(load, [F.desc("seq")]).select("id", "seq", *TRANSACTION_FIELDS[1:])
+    _set_aside(load.rows.where(F.col("id").isNull()), "events", load, root)
+    latest = first_copies(load.rows, [F.desc("seq")]).select("id", "seq", *TRANSACTION_FIELDS[1:])
     incoming = with_event_date(latest).withColumns(
-        {"first_load": F.lit(load_no), "last_load": F.lit(load_no)}
+        {"first_load": F.lit(load.number), "last_load": F.lit(load.number)}
     )
-    table = Table(load.sparkSession, f"{root}/events", BY_DATE)
+    table = Table(incoming.sparkSession, f"{root}/events", BY_DATE)
     stored = table.read(incoming.schema).select(
         "id", F.struct("seq", "event_date", "first_load").alias("old")
     )
-    changes = materialize(
+    newer = (
         incoming.join(stored, "id", "left")
         .where(F.col("old").isNull() | (F.col("seq") > F.col("old.seq")))
         .withColumn("first_load", F.coalesce("old.first_load", "first_load"))
     )
-    replaced = changes.where(F.col("old").isNotNull()).select("id", "old.event_date")
-    table.upsert(changes.drop("old"), ["id"], withdrawn=replaced)
+    with (
+        staged(newer) as changes,
+        staged(changes.where(F.col("old").isNotNull()).select("id", "old.event_date")) as replaced,
+    ):
+        table.swap_rows(replaced, changes.drop("old"), ["id"])
     return table.read(incoming.schema)

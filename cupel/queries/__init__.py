@@ -1,6 +1,6 @@
 """Ready-made questions, each a function of a session and a folder of input tables.
 
 A query that runs a job gives it a fresh folder below ``spark.checkpoint.dir`` and returns what the
-job wrote there. Beside each module, a ``_sql`` module states the same results in DuckDB's SQL, which
-the tests compare them with.
+job wrote there. Beside each module, a ``_sql`` module states the same results in DuckDB's SQL,
+which the tests compare them with.
 """

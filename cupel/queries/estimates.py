@@ -49,7 +49,7 @@ def amount_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END) -> DataFrame:
-    """Fit and store a model of who is churned at ``as_of``, from three weeks before; score users."""
+    """Fit, store and apply a model of who is churned at ``as_of``, from three weeks before."""
     cutoff = as_of - timedelta(days=CHURN_DAYS)
     users = materialize(churn.churn_features(inputs.clean(spark, data_dir), cutoff))
     model = Table(spark, fresh_folder(spark, "churn-model")).replace(churn.fit_churn_model(users))

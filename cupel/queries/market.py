@@ -1,7 +1,9 @@
 """The coin market: raw feed responses, and snapshots of decoded quotes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cupel.functions.json_text import KEEP_NULLS
 from cupel.operators import analyst, coin_history, market
 from cupel.operators.cleaning import audit_stamp
 from cupel.plans.market_run import screen_responses, write_documents, write_headlines, write_layers
@@ -28,7 +30,7 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the feed's responses through bronze and silver, and store each one's headline figures."""
+    """Take the responses through bronze and silver, and store each one's headline figures."""
     root = fresh_folder(spark, "market")
     return write_headlines(write_layers(_responses(spark, data_dir), root), root)
 
@@ -117,6 +119,13 @@ def market_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyst.market_verdict(_silver(spark, data_dir))
 
 
+def analyst_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analyst's whole reading of each snapshot, with picks, alerts and cautions as JSON."""
+    summary = analyst.analyst_summary(materialize(_silver(spark, data_dir)))
+    lists = ("invest_picks", "trade_alerts", "caution")
+    return summary.withColumns({name: F.to_json(name, KEEP_NULLS) for name in lists})
+
+
 def market_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's texts for each priced quote."""
     texts = market.display_texts(_priced(spark, data_dir))

@@ -216,7 +216,8 @@ FROM summary
 MARKET_DISPLAY = f"""
 WITH {SNAPSHOTS}
 SELECT quote_id,
-    if(price_usd < 1, format('${{:.4f}}', price_usd), format('${{:,.2f}}', price_usd)) AS price_text,
+    if(price_usd < 1, format('${{:.4f}}', price_usd), format('${{:,.2f}}', price_usd))
+        AS price_text,
     format('${{:,.1f}}B', market_cap / 1e9) AS market_cap_text,
     format('${{:,.2f}}B', volume_24h / 1e9) AS volume_text,
     if(price_change_24h < 0, '-', '+') || format('{{:.2f}}%', abs(price_change_24h)) AS change_text

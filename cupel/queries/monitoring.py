@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import alarms, batches, health, lag, traffic
+from cupel.operators.cleaning import with_finite_amounts
 from cupel.queries import inputs
 from cupel.sources.tables import Table
 from cupel.workspace import fresh_folder
@@ -10,8 +11,9 @@ from cupel.workspace import fresh_folder
 
 def health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the metrics table: events, anomalies, batch latency, consumer lag and active users."""
-    sources = [inputs.read(spark, data_dir, name) for name in ("txn_events", "batch_log", "offset_log")]
-    return Table(spark, fresh_folder(spark, "metrics")).replace(health.health_metrics(*sources))
+    logs = [inputs.read(spark, data_dir, name) for name in ("batch_log", "offset_log")]
+    series = health.health_metrics(inputs.events(spark, data_dir), *logs)
+    return Table(spark, fresh_folder(spark, "metrics")).replace(series)
 
 
 def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,16 @@ def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.exposition_lines(health_metrics(spark, data_dir))
 
 
+def events_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events per region and category."""
+    return traffic.events_processed(inputs.events(spark, data_dir))
+
+
+def anomalies_detected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and rate of large amounts among each region's stored events."""
+    return traffic.anomalies_detected(with_finite_amounts(inputs.events(spark, data_dir)))
+
+
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and events in each five-minute window."""
     return traffic.active_users(inputs.events(spark, data_dir))

@@ -44,6 +44,17 @@ series AS (
 SELECT metric, region, category, topic, le, value::DOUBLE AS value FROM series
 """
 
+EVENTS_PROCESSED = """
+SELECT region, category, count(*) AS events_processed FROM txn_events GROUP BY region, category
+"""
+
+ANOMALIES_DETECTED = """
+SELECT region, count(*) FILTER (isfinite(amount)) AS scored_events,
+    count(*) FILTER (isfinite(amount) AND amount > 3000) AS anomalies,
+    100 * anomalies / nullif(scored_events, 0) AS anomaly_rate_pct
+FROM txn_events GROUP BY region
+"""
+
 ACTIVE_USERS = f"""
 SELECT {period_start("timestamp", 300)} AS window_start,
     window_start + INTERVAL 5 MINUTES AS window_end,

@@ -1,7 +1,6 @@
 """The quality queries' results, stated in DuckDB SQL."""
 
 from cupel.queries.common_sql import (
-    CLEAN,
     CSV_RECORDS,
     DECIMAL_NUMBER,
     HAS_DAILY_KEY,
@@ -92,8 +91,8 @@ nights AS (
 ),
 judged AS (SELECT *, coalesce(abs(amount - mean) > 3 * deviation, false) AS flagged FROM nights)
 SELECT run_date, max(seen_rows) AS seen_rows, max(mean) AS amount_mean,
-    max(deviation) AS amount_stddev, count(*) AS new_rows, count(*) FILTER (flagged) AS flagged_then,
-    count(*) FILTER (is_anomaly) AS flagged_now,
+    max(deviation) AS amount_stddev, count(*) AS new_rows,
+    count(*) FILTER (flagged) AS flagged_then, count(*) FILTER (is_anomaly) AS flagged_now,
     count(*) FILTER (flagged <> is_anomaly) AS flags_changed
 FROM judged GROUP BY run_date
 """

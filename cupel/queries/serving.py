@@ -38,13 +38,13 @@ def _load_daily(data_dir: str, target: CatalogTarget) -> DataFrame:
     return load_serving(gold, DAILY_EVENTS, target, fresh_folder(spark, "set-aside"))
 
 
-def _loads(rows: DataFrame, cutoffs: Sequence[datetime]) -> Iterator[tuple[int, DataFrame]]:
-    """Number and rows of each load, when a new one starts at each cutoff of arrival time."""
-    for load_no, cutoff in enumerate(cutoffs, start=1):
+def _loads(rows: DataFrame, cutoffs: Sequence[datetime], as_of: datetime) -> Iterator[upserts.Load]:
+    """A load for the rows that arrived before each cutoff, and a last one for all the rest."""
+    for number, cutoff in enumerate(cutoffs, start=1):
         earlier = F.col("arrived_at") < instant(cutoff)
-        yield load_no, rows.where(earlier)
+        yield upserts.Load(rows.where(earlier), number, cutoff)
         rows = rows.where(~earlier)
-    yield len(cutoffs) + 1, rows
+    yield upserts.Load(rows, len(cutoffs) + 1, as_of)
 
 
 def serving_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +88,12 @@ def upsert_daily_events(
 ) -> DataFrame:
     """Backfill the daily serving table load by load, and say what the last did to each key."""
     clean = inputs.clean(spark, data_dir).select(*DAILY_KEY, "user_id", "amount", "arrived_at")
-    root, ends = fresh_folder(spark, "daily-upserts"), [*cutoffs, as_of]
-    for load_no, load in _loads(threshold_anomaly(materialize(clean)), cutoffs):
-        table = upserts.upsert_daily_events(load, load_no, root, as_of=ends[load_no - 1])
+    root = fresh_folder(spark, "daily-upserts")
+    for load in _loads(threshold_anomaly(materialize(clean)), cutoffs, as_of):
+        table = upserts.upsert_daily_events(load, root)
     action = (
-        F.when(F.col("last_load") < load_no, "untouched")
-        .when(F.col("first_load") == load_no, "inserted")
+        F.when(F.col("last_load") < load.number, "untouched")
+        .when(F.col("first_load") == load.number, "inserted")
         .otherwise("updated")
     )
     return table.select(*(c.name for c in DAILY_EVENTS.columns), action.alias("last_action"))
@@ -107,17 +107,20 @@ def upsert_user_profiles(
 ) -> DataFrame:
     """Backfill the user serving table load by load, judging churn at the end of each."""
     clean = inputs.clean(spark, data_dir).select("user_id", "amount", "timestamp", "arrived_at")
-    root, ends = fresh_folder(spark, "user-upserts"), [*cutoffs, as_of]
-    for load_no, load in _loads(materialize(clean), cutoffs):
-        table = upserts.upsert_user_profiles(load, load_no, root, as_of=ends[load_no - 1])
+    root = fresh_folder(spark, "user-upserts")
+    for load in _loads(materialize(clean), cutoffs, as_of):
+        table = upserts.upsert_user_profiles(load, root)
     return table.drop("bucket")
 
 
 def merge_transactions(
-    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = (NEW_YEAR, MID_JANUARY)
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (NEW_YEAR, MID_JANUARY),
+    as_of: datetime = PERIOD_END,
 ) -> DataFrame:
     """Backfill an event table load by load, with resent events replacing their earlier versions."""
     root = fresh_folder(spark, "merged")
-    for load_no, load in _loads(inputs.events(spark, data_dir), cutoffs):
-        table = upserts.merge_transactions(load, load_no, root)
+    for load in _loads(inputs.events(spark, data_dir), cutoffs, as_of):
+        table = upserts.merge_transactions(load, root)
     return table

@@ -37,7 +37,8 @@ def medallion_run(spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_E
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bronze and from it silver: one valid, dated and flagged row per transaction."""
     root = fresh_folder(spark, "medallion")
-    return medallion.write_silver(medallion.write_bronze(inputs.events(spark, data_dir), root), root)
+    bronze = medallion.write_bronze(inputs.events(spark, data_dir), root)
+    return medallion.write_silver(bronze, root)
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:

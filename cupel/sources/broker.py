@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.times import instant
 from cupel.schemas import BROKER_MESSAGE
 from cupel.sources.tables import Table
+from cupel.workspace import is_new_checkpoint
 
 DEFAULT_TOPIC = "transactions"
 
@@ -79,7 +80,7 @@ class FolderBroker:
         """Stream a topic. The starting position is fixed by the first start on a checkpoint."""
         ends = self.read(spark, topic).groupBy("partition_id").agg(F.max("msg_offset").alias("end"))
         skipped = Table(spark, f"{checkpoint}/skipped")
-        if starting_offsets == "latest" and not Table(spark, f"{checkpoint}/metadata").exists():
+        if starting_offsets == "latest" and is_new_checkpoint(spark, checkpoint):
             skipped.replace(ends)
         stream = Table(spark, self.path).read_stream(BROKER_MESSAGE, **self.options)
         messages = stream.where(F.col("topic") == topic)

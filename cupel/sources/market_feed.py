@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 from cupel.functions.json_text import is_json, parse_json
+from cupel.functions.numbers import finite_or_zero
 from cupel.schemas import FEED_NUMBERS
 
 RESPONSE_KEY = ("response_id", "fetched_at")
@@ -47,9 +48,10 @@ def _is_incomplete(coin: Column) -> Column:
     return coin["id"].isNull() | coin["symbol"].isNull() | coin["name"].isNull()
 
 
-def _as_quote(coin: Column) -> Column:
+def _as_quote(coin: Column, index: Column) -> Column:
     texts = [coin[name].cast("string").alias(name) for name in ("id", "symbol", "name")]
-    return F.struct(*texts, *[coin[name].alias(name) for name in FEED_NUMBERS])
+    numbers = [coin[name].alias(name) for name in FEED_NUMBERS]
+    return F.struct((index + 1).alias("position"), *texts, *numbers)
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
@@ -81,7 +83,17 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     return counted.withColumn("verdict", verdict).drop("_parsed")
 
 
-def response_quotes(judged: DataFrame) -> DataFrame:
-    """One row of unchanged feed fields per coin, with its ``position`` in the response from 1."""
-    coins = judged.select(*RESPONSE_KEY, F.posexplode("quotes").alias("index", "quote"))
-    return coins.select(*RESPONSE_KEY, (F.col("index") + 1).alias("position"), "quote.*")
+def _by_falling_cap(quote: Column) -> Column:
+    return F.struct(-finite_or_zero(quote["market_cap"]), quote.alias("quote"))
+
+
+def response_quotes(judged: DataFrame, largest: int | None = None) -> DataFrame:
+    """One row of unchanged feed fields per coin, with its ``position`` in the response from 1.
+
+    ``largest`` keeps only so many coins of each response, by market cap and then by position. They
+    are ranked within the response's own row, which needs no shuffle.
+    """
+    quotes = F.col("quotes")
+    if largest is not None:
+        quotes = F.slice(F.sort_array(F.transform(quotes, _by_falling_cap)), 1, largest)["quote"]
+    return judged.select(*RESPONSE_KEY, F.inline(quotes))

@@ -33,7 +33,8 @@ def _revenue_view(schema: str) -> str:
     return f"""
         CREATE OR REPLACE VIEW {schema}.{REVENUE_VIEW} AS
         SELECT region,
-               CAST(row_number() OVER (ORDER BY sum(total_revenue) DESC, region) AS INT) AS position,
+               CAST(row_number() OVER (ORDER BY sum(total_revenue) DESC, region) AS INT)
+                   AS position,
                CAST(sum(total_revenue) AS DECIMAL(28,2)) AS total_revenue,
                CAST(sum(total_events) AS BIGINT) AS total_events,
                CAST(avg(avg_order) AS DECIMAL(22,8)) AS avg_order,
@@ -67,7 +68,7 @@ class CatalogTarget:
         self.spark.sql(_revenue_view(schema))
 
     def replace_rows(self, table: ServingTable, rows: DataFrame) -> None:
-        """Replace a table's rows. Sorted files let a lookup skip row groups, in place of an index."""
+        """Replace a table's rows. In place of an index, sorted files let lookups skip data."""
         ordered = rows.sortWithinPartitions(*table.lookups)
         ordered.write.insertInto(f"{self.schema}.{table.name}", overwrite=True)
 
@@ -107,17 +108,20 @@ class JdbcTarget:
 
     def create(self) -> None:
         """Run the definitions, as the opening statement of a connection that reads one row."""
-        options = {"query": "SELECT 1 AS ready", "sessionInitStatement": "; ".join(self.statements())}
+        definitions = "; ".join(self.statements())
+        options = {"query": "SELECT 1 AS ready", "sessionInitStatement": definitions}
         self.spark.read.load(format="jdbc", url=self.url, **self.properties, **options).first()
 
     def replace_rows(self, table: ServingTable, rows: DataFrame) -> None:
         """Truncate a table, which keeps its key and indexes, and fill it from the executors."""
-        options = {"truncate": "true", "numPartitions": str(self.max_connections), **self.properties}
+        options = {"truncate": "true", "numPartitions": str(self.max_connections)}
+        options.update(self.properties)
         rows.write.jdbc(self.url, f"{self.schema}.{table.name}", "overwrite", options)
 
     def read(self, name: str) -> DataFrame:
         """A serving table or view, through one connection."""
-        return self.spark.read.jdbc(self.url, f"{self.schema}.{name}", properties={**self.properties})
+        options = dict(self.properties)
+        return self.spark.read.jdbc(self.url, f"{self.schema}.{name}", properties=options)
 
 
 ServingTarget = CatalogTarget | JdbcTarget

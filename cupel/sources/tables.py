@@ -2,13 +2,16 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.groups import without_keys_of
+from cupel.workspace import hadoop_location
+
+# A value of a partition column, as the text that names its folder.
+Partition = str | None
 
 BY_DATE = ("event_date",)
 BY_BUCKET = ("bucket",)
@@ -39,23 +42,19 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
 
-    def _location(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
-
     def exists(self) -> bool:
         """Whether anything has been written here."""
-        file_system, path = self._location()
+        file_system, path = hadoop_location(self.spark, self.path)
         return file_system.exists(path)
 
     def create_folder(self) -> None:
         """Make the table's folder, so that a stream can watch it before it has rows."""
-        file_system, path = self._location()
+        file_system, path = hadoop_location(self.spark, self.path)
         file_system.mkdirs(path)
 
     def uri(self) -> str:
         """The absolute location, with its scheme."""
-        file_system, path = self._location()
+        file_system, path = hadoop_location(self.spark, self.path)
         return file_system.makeQualified(path).toString()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -71,7 +70,7 @@ class Table:
         """The table's rows as a stream that goes on with every file appended later."""
         schema = schema or self.read().schema
         reader = self.spark.readStream.format(self.format).schema(schema)
-        file_system, path = self._location()
+        file_system, path = hadoop_location(self.spark, self.path)
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         pattern = f"{path.getParent()}/{{{path.getName()}}}"
         source = pattern if file_system.isFile(path) else self.path
@@ -82,15 +81,18 @@ class Table:
         listing = self.spark.read.format("binaryFile").load(self.path)
         return listing.drop("content", "modificationTime").withColumnRenamed("length", "bytes")
 
-    def partitions_of(self, rows: DataFrame) -> set:
+    def partition(self) -> Column:
+        """The partition that a row falls into."""
+        return F.col(self.partition_by[0]).cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that ``rows`` fall into."""
-        return {row[0] for row in rows.select(self.partition_by[0]).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
-    def in_partitions(self, values: Collection) -> Column:
-        """A filter that prunes a scan to the given partitions, of which one may be null."""
-        column = F.col(self.partition_by[0])
-        named = column.isin(sorted(value for value in values if value is not None))
-        return named | column.isNull() if None in values else named
+    def in_partitions(self, values: Collection[Partition]) -> Column:
+        """A filter that prunes a scan to the given partitions."""
+        named = self.partition().isin(sorted(value for value in values if value is not None))
+        return named | self.partition().isNull() if None in values else named
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of ``rows``, in the same columns."""
@@ -123,7 +125,7 @@ class Table:
         """
         self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def write_empty_partition(self, value: date | int | None, schema: StructType) -> None:
+    def write_empty_partition(self, value: Partition, schema: StructType) -> None:
         """Replace one partition by a file with no rows, which a partitioned write never makes."""
         if self.format not in _FOLDER_FORMATS:
             raise ValueError(f"Cannot write a partition of a {self.format} table by its folder")
@@ -131,30 +133,28 @@ class Table:
         nothing = empty_frame(self.spark, schema).drop(*self.partition_by)
         nothing.write.save(f"{self.path}/{folder}", format=self.format, mode="overwrite")
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
-    ) -> None:
-        """Insert ``rows`` in place of stored rows with the same non-null keys.
+    def swap_rows(self, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> None:
+        """Take out the stored rows with the non-null keys of ``old``, and put ``new`` in.
 
-        Only their partitions are rewritten. ``withdrawn`` holds the keys and partitions of further
-        rows to take out, such as the old version of a row that moves to another partition.
+        Only the partitions of those two are rewritten, so ``old`` needs the partition column too.
         """
         if not self.exists():
-            self.replace_partitions(rows)
+            self.replace_partitions(new)
             return
-        stored, touched = self.read(rows.schema), rows.select(*keys)
-        receiving, shrinking = self.partitions_of(rows), set()
-        if withdrawn is not None:
-            touched = touched.unionByName(withdrawn.select(*keys))
-            shrinking = self.partitions_of(withdrawn) - receiving
+        stored, receiving = self.read(new.schema), self.partitions_of(new)
+        shrinking = set() if old is new else self.partitions_of(old) - receiving
 
-        def kept_in(partitions: set) -> DataFrame:
-            return stored.where(self.in_partitions(partitions)).join(touched, list(keys), "anti")
+        def kept_in(partitions: set[Partition]) -> DataFrame:
+            return stored.where(self.in_partitions(partitions)).join(old, list(keys), "anti")
 
         vacated = shrinking - self.partitions_of(kept_in(shrinking)) if shrinking else set()
-        self.replace_partitions(rows.unionByName(kept_in(receiving | shrinking)))
+        self.replace_partitions(new.unionByName(kept_in(receiving | shrinking)))
         for value in vacated:
-            self.write_empty_partition(value, rows.schema)
+            self.write_empty_partition(value, new.schema)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert ``rows`` in place of stored rows with the same keys, in the same partition."""
+        self.swap_rows(rows, rows, keys)
 
     @staticmethod
     def accumulated_schema(deltas: DataFrame) -> StructType:

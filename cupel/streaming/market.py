@@ -1,16 +1,18 @@
 """The latest market snapshot, scored and kept current from a stream of feed rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.times import utc_date
 from cupel.operators.cleaning import with_event_date
 from cupel.operators.market import is_priced, normalize_market, score_market
 from cupel.sources.tables import BY_DATE, Table
 from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, schema_after
 
 
-def _latest_snapshot(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("fetched_at") == rows.agg(F.max("fetched_at")).scalar())
+def _latest_fetch(rows: DataFrame) -> Column | None:
+    micros = rows.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
+    return None if micros is None else F.timestamp_micros(F.lit(micros))
 
 
 def start_market_status(quotes: DataFrame, output: StreamOutput) -> StreamJob:
@@ -26,11 +28,12 @@ def start_market_status(quotes: DataFrame, output: StreamOutput) -> StreamJob:
     status = Table(spark, output.path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        newest_date = batch.agg(F.max("event_date")).first()[0]
-        if newest_date is not None:
-            keep(_latest_snapshot(batch), batch_id)
-            recent = contenders.read(priced.schema).where(F.col("event_date") >= newest_date)
-            status.replace(score_market(_latest_snapshot(recent)))
+        newest = _latest_fetch(batch)
+        if newest is None:
+            return
+        keep(batch.where(F.col("fetched_at") == newest), batch_id)
+        recent = contenders.read(priced.schema).where(F.col("event_date") >= utc_date(newest))
+        status.replace(score_market(recent.where(F.col("fetched_at") == _latest_fetch(recent))))
 
     query = output.writer(priced, "append").foreachBatch(write).start()
     return StreamJob(query, status, schema_after(priced, score_market))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cupel.operators.batches import BATCH_SECONDS
 from cupel.sources.tables import Table, empty_frame
+from cupel.workspace import is_new_checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, int], None]
@@ -21,6 +22,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -126,7 +128,7 @@ class AppendOnce:
 
 
 def append_stream(stream: DataFrame, output: StreamOutput) -> StreamJob:
-    """Append a stateless stream through Spark's file sink, which commits each batch exactly once."""
+    """Append a stateless stream through Spark's file sink, which commits a batch exactly once."""
     query = output.writer(stream, "append").start(output.path, format="parquet")
     return StreamJob(query, Table(stream.sparkSession, output.path), stream.schema)
 
@@ -161,11 +163,17 @@ def accumulate_each_batch(
     totals: Sequence[Column],
     partition_by: tuple[str, ...],
 ) -> StreamJob:
-    """Summarise each batch to one row per key, and add those to the stored totals once."""
-    table = Table(stream.sparkSession, output.path, partition_by)
+    """Summarise each batch to one row per key, and add those to the stored totals once.
+
+    Totals recognise a replay by its batch id, and a new checkpoint would count those from 0 again.
+    """
+    spark, schema = stream.sparkSession, schema_after(stream, summarise)
+    table = Table(spark, output.path, partition_by)
+    if is_new_checkpoint(spark, output.checkpoint) and not table.read(schema).isEmpty():
+        raise ValueError(f"{output.path} holds the totals of another checkpoint")
 
     def write(deltas: DataFrame, batch_id: int) -> None:
         table.accumulate(deltas, keys, totals, batch_id)
 
     query = start_updates(stream, output, write, summarise)
-    return StreamJob(query, table, schema_after(stream, summarise))
+    return StreamJob(query, table, schema)

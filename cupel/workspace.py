@@ -2,7 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,12 +26,35 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/cupel/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def is_new_checkpoint(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether no stream has been started on a checkpoint location yet."""
+    file_system, metadata = hadoop_location(spark, f"{checkpoint}/metadata")
+    return not file_system.exists(metadata)
+
+
+def _store(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for a result that is read several times.
 
     They are stored as Parquet, so each later pass scans only the columns that it needs.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, fresh_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for one block, and remove that copy once the block has succeeded."""
+    own_folder = fresh_folder(rows.sparkSession, "stage")
+    yield _store(rows, own_folder)
+    file_system, location = hadoop_location(rows.sparkSession, own_folder)
+    file_system.delete(location, True)

@@ -19,6 +19,8 @@ _TICK = timedelta(microseconds=1)
 _LABELS = ["east", "east", "east", "west", "East", " east", "", None, "é" * 64, "x" * 65]
 _AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -5.0, 0.004, 1.005, 2.675, 10.0, 10.0]
 _AMOUNTS += [10.0, 150.25, 150.25, 99.99, 3000.0, 3000.01]
+_AMOUNT_TEXTS = ["", "n/a", "1,234.50", " 9.5 ", "+42", "1.5e2", "NaN", "-1", "10", "9"]
+_CHANGES = [None, 0.0, -8.0, -8.5, 64.0, *[0.125, 2.0] * 6]
 _BAD_MESSAGES = [None, b"", b" ", b"\xff\xfe", b'{"id": "\xff"}', b"{}", b"[]", b"null", b"7"]
 _BAD_MESSAGES += [b'{"id": "a"} x', b'{"id": "a"', b'[{"id": "a"}]', b"{'id': 'a'}"]
 _BAD_BODIES = [None, "", "<html>", "{}", "[]", "[1]", "[null]", '[{"id": "a"}', '[{"id": "a"}] x']
@@ -66,7 +68,7 @@ def _message(draw: random.Random) -> bytes | None:
 
 def _csv_line(draw: random.Random) -> str:
     fields = _transaction(draw)
-    fields[4] = draw.choice(["", "n/a", "1,234.50", " 9.5 ", "+42", "1.5e2", "NaN", "-1", "10", "9"])
+    fields[4] = draw.choice(_AMOUNT_TEXTS)
     fields[6] = draw.choice(_TIME_TEXTS)
     quoted = ['"' + (field or "").replace('"', '""') + '"' for field in [*fields, 'say "hi"']]
     line = ",".join(quoted[: draw.choice([2, 7, 7, 7, 7, 8])])
@@ -79,7 +81,7 @@ def _coin(draw: random.Random) -> dict:
         "current_price": draw.choice([None, 0.0, -1.0, 0.00005, 0.5, 1.0, 2.675, 1234.5, 1234.5]),
         "market_cap": draw.choice([None, 0.0, 1e8 - 1, 1e8, 1e9, 1.125e9, 1e10 - 1, 1e10]),
         "total_volume": draw.choice([None, 1e12, *[5e6, 7e6] * 12]),
-        "price_change_percentage_24h": draw.choice([None, 0.0, -8.0, -8.5, 64.0, *[0.125, 2.0] * 6]),
+        "price_change_percentage_24h": draw.choice(_CHANGES),
     }
     coin = draw.choice([None, "a", "a", "b", "c", "d", "e", "A"])
     return {"id": coin, "symbol": draw.choice(["ab", "éω", " x"]), "name": coin, **numbers}
@@ -105,17 +107,19 @@ def _quotes(draw: random.Random) -> list[dict]:
 def _tables(draw: random.Random) -> dict[str, tuple[str, list]]:
     pick, jobs = draw.choice, ["main", "main", "Main", ""]
     topics = ["transactions"] * 9 + ["other"]
+    statuses = [200] * 8 + [399, 400, None]
+    committed, latest = [None, 5, 9, 90], [None, 70, 80]
     latencies = [None, math.nan, math.inf, -0.25, 0.0, 0.1, 0.3, 1.0, 7.0, 10.0, 30.0, 31.0]
     bodies = [*_BAD_BODIES, *(_body(draw) for _ in range(30))]
     messages = [(n, pick(topics), n % 3, _time(draw), _message(draw)) for n in range(300)]
     lines = [(n % 40, n // 40 + 1, _time(draw), _csv_line(draw)) for n in range(130)]
-    responses = [(n, _time(draw), pick([200] * 8 + [399, 400, None]), b) for n, b in enumerate(bodies)]
+    responses = [(n, _time(draw), pick(statuses), body) for n, body in enumerate(bodies)]
     batches = [
         (n, pick(jobs), pick([1, 2]), draw.randrange(30), _time(draw), pick([None, 0, 7]), latency)
         for n, latency in enumerate(draw.choices(latencies, k=200))
     ]
     readings = [
-        (n, _time(draw), pick(topics), draw.randrange(12), pick([None, 5, 9, 90]), pick([None, 70, 80]))
+        (n, _time(draw), pick(topics), draw.randrange(12), pick(committed), pick(latest))
         for n in range(200)
     ] + [(999, builders.NOON, "never-commits", 0, None, 5)]
     reports = [(n, pick(jobs), _time(draw), 9, pick([None, 0, 0, 1, 3, -1])) for n in range(200)]

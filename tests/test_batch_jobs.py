@@ -54,7 +54,7 @@ def test_the_batch_job_replaces_both_tables_and_reports_their_rows(spark, tmp_pa
     assert f"nightly wrote 2 rows to {folder}/users" in caplog.messages
 
 
-def test_the_incremental_job_reads_each_file_once_and_recovers_from_a_failed_rebuild(spark, tmp_path):
+def test_the_incremental_job_reads_each_file_once_and_redoes_a_failed_rebuild(spark, tmp_path):
     raw, root = tmp_path / "raw", str(tmp_path / "lake")
     deliver(raw / "a.csv", record("a"), record("b"))
     csv_etl.run_incremental_etl(spark, str(raw), root)
@@ -74,11 +74,12 @@ def test_the_incremental_job_reads_each_file_once_and_recovers_from_a_failed_reb
 def test_a_medallion_rerun_replaces_every_layer_and_stamps_each_once(spark, tmp_path):
     as_of = at("2026-02-01")
     medallion.run_medallion(events(spark, {"timestamp": at("2025-01-01")}), str(tmp_path), as_of)
-    raw = events(spark, {}, {"id": "t1"}, {"user_id": "bob", "event_type": "refund", "amount": 20.0})
+    refund = {"user_id": "bob", "event_type": "refund", "amount": 20.0}
+    raw = events(spark, {}, {"id": "t1"}, refund)
     layers = medallion.run_medallion(raw, str(tmp_path), as_of)
 
-    counts = medallion.layer_counts(layers)
-    assert rows_of(counts, "bronze_rows", "silver_rows", "daily_rows", "user_rows") == [(3, 2, 1, 2)]
+    counts = ("bronze_rows", "silver_rows", "daily_rows", "user_rows")
+    assert rows_of(medallion.layer_counts(layers), *counts) == [(3, 2, 1, 2)]
     [(ingested, processed)] = set(rows_of(layers.silver, "_ingested_at", "_processed_at"))
     assert ingested <= processed
     assert rows_of(medallion.sales_report(layers.daily, layers.users)) == [

@@ -14,7 +14,7 @@ from tests.comparison import assert_matches_sql
 
 @pytest.fixture
 def run(spark, tmp_path, sample_dir, capsys):
-    """Run a command line in which ``{tmp}`` and ``{data}`` stand for folders; give what it prints."""
+    """Run a command line, with ``{tmp}`` and ``{data}`` for folders, and give what it prints."""
 
     def run_command(line):
         main([word.format(tmp=tmp_path, data=sample_dir) for word in shlex.split(line)], spark)
@@ -60,8 +60,9 @@ def test_publish_ingest_compact_and_ingest_again(spark, run, read, tmp_path):
 
 
 def test_gold_follows_silver(run, read, sample_dir):
-    run("follow silver --source {data}/txn_events.parquet --table {tmp}/s --checkpoint {tmp}/c1 --once")
-    run("follow daily-gold --source {tmp}/s --table {tmp}/daily --checkpoint {tmp}/c2 --once")
+    source = "--source {data}/txn_events.parquet"
+    run("follow silver --table {tmp}/silver --checkpoint {tmp}/c1 --once " + source)
+    run("follow daily-gold --source {tmp}/silver --table {tmp}/daily --checkpoint {tmp}/c2 --once")
     daily = read("daily").drop("last_load")
     in_order = daily.select("event_date", *daily.drop("event_date").columns)
     assert_matches_sql(in_order, streams_sql.STREAM_DAILY_GOLD, sample_dir)

@@ -61,7 +61,8 @@ def test_a_sketch_stays_small_and_close_for_many_users(spark):
     many = spark.range(300_000).select(F.col("id").alias("user_id"), F.lit(NOON).alias("timestamp"))
     minutes = sketches.minute_user_sketches(many)
     assert column(minutes, F.length("users"))[0] < 17_000
-    assert all(is_close(n, 300_000) for n in column(sketches.sliding_users(minutes), "approx_users"))
+    estimated = column(sketches.sliding_users(minutes), "approx_users")
+    assert all(is_close(users, 300_000) for users in estimated)
 
 
 def test_streamed_active_users_are_close_in_every_window(spark, data_dir):
@@ -212,16 +213,19 @@ def test_a_users_own_future_does_not_move_their_score(spark):
 
 @pytest.mark.parametrize("users", [0, 1, 9])
 def test_churn_scores_exist_with_too_few_users_or_one_outcome(spark, users):
-    features = churn.churn_features(events(spark, *[{"user_id": f"u{n}"} for n in range(users)]), NOON)
-    scores = column(churn.score_churn(features, churn.fit_churn_model(features)), "churn_probability")
+    rows = events(spark, *[{"user_id": f"u{n}"} for n in range(users)])
+    features = churn.churn_features(rows, NOON)
+    model = churn.fit_churn_model(features)
+    scores = column(churn.score_churn(features, model), "churn_probability")
     assert len(scores) == users and all(0.5 <= score <= 1 for score in scores)
 
 
 def test_segments_are_converged_ordered_by_size_and_tighter_than_idle_quartiles(spark, data_dir):
     result = estimates.user_segments(spark, data_dir)
     users = frame(result).sort_values(["days_since_last", "user_id"])
-    assert sorted(users.user_id) == sorted(set(clean_rows(data_dir).dropna(subset="timestamp").user_id))
-    raw = np.column_stack([np.log(users.total_orders), np.log(users.avg_order), users.days_since_last])
+    timed = clean_rows(data_dir).dropna(subset="timestamp")
+    assert sorted(users.user_id) == sorted(set(timed.user_id))
+    raw = np.column_stack([np.log(users[["total_orders", "avg_order"]]), users.days_since_last])
     points, own = (raw - raw.mean(axis=0)) / raw.std(axis=0), users.segment.to_numpy() - 1
     means = np.array([points[own == segment].mean(axis=0) for segment in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -242,7 +246,8 @@ def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, idle_
         [(f"u{n}", 1, 10.0, days) for n, days in enumerate(idle_days)],
         "user_id string, total_orders long, avg_order double, days_since_last long",
     )
-    assert rows_of(segment_users(users).groupBy("segment").count()) == list(enumerate(sizes, start=1))
+    counts = segment_users(users).groupBy("segment").count()
+    assert rows_of(counts) == list(enumerate(sizes, start=1))
 
 
 def least_squares_forecast(revenue: np.ndarray) -> list[tuple]:
@@ -256,7 +261,7 @@ def least_squares_forecast(revenue: np.ndarray) -> list[tuple]:
 def test_the_forecast_equals_least_squares(spark, sample_dir):
     days = [date(2025, 12, 1) + timedelta(days=n) for n in range(62)]
     rows = clean_rows(sample_dir).query("event_type == 'purchase' and amount <= 3000")
-    sales = rows[rows.event_date.isin(days)].groupby(["region", "category", "event_date"]).amount.sum()
+    sales = rows.groupby(["region", "category", "event_date"]).amount.sum()
     series = sales.unstack().reindex(columns=days).dropna(thresh=14).fillna(0)
     result = frame(estimates.revenue_forecast(spark, sample_dir)).sort_values("forecast_date")
     assert len(result) == 7 * len(series) > 0
@@ -272,7 +277,8 @@ def test_the_forecast_counts_silent_days_as_zero_and_skips_thin_series(spark):
 
     ignored = [{"amount": 3000.01}, {"event_type": "refund"}, {"timestamp": at("2025-12-31")}]
     rows = silver(spark, *sales("east", 14), *sales("thin", 13), *sales(None, 20), *ignored)
-    week = frame(revenue_forecast(rows, date(2026, 1, 1), date(2026, 1, 30)).orderBy("forecast_date"))
+    forecast = revenue_forecast(rows, date(2026, 1, 1), date(2026, 1, 30))
+    week = frame(forecast.orderBy("forecast_date"))
     expected = least_squares_forecast(np.array([10.0] * 14 + [0.0] * 16))
     assert set(week.region) == {"east"}
     assert week.iloc[:, 3:].to_numpy() == pytest.approx(np.array(expected))

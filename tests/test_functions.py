@@ -61,7 +61,7 @@ def test_cents_round_half_up_from_the_shortest_form_and_saturate(spark):
 
 
 def test_exact_average_is_rounded_once_even_for_a_huge_count(spark):
-    just_below_half = spark.sql("SELECT CAST(50000000 AS DECIMAL(38,2)) AS total, 1000000000001 AS n")
+    just_below_half = spark.sql("SELECT 50000000::DECIMAL(38,2) AS total, 1000000000001 AS n")
     average = numbers.average_of_cents(F.col("total"), F.col("n"))
     assert column(just_below_half, average) == [Decimal("0.0000")]
 
@@ -78,8 +78,8 @@ def test_equal_values_have_exactly_their_own_mean_and_no_deviation(spark):
 
 def test_json_must_be_one_whole_standard_value(spark):
     valid = ['{"a": 1}', " [1, {}]\n", "null", "7", '"text"']
-    invalid = ['{"a": 1} x', '{"a": 1}}', "{}{}", "1, 2", "1]", "{'a': 1}", "NaN", "[1,]", " ", None]
-    expected = dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+    invalid = ['{"a": 1} x', '{"a": 1}}', "{}{}", "1, 2", "1]", "{'a': 1}", "NaN", "[1,]", " "]
+    expected = dict.fromkeys(valid, True) | dict.fromkeys([*invalid, None], False)
     check(spark, json_text.is_json, "string", expected)
 
 
@@ -106,15 +106,16 @@ def test_volatility_limits(spark, rate, spikes, volatile):
 
 
 def test_prices_are_rounded_from_their_exact_binary_value(spark):
-    halves = [n / 100_000 for n in range(5, 100_000, 10)] + [n / 1000 for n in range(1005, 9999, 10)]
+    halves = [n / 100_000 for n in range(5, 100_000, 10)]
+    halves += [n / 1000 for n in range(1005, 9999, 10)]
     prices = [*halves, 1e-9, math.nextafter(0.00005, 0), 1.0, 1234.5, 98765432.105]
     expected = [f"${price:,.4f}" if price < 1 else f"${price:,.2f}" for price in prices]
     assert evaluate(spark, display.price_text, "double", prices) == expected
 
 
 def test_percentages_keep_the_sign_of_the_unrounded_value(spark):
-    expected = {0.0: "+0.00%", -0.001: "-0.00%", 2.675: "+2.67%", 0.125: "+0.12%", 1234.5: "+1234.50%"}
-    check(spark, display.signed_percent, "double", expected)
+    expected = {0.0: "+0.00%", -0.001: "-0.00%", 2.675: "+2.67%", 0.125: "+0.12%"}
+    check(spark, display.signed_percent, "double", expected | {1234.5: "+1234.50%"})
 
 
 def test_billions_put_the_minus_after_the_dollar(spark):

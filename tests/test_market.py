@@ -7,8 +7,11 @@ import pytest
 from cupel.operators import analyst, coin_history, market
 from cupel.plans.market_run import run_market
 from cupel.queries import market as queries
+from cupel.queries import market_sql
 from cupel.sources.market_feed import judge_responses, read_response_files, response_quotes
+from tests.awkward_tables import write_tables
 from tests.builders import NOON, RESPONSES, at, changes, column, quotes, records, rows_of
+from tests.comparison import run_sql
 
 
 def scored(spark, *rows):
@@ -63,6 +66,24 @@ def test_the_verdict_uses_and_quotes_the_rounded_figures(spark):
     assert verdict["vol_warning"] == "Normal volatility: anomaly rate 0.00%, volume spikes 0."
 
 
+def test_the_analyst_summary_nests_exactly_the_flat_lists(spark, tmp_path):
+    data_dir = write_tables(spark, tmp_path)
+    summaries = records(queries.analyst_summary(spark, data_dir).orderBy("fetched_at"))
+    statements = {
+        "invest_picks": market_sql.INVEST_PICKS,
+        "trade_alerts": market_sql.TRADE_ALERTS,
+        "caution": market_sql.CAUTION_LIST,
+    }
+    for name, statement in statements.items():
+        entries = [
+            {"fetched_at": summary["fetched_at"], **entry}
+            for summary in summaries
+            for entry in json.loads(summary[name])
+        ]
+        flat = run_sql(f"{statement} ORDER BY fetched_at, position", data_dir)
+        assert entries == flat.to_pylist() != []
+
+
 def test_even_a_snapshot_of_one_blank_row_has_a_size(spark):
     bronze = market.normalize_market(quotes(spark, {"id": None, "symbol": None, "name": None}))
     assert column(market.bronze_profile(bronze), "size_kb") == [0.1]
@@ -70,7 +91,8 @@ def test_even_a_snapshot_of_one_blank_row_has_a_size(spark):
 
 def test_a_missing_market_cap_is_no_change_of_tier(spark):
     caps = {"2026-01-01": 2e9, "2026-01-02": None, "2026-01-03": 1e9, "2026-01-04": 1e10}
-    feed = quotes(spark, *[{"id": "a", "fetched_at": at(day), "market_cap": caps[day]} for day in caps])
+    rows = [{"id": "a", "fetched_at": at(day), "market_cap": cap} for day, cap in caps.items()]
+    feed = quotes(spark, *rows)
     assert rows_of(coin_history.tier_changes(market.normalize_market(feed))) == [
         ("a", at("2026-01-04"), at("2026-01-03"), "Mid Cap", "Large Cap", 1e10)
     ]
@@ -91,7 +113,8 @@ def test_a_missing_key_spoils_a_response_and_a_null_value_does_not(spark):
 
 
 def test_saved_bodies_are_read_whole_however_many_lines_they_have(spark, tmp_path):
-    (tmp_path / "one.json").write_text(json.dumps([coin("a"), coin("b", current_price="9")], indent=2))
+    body = json.dumps([coin("a"), coin("b", current_price="9")], indent=2)
+    (tmp_path / "one.json").write_text(body)
     scan = response_quotes(judge_responses(read_response_files(spark, str(tmp_path))))
     assert rows_of(scan, "position", "id", "current_price") == [(1, "a", 1.0), (2, "b", None)]
 
@@ -101,7 +124,8 @@ def test_the_job_cuts_the_universe_before_cleaning_and_sets_bad_responses_aside(
     unpriced = coin("free", market_cap=9e9, current_price=0)
     body = json.dumps([smallest, unpriced, *[coin(f"c{n}", market_cap=1e9) for n in range(99)]])
     headlines = run_market(responses(spark, body, body[:-9], json.dumps([unpriced])), str(tmp_path))
-    assert rows_of(headlines, "response_id", "rows_in", "rows_out", "top_gainer") == [(0, 100, 99, "C0")]
+    figures = rows_of(headlines, "response_id", "rows_in", "rows_out", "top_gainer")
+    assert figures == [(0, 100, 99, "C0")]
     rejected = spark.read.parquet(f"{tmp_path}/rejected")
     assert rows_of(rejected, "verdict", "body") == [("malformed", body[:-9])]
     [line] = column(spark.read.text(f"{tmp_path}/gold/documents"), "value")
@@ -119,13 +143,14 @@ def test_each_document_agrees_with_its_response_and_its_headlines(spark, sample_
         document, headline = json.loads(row["document"]), headlines[row["response_id"]]
         bronze, silver, gold = document["pipeline"].values()
         figures = {**silver, **gold, **document["analyst"], **row}
-        figures |= {f"top_{side}": gold[f"top_{side}s"][0]["symbol"] for side in ("gainer", "loser")}
+        figures |= {top: gold[f"{top}s"][0]["symbol"] for top in ("top_gainer", "top_loser")}
         assert {name: figures[name] for name in headline} == headline
         assert bronze["bullish"] + bronze["bearish"] == bronze["row_count"] == silver["rows_in"]
         assert sum(tier["coin_count"] for tier in gold["by_tier"]) == gold["total_coins"]
         assert gold["by_tier"] == sorted(gold["by_tier"], key=lambda tier: tier["tier_order"])
 
-        coins = sorted(json.loads(bodies[row["response_id"]]), key=lambda c: -(c["market_cap"] or 0))
+        coins = json.loads(bodies[row["response_id"]])
+        coins.sort(key=lambda c: -(c["market_cap"] or 0))
         priced = [c for c in coins[:100] if c["id"] is not None and (c["current_price"] or 0) > 0]
         moves = sorted(c["price_change_percentage_24h"] or 0 for c in priced)
         assert [c["price_change_24h"] for c in gold["top_gainers"]] == moves[::-1][:5]

@@ -93,7 +93,9 @@ def test_kafka_is_asked_for_full_acknowledgement_and_retries(spark):
 
 
 def test_kafka_records_take_the_shape_of_archived_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     consumed = spark.createDataFrame([(None, b"{}", "transactions", 2, 40, NOON)], schema)
     broker = KafkaBroker("host:9092", options={"maxOffsetsPerTrigger": "9"})
     with mock.patch.object(DataStreamReader, "load", return_value=consumed) as load:

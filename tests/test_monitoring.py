@@ -76,9 +76,9 @@ def test_a_silent_period_ends_an_episode_and_a_repeated_report_counts_once(spark
 
 
 def test_exposition_escapes_labels_and_merges_empty_with_missing_ones(spark):
-    rows = [("total", 'a"b\\c\nd', "food", 1.0), ("total", "", None, 2.0), ("total", None, None, 3.0)]
+    rows = [('a"b\\c\nd', "food", 1.0), ("", None, 2.0), (None, None, 3.0)]
     series = spark.createDataFrame(
-        [(*row, None, None) for row in rows],
+        [("total", *row, None, None) for row in rows],
         "metric string, region string, category string, value double, topic string, le string",
     )
     assert sorted(column(health.exposition_lines(series), "line")) == [

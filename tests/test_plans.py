@@ -55,7 +55,7 @@ def test_a_group_with_a_third_of_the_rows_is_measured_in_many_tasks(cluster_like
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.floor(F.col("id") / 100))
     rows = cluster_like.range(300_000).withColumn("key", key)
     measured = groups.with_group_measures(rows, ["key"], "id", F.avg("id").alias("mean"))
-    per_task = measured.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("mean"))
+    per_task = measured.groupBy(F.spark_partition_id()).agg(F.count("mean"))
     assert max(column(per_task, "count(mean)")) < 2 * 300_000 / 32
 
 
@@ -78,4 +78,5 @@ def test_a_message_is_parsed_once_however_many_fields_are_checked(cluster_like,
 def test_an_update_scans_only_its_own_partitions(cluster_like, tmp_path):
     table, rows = Table(cluster_like, str(tmp_path), BY_DATE), silver(cluster_like, {})
     table.replace(rows)
-    assert re.search(rf"PartitionFilters: \[[^\]]*{NOON.date()}", plan_of(table.read_partitions_of(rows)))
+    plan = plan_of(table.read_partitions_of(rows))
+    assert re.search(rf"PartitionFilters: \[[^\]]*{NOON.date()}", plan)

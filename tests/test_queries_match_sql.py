@@ -15,9 +15,10 @@ from tests.awkward_tables import write_tables
 from tests.comparison import assert_matches_sql
 
 QUERIES = available_queries()
+MODULES = (market_sql, monitoring_sql, quality_sql, serving_sql, streams_sql, transactions_sql)
 STATEMENTS = {
     name: getattr(module, name.upper())
-    for module in (market_sql, monitoring_sql, quality_sql, serving_sql, streams_sql, transactions_sql)
+    for module in MODULES
     for name in QUERIES
     if hasattr(module, name.upper())
 }

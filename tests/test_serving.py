@@ -17,11 +17,13 @@ from cupel.operators.constraints import (
 from cupel.operators.revenue import daily_aggregate
 from cupel.plans import upserts
 from cupel.plans.serving_load import dashboard, load_serving
+from cupel.plans.upserts import Load
 from cupel.sources.serving import CatalogTarget, JdbcTarget
 from cupel.sources.tables import Table
 from tests.builders import NOON, at, column, events, rows_of, silver
 
 JANUARY, FEBRUARY = at("2026-01-02"), at("2026-02-01")
+USER_VALUES = "user_id string, lifetime_value double"
 
 
 @pytest.fixture
@@ -30,7 +32,7 @@ def target(spark, tmp_path):
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
-    gold = spark.createDataFrame([("ann", None, 1.00005)], "user_id string, lifetime_value double, avg_order double")
+    gold = spark.createDataFrame([("ann", None, 1.00005)], f"{USER_VALUES}, avg_order double")
     assert rows_of(conform_serving(gold, USER_PROFILES, NOON)) == [
         ("ann", 0, None, Decimal("1.0001"), None, False, NOON)
     ]
@@ -38,7 +40,7 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
 
 def test_each_constraint_is_checked_at_its_limit(spark):
     rows = [("é" * 64, 1e16 - 2), ("x" * 65, 1.0), ("big", -1e16), ("twice", 1.0), ("twice", None)]
-    gold = spark.createDataFrame([*rows, *[(None, 1.0)] * 2], "user_id string, lifetime_value double")
+    gold = spark.createDataFrame([*rows, *[(None, 1.0)] * 2], USER_VALUES)
     assert rows_of(constraint_violations(gold, USER_PROFILES).drop("target")) == [
         ("big", "out_of_range", 1),
         ("twice", "duplicate_key", 2),
@@ -55,7 +57,8 @@ def test_a_load_replaces_the_rows_and_sets_offenders_aside_whole(spark, target,
     load({"region": "gone"})
     table = load({"region": ""}, {"region": "x" * 65, "category": None}, {"amount": 1e300})
     assert rows_of(table, "region", "total_revenue") == [("", 10)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/aside/daily_events"), "region", "broken_rules") == [
+    set_aside = spark.read.parquet(f"{tmp_path}/aside/daily_events")
+    assert rows_of(set_aside, "region", "broken_rules") == [
         ("east", ["out_of_range"]),
         ("x" * 65, ["null_key", "too_long"]),
     ]
@@ -63,7 +66,8 @@ def test_a_load_replaces_the_rows_and_sets_offenders_aside_whole(spark, target,
 
 def test_the_view_ranks_regions_and_averages_their_daily_averages(spark, target, tmp_path):
     toys = [{"category": "toys", "amount": 20.0}] * 3
-    rows = silver(spark, {}, *toys, {"region": "west", "amount": 70.0}, {"region": "z", "amount": 71.0})
+    others = [{"region": "west", "amount": 70.0}, {"region": "z", "amount": 71.0}]
+    rows = silver(spark, {}, *toys, *others)
     load_serving(daily_aggregate(rows, exact=True), DAILY_EVENTS, target, str(tmp_path / "aside"))
     assert column(dashboard(target), "region") == ["z", "east", "west"]
     assert column(dashboard(target), "avg_order") == [71, 15, 70]
@@ -85,39 +89,43 @@ def test_a_database_gets_its_definitions_first_and_then_only_acceptable_rows(spa
     assert "is_churned BOOLEAN DEFAULT FALSE" in definitions
 
     gold = daily_aggregate(silver(spark, {}, {"region": None}), exact=True)
+    writes = []
+
+    def record_write(writer, _url, name, mode, options):
+        writes.append((name, mode, options["truncate"], column(writer._df, "region")))
+
     with (
         mock.patch.object(JdbcTarget, "create"),
         mock.patch.object(DataFrameReader, "jdbc"),
-        mock.patch.object(DataFrameWriter, "jdbc", autospec=True) as write,
+        mock.patch.object(DataFrameWriter, "jdbc", record_write),
     ):
         load_serving(gold, DAILY_EVENTS, database, str(tmp_path))
-    writer, _, name, mode, options = write.call_args.args
-    assert (name, mode, options["truncate"]) == ("analytics.daily_events", "overwrite", "true")
-    assert column(writer._df, "region") == ["east"]
-
-
-def test_a_daily_upsert_counts_users_across_loads_and_withdraws_a_key_that_overflows(spark, tmp_path):
-    first = silver(spark, {}, {"region": "quiet"}, {"region": "huge", "timestamp": JANUARY})
-    second = silver(spark, {}, {"user_id": "bob"}, {"region": "huge", "timestamp": JANUARY, "amount": 1e16})
-    loads = [(first, 1, str(tmp_path), JANUARY), (second, 2, str(tmp_path), FEBRUARY)]
-    upserts.upsert_daily_events(*loads[0])
-    for load in (loads[1], loads[1], loads[0]):
-        table = upserts.upsert_daily_events(*load)
+    assert writes == [("analytics.daily_events", "overwrite", "true", ["east"])]
+
+
+def test_a_daily_upsert_counts_users_across_loads_and_withdraws_an_overflow(spark, tmp_path):
+    huge = {"region": "huge", "timestamp": JANUARY}
+    first = Load(silver(spark, {}, {"region": "quiet"}, huge), 1, JANUARY)
+    second = Load(silver(spark, {}, {"user_id": "bob"}, huge | {"amount": 1e16}), 2, FEBRUARY)
+    upserts.upsert_daily_events(first, str(tmp_path))
+    for load in (second, second, first):
+        table = upserts.upsert_daily_events(load, str(tmp_path))
         assert rows_of(table, "region", "total_events", "unique_users", "loaded_at") == [
             ("east", 3, 2, FEBRUARY),
             ("quiet", 1, 1, JANUARY),
         ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside"), "region", "load_no") == [("huge", 2)]
+    set_aside = spark.read.parquet(f"{tmp_path}/set_aside/daily_events")
+    assert rows_of(set_aside, "region", "load_no") == [("huge", 2)]
 
 
 def test_a_user_upsert_refreshes_churn_and_readmits_a_user_who_fits_again(spark, tmp_path):
-    long_gone = {"user_id": "gone", "timestamp": at("2025-06-01")}
-    first = silver(spark, long_gone, {"user_id": "idle"}, {"user_id": "rich", "amount": 1e14})
-    second = silver(spark, {"user_id": "rich", "timestamp": at("2026-01-30")})
-    loads = [(first, 1, str(tmp_path), JANUARY), (second, 2, str(tmp_path), FEBRUARY)]
-    assert rows_of(upserts.upsert_user_profiles(*loads[0]), "user_id") == [("gone",), ("idle",)]
-    for load in (loads[1], loads[1], loads[0]):
-        table = upserts.upsert_user_profiles(*load)
+    gone, rich = {"user_id": "gone", "timestamp": at("2025-06-01")}, {"user_id": "rich"}
+    first = Load(silver(spark, gone, {"user_id": "idle"}, rich | {"amount": 1e14}), 1, JANUARY)
+    second = Load(silver(spark, rich | {"timestamp": at("2026-01-30")}), 2, FEBRUARY)
+    table = upserts.upsert_user_profiles(first, str(tmp_path))
+    assert rows_of(table, "user_id") == [("gone",), ("idle",)]
+    for load in (second, second, first):
+        table = upserts.upsert_user_profiles(load, str(tmp_path))
         assert rows_of(table, "user_id", "lifetime_value", "is_churned", "updated_at") == [
             ("gone", 10, True, JANUARY),
             ("idle", 10, True, FEBRUARY),
@@ -126,17 +134,18 @@ def test_a_user_upsert_refreshes_churn_and_readmits_a_user_who_fits_again(spark,
 
 
 def test_a_merge_keeps_the_highest_seq_and_heals_an_interrupted_move(spark, tmp_path):
-    first = events(spark, {"id": "moved"}, {"id": "newer", "seq": 50, "timestamp": None}, {"id": None})
-    second = events(
-        spark, {"id": "moved", "seq": 60, "timestamp": FEBRUARY, "region": None}, {"id": "newer"}
-    )
-    upserts.merge_transactions(first, 1, str(tmp_path))
-    with mock.patch.object(Table, "write_empty_partition", side_effect=OSError), pytest.raises(OSError):
-        upserts.merge_transactions(second, 2, str(tmp_path))
-    for load, load_no in ((second, 2), (first, 1)):
-        table = upserts.merge_transactions(load, load_no, str(tmp_path))
+    newer = {"id": "newer", "seq": 50, "timestamp": None}
+    moved = {"id": "moved", "seq": 60, "timestamp": FEBRUARY, "region": None}
+    first = Load(events(spark, {"id": "moved"}, newer, {"id": None}), 1, JANUARY)
+    second = Load(events(spark, moved, {"id": "newer"}), 2, FEBRUARY)
+    upserts.merge_transactions(first, str(tmp_path))
+    interrupted = mock.patch.object(Table, "write_empty_partition", side_effect=OSError)
+    with interrupted, pytest.raises(OSError):
+        upserts.merge_transactions(second, str(tmp_path))
+    for load in (second, first):
+        table = upserts.merge_transactions(load, str(tmp_path))
         assert rows_of(table, "id", "seq", "region", "event_date", "first_load", "last_load") == [
             ("moved", 60, None, date(2026, 2, 1), 1, 2),
             ("newer", 50, "east", None, 1, 1),
         ]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside"), "seq", "load_no") == [(3, 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside/events"), "seq", "load_no") == [(3, 1)]

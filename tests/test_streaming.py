@@ -1,6 +1,7 @@
 """Streaming jobs over several batches, with restarts and replays. Bad messages are made up."""
 
 import json
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -118,7 +119,8 @@ def test_a_late_event_splits_and_then_cancels_a_churn_spell(spark, inbox, output
     def spells_after(*days):
         inbox.append(silver(spark, *[{"timestamp": at(day)} for day in days]))
         job = gold.start_churn_spells(inbox.read_stream(), output, as_of=at("2026-02-01"))
-        return {(start.day, end.day) for start, end in rows_of(job.finish(), "last_seen", "returned_at")}
+        spells = rows_of(job.finish(), "last_seen", "returned_at")
+        return {(start.day, end.day) for start, end in spells}
 
     assert spells_after("2025-12-01", "2026-01-20", "2026-03-01") == {(1, 20)}
     assert spells_after("2025-12-22") == {(1, 22), (22, 20)}
@@ -156,8 +158,8 @@ def test_ingest_completes_a_batch_that_reached_the_table_but_not_gold(
 
     def run():
         options = {"gold": published, "starting_offsets": "earliest", "table_format": table_format}
-        job = ingest.start_ingest(spark, broker, output, report=lambda *r: reports.append(r), **options)
-        return job.finish()
+        options["report"] = lambda batch_id, rows: reports.append((batch_id, rows))
+        return ingest.start_ingest(spark, broker, output, **options).finish()
 
     def fail_at_gold(self, rows):
         if self.path == published:
@@ -177,6 +179,23 @@ def test_ingest_completes_a_batch_that_reached_the_table_but_not_gold(
     assert dates == ["event_date=2025-06-01", "event_date=2026-01-05"]
 
 
+def test_the_first_and_last_days_of_the_calendar_survive_a_replay(spark, broker, send, output):
+    send(1, day="0001-01-01")
+    send(2, day="9999-12-31")
+    for _ in range(2):
+        result = ingest.start_ingest(spark, broker, output, starting_offsets="earliest").finish()
+        forget_last_commit(output)
+    assert rows_of(result, "amount", "event_date") == [(1, date.min), (2, date.max)]
+
+
+def test_totals_refuse_a_checkpoint_that_is_not_their_own(spark, inbox, output, tmp_path):
+    inbox.append(events(spark, {}))
+    metrics.start_active_users(inbox.read_stream(), output).finish()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        other = StreamOutput(output.path, str(tmp_path / "other"))
+        metrics.start_active_users(inbox.read_stream(), other)
+
+
 def test_the_newest_position_applies_only_to_the_first_start(spark, broker, send, output):
     send(1)
     assert ingest.start_ingest(spark, broker, output).finish().isEmpty()
@@ -217,7 +236,8 @@ def test_alerts_keep_their_first_baseline_after_a_restart(spark, inbox, send, ou
 
 def test_a_history_without_spread_raises_no_alerts(spark, inbox, send, output):
     send(1e9)
-    assert ingest.start_sigma_alerts(inbox.read_stream(), events(spark, {}, {}), output).finish().isEmpty()
+    job = ingest.start_sigma_alerts(inbox.read_stream(), events(spark, {}, {}), output)
+    assert job.finish().isEmpty()
 
 
 def test_unbounded_state_goes_to_rocksdb_without_changing_the_session(spark, inbox, output):

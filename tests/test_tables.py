@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.plans.compaction import CompactionError, compact_table
 from cupel.sources.tables import BY_DATE, Table
-from cupel.workspace import materialize, shared_folder
+from cupel.workspace import materialize, shared_folder, staged
 from tests.builders import column, rows_of
 
 MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
@@ -26,7 +26,7 @@ def frame(spark):
 
 
 def files_of(table, day):
-    return rows_of(table.files().where(table.in_partitions({day})), "path")
+    return rows_of(table.files().where(table.in_partitions({str(day)})), "path")
 
 
 def test_a_table_that_was_never_written_reads_as_empty(table, frame):
@@ -49,12 +49,12 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(table, frame):
     assert files_of(table, MONDAY) == untouched
 
 
-@pytest.mark.parametrize("old_date", [MONDAY, None])
+@pytest.mark.parametrize("old_date", [MONDAY, date.min, None])
 @pytest.mark.parametrize("neighbours", [0, 1])
 def test_a_row_that_moves_leaves_its_old_partition(table, frame, old_date, neighbours):
     staying = [("b", 2, old_date)] * neighbours
     table.replace(frame(("a", 1, old_date), *staying))
-    table.upsert(frame(("a", 5, TUESDAY)), ["key"], withdrawn=frame(("a", 1, old_date)))
+    table.swap_rows(frame(("a", 1, old_date)), frame(("a", 5, TUESDAY)), ["key"])
     assert rows_of(table.read()) == [("a", 5, TUESDAY), *staying]
 
 
@@ -106,6 +106,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_staged_copy_lasts_for_its_block_only(spark):
+    with staged(spark.range(3)) as copy:
+        one_file = Table(spark, copy.inputFiles()[0])
+        assert copy.count() == 3 and one_file.exists()
+    assert not one_file.exists() and Table(spark, shared_folder(spark)).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
