@@ -23,8 +23,9 @@ from cupel.streaming import gold as streaming_gold
 from cupel.streaming import metrics
 from cupel.streaming.ingest import start_ingest, start_quarantine, start_sigma_alerts
 from cupel.streaming.market import start_market_status
+from cupel.streaming.progress import await_and_record
 from cupel.streaming.silver import start_silver
-from cupel.streaming.sinks import StreamOutput
+from cupel.streaming.sinks import StreamJob, StreamOutput
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -67,6 +68,13 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return broker.subscribe(spark, args.topic, args.starting_offsets, args.checkpoint)
 
 
+def _await(spark: SparkSession, job: StreamJob, args: argparse.Namespace) -> None:
+    if args.logs:
+        await_and_record(spark, job.query, args.job_name, args.logs)
+    else:
+        job.query.awaitTermination()
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic of JSON transactions into the event table, and publish it."""
     job = start_ingest(
@@ -78,25 +86,24 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         starting_offsets=args.starting_offsets,
         table_format=args.format,
     )
-    job.query.awaitTermination()
+    _await(spark, job, args)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic's malformed messages into a quarantine table."""
-    start_quarantine(_messages(spark, args), _stream_output(args)).query.awaitTermination()
+    _await(spark, start_quarantine(_messages(spark, args), _stream_output(args)), args)
 
 
 def _sigma_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream alerts for a topic's amounts that lie far from those of a clean history."""
     history = spark.read.parquet(args.history)
-    job = start_sigma_alerts(_messages(spark, args), history, _stream_output(args))
-    job.query.awaitTermination()
+    _await(spark, start_sigma_alerts(_messages(spark, args), history, _stream_output(args)), args)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a silver, gold or metrics table current from a table that is being appended to."""
-    job = _FOLLOWERS[args.job](Table(spark, args.source).read_stream(), _stream_output(args))
-    job.query.awaitTermination()
+    source = Table(spark, args.source).read_stream()
+    _await(spark, _FOLLOWERS[args.job](source, _stream_output(args)), args)
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -192,6 +199,7 @@ def _add_stream_commands(commands) -> None:
     for parser in (ingest, quarantine, alerts, follow):
         parser.add_argument("--interval", default=StreamOutput.interval)
         parser.add_argument("--once", action="store_true", help="stop when caught up")
+        parser.add_argument("--logs", help="folder in which to record batches and offsets")
 
 
 def _add_batch_commands(commands) -> None:

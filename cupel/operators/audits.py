@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import DECIMAL_NUMBER, finite_or_null, sum_or_zero
+from cupel.functions.numbers import DECIMAL_NUMBER, sum_or_zero
 from cupel.functions.times import (
     DAY,
     MICROS_PER_SECOND,
@@ -11,8 +11,15 @@ from cupel.functions.times import (
     micros_between,
     parse_timestamp,
     utc_date,
+    week_start,
+)
+from cupel.operators.anomalies import threshold_anomaly
+from cupel.operators.cleaning import (
+    first_copies,
+    is_valid_transaction,
+    with_event_date,
+    with_finite_amounts,
 )
-from cupel.operators.cleaning import first_copies, is_valid_transaction, with_event_date
 from cupel.operators.revenue import is_reported_purchase
 from cupel.schemas import TRANSACTION_FIELDS
 
@@ -67,10 +74,10 @@ def late_arrivals(events: DataFrame) -> DataFrame:
 
 def reconcile_paths(events: DataFrame) -> DataFrame:
     """Per event date, the events and revenue of the raw stream, of silver and of the purchases."""
-    dated, amount = with_event_date(events), F.col("amount")
+    dated, amount = with_event_date(with_finite_amounts(events)), F.col("amount")
     raw = dated.groupBy("event_date").agg(
         F.count("*").alias("stream_events"),
-        F.sum(finite_or_null(amount)).alias("stream_revenue"),
+        F.sum(amount).alias("stream_revenue"),
         F.count("id").alias("with_id"),
     )
     clean = is_valid_transaction()
@@ -98,6 +105,37 @@ def reconcile_paths(events: DataFrame) -> DataFrame:
     )
 
 
+def offset_coverage(event_table: DataFrame) -> DataFrame:
+    """Per topic partition and event date, the messages that the streamed event table holds.
+
+    No message was written twice if ``row_count`` equals ``distinct_offsets`` throughout.
+    """
+    return event_table.groupBy("partition_id", "event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("msg_offset").alias("distinct_offsets"),
+        F.min("msg_offset").alias("min_offset"),
+        F.max("msg_offset").alias("max_offset"),
+        F.count_if("is_anomaly").alias("anomalies"),
+    )
+
+
+def date_profile(events: DataFrame, layout: DataFrame) -> DataFrame:
+    """What each date of a raw event table holds, beside that date's row of a report on its files.
+
+    ``arrival_weeks`` shows why a date is fragmented: rows kept coming for that many weeks.
+    """
+    weeks = F.collect_set(week_start(utc_date("arrived_at")))
+    flagged = threshold_anomaly(with_finite_amounts(events))
+    dates = flagged.groupBy(F.col("event_date").alias("day")).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("id").alias("distinct_ids"),
+        F.count_if("is_anomaly").alias("anomalies"),
+        F.size(weeks).cast("long").alias("arrival_weeks"),
+    )
+    both = dates.join(layout, F.col("day").eqNullSafe(F.col("event_date")))
+    return both.select("event_date", *both.drop("day", "event_date").columns)
+
+
 def _kind_of_value(text: Column) -> Column:
     value = F.btrim(text, F.lit(" \t\n\r\f\v"))
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,10 +61,13 @@ class CatalogTarget:
         else:
             statement = f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}"
             self.spark.sql(statement, folder=self.location)
+        # With a location of its own, a table adopts files that outlived a session's catalog.
+        home = self.spark.catalog.getDatabase(schema).locationUri
         for table in _TABLES:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {schema}.{table.name} "
-                f"({_column_definitions(table)}) USING parquet"
+                f"({_column_definitions(table)}) USING parquet LOCATION {{folder}}",
+                folder=f"{self.location or unquote(home)}/{table.name}",
             )
         self.spark.sql(_revenue_view(schema))
 

@@ -1,10 +1,10 @@
-"""Deduplication, validation and the account of rejected rows."""
+"""Deduplication, validation, the account of rejected rows, and audits of event tables."""
 
 import math
 
 from cupel.operators import audits, cleaning
 from cupel.schemas import TRANSACTION_RECORD
-from tests.builders import events, rows_of
+from tests.builders import at, events, rows_of
 
 
 def test_only_finite_positive_amounts_with_a_user_and_id_survive(spark):
@@ -52,6 +52,21 @@ def test_versions_treat_nulls_nans_and_zeros_as_equal(spark):
     assert rows_of(audits.duplicate_ids(raw), "copies", "versions") == [(6, 3)]
 
 
+def test_offset_coverage_shows_a_message_written_twice(spark):
+    rows = [(0, None, offset, offset == 9) for offset in (4, 4, 9)]
+    schema = "partition_id long, event_date date, msg_offset long, is_anomaly boolean"
+    coverage = audits.offset_coverage(spark.createDataFrame(rows, schema))
+    assert rows_of(coverage) == [(0, None, 3, 2, 4, 9, 1)]
+
+
+def test_a_date_profile_counts_weeks_from_monday_and_only_finite_anomalies(spark):
+    sunday = {"timestamp": None, "arrived_at": at("2026-01-04 23:59"), "amount": math.inf}
+    monday = {"timestamp": None, "arrived_at": at("2026-01-05"), "amount": 3001.0, "id": None}
+    layout = spark.createDataFrame([(None, 5)], "event_date date, files long")
+    profile = audits.date_profile(cleaning.with_event_date(events(spark, sunday, monday)), layout)
+    assert rows_of(profile) == [(None, 2, 1, 1, 2, 5)]
+
+
 def test_csv_copies_are_chosen_by_text_and_need_some_timestamp(spark):
     texts = [
         ("a", "ann", None, None, "9", None, "2026-01-01T00:00:00"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.cli import main
-from cupel.queries import inputs, streams_sql, transactions_sql
+from cupel.queries import inputs, monitoring, streams_sql, transactions_sql
 from tests.builders import events, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -45,7 +45,7 @@ def test_publish_ingest_compact_and_ingest_again(spark, run, read, tmp_path):
     rows = events(spark, {}, {"amount": 11.0}, {"user_id": None, "amount": 99.0})
     rows.write.parquet(f"{tmp_path}/input")
     rows.where("user_id IS NOT NULL").write.parquet(f"{tmp_path}/history")
-    topic = "--source {tmp}/broker --starting-offsets earliest --once"
+    topic = "--source {tmp}/broker --starting-offsets earliest --once --logs {tmp}/logs"
     for number in range(3):
         run("publish-events --events {tmp}/input --broker {tmp}/broker")
         run("ingest --table {tmp}/events --gold {tmp}/gold --checkpoint {tmp}/c1 " + topic)
@@ -58,6 +58,10 @@ def test_publish_ingest_compact_and_ingest_again(spark, run, read, tmp_path):
     run("sigma-alerts --history {tmp}/history --table {tmp}/alerts --checkpoint {tmp}/c3 " + topic)
     assert rows_of(read("alerts"), "amount") == [(99.0,)] * 3
 
+    audit = monitoring.batch_replay_audit(spark, f"{tmp_path}/logs")
+    assert ("cupel-ingest", 3, 0) in rows_of(audit, "job_name", "batches", "missing_batches")
+    assert read("logs/batch_log.parquet").where("input_rows >= 3 AND latency_s > 0").count() == 5
+
 
 def test_gold_follows_silver(run, read, sample_dir):
     source = "--source {data}/txn_events.parquet"

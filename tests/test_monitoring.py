@@ -1,5 +1,6 @@
 """Health metrics at the limits of their buckets and windows."""
 
+import json
 import math
 import random
 import re
@@ -10,6 +11,7 @@ import pytest
 
 from cupel.operators import alarms, batches, health, lag, traffic
 from cupel.queries import monitoring
+from cupel.streaming import progress
 from tests.builders import BATCH_LOG, NOON, READINGS, REPORTS, column, events, records, rows_of
 
 
@@ -65,6 +67,16 @@ def test_a_silent_partition_keeps_its_last_complete_reading(spark):
     assert rows_of(series) == [("t", after(300), 2, 9, 7), ("t", after(9300), 2, 7, 7)]
 
 
+def test_progress_reports_become_readings_for_kafka_sources_only(spark):
+    # The report is made up, in the form that Spark gives it.
+    kafka = {"endOffset": {"t": {"0": 5, "1": 7}}, "latestOffset": {"t": {"0": 9, "1": 7}}}
+    files = {"endOffset": {"logOffset": 3}, "latestOffset": None}
+    report = {"batchId": 4, "timestamp": "2026-01-01T12:00:00.000Z", "sources": [files, kafka]}
+    readings = progress.offset_log(progress.parse_progress(spark, [json.dumps(report)]))
+    assert readings.dtypes == spark.createDataFrame([], READINGS).dtypes
+    assert rows_of(lag.topic_lag(lag.partition_lag(readings))) == [("t", 2, 4, NOON, NOON)]
+
+
 def test_a_silent_period_ends_an_episode_and_a_repeated_report_counts_once(spark):
     failures = [(1, 0, 2), (1, 0, 2), (2, 300, 1), (3, 900, 4), (4, 1200, None)]
     rows = [(report_id, "job", after(second), 0, failed) for report_id, second, failed in failures]

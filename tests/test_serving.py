@@ -73,6 +73,14 @@ def test_the_view_ranks_regions_and_averages_their_daily_averages(spark, target,
     assert column(dashboard(target), "avg_order") == [71, 15, 70]
 
 
+def test_tables_are_found_again_by_a_catalog_that_has_forgotten_them(spark, tmp_path):
+    target = CatalogTarget(spark, f"serving_{uuid.uuid4().hex}")
+    load_serving(daily_aggregate(silver(spark, {})), DAILY_EVENTS, target, str(tmp_path))
+    spark.sql(f"DROP TABLE {target.schema}.daily_events")
+    target.create()
+    assert column(dashboard(target), "region") == ["east"]
+
+
 def test_a_schema_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="schema name"):
         CatalogTarget(spark, "a; DROP TABLE b").create()
