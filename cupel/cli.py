@@ -16,6 +16,7 @@ from cupel.plans import compaction, csv_etl, gold, market_run, medallion, publis
 from cupel.queries import estimates, market, monitoring, quality, serving, streams, transactions
 from cupel.session import build_session
 from cupel.sources.broker import DEFAULT_TOPIC, open_broker
+from cupel.sources.events import read_events
 from cupel.sources.market_feed import read_response_files
 from cupel.sources.serving import DEFAULT_SCHEMA, CatalogTarget, JdbcTarget
 from cupel.sources.tables import BY_DATE, Table
@@ -118,7 +119,7 @@ def _etl_incremental(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _medallion(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take typed transactions through bronze, silver and gold, and show the sales report."""
-    layers = medallion.run_medallion(spark.read.parquet(args.events), args.root, args.as_of)
+    layers = medallion.run_medallion(read_events(spark, args.events), args.root, args.as_of)
     report = medallion.sales_report(layers.daily, layers.users)
     return report.withColumn("amount", dollars(F.col("amount"))).orderBy("section", "position")
 

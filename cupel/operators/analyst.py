@@ -65,7 +65,7 @@ def caution_list(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 3) ->
 
 
 def market_verdict(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """Each snapshot's mood and volatility warning, judged on the rounded figures they quote."""
+    """Each snapshot's mood and volatility warning, decided on the rounded figures they quote."""
     average, rate = F.col("avg_change_24h"), F.col("anomaly_rate_pct")
     risers, spikes = F.col("risers"), F.col("volume_spikes")
     volatile = labels.is_volatile(rate, spikes)

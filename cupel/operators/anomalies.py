@@ -90,7 +90,7 @@ def flag_drift(clean: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Per arrival date, the flags that its nightly run gave the new rows and those they have now.
 
     Two scans replace one run per night: the first yields every night's statistics, the second
-    judges each row by those of its own night and of the last.
+    flags each row by those of its own night and of the last.
     """
     arrivals = clean.select(utc_date("arrived_at").alias("run_date"), "amount")
     latest = F.first("statistics").over(Window.orderBy(F.desc("run_date")))

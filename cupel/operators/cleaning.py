@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.functions.numbers import finite_or_null, is_finite, parse_number
 from cupel.functions.times import instant, parse_timestamp, utc_date
 from cupel.operators.groups import Ordering, dedupe_by_key, with_group_measures
-from cupel.schemas import TRANSACTION_FIELDS
+from cupel.schemas import ARRIVAL_ORDERS, TRANSACTION_FIELDS
 
 
 def audit_stamp(rows: DataFrame, name: str, at: datetime | None = None) -> DataFrame:
@@ -39,18 +39,27 @@ def is_valid_transaction() -> Column:
     return F.col("user_id").isNotNull() & is_finite(amount) & (amount > 0)
 
 
-def first_copies(events: DataFrame, order_by: Ordering = ("seq",)) -> DataFrame:
+def arrival_order(events: DataFrame) -> tuple[str, ...]:
+    """The columns that put these events in order: by sequence, on the broker, or in their files."""
+    for order in ARRIVAL_ORDERS:
+        if set(order) <= set(events.columns):
+            return order
+    raise ValueError(f"Events need one of these sets of columns to order them: {ARRIVAL_ORDERS}")
+
+
+def first_copies(events: DataFrame, order_by: Ordering) -> DataFrame:
     """The first row of each id, valid or not. Rows without an id are dropped."""
     return dedupe_by_key(events.where(F.col("id").isNotNull()), ["id"], order_by)
 
 
-def clean_transactions(events: DataFrame, order_by: Ordering = ("seq",)) -> DataFrame:
-    """Each id's first row, if that row is valid, with its ``event_date``.
+def clean_transactions(events: DataFrame, order_by: Ordering | None = None) -> DataFrame:
+    """Each id's first row, by default in ``arrival_order``, if it is valid, with its date.
 
     The choice comes before the validation, so a resend never repairs an invalid first copy. A
     missing timestamp or label is no reason to drop a row.
     """
-    return with_event_date(first_copies(events, order_by).where(is_valid_transaction()))
+    first = first_copies(events, order_by or arrival_order(events))
+    return with_event_date(first.where(is_valid_transaction()))
 
 
 def clean_records(records: DataFrame) -> DataFrame:

@@ -44,8 +44,8 @@ def failing_messages(messages: DataFrame) -> DataFrame:
         .when(event["amount"].isNull(), "bad_amount")
         .when(parse_timestamp(event["timestamp"]).isNull(), "bad_timestamp")
     )
-    judged = _with_event(messages).withColumns({"value_bytes": size, "reason": reason})
-    return judged.where(F.col("reason").isNotNull()).drop("_event")
+    checked = _with_event(messages).withColumns({"value_bytes": size, "reason": reason})
+    return checked.where(F.col("reason").isNotNull()).drop("_event")
 
 
 def encode_events(events: DataFrame) -> DataFrame:

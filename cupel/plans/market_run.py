@@ -14,7 +14,7 @@ from cupel.functions.labels import market_mood
 from cupel.functions.numbers import round_scaled
 from cupel.operators import analyst, market
 from cupel.operators.cleaning import audit_stamp
-from cupel.sources.market_feed import ACCEPTED, RESPONSE_KEY, judge_responses, response_quotes
+from cupel.sources.market_feed import ACCEPTED, RESPONSE_KEY, validate_responses, response_quotes
 from cupel.sources.tables import Table
 
 _DOCUMENT_JSON = {
@@ -38,8 +38,8 @@ def screen_responses(responses: DataFrame, root: str) -> DataFrame:
     The unusable responses also go to ``rejected``, whole.
     """
     spark, unusable = responses.sparkSession, F.col("verdict") != ACCEPTED
-    judged = judge_responses(responses).withColumn("body", F.when(unusable, F.col("body")))
-    parsed = Table(spark, f"{root}/parsed").replace(judged)
+    checked = validate_responses(responses).withColumn("body", F.when(unusable, F.col("body")))
+    parsed = Table(spark, f"{root}/parsed").replace(checked)
     Table(spark, f"{root}/rejected").replace(parsed.where(unusable).drop("quotes"))
     return parsed
 

@@ -15,7 +15,6 @@ from cupel.operators.constraints import (
 )
 from cupel.operators.revenue import daily_aggregate
 from cupel.plans.gold import gold_tables, read_gold
-from cupel.schemas import MESSAGE_KEY
 from cupel.sources.serving import REVENUE_VIEW, ServingTarget
 from cupel.sources.tables import Table
 from cupel.workspace import staged
@@ -59,7 +58,7 @@ def refresh_dashboard(event_table: DataFrame, root: str, target: ServingTarget)
 
     Of an id's messages the one that reached the broker first counts, with the stream's own flag.
     """
-    clean = clean_transactions(event_table, order_by=["broker_ts", *MESSAGE_KEY])
+    clean = clean_transactions(event_table)
     gold = gold_tables(event_table.sparkSession, f"{root}/gold")["daily"]
     daily = gold.replace(daily_aggregate(clean, exact=True))
     load_serving(daily, DAILY_EVENTS, target, f"{root}/set_aside")

@@ -11,7 +11,7 @@ from cupel.sources.tables import Table
 from cupel.streaming.sinks import StreamOutput
 from cupel.workspace import fresh_folder, materialize
 
-# The period that reports cover by default. Churn is judged at its end.
+# The period that reports cover by default. Churn is measured at its end.
 PERIOD_START = datetime(2025, 12, 1, tzinfo=UTC)
 PERIOD_END = datetime(2026, 2, 1, tzinfo=UTC)
 

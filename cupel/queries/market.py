@@ -9,7 +9,7 @@ from cupel.operators.cleaning import audit_stamp
 from cupel.plans.market_run import screen_responses, write_documents, write_headlines, write_layers
 from cupel.queries import inputs
 from cupel.schemas import FEED_NUMBERS
-from cupel.sources.market_feed import RESPONSE_KEY, judge_responses, response_quotes
+from cupel.sources.market_feed import RESPONSE_KEY, validate_responses, response_quotes
 from cupel.workspace import fresh_folder, materialize
 
 
@@ -43,7 +43,7 @@ def market_run_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per coin of each response whose body is an array of objects."""
-    quotes = response_quotes(judge_responses(_responses(spark, data_dir)))
+    quotes = response_quotes(validate_responses(_responses(spark, data_dir)))
     return quotes.select(
         "response_id", "position", "fetched_at", "id", "symbol", "name", *FEED_NUMBERS
     )
@@ -51,8 +51,8 @@ def market_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each response. Unusable ones are kept in a quarantine table."""
-    judged = screen_responses(_responses(spark, data_dir), fresh_folder(spark, "market"))
-    return judged.select(*RESPONSE_KEY, "verdict", "coins", "bad_coins")
+    checked = screen_responses(_responses(spark, data_dir), fresh_folder(spark, "market"))
+    return checked.select(*RESPONSE_KEY, "verdict", "coins", "bad_coins")
 
 
 def market_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,6 @@ def anomaly_flag_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each CSV delivery really has, judged from all its values."""
+    """The type that each column of each CSV delivery really has, inferred from all its values."""
     records = records_from_lines(inputs.read(spark, data_dir, "csv_lines"))
     return audits.column_types(records, "file_id")

@@ -89,12 +89,12 @@ nights AS (
         stddev_samp(amount) OVER seen AS deviation
     FROM arrivals WINDOW seen AS (ORDER BY run_date)
 ),
-judged AS (SELECT *, coalesce(abs(amount - mean) > 3 * deviation, false) AS flagged FROM nights)
+checked AS (SELECT *, coalesce(abs(amount - mean) > 3 * deviation, false) AS flagged FROM nights)
 SELECT run_date, max(seen_rows) AS seen_rows, max(mean) AS amount_mean,
     max(deviation) AS amount_stddev, count(*) AS new_rows,
     count(*) FILTER (flagged) AS flagged_then, count(*) FILTER (is_anomaly) AS flagged_now,
     count(*) FILTER (flagged <> is_anomaly) AS flags_changed
-FROM judged GROUP BY run_date
+FROM checked GROUP BY run_date
 """
 
 CSV_COLUMN_TYPES = rf"""

@@ -105,7 +105,7 @@ def upsert_user_profiles(
     cutoffs: Sequence[datetime] = (NEW_YEAR,),
     as_of: datetime = PERIOD_END,
 ) -> DataFrame:
-    """Backfill the user serving table load by load, judging churn at the end of each."""
+    """Backfill the user serving table load by load, refreshing churn at the end of each."""
     clean = inputs.clean(spark, data_dir).select("user_id", "amount", "timestamp", "arrived_at")
     root = fresh_folder(spark, "user-upserts")
     for load in _loads(materialize(clean), cutoffs, as_of):

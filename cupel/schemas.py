@@ -38,6 +38,9 @@ BROKER_MESSAGE = StructType(
 )
 MESSAGE_KEY = ("partition_id", "msg_offset")
 
+# The ways in which a table can tell which of two transactions came first, best one first.
+ARRIVAL_ORDERS = (("seq",), ("broker_ts", *MESSAGE_KEY), ("source_file", "source_row"))
+
 # The numeric fields of the market feed, with their names in the market tables.
 FEED_NUMBERS = {
     "current_price": "price_usd",

@@ -54,7 +54,7 @@ def _as_quote(coin: Column, index: Column) -> Column:
     return F.struct((index + 1).alias("position"), *texts, *numbers)
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def validate_responses(responses: DataFrame) -> DataFrame:
     """Parse each body once, and say whether the market job can use it.
 
     Adds ``verdict``, the array ``quotes``, and the counts ``coins`` and ``bad_coins``. A bad coin
@@ -87,7 +87,7 @@ def _by_falling_cap(quote: Column) -> Column:
     return F.struct(-finite_or_zero(quote["market_cap"]), quote.alias("quote"))
 
 
-def response_quotes(judged: DataFrame, largest: int | None = None) -> DataFrame:
+def response_quotes(checked: DataFrame, largest: int | None = None) -> DataFrame:
     """One row of unchanged feed fields per coin, with its ``position`` in the response from 1.
 
     ``largest`` keeps only so many coins of each response, by market cap and then by position. They
@@ -96,4 +96,4 @@ def response_quotes(judged: DataFrame, largest: int | None = None) -> DataFrame:
     quotes = F.col("quotes")
     if largest is not None:
         quotes = F.slice(F.sort_array(F.transform(quotes, _by_falling_cap)), 1, largest)["quote"]
-    return judged.select(*RESPONSE_KEY, F.inline(quotes))
+    return checked.select(*RESPONSE_KEY, F.inline(quotes))

@@ -1,34 +1,41 @@
 """The silver table from a stream: each clean transaction once, however late a resend comes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.anomalies import threshold_anomaly
-from cupel.operators.cleaning import is_valid_transaction, with_event_date
+from cupel.operators.cleaning import arrival_order, is_valid_transaction, with_event_date
 from cupel.schemas import TRANSACTION_FIELDS
 from cupel.sources.tables import BY_DATE, Table
 from cupel.streaming.novelty import with_new_key_markers
 from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, schema_after, start_updates
 
-_COLUMNS = ("id", "seq", *TRANSACTION_FIELDS[1:])
 
-
-def _clean_rows(batch: DataFrame) -> DataFrame:
-    """The valid rows that the batch's markers point to. Joining on ``seq`` meets no hot key."""
-    markers = batch.where("is_marker").select("seq")
-    first = batch.where(~F.col("is_marker") & is_valid_transaction()).join(markers, "seq", "semi")
-    return threshold_anomaly(with_event_date(first.select(*_COLUMNS)))
+def _first_place(order: tuple[str, ...]) -> list[Column]:
+    """Aggregates: the ordering columns of a group's first row. A lone number needs no sorting."""
+    if len(order) == 1:
+        return [F.min(order[0]).alias(order[0])]
+    return [F.min(F.struct(*order))[name].alias(name) for name in order]
 
 
 def start_silver(events: DataFrame, output: StreamOutput) -> StreamJob:
     """Append each id's first row, if it is valid, to a table partitioned by ``event_date``.
 
-    Batches must follow ``seq``; the rows within one need not. The state remembers ids, not rows.
-    Files are only ever added, so the gold jobs can follow the table as a stream.
+    An earlier batch always wins; within a batch, the ``arrival_order`` decides. The state remembers
+    ids, not rows. Files are only ever added, so the gold jobs can follow the table as a stream.
     """
-    identified = events.where(F.col("id").isNotNull()).select(*_COLUMNS)
-    marked = with_new_key_markers(identified, ["id"], F.min("seq").alias("seq"))
+    order = arrival_order(events)
+    columns = ["id", *order, *TRANSACTION_FIELDS[1:]]
+    identified = events.where(F.col("id").isNotNull()).select(columns)
+    marked = with_new_key_markers(identified, ["id"], *_first_place(order))
+
+    def clean_rows(batch: DataFrame) -> DataFrame:
+        # A marker points to its row by place, which unlike the id is never a hot key.
+        valid = batch.where(~F.col("is_marker") & is_valid_transaction())
+        first = valid.join(batch.where("is_marker").select(*order), list(order), "semi")
+        return threshold_anomaly(with_event_date(first.select(columns)))
+
     table = Table(events.sparkSession, output.path, BY_DATE)
-    append = AppendOnce(table, ["seq"])
-    query = start_updates(marked, output, lambda batch, number: append(_clean_rows(batch), number))
-    return StreamJob(query, table, schema_after(marked, _clean_rows))
+    append = AppendOnce(table, order)
+    query = start_updates(marked, output, lambda batch, number: append(clean_rows(batch), number))
+    return StreamJob(query, table, schema_after(marked, clean_rows))

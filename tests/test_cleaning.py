@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from cupel.operators import audits, cleaning
 from cupel.schemas import TRANSACTION_RECORD
 from tests.builders import at, events, rows_of
@@ -24,6 +26,11 @@ def test_an_invalid_first_copy_displaces_a_valid_resend(spark):
     assert rows_of(audits.duplicate_ids(raw), "copies", "valid_copy_lost") == [(2, True)]
 
 
+def test_events_without_an_order_are_not_deduplicated_by_chance(spark):
+    with pytest.raises(ValueError, match="to order them"):
+        cleaning.clean_transactions(events(spark).drop("seq"))
+
+
 def test_every_row_is_either_clean_or_rejected_for_its_first_fault(spark):
     raw = events(
         spark,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.cli import main
 from cupel.queries import inputs, monitoring, streams_sql, transactions_sql
+from cupel.schemas import TRANSACTION_FIELDS
 from tests.builders import events, rows_of
 from tests.comparison import assert_matches_sql
 
@@ -72,6 +73,19 @@ def test_gold_follows_silver(run, read, sample_dir):
     assert_matches_sql(in_order, streams_sql.STREAM_DAILY_GOLD, sample_dir)
 
 
+def test_the_first_copy_wins_by_file_position_and_by_broker_position(spark, run, read, tmp_path):
+    rows = events(spark, *[{"id": "a", "amount": amount} for amount in (20.0, 10.0, 30.0)])
+    rows.select(*TRANSACTION_FIELDS).coalesce(1).write.parquet(f"{tmp_path}/input")
+    run("medallion --events {tmp}/input --root {tmp}/lake")
+    assert rows_of(read("lake/silver"), "amount") == [(20.0,)]
+
+    run("publish-events --events {tmp}/input --broker {tmp}/broker")
+    topic = "--source {tmp}/broker --starting-offsets earliest"
+    run("ingest --table {tmp}/events --checkpoint {tmp}/c1 --once " + topic)
+    run("follow silver --source {tmp}/events --table {tmp}/silver --checkpoint {tmp}/c2 --once")
+    assert rows_of(read("silver"), "amount") == [(20.0,)]
+
+
 def test_both_csv_jobs_build_the_same_gold(run, read, tmp_path):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/a.csv").write_text("header\r\n1,ann,food,east,5,click,2026-01-01T00:00:00\r\n")

@@ -8,7 +8,7 @@ from cupel.operators import analyst, coin_history, market
 from cupel.plans.market_run import run_market
 from cupel.queries import market as queries
 from cupel.queries import market_sql
-from cupel.sources.market_feed import judge_responses, read_response_files, response_quotes
+from cupel.sources.market_feed import validate_responses, read_response_files, response_quotes
 from tests.awkward_tables import write_tables
 from tests.builders import NOON, RESPONSES, at, changes, column, quotes, records, rows_of
 from tests.comparison import run_sql
@@ -108,14 +108,14 @@ def test_a_missing_key_spoils_a_response_and_a_null_value_does_not(spark):
         json.dumps([coin("a")]) + "]": "malformed",
         " [ ] ": "empty",
     }
-    judged = judge_responses(responses(spark, *verdicts))
-    assert dict(rows_of(judged, "body", "verdict")) == verdicts
+    checked = validate_responses(responses(spark, *verdicts))
+    assert dict(rows_of(checked, "body", "verdict")) == verdicts
 
 
 def test_saved_bodies_are_read_whole_however_many_lines_they_have(spark, tmp_path):
     body = json.dumps([coin("a"), coin("b", current_price="9")], indent=2)
     (tmp_path / "one.json").write_text(body)
-    scan = response_quotes(judge_responses(read_response_files(spark, str(tmp_path))))
+    scan = response_quotes(validate_responses(read_response_files(spark, str(tmp_path))))
     assert rows_of(scan, "position", "id", "current_price") == [(1, "a", 1.0), (2, "b", None)]
 
 
