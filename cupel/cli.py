@@ -101,10 +101,11 @@ def _sigma_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     _await(spark, start_sigma_alerts(_messages(spark, args), history, _stream_output(args)), args)
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a silver, gold or metrics table current from a table that is being appended to."""
-    source = Table(spark, args.source).read_stream()
-    _await(spark, _FOLLOWERS[args.job](source, _stream_output(args)), args)
+    job = _FOLLOWERS[args.job](Table(spark, args.source).read_stream(), _stream_output(args))
+    _await(spark, job, args)
+    return job.finish()
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -60,6 +60,11 @@ def with_group_measures(
     return sliced.join(per_slice, [*keys, "_slice"], "left").drop("_slice")
 
 
+def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Add a ``bucket`` by a hash of the keys. A table partitioned by it must keep their number."""
+    return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+
+
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``. Null matches null."""
     same = [F.col(f"mine.{key}").eqNullSafe(F.col(f"theirs.{key}")) for key in keys]

@@ -11,6 +11,8 @@ from cupel.operators.revenue import total_and_average
 
 # A user counts as churned after this many full days without an event.
 CHURN_DAYS = 21
+
+# How many partitions an updatable user table has by default.
 USER_BUCKETS = 16
 
 
@@ -28,11 +30,6 @@ def user_summary(clean: DataFrame, exact: bool = False) -> DataFrame:
     return clean.groupBy("user_id").agg(*user_measures(exact))
 
 
-def with_user_bucket(users: DataFrame, buckets: int = USER_BUCKETS) -> DataFrame:
-    """Add the ``bucket`` that partitions an updatable user table. Their number must not change."""
-    return users.withColumn("bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
-
-
 def with_churn(users: DataFrame, as_of: datetime, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Add ``days_since_last`` and ``is_churned``. A user without a known time is not churned."""
     idle = days_since("last_seen", as_of)

@@ -22,8 +22,9 @@ from cupel.operators.constraints import (
     is_acceptable,
     with_broken_rules,
 )
+from cupel.operators.groups import with_bucket
 from cupel.operators.revenue import daily_measures
-from cupel.operators.users import USER_BUCKETS, user_summary, with_churn, with_user_bucket
+from cupel.operators.users import USER_BUCKETS, user_summary, with_churn
 from cupel.schemas import DAILY_KEY, TRANSACTION_FIELDS
 from cupel.sources.tables import BY_BUCKET, BY_DATE, Table
 from cupel.workspace import staged
@@ -96,7 +97,8 @@ def _add_to_user_totals(load: Load, root: str, buckets: int) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     ]
     table = Table(load.rows.sparkSession, f"{root}/user_totals", BY_BUCKET)
-    with staged(with_user_bucket(user_summary(load.rows, exact=True), buckets)) as deltas:
+    summary = user_summary(load.rows, exact=True)
+    with staged(with_bucket(summary, USER_PROFILES.key, buckets)) as deltas:
         table.accumulate(deltas, USER_PROFILES.key, totals, load.number)
     return table.read(table.accumulated_schema(deltas))
 
@@ -120,27 +122,29 @@ def upsert_user_profiles(load: Load, root: str, buckets: int = USER_BUCKETS) ->
 def merge_transactions(load: Load, root: str) -> DataFrame:
     """Merge raw transactions into the event table by id: the row with the highest ``seq`` wins.
 
-    Only four narrow columns of the whole table are scanned, to find the rows being replaced. Those
-    are staged on their own, so that Spark knows their size and shuffles the rows that stay only if
-    it is too large to broadcast. A row whose date was corrected leaves its old partition.
+    Four narrow columns of the table are scanned for the load's ids. The load and its matches are
+    staged, so Spark knows their sizes and shuffles the table only if they are too large to
+    broadcast. A row whose date was corrected leaves its old partition.
     """
     _set_aside(load.rows.where(F.col("id").isNull()), "events", load, root)
     latest = first_copies(load.rows, [F.desc("seq")]).select("id", "seq", *TRANSACTION_FIELDS[1:])
-    incoming = with_event_date(latest).withColumns(
+    latest = with_event_date(latest).withColumns(
         {"first_load": F.lit(load.number), "last_load": F.lit(load.number)}
     )
-    table = Table(incoming.sparkSession, f"{root}/events", BY_DATE)
-    stored = table.read(incoming.schema).select(
+    table = Table(latest.sparkSession, f"{root}/events", BY_DATE)
+    stored = table.read(latest.schema).select(
         "id", F.struct("seq", "event_date", "first_load").alias("old")
     )
-    newer = (
-        incoming.join(stored, "id", "left")
-        .where(F.col("old").isNull() | (F.col("seq") > F.col("old.seq")))
-        .withColumn("first_load", F.coalesce("old.first_load", "first_load"))
-    )
+    is_newer = F.col("seq") > F.col("old.seq")
     with (
-        staged(newer) as changes,
-        staged(changes.where(F.col("old").isNotNull()).select("id", "old.event_date")) as replaced,
+        staged(latest) as incoming,
+        staged(stored.join(incoming.select("id", "seq"), "id")) as matches,
     ):
-        table.swap_rows(replaced, changes.drop("old"), ["id"])
-    return table.read(incoming.schema)
+        changes = (
+            incoming.join(matches.drop("seq"), "id", "left")
+            .where(F.col("old").isNull() | is_newer)
+            .withColumn("first_load", F.coalesce("old.first_load", "first_load"))
+            .drop("old")
+        )
+        table.swap_rows(matches.where(is_newer).select("id", "old.event_date"), changes, ["id"])
+    return table.read(latest.schema)

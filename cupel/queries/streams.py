@@ -119,10 +119,8 @@ def stream_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream transactions into silver, and from there into the gold user table."""
-    job = gold.start_user_profiles(_silver_stream(spark, data_dir), single_run(spark, "users"))
-    return job.finish().select(
-        "user_id", "total_orders", "lifetime_value", "avg_order", "anomaly_count", "last_seen"
-    )
+    silver = _silver_stream(spark, data_dir)
+    return gold.start_user_profiles(silver, single_run(spark, "users")).finish()
 
 
 def stream_churn_spells(

@@ -32,11 +32,15 @@ class KafkaBroker:
     def subscribe(
         self, spark: SparkSession, topic: str, starting_offsets: StartingOffsets, checkpoint: str
     ) -> DataFrame:
-        """Stream a topic. The connector itself keeps the starting position in the checkpoint."""
+        """Stream a topic. The connector itself keeps the starting position in the checkpoint.
+
+        A batch is cut into ranges of offsets, so that a busy partition is read by many tasks.
+        """
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic,
             "startingOffsets": starting_offsets,
+            "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
             **self.options,
         }
         return spark.readStream.load(format="kafka", **options).select(

@@ -4,31 +4,26 @@ No job sets a watermark: a late event corrects its own date, user or spell whene
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.times import instant
 from cupel.operators.revenue import total_and_average
-from cupel.operators.users import (
-    USER_BUCKETS,
-    churn_spells,
-    user_activity,
-    user_measures,
-    with_user_bucket,
-)
+from cupel.operators.users import USER_BUCKETS, churn_spells, user_activity, user_measures
 from cupel.schemas import DAILY_KEY
-from cupel.sources.tables import BY_BUCKET, BY_DATE, Table
 from cupel.streaming.novelty import with_new_key_markers
 from cupel.streaming.sinks import (
     StreamJob,
     StreamOutput,
     accumulate_each_batch,
-    schema_after,
-    start_updates,
-    upsert_each_batch,
+    latest_versions,
+    version_each_batch,
 )
 
+_ACTIVITY_KEY = ("user_id", "period")
+
 
 def _daily_deltas(batch: DataFrame) -> DataFrame:
     return batch.groupBy(*DAILY_KEY).agg(
@@ -50,7 +45,14 @@ def start_daily_gold(silver: DataFrame, output: StreamOutput) -> StreamJob:
     sums = ("total_events", "total_revenue", "unique_users", "anomaly_count")
     average = (F.sum("total_revenue") / F.sum("total_events")).alias("avg_order")
     totals = [*(F.sum(name).alias(name) for name in sums), average]
-    return accumulate_each_batch(marked, output, _daily_deltas, DAILY_KEY, totals, BY_DATE)
+    return accumulate_each_batch(marked, output, _daily_deltas, DAILY_KEY, totals)
+
+
+def current_profiles(table: DataFrame) -> DataFrame:
+    """One row per user, from the table that ``start_user_profiles`` maintains."""
+    return latest_versions(table, ["user_id"]).select(
+        "user_id", "total_orders", "lifetime_value", "avg_order", "anomaly_count", "last_seen"
+    )
 
 
 def start_user_profiles(
@@ -58,8 +60,13 @@ def start_user_profiles(
 ) -> StreamJob:
     """Maintain each user's orders, lifetime value, anomalies and latest activity."""
     anomalies = F.count_if("is_anomaly").alias("anomaly_count")
-    users = with_user_bucket(silver.groupBy("user_id").agg(*user_measures(), anomalies), buckets)
-    return upsert_each_batch(users, output, ["user_id"], BY_BUCKET)
+    users = silver.groupBy("user_id").agg(*user_measures(), anomalies)
+    return version_each_batch(users, output, ["user_id"], buckets, current_profiles)
+
+
+def current_spells(table: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Every churn spell, from the table that ``start_churn_spells`` maintains."""
+    return churn_spells(latest_versions(table, _ACTIVITY_KEY), as_of)
 
 
 def start_churn_spells(
@@ -68,24 +75,12 @@ def start_churn_spells(
     as_of: datetime | None = None,
     buckets: int = USER_BUCKETS,
 ) -> StreamJob:
-    """Maintain when each user churned and came back, up to ``as_of`` or else the present.
+    """Track when each user churned and came back, up to ``as_of`` or else the present.
 
-    The state is two times per user and three weeks. Spells are derived from those after each batch,
-    since a late event can split or cancel one and the passing of time alone can begin one.
+    State and table hold two times per user and three weeks. Spells are derived from those when
+    read, since a late event can split or cancel one and the passing of time alone can begin one.
     """
-    spark = silver.sparkSession
     if as_of is not None:
         silver = silver.where(F.col("timestamp") <= instant(as_of))
-    activity = with_user_bucket(user_activity(silver), buckets)
-    known = Table(spark, f"{output.checkpoint}/activity", BY_BUCKET)
-    spells = Table(spark, output.path)
-
-    def find_spells(rows: DataFrame) -> DataFrame:
-        return churn_spells(rows, as_of)
-
-    def write(changed: DataFrame, _batch_id: int) -> None:
-        known.upsert(changed, ["user_id", "period"])
-        spells.replace(find_spells(known.read(activity.schema)))
-
-    query = start_updates(activity, output, write)
-    return StreamJob(query, spells, schema_after(activity, find_spells))
+    view = partial(current_spells, as_of=as_of)
+    return version_each_batch(user_activity(silver), output, _ACTIVITY_KEY, buckets, view)

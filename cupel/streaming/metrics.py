@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import utc_date
 from cupel.operators import alarms, batches, lag, sketches, traffic
-from cupel.sources.tables import BY_DATE
 from cupel.streaming.novelty import new_keys, with_new_key_markers
 from cupel.streaming.sinks import (
     StreamJob,
@@ -51,7 +50,7 @@ def start_failure_alarm(
     unseen = new_keys(reports, alarms.REPORT_COLUMNS)
     totals = [F.sum("reports").alias("reports"), *alarms.alarm_measures(threshold)]
     keys = ["job_name", "period_start"]
-    return accumulate_each_batch(unseen, output, summarise, keys, totals, BY_DATE)
+    return accumulate_each_batch(unseen, output, summarise, keys, totals)
 
 
 def start_active_users(
@@ -73,10 +72,10 @@ def start_active_users(
     visits = traffic.user_sightings(events).select(*traffic.window_bounds(seconds), "user_id")
     marked = with_new_key_markers(visits, [*window, "user_id"])
     totals = [F.sum(name).alias(name) for name in ("active_users", "events")]
-    return accumulate_each_batch(marked, output, summarise, window, totals, BY_DATE)
+    return accumulate_each_batch(marked, output, summarise, window, totals)
 
 
 def start_user_sketches(events: DataFrame, output: StreamOutput) -> StreamJob:
     """Maintain a bounded sketch of each minute's users, from which ``sliding_users`` answers."""
     minutes = sketches.minute_user_sketches(events).withColumn("event_date", utc_date("minute"))
-    return upsert_each_batch(minutes, output, ["minute"], BY_DATE)
+    return upsert_each_batch(minutes, output, ["minute"])

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.operators.batches import BATCH_SECONDS
-from cupel.sources.tables import Table, empty_frame
+from cupel.operators.groups import dedupe_by_key, with_bucket
+from cupel.sources.tables import BY_BUCKET, BY_DATE, Table, empty_frame
 from cupel.workspace import is_new_checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -45,18 +46,27 @@ class StreamOutput:
         return writer.trigger(processingTime=self.interval)
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A started query and the table that it maintains."""
+    """A started query, the table that it maintains, and how its result is read from that table."""
 
     query: StreamingQuery
     table: Table
     schema: StructType
+    view: Transform = _unchanged
 
     def finish(self) -> DataFrame:
-        """Wait until the query stops, and return the table's content."""
+        """Wait until the query stops, and return its result."""
         self.query.awaitTermination()
-        return self.table.read(self.schema)
+        return self.view(self.table.read(self.schema))
 
     def follow(self) -> DataFrame:
         """The table of a job that only appends, as a stream for the next job."""
@@ -77,10 +87,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _unchanged(batch: DataFrame) -> DataFrame:
-    return batch
-
-
 def schema_after(stream: DataFrame, transform: Transform) -> StructType:
     """The schema that a transformation gives to a stream's batches."""
     return transform(empty_frame(stream.sparkSession, stream.schema)).schema
@@ -119,7 +125,7 @@ class AppendOnce:
         self._may_be_replay = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows = _with_batch_id(batch, batch_id)
         if self._may_be_replay:
             written = self._table.read_partitions_of(rows).where(F.col("batch_id") == batch_id)
             rows = rows.join(written, self._keys, "anti").select(rows.columns)
@@ -146,29 +152,52 @@ def replace_each_batch(
     return StreamJob(query, table, schema_after(aggregate, finish))
 
 
-def upsert_each_batch(
-    aggregate: DataFrame, output: StreamOutput, keys: Sequence[str], partition_by: tuple[str, ...]
-) -> StreamJob:
-    """Upsert the rows of a streaming aggregate that each batch changes."""
-    table = Table(aggregate.sparkSession, output.path, partition_by)
+def upsert_each_batch(aggregate: DataFrame, output: StreamOutput, keys: Sequence[str]) -> StreamJob:
+    """Upsert the rows of a streaming aggregate that each batch changes, by ``event_date``."""
+    table = Table(aggregate.sparkSession, output.path, BY_DATE)
     query = start_updates(aggregate, output, lambda changed, _: table.upsert(changed, keys))
     return StreamJob(query, table, aggregate.schema)
 
 
+def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The current row of each key in a table that ``version_each_batch`` maintains."""
+    return dedupe_by_key(versions, keys, [F.desc("batch_id")])
+
+
+def version_each_batch(
+    aggregate: DataFrame, output: StreamOutput, keys: Sequence[str], buckets: int, view: Transform
+) -> StreamJob:
+    """Append the rows of a streaming aggregate that each batch changes, as new versions.
+
+    This is for keys like users, which any batch touches all over the table, so that an upsert would
+    rewrite all of it. Each batch instead clears one bucket, in turn, of superseded versions.
+    """
+    table = Table(aggregate.sparkSession, output.path, BY_BUCKET)
+    bucketed = with_bucket(aggregate, keys, buckets)
+    schema = _with_batch_id(bucketed, 0).schema
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        if table.exists():
+            due = table.read(schema).where(F.col("bucket") == batch_id % buckets)
+            table.replace_partitions(latest_versions(due, keys))
+        table.append(_with_batch_id(changed, batch_id))
+
+    return StreamJob(start_updates(bucketed, output, write), table, schema, view)
+
+
 def accumulate_each_batch(
     stream: DataFrame,
     output: StreamOutput,
     summarise: Transform,
     keys: Sequence[str],
     totals: Sequence[Column],
-    partition_by: tuple[str, ...],
 ) -> StreamJob:
-    """Summarise each batch to one row per key, and add those to the stored totals once.
+    """Summarise each batch to one row per key, and add those once to totals stored by date.
 
     Totals recognise a replay by its batch id, and a new checkpoint would count those from 0 again.
     """
     spark, schema = stream.sparkSession, schema_after(stream, summarise)
-    table = Table(spark, output.path, partition_by)
+    table = Table(spark, output.path, BY_DATE)
     if is_new_checkpoint(spark, output.checkpoint) and not table.read(schema).isEmpty():
         raise ValueError(f"{output.path} holds the totals of another checkpoint")
 

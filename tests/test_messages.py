@@ -107,5 +107,6 @@ def test_kafka_records_take_the_shape_of_archived_messages(spark):
         "kafka.bootstrap.servers": "host:9092",
         "subscribe": "transactions",
         "startingOffsets": "latest",
+        "minPartitions": "8",
         "maxOffsetsPerTrigger": "9",
     }

@@ -128,6 +128,17 @@ def test_a_late_event_splits_and_then_cancels_a_churn_spell(spark, inbox, output
     assert spells_after("2025-12-10", "2026-01-05") == set()
 
 
+def test_a_batch_writes_only_its_users_and_old_versions_do_not_pile_up(spark, inbox, output):
+    inbox.append(silver(spark, {"user_id": "idle"}).coalesce(1))
+    for _ in range(6):
+        inbox.append(silver(spark, {}).coalesce(1))
+    one_file_at_a_time = inbox.read_stream(maxFilesPerTrigger="1")
+    profiles = gold.start_user_profiles(one_file_at_a_time, output, buckets=2).finish()
+    assert rows_of(profiles, "user_id", "total_orders") == [("ann", 6), ("idle", 1)]
+    versions = dict(rows_of(spark.read.parquet(output.path).groupBy("user_id").count()))
+    assert versions["idle"] == 1 and versions["ann"] <= 3
+
+
 def test_a_snapshot_is_rescored_as_it_grows_and_an_older_one_never_wins(spark, inbox, output):
     def status_after(rows):
         inbox.append(rows)
