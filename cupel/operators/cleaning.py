@@ -47,19 +47,19 @@ def arrival_order(events: DataFrame) -> tuple[str, ...]:
     raise ValueError(f"Events need one of these sets of columns to order them: {ARRIVAL_ORDERS}")
 
 
-def first_copies(events: DataFrame, order_by: Ordering) -> DataFrame:
-    """The first row of each id, valid or not. Rows without an id are dropped."""
-    return dedupe_by_key(events.where(F.col("id").isNotNull()), ["id"], order_by)
+def first_copies(events: DataFrame, order_by: Ordering | None = None) -> DataFrame:
+    """The first row of each non-null id, valid or not; by default in ``arrival_order``."""
+    identified = events.where(F.col("id").isNotNull())
+    return dedupe_by_key(identified, ["id"], order_by or arrival_order(events))
 
 
 def clean_transactions(events: DataFrame, order_by: Ordering | None = None) -> DataFrame:
-    """Each id's first row, by default in ``arrival_order``, if it is valid, with its date.
+    """Each id's first row, if that row is valid, with its ``event_date``.
 
     The choice comes before the validation, so a resend never repairs an invalid first copy. A
     missing timestamp or label is no reason to drop a row.
     """
-    first = first_copies(events, order_by or arrival_order(events))
-    return with_event_date(first.where(is_valid_transaction()))
+    return with_event_date(first_copies(events, order_by).where(is_valid_transaction()))
 
 
 def clean_records(records: DataFrame) -> DataFrame:
