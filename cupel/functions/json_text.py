@@ -11,14 +11,18 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, Stru
 # Options for ``to_json``, so that every object has all its keys.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "faulty",
+}
 
 
 def _enveloped(text: Column, schema: DataType) -> Column:
     """The parsed envelope in an array of one, so that a lambda can use it without parsing again."""
     envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType())
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
+    return F.array(F.from_json(wrapped, envelope.add("faulty", StringType()), _STANDARD_JSON))
 
 
 def _is_whole(envelope: Column) -> Column:
@@ -35,9 +39,13 @@ def parse_json(text: Column, schema: DataType) -> Column:
 
     A field of the wrong type is null and leaves the others intact. The result is a generator of
     exactly one row, to be selected as a column of its own: filters cannot be pushed below a
-    generator, so each text is parsed once however often its fields are used.
+    generator, so the text is not parsed again for each use of its fields.
     """
-    values = F.transform(
-        _enveloped(text, schema), lambda parsed: F.when(_is_whole(parsed), parsed["values"][0])
-    )
-    return F.explode(values)
+
+    def value(envelope: Column) -> Column:
+        # Spark passes over a field with broken syntax as it does over one of the wrong type. Only
+        # the few texts with such a field are read a second time, to tell which it was.
+        sound = envelope["faulty"].isNull() | is_json(text)
+        return F.when(_is_whole(envelope) & sound, envelope["values"][0])
+
+    return F.explode(F.transform(_enveloped(text, schema), value))

@@ -14,7 +14,7 @@ from cupel.functions.labels import market_mood
 from cupel.functions.numbers import round_scaled
 from cupel.operators import analyst, market
 from cupel.operators.cleaning import audit_stamp
-from cupel.sources.market_feed import ACCEPTED, RESPONSE_KEY, validate_responses, response_quotes
+from cupel.sources.market_feed import ACCEPTED, RESPONSE_KEY, response_quotes, validate_responses
 from cupel.sources.tables import Table
 
 _DOCUMENT_JSON = {

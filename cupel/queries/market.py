@@ -9,7 +9,7 @@ from cupel.operators.cleaning import audit_stamp
 from cupel.plans.market_run import screen_responses, write_documents, write_headlines, write_layers
 from cupel.queries import inputs
 from cupel.schemas import FEED_NUMBERS
-from cupel.sources.market_feed import RESPONSE_KEY, validate_responses, response_quotes
+from cupel.sources.market_feed import RESPONSE_KEY, response_quotes, validate_responses
 from cupel.workspace import fresh_folder, materialize
 
 

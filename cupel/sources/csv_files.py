@@ -9,7 +9,9 @@ from cupel.sources.tables import FILES_OF_ANY_AGE
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
-_FOLDER = {**_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+
+# When it skips unused columns, the parser can lose its place after an empty quoted field.
+_FOLDER = {**_DIALECT, "header": "true", "recursiveFileLookup": "true", "columnPruning": "false"}
 
 
 def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:

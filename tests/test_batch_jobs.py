@@ -40,6 +40,11 @@ def test_the_scan_keeps_every_record_and_its_text(spark, tmp_path):
     ]
 
 
+def test_fields_stay_in_place_when_only_some_are_read(spark, tmp_path):
+    deliver(tmp_path / "a.csv", '1,"",",food",east')
+    assert rows_of(csv_scan(spark, str(tmp_path)), "category", "region") == [(",food", "east")]
+
+
 def test_the_batch_job_replaces_both_tables_and_reports_their_rows(spark, tmp_path, caplog):
     deliver(tmp_path / "old/a.csv", record("a", day="04"))
     deliver(tmp_path / "new/a.csv", record("b"), record("c", "bob", "5"))

@@ -8,7 +8,7 @@ from cupel.operators import analyst, coin_history, market
 from cupel.plans.market_run import run_market
 from cupel.queries import market as queries
 from cupel.queries import market_sql
-from cupel.sources.market_feed import validate_responses, read_response_files, response_quotes
+from cupel.sources.market_feed import read_response_files, response_quotes, validate_responses
 from tests.awkward_tables import write_tables
 from tests.builders import NOON, RESPONSES, at, changes, column, quotes, records, rows_of
 from tests.comparison import run_sql

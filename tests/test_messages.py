@@ -35,6 +35,7 @@ def test_each_failing_message_keeps_its_bytes_and_gets_its_first_reason(spark):
         b"": "empty",
         b" ": "malformed",
         b'{"id": "\xff"}': "malformed",
+        b'{"user_id": "ann", "id": "a\n}': "malformed",
         b"null": "not_object",
         b'[{"id": "a"}]': "not_object",
         b"{}": "missing_id",
