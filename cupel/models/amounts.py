@@ -112,6 +112,8 @@ def _fit_mixture(
     sides = [_describe(counts.where(side)) for side in (is_small, ~is_small)]
     if not all(side.rows for side in sides):
         return {}
+    if not all(math.isfinite(side.squares) for side in sides):
+        raise OverflowError(f"Amounts up to {sides[1].greatest} have no finite variance to fit")
     total = sum(side.rows for side in sides)
     ordinary, outlier = (
         _Normal.of(side.rows / total, side.mean, side.squares / side.rows) for side in sides

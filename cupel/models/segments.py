@@ -1,5 +1,7 @@
 """Segments of users who are alike in order count, order size and idle time, by k-means."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,7 +16,8 @@ _USERS_PER_TASK = 250_000
 
 def _with_point(users: DataFrame) -> DataFrame:
     """Add the array ``point`` of standardised features, rounded so that reruns see equal input."""
-    features = [F.log("total_orders"), F.log("avg_order"), F.col("days_since_last").cast("double")]
+    order_size = F.least("avg_order", F.lit(sys.float_info.max))
+    features = [F.log("total_orders"), F.log(order_size), F.col("days_since_last").cast("double")]
     scales = users.agg(*map(mean_and_deviation, features)).first()
     scaled = [
         F.round((feature - scale.mean) / scale.deviation, 6) if scale.deviation else F.lit(0.0)

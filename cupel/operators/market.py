@@ -13,6 +13,7 @@ from cupel.functions.display import billions, price_text, signed_percent
 from cupel.functions.labels import cap_tier, direction_label, market_sentiment, tier_order
 from cupel.functions.numbers import (
     BILLION,
+    finite_or_null,
     finite_or_zero,
     mean_and_deviation,
     round_scaled,
@@ -84,7 +85,7 @@ def is_priced() -> Column:
 
 
 def _z_score(value: Column, statistics: Column) -> Column:
-    return (value - statistics["mean"]) / (statistics["deviation"] + _EPSILON)
+    return finite_or_null((value - statistics["mean"]) / (statistics["deviation"] + _EPSILON))
 
 
 def score_market(

@@ -7,6 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.constraints import DAILY_EVENTS, USER_PROFILES, ServingTable
+from cupel.sources.tables import Table
 
 DEFAULT_SCHEMA = "analytics"
 REVENUE_VIEW = "revenue_summary"
@@ -62,12 +63,14 @@ class CatalogTarget:
             statement = f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{folder}}"
             self.spark.sql(statement, folder=self.location)
         # With a location of its own, a table adopts files that outlived a session's catalog.
-        home = self.spark.catalog.getDatabase(schema).locationUri
+        home = self.location or unquote(self.spark.catalog.getDatabase(schema).locationUri)
         for table in _TABLES:
+            files = Table(self.spark, f"{home}/{table.name}")
+            files.create_folder()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {schema}.{table.name} "
                 f"({_column_definitions(table)}) USING parquet LOCATION {{folder}}",
-                folder=f"{self.location or unquote(home)}/{table.name}",
+                folder=files.path,
             )
         self.spark.sql(_revenue_view(schema))
 

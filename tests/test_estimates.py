@@ -12,6 +12,7 @@ from cupel.models import amounts, churn
 from cupel.models.forecast import revenue_forecast
 from cupel.models.segments import segment_users
 from cupel.operators import sketches
+from cupel.operators.users import user_summary, with_churn
 from cupel.queries import estimates
 from cupel.queries.common_sql import CLEAN
 from cupel.workspace import materialize
@@ -178,6 +179,13 @@ def test_a_mixture_needs_both_sides_and_has_a_least_deviation(spark):
     assert fitted(amounts.amount_mixture(events(spark, *small, large))) == pytest.approx(expected)
 
 
+def test_amounts_that_overflow_a_double_are_segmented_but_not_fitted(spark):
+    rows = events(spark, {"user_id": "bob"}, {"amount": 1e308}, {"amount": 1.5e308})
+    assert segment_users(with_churn(user_summary(rows), NOON)).count() == 2
+    with pytest.raises(OverflowError, match="no finite variance"):
+        amounts.amount_mixture(rows)
+
+
 def test_churn_labels_and_idle_days_follow_the_cutoff(spark, data_dir):
     rows, cutoff = clean_rows(data_dir), at("2026-01-11")
     last = rows[rows.timestamp <= cutoff].groupby("user_id").timestamp.max()

@@ -44,6 +44,10 @@ def test_equal_values_score_zero_and_a_lone_coin_has_no_score(spark):
     assert flags == {(0.0, False, False), (None, False, False)}
 
 
+def test_a_change_that_overflows_the_variance_does_not_flag_every_coin(spark):
+    assert scored(spark, *changes(1e200, -1e200, 1, 2)).where("is_anomaly").isEmpty()
+
+
 def test_ties_go_to_the_feed_order_on_both_sides(spark):
     movers = analyst.top_movers(scored(spark, *changes(1, 1, 1)), n=2)
     assert column(movers.orderBy("side", "position"), "symbol") == ["C1", "C2", "C1", "C2"]
