@@ -226,9 +226,15 @@ def _add_batch_commands(commands) -> None:
     add("compact", _compact, table="the table to compact")
     logs = {"batch_log": "Parquet table of micro-batches", "offset_log": "Parquet table of offsets"}
     add("health", _health, events=events, **logs, table="the metrics table")
-    query = add("query", _query, data="folder of the input tables")
-    query.add_argument("name", choices=available_queries(), metavar="NAME", help="%(choices)s")
-    query.add_argument("--output", help="a new folder to write the whole result to")
+
+
+def _add_query_command(commands) -> None:
+    queries = available_queries()
+    parser = _add_command(commands, "query", _query, data="folder of the input tables")
+    parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    parser.add_argument("--output", help="a new folder to write the whole result to")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in queries.items())
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -237,6 +243,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     _add_stream_commands(commands)
     _add_batch_commands(commands)
+    _add_query_command(commands)
     return parser
 
 

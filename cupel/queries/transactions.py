@@ -12,11 +12,6 @@ from cupel.schemas import DAILY_KEY
 from cupel.workspace import fresh_folder
 
 
-def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = inputs.silver(spark, data_dir, *DAILY_KEY, "user_id", "event_type")
-    return revenue.daily_purchases(silver)
-
-
 def _profiles(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return users.with_churn(user_summary(spark, data_dir), as_of)
 
@@ -66,12 +61,14 @@ def daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the gold daily table of purchases."""
     table = gold.gold_tables(spark, fresh_folder(spark, "gold"))["daily"]
-    return table.replace(_purchases(spark, data_dir))
+    silver = inputs.silver(spark, data_dir, *DAILY_KEY, "user_id", "event_type")
+    return table.replace(revenue.daily_purchases(silver))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions ranked by their purchase revenue."""
-    return revenue.revenue_by_region(_purchases(spark, data_dir))
+    silver = anomalies.sigma_anomaly(inputs.clean(spark, data_dir))
+    return revenue.revenue_by_region(revenue.daily_purchases(silver))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

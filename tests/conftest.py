@@ -9,14 +9,6 @@ from cupel.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# These spare many small jobs some fixed costs, and change no plan.
-_QUICK_START = {
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        **_QUICK_START,
     }
     session = build_session("cupel-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")

@@ -28,6 +28,13 @@ def test_buckets_include_their_bound_and_skip_impossible_latencies(spark):
     assert column(batches.latency_quantiles(log), "latency_s") == pytest.approx([0.4, 10, 10])
 
 
+def test_a_batchs_first_attempt_is_the_earliest_and_then_the_first_logged(spark):
+    attempts = [(1, 3, after(9), 1), (2, 3, NOON, 10), (3, 3, NOON, 100), (4, 6, NOON, None)]
+    rows = [(log_id, "job", 0, batch, time, size, 1.0) for log_id, batch, time, size in attempts]
+    audit = batches.replay_audit(spark.createDataFrame(rows, BATCH_LOG))
+    assert rows_of(audit, "replayed_batches", "replayed_rows", "missing_batches") == [(1, 101, 2)]
+
+
 def test_a_tumbling_window_includes_its_start_but_not_its_end(spark):
     rows = events(spark, *[{"timestamp": after(seconds)} for seconds in (0, 299.999999, 300)])
     assert rows_of(traffic.active_users(rows)) == [
