@@ -54,8 +54,6 @@ def publish_gold(spark: SparkSession, source: str, destination: str) -> DataFram
     The executors copy the rows, so the destination can be on any storage that Spark writes to.
     """
     folder = f"{destination}/gold"
-    if Table(spark, folder).uri() == Table(spark, source).uri():
-        raise ValueError(f"Publishing {source} onto itself would destroy it")
     published = write_gold(folder, **read_gold(spark, source))
     arrived = gold_files(spark, folder)
     for name, (events, amount) in _MEASURES.items():

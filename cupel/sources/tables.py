@@ -1,7 +1,9 @@
 """Tables stored as folders of files, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,14 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_FORMATS = ("parquet", "orc")
 
+# What Spark puts in a table's folder: data files, hidden bookkeeping, and partitions.
+_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
+
+
+def _is_below(file_uri: str, folder_uri: str) -> bool:
+    file, folder = urlsplit(file_uri), urlsplit(folder_uri)
+    return file[:2] == folder[:2] and file.path.startswith(f"{folder.path}/")
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimiser removes from joins and unions."""
@@ -52,11 +62,6 @@ class Table:
         file_system, path = hadoop_location(self.spark, self.path)
         file_system.mkdirs(path)
 
-    def uri(self) -> str:
-        """The absolute location, with its scheme."""
-        file_system, path = hadoop_location(self.spark, self.path)
-        return file_system.makeQualified(path).toString()
-
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table's rows. Given a schema, a table that was never written reads as empty."""
         reader = self.spark.read.format(self.format)
@@ -109,8 +114,21 @@ class Table:
         balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         self.writer(balanced).save(self.path, mode=mode, **options)
 
+    def _check_replaceable(self, rows: DataFrame) -> None:
+        """Spark empties a folder before it reads or writes a row, whatever the folder holds."""
+        file_system, path = hadoop_location(self.spark, self.path)
+        if not file_system.exists(path):
+            return
+        for entry in file_system.listStatus(path):
+            if not _TABLE_ENTRY.match(name := entry.getPath().getName()):
+                raise ValueError(f"Will not replace {self.path}: {name} is no part of a table")
+        folder = file_system.makeQualified(path).toUri().toString()
+        if any(_is_below(file, folder) for file in rows.inputFiles()):
+            raise ValueError(f"Will not replace {self.path} by writing it onto itself")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, so that partitions without new rows vanish, and read it back."""
+        self._check_replaceable(rows)
         self._save(rows, "overwrite", partitionOverwriteMode="static")
         return self.read(rows.schema)
 

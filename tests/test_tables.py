@@ -41,6 +41,22 @@ def test_replacing_drops_absent_dates_even_if_the_session_overwrites_dynamically
     assert rows_of(table.read()) == [("c", 3, TUESDAY)]
 
 
+def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path / "a table"), BY_DATE)
+    stored = table.replace(frame(("a", 1, MONDAY)))
+    with pytest.raises(ValueError, match="onto itself"):
+        table.replace(stored.where("n > 0"))
+    neighbour = Table(spark, f"{table.path} too").replace(stored)
+    assert rows_of(table.replace(neighbour)) == [("a", 1, MONDAY)]
+
+
+def test_a_folder_that_holds_anything_else_is_not_replaced(spark, frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="notes.txt is no part of a table"):
+        Table(spark, str(tmp_path)).replace(frame())
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(table, frame):
     table.replace(frame(("a", 1, MONDAY), ("b", 2, TUESDAY), ("c", 3, TUESDAY)))
     untouched = files_of(table, MONDAY)
