@@ -74,6 +74,7 @@ class _Normal:
     deviation: float
 
     def log_density(self, value: Column) -> Column:
+        """The logarithm of the weighted density, which does not underflow far from the mean."""
         peak = math.log(self.weight / (self.deviation * math.sqrt(2 * math.pi)))
         return peak - ((value - self.mean) / self.deviation) ** 2 / 2
 
@@ -82,12 +83,14 @@ class _Normal:
         return F.array(*[F.sum(share * (value - self.mean) ** power) for power in range(3)])
 
     def refit(self, moments: list[float], total: int) -> "_Normal":
+        """The component that best explains these moments."""
         mass, first, second = moments
         shift = first / mass
         return _Normal.of(mass / total, self.mean + shift, second / mass - shift**2)
 
     @classmethod
     def of(cls, weight: float, mean: float, variance: float) -> "_Normal":
+        """A component with a least deviation, so that it cannot collapse onto one amount."""
         return cls(weight, mean, max(math.sqrt(max(variance, 0.0)), _MIN_DEVIATION))
 
 

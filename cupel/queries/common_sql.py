@@ -68,6 +68,13 @@ messages AS (
     FROM texts
 )"""
 
+CLEAN_MESSAGES = f"""{MESSAGES},
+firsts AS (
+    SELECT * FROM messages WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_ts, partition_id, msg_offset) = 1
+),
+clean AS (SELECT * FROM firsts WHERE {IS_VALID})"""
+
 _CSV_FIELD = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
 
 CSV_RECORDS = f"""

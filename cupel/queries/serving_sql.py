@@ -4,9 +4,8 @@ from cupel.queries.common_sql import (
     CENTS,
     CHURN_PAUSE,
     CLEAN,
+    CLEAN_MESSAGES,
     HAS_DAILY_KEY,
-    IS_VALID,
-    MESSAGES,
     NEW_YEAR,
     PERIOD_END,
     SILVER,
@@ -58,14 +57,8 @@ FROM daily GROUP BY region
 """
 
 TOPIC_TO_DASHBOARD = f"""
-WITH {MESSAGES},
-firsts AS (
-    SELECT * FROM messages WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY broker_ts, partition_id, msg_offset) = 1
-),
-silver AS (
-    SELECT *, broker_ts AS arrived_at, amount > 3000 AS is_anomaly FROM firsts WHERE {IS_VALID}
-),
+WITH {CLEAN_MESSAGES},
+silver AS (SELECT *, broker_ts AS arrived_at, amount > 3000 AS is_anomaly FROM clean),
 {_DAILY}
 SELECT region, {_REGION_MEASURES} FROM daily GROUP BY region
 """

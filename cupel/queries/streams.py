@@ -26,8 +26,7 @@ def _silver_job(spark: SparkSession, data_dir: str) -> StreamJob:
     return start_silver(inputs.stream(spark, data_dir, "txn_events"), single_run(spark, "silver"))
 
 
-def _silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    job = _silver_job(spark, data_dir)
+def _once_caught_up(job: StreamJob) -> DataFrame:
     job.query.awaitTermination()
     return job.follow()
 
@@ -113,13 +112,21 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream transactions into silver, and from there into the gold daily table."""
-    silver = _silver_stream(spark, data_dir)
+    silver = _once_caught_up(_silver_job(spark, data_dir))
     return gold.start_daily_gold(silver, single_run(spark, "daily")).finish()
 
 
+def topic_to_live_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chain three streams from the topic, through the event table and silver, to daily gold."""
+    output = single_run(spark, "events")
+    job = ingest.start_ingest(spark, inputs.broker(data_dir), output, starting_offsets="earliest")
+    job = start_silver(_once_caught_up(job), single_run(spark, "silver"))
+    return gold.start_daily_gold(_once_caught_up(job), single_run(spark, "daily")).finish()
+
+
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream transactions into silver, and from there into the gold user table."""
-    silver = _silver_stream(spark, data_dir)
+    silver = _once_caught_up(_silver_job(spark, data_dir))
     return gold.start_user_profiles(silver, single_run(spark, "users")).finish()
 
 
@@ -127,7 +134,7 @@ def stream_churn_spells(
     spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
 ) -> DataFrame:
     """Stream transactions into silver, and track from there when users churn and return."""
-    silver = _silver_stream(spark, data_dir)
+    silver = _once_caught_up(_silver_job(spark, data_dir))
     return gold.start_churn_spells(silver, single_run(spark, "spells"), as_of).finish()
 
 

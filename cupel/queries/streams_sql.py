@@ -1,6 +1,6 @@
 """The final tables of the streaming queries, stated in DuckDB SQL over the whole input."""
 
-from cupel.queries.common_sql import CHURN_PAUSE, CLEAN, MESSAGES, PERIOD_END
+from cupel.queries.common_sql import CHURN_PAUSE, CLEAN, CLEAN_MESSAGES, MESSAGES, PERIOD_END
 from cupel.queries.market_sql import SNAPSHOTS
 from cupel.queries.monitoring_sql import (
     ACTIVE_USERS,
@@ -67,13 +67,16 @@ SELECT id, seq, user_id, category, region, amount, event_type, timestamp, event_
 FROM clean
 """
 
-STREAM_DAILY_GOLD = f"""
-WITH {CLEAN}
+_DAILY = f"""
 SELECT event_date, region, category, {DAILY_MEASURES},
     count(*) FILTER (amount > 3000) AS anomaly_count
 FROM clean GROUP BY event_date, region, category
 """
 
+STREAM_DAILY_GOLD = f"WITH {CLEAN} {_DAILY}"
+
+TOPIC_TO_LIVE_GOLD = f"WITH {CLEAN_MESSAGES} {_DAILY}"
+
 STREAM_USER_PROFILES = f"""
 WITH {CLEAN}
 SELECT user_id, count(*) AS total_orders, sum(amount) AS lifetime_value, avg(amount) AS avg_order,
