@@ -14,6 +14,8 @@ from cupel.schemas import DAILY_KEY
 # 2**14 registers: a standard error of 0.8% in at most 16 KB, and a few bytes for a small set.
 _REGISTER_BITS = 14
 
+_MERGE_GROUPS = 1024
+
 
 def _user_sketch() -> Column:
     # The sketch would skip an empty text, so it is given a hash of the id.
@@ -67,14 +69,24 @@ def amount_quantiles(
 def heavy_users(events: DataFrame, share: float = 0.005, slack: float = 0.001) -> DataFrame:
     """Every user with at least ``share`` of all events, and none below ``share - slack``.
 
-    One scan fills a frequent-items sketch, so no user is shuffled. The sketch errs by less than
-    ``3.5 / counters`` of all events, which the number of counters keeps under half the slack.
+    One scan fills a frequent-items sketch per task, so no user is shuffled. They are merged in two
+    steps, so that no task receives them all. The result errs by less than ``3.5 / counters`` of all
+    events, which the number of counters keeps under half the slack.
     """
-    counters = F.lit(math.ceil(8 / slack))
-    most_possible = F.lit(math.ceil(1 / (share - slack)))
-    sketch = F.call_function("approx_top_k", F.col("user_id"), most_possible, counters)
-    summary = events.where(F.col("user_id").isNotNull()).agg(
-        sketch.alias("leaders"), F.count("*").alias("total_events")
+    counters = math.ceil(8 / slack)
+    most_possible = math.ceil(1 / (share - slack))
+    partial = (
+        events.where(F.col("user_id").isNotNull())
+        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(user_id, {counters})").alias("sketch"),
+            F.count("*").alias("events"),
+        )
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_possible})"
+    # Without a grouping key, a task that has no rows would emit a sketch that cannot be combined.
+    summary = partial.groupBy(F.lit(True)).agg(
+        F.expr(leaders).alias("leaders"), F.sum("events").alias("total_events")
     )
     users = summary.select(F.inline("leaders").alias("user_id", "approx_events"), "total_events")
     return users.where(F.col("approx_events") >= (share - slack / 2) * F.col("total_events"))

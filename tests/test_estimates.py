@@ -118,10 +118,17 @@ def test_heavy_users_are_told_apart_among_more_users_than_counters(spark):
         .when(number % 251 == 1, "just too light")
         .otherwise(number.cast("string"))
     )
-    rows = spark.range(0, 400_000, 1, 4).select(user.alias("user_id"))
+    with_empty_tasks = spark.newSession()
+    with_empty_tasks.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = with_empty_tasks.range(0, 400_000, 1, 4).select(user.alias("user_id"))
     check_heavy_users(sketches.heavy_users(rows), frame(rows).user_id.value_counts())
 
 
+@pytest.mark.parametrize("rows", [[], [{"user_id": None}]])
+def test_there_are_no_heavy_users_without_users(spark, rows):
+    assert sketches.heavy_users(events(spark, *rows)).collect() == []
+
+
 def test_clipping_equals_the_plain_loop(spark, data_dir):
     values = clean_rows(data_dir).amount.to_numpy()
     passes = records(estimates.sigma_clipping(spark, data_dir).orderBy("round_no"))
