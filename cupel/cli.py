@@ -25,7 +25,7 @@ from cupel.streaming import metrics
 from cupel.streaming.ingest import start_ingest, start_quarantine, start_sigma_alerts
 from cupel.streaming.market import start_market_status
 from cupel.streaming.progress import await_and_record
-from cupel.streaming.silver import start_silver
+from cupel.streaming.silver import follow_silver, start_silver
 from cupel.streaming.sinks import StreamJob, StreamOutput
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -34,11 +34,14 @@ _BROKER = "kafka://host:port, or a folder of messages"
 _QUERY_MODULES = (transactions, quality, serving, market, monitoring, streams, estimates)
 
 # The streaming jobs that follow a table as files are appended to it.
-_FOLLOWERS = {
-    "silver": start_silver,
+_SILVER_FOLLOWERS = {
     "daily-gold": streaming_gold.start_daily_gold,
     "user-profiles": streaming_gold.start_user_profiles,
     "churn-spells": streaming_gold.start_churn_spells,
+}
+_FOLLOWERS = {
+    "silver": start_silver,
+    **_SILVER_FOLLOWERS,
     "market-status": start_market_status,
     "events-processed": metrics.start_events_processed,
     "anomalies-detected": metrics.start_anomalies_detected,
@@ -103,7 +106,11 @@ def _sigma_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a silver, gold or metrics table current from a table that is being appended to."""
-    job = _FOLLOWERS[args.job](Table(spark, args.source).read_stream(), _stream_output(args))
+    if args.job in _SILVER_FOLLOWERS:
+        source = follow_silver(spark, args.source)
+    else:
+        source = Table(spark, args.source).read_stream()
+    job = _FOLLOWERS[args.job](source, _stream_output(args))
     _await(spark, job, args)
     return job.finish()
 
@@ -162,8 +169,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _health(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the health metrics as a table of labelled series."""
-    sources = map(spark.read.parquet, (args.events, args.batch_log, args.offset_log))
-    return Table(spark, args.table).replace(health_metrics(*sources))
+    events = spark.read.parquet(args.events).withColumnRenamed("broker_ts", "arrived_at")
+    logs = map(spark.read.parquet, (args.batch_log, args.offset_log))
+    return Table(spark, args.table).replace(health_metrics(events, *logs))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -23,9 +23,12 @@ def _fingerprint(rows: DataFrame) -> tuple:
 
 def _layout(table: Table) -> DataFrame:
     """``files`` and ``bytes`` per ``partition``, from the listing."""
-    files = table.files()
-    partition = table.partition() if table.partition_by[0] in files.columns else F.lit(None)
-    return files.groupBy(partition.cast("string").alias("partition")).agg(
+    files, column = table.files(), table.partition_by[0]
+    if column not in files.columns:
+        if not files.isEmpty():
+            raise ValueError(f"{table.path} is not partitioned by {column}")
+        files = files.withColumn(column, F.lit(None))
+    return files.groupBy(table.partition().alias("partition")).agg(
         F.count("*").alias("files"), F.sum("bytes").alias("bytes")
     )
 
@@ -61,7 +64,7 @@ def compact_table(
     Nothing else may write to the table meanwhile. Returns ``files_before`` and ``files_after`` for
     each partition. Only such lists of one row per partition are collected or broadcast.
     """
-    schema = schema or table.read().schema
+    schema = schema or table.read(mergeSchema="true").schema
     before = materialize(_layout(table))
     sized = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))
     _rewrite(table, schema, sized.where("files > wanted").select("partition", "wanted"))

@@ -11,9 +11,9 @@ from cupel.operators.anomalies import sigma_anomaly
 from cupel.operators.cleaning import clean_records
 from cupel.operators.revenue import daily_aggregate
 from cupel.operators.users import user_summary
-from cupel.plans.gold import write_gold
+from cupel.plans.gold import gold_tables, write_gold
 from cupel.sources.csv_files import read_csv_records, stream_csv_records
-from cupel.sources.tables import Table
+from cupel.sources.tables import Table, refuse_own_input
 from cupel.streaming.sinks import StreamOutput, append_stream
 from cupel.workspace import staged
 
@@ -34,7 +34,9 @@ def run_batch_etl(spark: SparkSession, job_name: str, raw: str, gold: str) -> di
 
     The files are parsed and deduplicated once, and both tables come from that one result.
     """
-    with staged(clean_records(read_csv_records(spark, raw)).drop("id", "event_type")) as clean:
+    records = read_csv_records(spark, raw)
+    refuse_own_input(records, *(table.path for table in gold_tables(spark, gold).values()))
+    with staged(clean_records(records).drop("id", "event_type")) as clean:
         tables = _build_gold(clean, gold)
     for name, rows in tables.items():
         logger.info("%s wrote %d rows to %s/%s", job_name, rows.count(), gold, name)

@@ -15,8 +15,9 @@ from cupel.functions.numbers import round_scaled
 from cupel.operators import analyst, market
 from cupel.operators.cleaning import audit_stamp
 from cupel.sources.market_feed import ACCEPTED, RESPONSE_KEY, response_quotes, validate_responses
-from cupel.sources.tables import Table
+from cupel.sources.tables import Table, refuse_own_input
 
+_OUTPUTS = ("parsed", "rejected", "bronze", "silver", "gold")
 _DOCUMENT_JSON = {
     **KEEP_NULLS,
     "timeZone": "UTC",
@@ -37,6 +38,7 @@ def screen_responses(responses: DataFrame, root: str) -> DataFrame:
 
     The unusable responses also go to ``rejected``, whole.
     """
+    refuse_own_input(responses, *(f"{root}/{name}" for name in _OUTPUTS))
     spark, unusable = responses.sparkSession, F.col("verdict") != ACCEPTED
     checked = validate_responses(responses).withColumn("body", F.when(unusable, F.col("body")))
     parsed = Table(spark, f"{root}/parsed").replace(checked)

@@ -14,7 +14,7 @@ from cupel.operators.revenue import daily_purchases, revenue_by_region
 from cupel.operators.users import churn_summary, top_spenders, user_summary, with_churn
 from cupel.plans.gold import write_gold
 from cupel.schemas import TRANSACTION_FIELDS
-from cupel.sources.tables import Table
+from cupel.sources.tables import Table, refuse_own_input
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +49,7 @@ def write_silver(bronze: DataFrame, root: str) -> DataFrame:
 
 def run_medallion(events: DataFrame, root: str, as_of: datetime) -> Layers:
     """Replace every layer below ``root``, each built from the stored one before it."""
+    refuse_own_input(events, *(f"{root}/{layer}" for layer in ("bronze", "silver", "gold")))
     bronze = write_bronze(events, root)
     silver = write_silver(bronze, root)
     users = with_churn(user_summary(silver), as_of)

@@ -2,6 +2,8 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -27,6 +29,16 @@ TRANSACTION_FIELDS = tuple(TRANSACTION_MESSAGE.names)
 # CSV fields are read as text, so that ids keep their leading zeros and no value fails a read.
 TRANSACTION_RECORD = StructType([StructField(name, StringType()) for name in TRANSACTION_FIELDS])
 
+# The columns of a silver table that the gold tables are made from.
+SILVER_EVENT = StructType(
+    [
+        *(field for field in TRANSACTION_MESSAGE if field.name != "timestamp"),
+        StructField("timestamp", TimestampType()),
+        StructField("event_date", DateType()),
+        StructField("is_anomaly", BooleanType()),
+    ]
+)
+
 BROKER_MESSAGE = StructType(
     [
         StructField("topic", StringType()),

@@ -84,8 +84,9 @@ class FolderBroker:
         """Stream a topic. The starting position is fixed by the first start on a checkpoint."""
         ends = self.read(spark, topic).groupBy("partition_id").agg(F.max("msg_offset").alias("end"))
         skipped = Table(spark, f"{checkpoint}/skipped")
-        if starting_offsets == "latest" and is_new_checkpoint(spark, checkpoint):
-            skipped.replace(ends)
+        skip = starting_offsets == "latest"
+        if (skip or skipped.exists()) and is_new_checkpoint(spark, checkpoint):
+            skipped.replace(ends.where(F.lit(skip)))
         stream = Table(spark, self.path).read_stream(BROKER_MESSAGE, **self.options)
         messages = stream.where(F.col("topic") == topic)
         if not skipped.exists():

@@ -1,6 +1,5 @@
 """Tables stored as folders of files, on any file system that Spark can reach."""
 
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlsplit
@@ -24,13 +23,17 @@ FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_FORMATS = ("parquet", "orc")
 
-# What Spark puts in a table's folder: data files, hidden bookkeeping, and partitions.
-_TABLE_ENTRY = re.compile(r"part-|[_.]|\w+=")
 
-
-def _is_below(file_uri: str, folder_uri: str) -> bool:
-    file, folder = urlsplit(file_uri), urlsplit(folder_uri)
-    return file[:2] == folder[:2] and file.path.startswith(f"{folder.path}/")
+def refuse_own_input(rows: DataFrame, *folders: str) -> None:
+    """Raise if ``rows`` are read from any of the folders, which are about to be replaced."""
+    for folder in folders:
+        file_system, path = hadoop_location(rows.sparkSession, folder)
+        if not file_system.exists(path):
+            continue
+        target = urlsplit(file_system.makeQualified(path).toUri().toString())
+        for file in map(urlsplit, rows.inputFiles()):
+            if file[:2] == target[:2] and file.path.startswith(f"{target.path}/"):
+                raise ValueError(f"Will not replace {folder} by writing it onto itself")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -57,16 +60,25 @@ class Table:
         file_system, path = hadoop_location(self.spark, self.path)
         return file_system.exists(path)
 
+    def entries(self) -> list[str]:
+        """The names of the files and folders directly in the table's folder."""
+        file_system, path = hadoop_location(self.spark, self.path)
+        listing = file_system.listStatus(path) if file_system.exists(path) else []
+        return [entry.getPath().getName() for entry in listing]
+
     def create_folder(self) -> None:
         """Make the table's folder, so that a stream can watch it before it has rows."""
         file_system, path = hadoop_location(self.spark, self.path)
         file_system.mkdirs(path)
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
+    def read(self, schema: StructType | None = None, **options: str) -> DataFrame:
         """The table's rows. Given a schema, a table that was never written reads as empty."""
-        reader = self.spark.read.format(self.format)
+        reader = self.spark.read.format(self.format).options(**options)
         if schema is None:
-            return reader.load(self.path)
+            rows = reader.load(self.path)
+            # The folder names reveal no type if the only partition is that of null.
+            untyped = [name for name in BY_DATE if (name, "void") in rows.dtypes]
+            return rows.withColumns({name: F.col(name).cast("date") for name in untyped})
         if not self.exists():
             return empty_frame(self.spark, schema)
         return reader.schema(schema).load(self.path).select(*schema.names)
@@ -74,12 +86,15 @@ class Table:
     def read_stream(self, schema: StructType | None = None, **options: str) -> DataFrame:
         """The table's rows as a stream that goes on with every file appended later."""
         schema = schema or self.read().schema
-        reader = self.spark.readStream.format(self.format).schema(schema)
+        # Each batch has its partition columns last and is matched by position, even if there was no
+        # partition yet when the stream began.
+        stored_order = sorted(schema, key=lambda field: field.name in self.partition_by)
+        reader = self.spark.readStream.format(self.format).schema(StructType(stored_order))
         file_system, path = hadoop_location(self.spark, self.path)
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-        pattern = f"{path.getParent()}/{{{path.getName()}}}"
+        pattern = f"{file_system.makeQualified(path).getParent()}/{{{path.getName()}}}"
         source = pattern if file_system.isFile(path) else self.path
-        return reader.options(**{**FILES_OF_ANY_AGE, **options}).load(source)
+        return reader.options(**{**FILES_OF_ANY_AGE, **options}).load(source).select(*schema.names)
 
     def files(self) -> DataFrame:
         """``path``, ``bytes`` and partition values of each data file, from the listing alone."""
@@ -116,15 +131,11 @@ class Table:
 
     def _check_replaceable(self, rows: DataFrame) -> None:
         """Spark empties a folder before it reads or writes a row, whatever the folder holds."""
-        file_system, path = hadoop_location(self.spark, self.path)
-        if not file_system.exists(path):
-            return
-        for entry in file_system.listStatus(path):
-            if not _TABLE_ENTRY.match(name := entry.getPath().getName()):
+        own = ("part-", "_", ".", *(f"{column}=" for column in self.partition_by))
+        for name in self.entries():
+            if not name.startswith(own):
                 raise ValueError(f"Will not replace {self.path}: {name} is no part of a table")
-        folder = file_system.makeQualified(path).toUri().toString()
-        if any(_is_below(file, folder) for file in rows.inputFiles()):
-            raise ValueError(f"Will not replace {self.path} by writing it onto itself")
+        refuse_own_input(rows, self.path)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, so that partitions without new rows vanish, and read it back."""

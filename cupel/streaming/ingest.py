@@ -12,7 +12,7 @@ from cupel.operators.messages import failing_messages, parse_events
 from cupel.schemas import MESSAGE_KEY
 from cupel.sources.broker import DEFAULT_TOPIC, Broker, StartingOffsets
 from cupel.sources.tables import BY_DATE, Table
-from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, append_stream
+from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, append_stream, read_once
 
 logger = logging.getLogger(__name__)
 
@@ -42,24 +42,21 @@ def start_ingest(
 
     After each batch the table is published to ``gold``, by writing just that batch there too, and
     ``report`` is told the batch id and its rows. An empty batch writes nothing.
-    ``starting_offsets`` applies only while the checkpoint is new.
+    ``starting_offsets`` applies only while the checkpoint is new. From the latest offsets, a new
+    checkpoint may go on with an existing table, since it repeats no message.
     """
     events = decode_events(source.subscribe(spark, topic, starting_offsets, output.checkpoint))
     tables = [Table(spark, path, BY_DATE, table_format) for path in (output.path, gold) if path]
     appends = [AppendOnce(table, MESSAGE_KEY) for table in tables]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if rows := batch.count():
-                for append in appends:
-                    append(batch, batch_id)
-                report(batch_id, rows)
-        finally:
-            batch.unpersist()
-
-    query = output.writer(events, "append").foreachBatch(write).start()
-    return StreamJob(query, tables[0], events.schema)
+        if rows := batch.count():
+            for append in appends:
+                append(batch, batch_id)
+            report(batch_id, rows)
+
+    writer = output.writer(events, "append", adopt_table=starting_offsets == "latest")
+    return StreamJob(writer.foreachBatch(read_once(write)).start(), tables[0], events.schema)
 
 
 def start_quarantine(messages: DataFrame, output: StreamOutput) -> StreamJob:

@@ -7,7 +7,7 @@ from cupel.functions.times import utc_date
 from cupel.operators.cleaning import with_event_date
 from cupel.operators.market import is_priced, normalize_market, score_market
 from cupel.sources.tables import BY_DATE, Table
-from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, schema_after
+from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, read_once, schema_after
 
 
 def _latest_fetch(rows: DataFrame) -> Column | None:
@@ -35,5 +35,5 @@ def start_market_status(quotes: DataFrame, output: StreamOutput) -> StreamJob:
         recent = contenders.read(priced.schema).where(F.col("event_date") >= utc_date(newest))
         status.replace(score_market(recent.where(F.col("fetched_at") == _latest_fetch(recent))))
 
-    query = output.writer(priced, "append").foreachBatch(write).start()
+    query = output.writer(priced, "append").foreachBatch(read_once(write)).start()
     return StreamJob(query, status, schema_after(priced, score_market))

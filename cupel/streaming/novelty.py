@@ -22,7 +22,10 @@ def new_keys(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataF
 
 
 def with_new_key_markers(stream: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """The stream's own rows together with its ``new_keys``, which have ``is_marker`` set."""
+    """The stream's own rows together with its ``new_keys``, which have ``is_marker`` set.
+
+    This reads the source twice, so the true number of rows is reported as the metric ``input``.
+    """
     markers = new_keys(stream, keys, *measures).withColumn("is_marker", F.lit(True))
-    rows = stream.withColumn("is_marker", F.lit(False))
+    rows = stream.observe("input", F.count("*").alias("rows")).withColumn("is_marker", F.lit(False))
     return rows.unionByName(markers, allowMissingColumns=True)

@@ -12,7 +12,7 @@ from cupel.sources.tables import Table
 _OFFSETS = "map<string, map<string, long>>"
 _PROGRESS = f"""
     id string, runId string, batchId long, timestamp timestamp, numInputRows long,
-    durationMs struct<triggerExecution: long>,
+    durationMs struct<triggerExecution: long>, observedMetrics struct<input: struct<rows: long>>,
     sources array<struct<endOffset: {_OFFSETS}, latestOffset: {_OFFSETS}>>
 """
 
@@ -30,7 +30,7 @@ def batch_log(progress: DataFrame) -> DataFrame:
         F.xxhash64("id").alias("checkpoint_id"),
         F.col("batchId").alias("batch_id"),
         F.col("timestamp").alias("started_at"),
-        F.col("numInputRows").alias("input_rows"),
+        F.coalesce("observedMetrics.input.rows", "numInputRows").alias("input_rows"),
         (F.col("durationMs.triggerExecution") / 1000).alias("latency_s"),
     )
 

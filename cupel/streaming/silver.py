@@ -1,11 +1,11 @@
 """The silver table from a stream: each clean transaction once, however late a resend comes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.anomalies import threshold_anomaly
 from cupel.operators.cleaning import arrival_order, is_valid_transaction, with_event_date
-from cupel.schemas import TRANSACTION_FIELDS
+from cupel.schemas import SILVER_EVENT, TRANSACTION_FIELDS
 from cupel.sources.tables import BY_DATE, Table
 from cupel.streaming.novelty import with_new_key_markers
 from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, schema_after, start_updates
@@ -39,3 +39,10 @@ def start_silver(events: DataFrame, output: StreamOutput) -> StreamJob:
     append = AppendOnce(table, order)
     query = start_updates(marked, output, lambda batch, number: append(clean_rows(batch), number))
     return StreamJob(query, table, schema_after(marked, clean_rows))
+
+
+def follow_silver(spark: SparkSession, path: str) -> DataFrame:
+    """A silver table as a stream, which may begin before the table has any rows."""
+    table = Table(spark, path, BY_DATE)
+    table.create_folder()
+    return table.read_stream(SILVER_EVENT)

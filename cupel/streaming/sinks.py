@@ -38,8 +38,16 @@ class StreamOutput:
     checkpoint: str
     interval: str | None = f"{BATCH_SECONDS} seconds"
 
-    def writer(self, stream: DataFrame, mode: str) -> DataStreamWriter:
-        """A stream writer with this checkpoint and trigger."""
+    def writer(self, stream: DataFrame, mode: str, adopt_table: bool = False) -> DataStreamWriter:
+        """A stream writer with this checkpoint and trigger.
+
+        A new checkpoint reads its input again and counts its batches from 0, so it may take over a
+        filled table only if the job asks to ``adopt_table``.
+        """
+        spark = stream.sparkSession
+        needs_empty_table = not adopt_table and is_new_checkpoint(spark, self.checkpoint)
+        if needs_empty_table and Table(spark, self.path).entries():
+            raise ValueError(f"{self.path} was filled under another checkpoint")
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         if self.interval is None:
             return writer.trigger(availableNow=True)
@@ -87,6 +95,18 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def read_once(write: BatchWriter) -> BatchWriter:
+    """Keep each batch cached while ``write`` uses it, so that its source is read only once."""
+
+    def write_cached(batch: DataFrame, batch_id: int) -> None:
+        try:
+            write(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write_cached
+
+
 def schema_after(stream: DataFrame, transform: Transform) -> StructType:
     """The schema that a transformation gives to a stream's batches."""
     return transform(empty_frame(stream.sparkSession, stream.schema)).schema
@@ -192,17 +212,11 @@ def accumulate_each_batch(
     keys: Sequence[str],
     totals: Sequence[Column],
 ) -> StreamJob:
-    """Summarise each batch to one row per key, and add those once to totals stored by date.
-
-    Totals recognise a replay by its batch id, and a new checkpoint would count those from 0 again.
-    """
-    spark, schema = stream.sparkSession, schema_after(stream, summarise)
-    table = Table(spark, output.path, BY_DATE)
-    if is_new_checkpoint(spark, output.checkpoint) and not table.read(schema).isEmpty():
-        raise ValueError(f"{output.path} holds the totals of another checkpoint")
+    """Summarise each batch to one row per key, and add those once to totals stored by date."""
+    table = Table(stream.sparkSession, output.path, BY_DATE)
 
     def write(deltas: DataFrame, batch_id: int) -> None:
         table.accumulate(deltas, keys, totals, batch_id)
 
     query = start_updates(stream, output, write, summarise)
-    return StreamJob(query, table, schema)
+    return StreamJob(query, table, schema_after(stream, summarise))

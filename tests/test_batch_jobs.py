@@ -96,6 +96,17 @@ def test_a_medallion_rerun_replaces_every_layer_and_stamps_each_once(spark, tmp_
     ]
 
 
+def test_a_job_does_not_start_if_it_would_replace_its_own_input(spark, tmp_path):
+    events(spark, {}).write.parquet(f"{tmp_path}/silver")
+    with pytest.raises(ValueError, match="onto itself"):
+        own_silver = spark.read.parquet(f"{tmp_path}/silver")
+        medallion.run_medallion(own_silver, str(tmp_path), at("2026-02-01"))
+    deliver(tmp_path / "daily/event_date=2026-01-05/a.csv", record("a"))
+    with pytest.raises(ValueError, match="onto itself"):
+        csv_etl.run_batch_etl(spark, "nightly", f"{tmp_path}/daily", str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["daily", "silver"]
+
+
 def test_publishing_twice_gives_the_source_rows_once_and_never_harms_the_source(spark, tmp_path):
     medallion.run_medallion(events(spark, {}, {"region": "west"}), str(tmp_path), at("2026-02-01"))
     source, mirror = str(tmp_path / "gold"), tmp_path / "mirror"

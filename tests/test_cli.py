@@ -62,6 +62,9 @@ def test_publish_ingest_compact_and_ingest_again(spark, run, read, tmp_path):
     audit = monitoring.batch_replay_audit(spark, f"{tmp_path}/logs")
     assert ("cupel-ingest", 3, 0) in rows_of(audit, "job_name", "batches", "missing_batches")
     assert read("logs/batch_log.parquet").where("input_rows >= 3 AND latency_s > 0").count() == 5
+    logs = "--batch-log {tmp}/logs/batch_log.parquet --offset-log {tmp}/logs/offset_log.parquet"
+    run("health --events {tmp}/events --table {tmp}/metrics " + logs)
+    assert ("events_processed_total", 9) in rows_of(read("metrics"), "metric", "value")
 
 
 def test_gold_follows_silver(run, read, sample_dir):
@@ -82,8 +85,10 @@ def test_the_first_copy_wins_by_file_position_and_by_broker_position(spark, run,
     run("publish-events --events {tmp}/input --broker {tmp}/broker")
     topic = "--source {tmp}/broker --starting-offsets earliest"
     run("ingest --table {tmp}/events --checkpoint {tmp}/c1 --once " + topic)
-    run("follow silver --source {tmp}/events --table {tmp}/silver --checkpoint {tmp}/c2 --once")
+    source = "--source {tmp}/events --logs {tmp}/logs"
+    run("follow silver --table {tmp}/silver --checkpoint {tmp}/c2 --once " + source)
     assert rows_of(read("silver"), "amount") == [(20.0,)]
+    assert rows_of(read("logs/batch_log.parquet"), "input_rows") == [(3,)]
 
 
 def test_both_csv_jobs_build_the_same_gold(run, read, tmp_path):

@@ -1,6 +1,7 @@
 """Streaming jobs over several batches, with restarts and replays. Bad messages are made up."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -18,7 +19,7 @@ from cupel.sources.broker import FolderBroker
 from cupel.sources.tables import Table
 from cupel.streaming import gold, ingest, metrics
 from cupel.streaming.market import start_market_status
-from cupel.streaming.silver import start_silver
+from cupel.streaming.silver import follow_silver, start_silver
 from cupel.streaming.sinks import StreamOutput
 from tests.awkward_tables import write_tables
 from tests.builders import at, changes, events, quotes, rows_of, silver
@@ -199,12 +200,39 @@ def test_the_first_and_last_days_of_the_calendar_survive_a_replay(spark, broker,
     assert rows_of(result, "amount", "event_date") == [(1, date.min), (2, date.max)]
 
 
-def test_totals_refuse_a_checkpoint_that_is_not_their_own(spark, inbox, output, tmp_path):
-    inbox.append(events(spark, {}))
-    metrics.start_active_users(inbox.read_stream(), output).finish()
+@pytest.mark.parametrize("start", [start_silver, gold.start_daily_gold, gold.start_user_profiles])
+def test_a_table_refuses_a_checkpoint_that_is_not_its_own(spark, inbox, output, tmp_path, start):
+    inbox.append(silver(spark, {}))
+    start(inbox.read_stream(), output).finish()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start(inbox.read_stream(), replace(output, checkpoint=str(tmp_path / "other")))
+
+
+def test_only_the_newest_position_may_go_on_with_an_event_table(spark, broker, send, output):
+    send(1)
+    ingest.start_ingest(spark, broker, output, starting_offsets="earliest").finish()
+    afresh = replace(output, checkpoint=f"{output.checkpoint}-2")
     with pytest.raises(ValueError, match="another checkpoint"):
-        other = StreamOutput(output.path, str(tmp_path / "other"))
-        metrics.start_active_users(inbox.read_stream(), other)
+        ingest.start_ingest(spark, broker, afresh, starting_offsets="earliest")
+    ingest.start_ingest(spark, broker, afresh).finish()
+    send(2)
+    assert rows_of(ingest.start_ingest(spark, broker, afresh).finish(), "amount") == [(1,), (2,)]
+
+
+def test_a_start_that_never_ran_does_not_fix_the_position(spark, broker, send, output):
+    send(1)
+    broker.subscribe(spark, "transactions", "latest", output.checkpoint)
+    job = ingest.start_ingest(spark, broker, output, starting_offsets="earliest")
+    assert rows_of(job.finish(), "amount") == [(1,)]
+
+
+def test_gold_can_follow_silver_from_before_its_first_row(spark, inbox, output, tmp_path):
+    still_empty = follow_silver(spark, output.path)
+    inbox.append(events(spark, {"amount": 3001.0}, {"timestamp": None}))
+    start_silver(inbox.read_stream(), output).finish()
+    daily = StreamOutput(str(tmp_path / "daily"), str(tmp_path / "other"), interval=None)
+    result = gold.start_daily_gold(still_empty, daily).finish()
+    assert set(rows_of(result, "event_date", "anomaly_count")) == {(date(2026, 1, 1), 1), (None, 0)}
 
 
 def test_the_newest_position_applies_only_to_the_first_start(spark, broker, send, output):

@@ -1,11 +1,13 @@
 """Replacing, upserting, accumulating and compacting stored tables, and the shared folder."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cupel.plans.compaction import CompactionError, compact_table
 from cupel.sources.tables import BY_DATE, Table
@@ -50,11 +52,19 @@ def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, frame, tmp
     assert rows_of(table.replace(neighbour)) == [("a", 1, MONDAY)]
 
 
-def test_a_folder_that_holds_anything_else_is_not_replaced(spark, frame, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(ValueError, match="notes.txt is no part of a table"):
-        Table(spark, str(tmp_path)).replace(frame())
-    assert (tmp_path / "notes.txt").read_text() == "keep"
+@pytest.mark.parametrize("name", ["notes.txt", "day=2026-01-01"])
+def test_a_folder_that_holds_anything_else_is_not_replaced(spark, frame, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(ValueError, match=f"{name} is no part of a table"):
+        Table(spark, str(tmp_path), BY_DATE).replace(frame())
+    assert (tmp_path / name).read_text() == "keep"
+
+
+def test_a_lone_file_is_streamed_from_its_absolute_location(spark, frame):
+    name = next(path.name for path in Path.cwd().iterdir() if path.is_file())
+    with mock.patch.object(DataStreamReader, "load") as load:
+        Table(spark, name).read_stream(frame().schema)
+    load.assert_called_once_with(f"file:{Path.cwd()}/{{{name}}}")
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(table, frame):
@@ -104,6 +114,21 @@ def test_compaction_splits_a_large_partition_even_of_identical_rows(table, frame
     assert table.read().count() == 400
 
 
+def test_compaction_keeps_a_column_that_only_newer_files_have(table, frame):
+    table.append(frame(("old", 0, MONDAY)))
+    for n in range(2):
+        table.append(frame(("new", n, TUESDAY)).withColumn("extra", F.lit("kept")))
+    compact_table(table)
+    assert rows_of(table.read(mergeSchema="true"), "extra") == [("kept",), ("kept",), (None,)]
+
+
+def test_compaction_refuses_a_table_without_partitions(spark, table, frame):
+    flat = Table(spark, table.path).replace(frame(("a", 1, MONDAY), ("b", 2, None)))
+    with pytest.raises(ValueError, match="not partitioned"):
+        compact_table(table)
+    assert rows_of(table.read()) == rows_of(flat)
+
+
 def test_compaction_notices_a_changed_row_and_names_the_backup(spark, table, frame):
     for n in range(2):
         table.append(frame(("a", n, MONDAY)))
