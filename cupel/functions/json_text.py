@@ -1,12 +1,15 @@
 """Strict JSON parsing of whole texts.
 
 ``from_json`` stops after the first value and overlooks whatever follows it. Here the text is
-parsed inside an envelope whose closing field is reached only if the text was exactly one value.
+parsed as the first of two entries in a map, and the second is reached next only if the text was
+exactly one value. That entry has a random name, so a text cannot imitate it.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 # Options for ``to_json``, so that every object has all its keys.
 KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -16,22 +19,26 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "faulty",
 }
+_SEAL = secrets.token_hex(8)
 
 
 def _enveloped(text: Column, schema: DataType) -> Column:
     """The parsed envelope in an array of one, so that a lambda can use it without parsing again."""
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType())
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    return F.array(F.from_json(wrapped, envelope.add("faulty", StringType()), _STANDARD_JSON))
+    envelope = StructType().add("map", MapType(StringType(), schema)).add("faulty", StringType())
+    wrapped = F.concat(F.lit('{"map":{"value":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+    return F.array(F.from_json(wrapped, envelope, _STANDARD_JSON))
 
 
 def _is_whole(envelope: Column) -> Column:
-    return F.coalesce(envelope["closed"] & (F.size(envelope["values"]) == 1), F.lit(False))
+    return F.map_keys(envelope["map"]).eqNullSafe(F.lit(["value", _SEAL]))
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is one valid JSON value of any type."""
-    return F.exists(_enveloped(text, StringType()), _is_whole)
+    return F.exists(
+        _enveloped(text, StringType()),
+        lambda envelope: _is_whole(envelope) & envelope["faulty"].isNull(),
+    )
 
 
 def parse_json(text: Column, schema: DataType) -> Column:
@@ -46,6 +53,6 @@ def parse_json(text: Column, schema: DataType) -> Column:
         # Spark passes over a field with broken syntax as it does over one of the wrong type. Only
         # the few texts with such a field are read a second time, to tell which it was.
         sound = envelope["faulty"].isNull() | is_json(text)
-        return F.when(_is_whole(envelope) & sound, envelope["values"][0])
+        return F.when(_is_whole(envelope) & sound, envelope["map"]["value"])
 
     return F.explode(F.transform(_enveloped(text, schema), value))

@@ -18,6 +18,9 @@ from cupel.workspace import staged
 
 _MIN_DEVIATION = 0.01
 
+# Beyond this, sums of squared distances can overflow a double.
+_MAX_AMOUNT = 1e140
+
 
 def _amount_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("amount").agg(F.count("*").alias("rows"))
@@ -115,7 +118,7 @@ def _fit_mixture(
     sides = [_describe(counts.where(side)) for side in (is_small, ~is_small)]
     if not all(side.rows for side in sides):
         return {}
-    if not all(math.isfinite(side.squares) for side in sides):
+    if sides[1].greatest > _MAX_AMOUNT:
         raise OverflowError(f"Amounts up to {sides[1].greatest} have no finite variance to fit")
     total = sum(side.rows for side in sides)
     ordinary, outlier = (

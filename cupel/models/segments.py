@@ -15,9 +15,9 @@ _USERS_PER_TASK = 250_000
 
 
 def _with_point(users: DataFrame) -> DataFrame:
-    """Add the array ``point`` of standardised features, rounded so that reruns see equal input."""
-    order_size = F.least("avg_order", F.lit(sys.float_info.max))
-    features = [F.log("total_orders"), F.log(order_size), F.col("days_since_last").cast("double")]
+    """Add the array ``point`` of standardised features, rounded to shed the noise of summing."""
+    order_size = F.round(F.log(F.least("avg_order", F.lit(sys.float_info.max))), 8)
+    features = [F.log("total_orders"), order_size, F.col("days_since_last").cast("double")]
     scales = users.agg(*map(mean_and_deviation, features)).first()
     scaled = [
         F.round((feature - scale.mean) / scale.deviation, 6) if scale.deviation else F.lit(0.0)

@@ -77,7 +77,7 @@ def clean_records(records: DataFrame) -> DataFrame:
 def rejected_transactions(events: DataFrame) -> DataFrame:
     """Every row that ``clean_transactions`` drops, whole, with the first ``reason`` that applies.
 
-    For a ``duplicate``, ``first_seq`` points to the copy that was preferred.
+    The events need a ``seq``. For a ``duplicate``, ``first_seq`` points to the preferred copy.
     """
     seq, amount = F.col("seq"), F.col("amount")
     marked = with_group_measures(events, ["id"], "seq", F.min(seq).alias("first_seq"), min_rows=2)

@@ -103,17 +103,17 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
 
 
 def net_revenue(clean: DataFrame) -> DataFrame:
-    """Per daily key, exact amounts by event type, and purchases net of refunds."""
+    """Per daily key, exact amounts by event type and purchases net of refunds; null on overflow."""
     kind, cents = F.coalesce("event_type", F.lit("")), to_cents(F.col("amount"))
-    purchases = sum_or_zero(F.when(kind == "purchase", cents))
-    refunds = sum_or_zero(F.when(kind == "refund", cents))
-    amounts = {
-        "purchase_amount": purchases,
-        "refund_amount": refunds,
-        "other_amount": sum_or_zero(F.when(~kind.isin("purchase", "refund"), cents)),
-        "net_revenue": purchases - refunds,
-    }
+
+    def total(of_kind: Column) -> Column:
+        return sum_or_zero(F.when(of_kind, cents)).try_cast("decimal(28,2)")
+
+    purchases, refunds = total(kind == "purchase"), total(kind == "refund")
     return clean.groupBy(*DAILY_KEY).agg(
-        *[total.try_cast("decimal(28,2)").alias(name) for name, total in amounts.items()],
+        purchases.alias("purchase_amount"),
+        refunds.alias("refund_amount"),
+        total(~kind.isin("purchase", "refund")).alias("other_amount"),
+        (purchases - refunds).cast("decimal(28,2)").alias("net_revenue"),
         F.try_divide(refunds.cast("double"), purchases.cast("double")).alias("refund_ratio"),
     )

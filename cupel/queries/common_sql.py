@@ -44,8 +44,9 @@ clean AS (
 
 FLAGGED = """
 silver AS (
-    SELECT *, coalesce(abs(amount - avg(amount) OVER ()) > 3 * stddev_samp(amount) OVER (), false)
-        AS is_anomaly
+    SELECT *, coalesce(
+        abs(amount - avg(amount) OVER ()) > 3 * nullif(stddev_samp(amount) OVER (), 0), false
+    ) AS is_anomaly
     FROM clean
 )"""
 

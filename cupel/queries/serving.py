@@ -1,6 +1,9 @@
-"""The serving tables: full loads, the dashboard view, violations, and backfills load by load."""
+"""The serving tables: full loads, the dashboard view, violations, and backfills load by load.
+
+A query that takes a ``target`` replaces the rows of a serving table there, by default in the schema
+``analytics`` of the session's catalog. It returns a snapshot, which a later load does not change.
+"""
 
-import uuid
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
@@ -17,23 +20,22 @@ from cupel.plans.serving_load import dashboard, load_serving, refresh_dashboard
 from cupel.queries import inputs
 from cupel.queries.inputs import PERIOD_END
 from cupel.schemas import DAILY_KEY
-from cupel.sources.serving import DEFAULT_SCHEMA, CatalogTarget
+from cupel.sources.serving import DEFAULT_SCHEMA, CatalogTarget, ServingTarget
 from cupel.streaming.ingest import start_ingest
-from cupel.workspace import fresh_folder, materialize
+from cupel.workspace import fresh_folder, materialize, shared_folder
 
 # The arrival times at which a backfill starts a new load by default.
 NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 MID_JANUARY = datetime(2026, 1, 16, tzinfo=UTC)
 
 
-def _own_target(spark: SparkSession) -> CatalogTarget:
-    """A schema for this run alone, so that a query never replaces tables that others serve from."""
-    schema = f"{DEFAULT_SCHEMA}_{uuid.uuid4().hex[:12]}"
-    return CatalogTarget(spark, schema, fresh_folder(spark, DEFAULT_SCHEMA))
+def _catalog(spark: SparkSession) -> CatalogTarget:
+    """The session's catalog. Tables that it lacks are made in this application's shared folder."""
+    name = f"{DEFAULT_SCHEMA}-{spark.sparkContext.applicationId}"
+    return CatalogTarget(spark, location=f"{shared_folder(spark)}/cupel/{name}")
 
 
-def _load_daily(data_dir: str, target: CatalogTarget) -> DataFrame:
-    spark = target.spark
+def _load_daily(spark: SparkSession, data_dir: str, target: ServingTarget) -> DataFrame:
     gold = daily_aggregate(inputs.silver(spark, data_dir, *DAILY_KEY, "user_id"), exact=True)
     return load_serving(gold, DAILY_EVENTS, target, fresh_folder(spark, "set-aside"))
 
@@ -47,32 +49,42 @@ def _loads(rows: DataFrame, cutoffs: Sequence[datetime], as_of: datetime) -> Ite
     yield upserts.Load(rows, len(cutoffs) + 1, as_of)
 
 
-def serving_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def serving_load_daily(
+    spark: SparkSession, data_dir: str, target: ServingTarget | None = None
+) -> DataFrame:
     """Load the daily serving table from gold, setting aside rows that break its constraints."""
-    return _load_daily(data_dir, _own_target(spark))
+    return materialize(_load_daily(spark, data_dir, target or _catalog(spark)))
 
 
 def serving_load_users(
-    spark: SparkSession, data_dir: str, as_of: datetime = PERIOD_END
+    spark: SparkSession,
+    data_dir: str,
+    target: ServingTarget | None = None,
+    as_of: datetime = PERIOD_END,
 ) -> DataFrame:
     """Load the user serving table from gold, setting aside rows that break its constraints."""
     gold = with_churn(user_summary(inputs.clean(spark, data_dir), exact=True), as_of)
-    return load_serving(gold, USER_PROFILES, _own_target(spark), fresh_folder(spark, "set-aside"))
+    set_aside = fresh_folder(spark, "set-aside")
+    return materialize(load_serving(gold, USER_PROFILES, target or _catalog(spark), set_aside))
 
 
-def revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which region earns most and how many anomalies it has, answered by the dashboard view."""
-    target = _own_target(spark)
-    _load_daily(data_dir, target)
-    return dashboard(target)
+def revenue_summary(
+    spark: SparkSession, data_dir: str, target: ServingTarget | None = None
+) -> DataFrame:
+    """Load the daily serving table, and ask the dashboard view which region earns most."""
+    target = target or _catalog(spark)
+    _load_daily(spark, data_dir, target)
+    return materialize(dashboard(target)).orderBy("position")
 
 
-def topic_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_to_dashboard(
+    spark: SparkSession, data_dir: str, target: ServingTarget | None = None
+) -> DataFrame:
     """The whole chain: topic, event table, gold, serving table and the dashboard view."""
-    output = inputs.single_run(spark, "events")
+    output, root = inputs.single_run(spark, "events"), fresh_folder(spark, "dashboard")
     ingest = start_ingest(spark, inputs.broker(data_dir), output, starting_offsets="earliest")
-    view = refresh_dashboard(ingest.finish(), fresh_folder(spark, "dashboard"), _own_target(spark))
-    return view.drop("position")
+    view = refresh_dashboard(ingest.finish(), root, target or _catalog(spark))
+    return materialize(view.drop("position"))
 
 
 def serving_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -189,8 +189,9 @@ def test_a_mixture_needs_both_sides_and_has_a_least_deviation(spark):
 def test_amounts_that_overflow_a_double_are_segmented_but_not_fitted(spark):
     rows = events(spark, {"user_id": "bob"}, {"amount": 1e308}, {"amount": 1.5e308})
     assert segment_users(with_churn(user_summary(rows), NOON)).count() == 2
-    with pytest.raises(OverflowError, match="no finite variance"):
-        amounts.amount_mixture(rows)
+    for outliers in (rows, rows.where("seq < 3")):
+        with pytest.raises(OverflowError, match="no finite variance"):
+            amounts.amount_mixture(outliers)
 
 
 def test_churn_labels_and_idle_days_follow_the_cutoff(spark, data_dir):
@@ -265,6 +266,12 @@ def test_every_distinct_point_gets_a_segment_while_there_are_enough(spark, idle_
     assert rows_of(counts) == list(enumerate(sizes, start=1))
 
 
+def test_the_last_digit_of_an_average_does_not_separate_users(spark):
+    averages = [0.1, math.nextafter(0.1, 1), math.nextafter(0.1, 0)]
+    rows = events(spark, *[{"user_id": str(amount), "amount": amount} for amount in averages])
+    assert column(segment_users(with_churn(user_summary(rows), NOON)), "segment") == [1, 1, 1]
+
+
 def least_squares_forecast(revenue: np.ndarray) -> list[tuple]:
     days = np.arange(len(revenue) + 7)
     design = np.column_stack([np.eye(7)[days % 7], days])

@@ -79,6 +79,7 @@ def test_equal_values_have_exactly_their_own_mean_and_no_deviation(spark):
 def test_json_must_be_one_whole_standard_value(spark):
     valid = ['{"a": 1}', " [1, {}]\n", "null", "7", '"text"']
     invalid = ['{"a": 1} x', '{"a": 1}}', "{}{}", "1, 2", "1]", "{'a': 1}", "NaN", "[1,]", " "]
+    invalid += ['1,"x":2', '1,"value":2', '1,"0":null}} x', '1],"x":[1']
     expected = dict.fromkeys(valid, True) | dict.fromkeys([*invalid, None], False)
     check(spark, json_text.is_json, "string", expected)
 

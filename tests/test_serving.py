@@ -18,6 +18,7 @@ from cupel.operators.revenue import daily_aggregate
 from cupel.plans import upserts
 from cupel.plans.serving_load import dashboard, load_serving
 from cupel.plans.upserts import Load
+from cupel.queries.serving import serving_load_daily
 from cupel.sources.serving import CatalogTarget, JdbcTarget
 from cupel.sources.tables import Table
 from tests.builders import NOON, at, column, events, rows_of, silver
@@ -81,6 +82,14 @@ def test_tables_are_found_again_by_a_catalog_that_has_forgotten_them(spark, tmp_
     assert column(dashboard(target), "region") == ["east"]
 
 
+def test_loading_twice_changes_only_the_load_time_and_not_an_earlier_result(spark, sample_dir):
+    first, second = (serving_load_daily(spark, sample_dir) for _ in range(2))
+    assert rows_of(second) == rows_of(spark.table("analytics.daily_events"))
+    assert rows_of(first.drop("loaded_at")) == rows_of(second.drop("loaded_at"))
+    [earlier], [later] = set(column(first, "loaded_at")), set(column(second, "loaded_at"))
+    assert earlier < later
+
+
 def test_a_schema_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="schema name"):
         CatalogTarget(spark, "a; DROP TABLE b").create()
