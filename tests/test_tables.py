@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,7 +145,8 @@ def test_compaction_notices_a_changed_row_and_names_the_backup(spark, table, fra
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
+    folder, files = urlsplit(shared_folder(spark)).path, materialize(spark.range(3)).inputFiles()
+    assert files and all(urlsplit(file).path.startswith(folder) for file in files)
 
 
 def test_a_staged_copy_lasts_for_its_block_only(spark):
