@@ -104,7 +104,7 @@ def fit_grade_model(
     """Fit the model to ``ratings`` of ``doc_id`` and ``grade``, from 0 to ``n_grades - 1``.
 
     At most ``max_examples`` rated documents, picked by hash, are used. Spark tests each of their
-    features for a trend across the grades. Of those with a chi-squared of ``min_evidence``, the best
+    features for a link with the grade. Of those with a chi-squared of ``min_evidence``, the best
     ``max_features`` get a weight, so the fit sees a matrix of bounded size.
 
     Ratings with a null, a grade out of range or no document are ignored. An id or a text rated more
@@ -149,16 +149,19 @@ def fit_grade_model(
 
 
 def _telling_features(examples: DataFrame, limit: int, min_evidence: float) -> pd.Index:
-    """The features that go with the grade most clearly, by the Cochran-Armitage test for trend."""
-    total, mean, variance = examples.agg(F.count("*"), F.avg("grade"), F.var_pop("grade")).first()
+    """The features that depend on the grade most clearly, by Pearson's chi-squared test."""
+    sizes = dict(examples.groupBy("grade").count().collect())
+    total, having = sum(sizes.values()), F.count("*")
+    departures = [
+        (F.count_if(F.col("grade") == grade) - having * size / total) ** 2 / size
+        for grade, size in sorted(sizes.items())
+    ]
+    evidence = F.try_divide(sum(departures, F.lit(0.0)) * total**2, having * (total - having))
     features = F.array_distinct(apply_to_texts(_all_features, "text", "array<long>"))
-    texts = F.count("*")
-    excess = F.sum("grade") - texts * F.lit(mean)
-    spread = F.lit(variance) * texts * (1 - texts / max(total, 1))
     best = (
         examples.select("grade", F.explode(features).alias("feature"))
         .groupBy("feature")
-        .agg(F.round(F.try_divide(excess**2, spread), 6).alias("evidence"))
+        .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
