@@ -1,9 +1,10 @@
 """One web page as blocks of text inside nested containers, and which container is its article."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import count
 
 from xxhash import xxh3_64_intdigest
 
@@ -25,14 +26,17 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 # The open elements that a start tag ends, although their own end tag is missing.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
-# Words in a class, id or role that mark something other than the article.
-_FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment commentlist comments complementary consent contentinfo cookie cookies dialog discussion
-    disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo recommended related replies reply respond share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Words in a class, id or role that mark reader comments, or anything else that is not the article.
+_COMMENT_WORDS = set("comment commentlist comments discussion disqus replies reply respond".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | set(
+    """ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr
+    login masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    recommended related share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar widget""".split()
 )
+# Classes that describe an element's subject or surroundings, not the element.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -42,7 +46,9 @@ class Container:
     """An element that holds blocks ``first`` to ``stop``, with the sizes of all their text.
 
     Its ``step`` is its tag and classes without their digits, and ``path`` hashes the steps that lead
-    to it, so that the same place in a site's template has the same path on every page.
+    to it, so that the same place in a site's template has the same path on every page. Its
+    ``holder`` is the nearest container, itself included, that is more than a paragraph or a list.
+    A ``landmark`` is or holds a title, the main element or the first article.
     """
 
     tag: str
@@ -50,9 +56,11 @@ class Container:
     parent: "Container | None"
     path: int
     first: int
+    holder: "Container" = field(init=False, repr=False)
     furniture: bool = False
     header: bool = False
     in_article: bool = False
+    in_comments: bool = False
     landmark: bool = False
     stop: int = 0
     chars: int = 0
@@ -60,6 +68,9 @@ class Container:
     links: int = 0
     score: float = 0.0
 
+    def __post_init__(self) -> None:
+        self.holder = self.parent.holder if self.tag in _PARAGRAPHS or self.tag in _LISTS else self
+
     def describe(self) -> str:
         """The steps from the top of the page, as in ``body>div.post-``."""
         steps, at = [], self
@@ -107,18 +118,11 @@ class Page:
             outer = inner.parent
             around = self.blocks[outer.first : inner.first] + self.blocks[inner.stop : outer.stop]
             added = [block.container for block in around if not block.container.furniture]
-            if not all(self._continues(best, container, outer) for container in added):
+            if not all(_continues(best, container, outer) for container in added):
                 break
             best, inner = outer if added else best, outer
         return best
 
-    def _continues(self, article: Container, other: Container, parent: Container) -> bool:
-        if other.tag in _HEADINGS:
-            return True
-        holder = _holder(other)
-        is_section = holder.path == article.path and holder.step != "div" and holder.tag != "td"
-        return is_section or (holder is parent and other.step == "p")
-
     def container_at(self, path: int) -> Container | None:
         """Of the containers with this path, the one with the most prose, if any has some."""
         found = [it for it in self.containers if it.path == path and not it.furniture]
@@ -126,24 +130,25 @@ class Page:
         return best if best and self.content(best) else None
 
 
-def _holder(container: Container) -> Container:
-    """The nearest container that is more than a paragraph or a list."""
-    while container.tag in _PARAGRAPHS or container.tag in _LISTS:
-        container = container.parent
-    return container
+def _continues(article: Container, other: Container, parent: Container) -> bool:
+    """Whether text beside the article is a heading, a like section, or a paragraph of the parent."""
+    holder = other.holder
+    is_section = holder.path == article.path and holder.step != "div" and holder.tag != "td"
+    return other.tag in _HEADINGS or is_section or (holder is parent and other.step == "p")
 
 
 class _Reader(HTMLParser):
-    """Turns tags into containers and blocks. End tags may be missing or stray."""
+    """Turns tags into containers and blocks. End tags may be missing, stray or out of order."""
 
     def __init__(self) -> None:
         super().__init__()
         self.current = Container("", "", None, 0, 0)
         self.page = Page([self.current])
-        self.open: list[tuple[str, bool]] = []
-        self.open_counts: Counter[str] = Counter()
+        self.numbers = count()
+        self.open: dict[int, str] = {}
+        self.open_by_tag: dict[str, list[int]] = defaultdict(list)
+        self.unseen: set[int] = set()
         self.pending: list[str] = []
-        self.unseen = 0
         self.after_break = self.seen_article = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -154,58 +159,57 @@ class _Reader(HTMLParser):
             self.after_break = True
         if tag in _VOID or tag in ("html", "head"):
             return
-        while tag in _BLOCKS and (self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ())):
-            if self.unseen:
-                break
+        while tag in _BLOCKS and self._is_ended_by(tag):
             self.handle_endtag(self.current.tag)
 
         named = {name: value or "" for name, value in attrs}
-        names = " ".join(named.get(name, "") for name in ("class", "id", "role"))
-        words = set() if tag == "body" else set(map(str.lower, _NAME_WORDS.findall(names)))
-        marked = not words.isdisjoint(_FURNITURE_WORDS)
-        hidden = "hidden" in named or bool(_INVISIBLE.search(named.get("style", "")))
-        in_code = self.open_counts["pre"] or self.open_counts["code"]
-        unseen = tag in _UNSEEN or hidden or (marked and tag not in _BLOCKS and not in_code)
-        self.open.append((tag, unseen))
-        self.open_counts[tag] += 1
-        self.unseen += unseen
-        self.current.links += tag == "a"
+        words = _name_words(tag, named)
+        in_code = self.open_by_tag["pre"] or self.open_by_tag["code"]
+        inline_furniture = tag not in _BLOCKS and not in_code and words & _FURNITURE_WORDS
+        hidden = "hidden" in named or _INVISIBLE.search(named.get("style", ""))
+        self.open[number := next(self.numbers)] = tag
+        self.open_by_tag[tag].append(number)
+        if tag in _UNSEEN or hidden or inline_furniture:
+            self.unseen.add(number)
         if tag in _BLOCKS:
-            self._open_container(tag, named.get("class") or named.get("id", ""), marked, words)
+            self._open_container(tag, named.get("class") or named.get("id", ""), words)
+
+    def _is_ended_by(self, tag: str) -> bool:
+        ends = self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ())
+        return ends and not (self.unseen and any(map(self.open_by_tag.get, _UNSEEN)))
 
-    def _open_container(self, tag: str, classes: str, marked: bool, words: set[str]) -> None:
+    def _open_container(self, tag: str, classes: str, words: set[str]) -> None:
         self._end_block()
         parent = self.current
-        step = ".".join([tag, *sorted(set(re.sub(r"\d+", "", classes).split()))])
-        step = "body" if tag == "body" else step
+        general = [] if tag == "body" else sorted(set(re.sub(r"\d+", "", classes).split()))
+        step = ".".join([tag, *general])
         path = xxh3_64_intdigest(step.encode(), parent.path) >> 1
         self.current = it = Container(tag, step, parent, path, len(self.page.blocks))
-        it.furniture, it.header = marked, tag == "header" or "header" in words
+        it.furniture = bool(words & _FURNITURE_WORDS)
+        it.header = tag == "header" or "header" in words
         it.in_article = parent.in_article or tag == "article"
-        it.landmark = tag in ("h1", "main") or (tag == "article" and not self.seen_article)
-        self.seen_article |= tag == "article"
+        it.in_comments = parent.in_comments or bool(words & _COMMENT_WORDS)
+        first_article = tag == "article" and not (self.seen_article or it.in_comments)
+        it.landmark = tag in ("h1", "main") or first_article
+        self.seen_article |= first_article
         self.page.containers.append(it)
 
     def handle_endtag(self, tag: str) -> None:
-        while self.open_counts[tag] and (tag in _BLOCKS or tag in _UNSEEN or not self._in_block()):
-            if self._close() == tag:
-                return
-        if self.open_counts[tag]:
-            at = next(at for at in reversed(range(len(self.open))) if self.open[at][0] == tag)
-            self.unseen -= self.open.pop(at)[1]
-            self.open_counts[tag] -= 1
-
-    def _in_block(self) -> bool:
-        return self.open[-1][0] in _BLOCKS
-
-    def _close(self) -> str:
-        tag, unseen = self.open.pop()
-        self.open_counts[tag] -= 1
-        self.unseen -= unseen
+        """Close the tag's innermost element. Only an inline one leaves those inside it open."""
+        if not self.open_by_tag[tag]:
+            return
+        number = self.open_by_tag[tag][-1]
+        if tag in _BLOCKS or tag in _UNSEEN:
+            while number in self.open:
+                self._close(self.open.popitem()[1])
+        else:
+            self._close(self.open.pop(number))
+
+    def _close(self, tag: str) -> None:
+        self.unseen.discard(self.open_by_tag[tag].pop())
         if tag in _BLOCKS:
             self._end_block()
             self.current.stop, self.current = len(self.page.blocks), self.current.parent
-        return tag
 
     def handle_data(self, data: str) -> None:
         if not self.unseen:
@@ -213,7 +217,8 @@ class _Reader(HTMLParser):
             self.pending.append(data)
             self.after_break &= not size
             self.current.chars += size
-            self.current.link_chars += size * (self.open_counts["a"] > 0)
+            self.current.link_chars += size * bool(self.open_by_tag["a"])
+            self.current.links += bool(size and self.open_by_tag["a"])
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Browsers read ``<![...>`` as a comment."""
@@ -229,17 +234,26 @@ class _Reader(HTMLParser):
         if not re.match(r"<[!/?A-Za-z]", self.rawdata):
             self.close()
         while self.open:
-            self._close()
+            self._close(self.open.popitem()[1])
         self._end_block()
         self.current.stop = len(self.page.blocks)
         return self.page
 
 
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which a page names an element. A heading's id only repeats its text."""
+    if tag == "body" or not attributes:
+        return set()
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in naming))
+    return set(map(str.lower, _NAME_WORDS.findall(names)))
+
+
 def read_page(html: str) -> Page:
     """Parse a page, mark its furniture, and score its containers.
 
     Furniture is what a tag or name says is not the article, a header outside an article, a cluster
-    of links, and everything inside those. A name such as ``has-sidebar``, or a form, is excused if
+    of links, and everything inside those. A name such as ``sidebar-layout``, or a form, is excused if
     it wraps the page's title or main element together with most of the text.
     """
     reader = _Reader()
@@ -261,7 +275,7 @@ def read_page(html: str) -> Page:
         it.furniture = it.parent.furniture or it.tag in _FURNITURE or suspect
     for it, prose in zip(page.containers, own_prose, strict=True):
         if prose and not it.furniture:
-            holder, weight = _holder(it), prose * (3 if it.in_article else 1)
+            holder, weight = it.holder, prose * (3 if it.in_article else 1)
             holder.score += weight
             if holder.parent:
                 holder.parent.score += weight / 3
