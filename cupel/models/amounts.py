@@ -17,9 +17,8 @@ from cupel.operators.anomalies import AMOUNT_LIMIT, SIGMAS
 from cupel.workspace import staged
 
 _MIN_DEVIATION = 0.01
-
-# Beyond this, sums of squared distances can overflow a double.
-_MAX_AMOUNT = 1e140
+# More than any number of rows, and a power of two, so that dividing by it loses no digit.
+_HEADROOM = 2.0**64
 
 
 def _amount_counts(clean: DataFrame) -> DataFrame:
@@ -27,17 +26,22 @@ def _amount_counts(clean: DataFrame) -> DataFrame:
 
 
 def _describe(counts: DataFrame) -> Row:
-    """Count, range and mean of the amounts, and the sum of their squared deviations."""
+    """Count, range, mean and population ``deviation`` of the amounts.
+
+    Sums are taken in a unit near the largest amount, a power of two, so that none overflows.
+    """
     amount, rows = F.col("amount"), F.col("rows")
-    average = F.sum(amount * rows) / F.sum(rows)
+    unit = F.pow(2, F.greatest(F.floor(F.log2(F.max(amount))) - 1, F.lit(0)))
+    average = F.sum(amount / _HEADROOM * rows) / F.sum(rows) * _HEADROOM
     mean = F.when(F.count("*") == 1, F.min(amount)).otherwise(average)
-    centred = counts.withColumn("distance", amount - counts.agg(mean).scalar())
+    frame = counts.agg(F.struct(mean.alias("mean"), unit.alias("unit"))).scalar()
+    centred = counts.withColumn("distance", (amount - frame["mean"]) / frame["unit"])
     return centred.agg(
         sum_or_zero(rows).alias("rows"),
         F.min(amount).alias("least"),
         F.max(amount).alias("greatest"),
         mean.alias("mean"),
-        F.sum(rows * F.col("distance") ** 2).alias("squares"),
+        (unit * F.sqrt(F.sum(rows * F.col("distance") ** 2) / F.sum(rows))).alias("deviation"),
     ).first()
 
 
@@ -45,7 +49,8 @@ def _clipping_passes(counts: DataFrame, sigmas: float) -> Iterator[tuple]:
     """Rows, mean, deviation and removed rows of each pass, until one removes nothing."""
     amount, kept = F.col("amount"), _describe(counts)
     while kept.rows:
-        deviation = math.sqrt(kept.squares / (kept.rows - 1)) if kept.rows > 1 else None
+        lone = kept.rows == 1
+        deviation = None if lone else kept.deviation * math.sqrt(kept.rows / (kept.rows - 1))
         reach, left = sigmas * (deviation or 0.0), kept
         if max(kept.greatest - kept.mean, kept.mean - kept.least) > reach:
             survivors = counts.where(amount.between(kept.least, kept.greatest))
@@ -78,23 +83,25 @@ class _Normal:
 
     def log_density(self, value: Column) -> Column:
         """The logarithm of the weighted density, which does not underflow far from the mean."""
-        peak = math.log(self.weight / (self.deviation * math.sqrt(2 * math.pi)))
+        peak = math.log(self.weight / math.sqrt(2 * math.pi)) - math.log(self.deviation)
         return peak - ((value - self.mean) / self.deviation) ** 2 / 2
 
     def moments(self, value: Column, share: Column) -> Column:
-        """Aggregate: the weighted moments around the present mean, where they are most accurate."""
-        return F.array(*[F.sum(share * (value - self.mean) ** power) for power in range(3)])
+        """Aggregate: the weighted moments in deviations from the present mean, which stay small."""
+        distance = F.when(share > 0, (value - self.mean) / self.deviation).otherwise(0.0)
+        return F.array(*[F.sum(share * distance**power) for power in range(3)])
 
     def refit(self, moments: list[float], total: int) -> "_Normal":
         """The component that best explains these moments."""
         mass, first, second = moments
         shift = first / mass
-        return _Normal.of(mass / total, self.mean + shift, second / mass - shift**2)
+        stretch = math.sqrt(max(second / mass - shift**2, 0.0))
+        return self.of(mass / total, self.mean + shift * self.deviation, stretch * self.deviation)
 
     @classmethod
-    def of(cls, weight: float, mean: float, variance: float) -> "_Normal":
+    def of(cls, weight: float, mean: float, deviation: float) -> "_Normal":
         """A component with a least deviation, so that it cannot collapse onto one amount."""
-        return cls(weight, mean, max(math.sqrt(max(variance, 0.0)), _MIN_DEVIATION))
+        return cls(weight, mean, max(deviation, _MIN_DEVIATION))
 
 
 def _expectation(counts: DataFrame, ordinary: _Normal, outlier: _Normal) -> Row:
@@ -118,12 +125,8 @@ def _fit_mixture(
     sides = [_describe(counts.where(side)) for side in (is_small, ~is_small)]
     if not all(side.rows for side in sides):
         return {}
-    if sides[1].greatest > _MAX_AMOUNT:
-        raise OverflowError(f"Amounts up to {sides[1].greatest} have no finite variance to fit")
     total = sum(side.rows for side in sides)
-    ordinary, outlier = (
-        _Normal.of(side.rows / total, side.mean, side.squares / side.rows) for side in sides
-    )
+    ordinary, outlier = (_Normal.of(side.rows / total, side.mean, side.deviation) for side in sides)
     likelihood = -math.inf
     for _ in range(max_iterations):
         step = _expectation(counts, ordinary, outlier)

@@ -5,6 +5,7 @@ the other folds. No user is ever scored by a model that saw their own outcome, n
 nor later.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +20,6 @@ FEATURES = ("idle", "log_idle", "log_orders", "log_recent", "tenure", "log_overd
 
 _MODEL = "fold int, intercept double, weights array<double>"
 _RECENT_DAYS = 7
-_MAX_LOG_ODDS = 20.0
 
 # Coefficients are rounded well above the noise of summing in another order, so that reruns agree.
 _DIGITS = 4
@@ -65,12 +65,13 @@ def churn_features(clean: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> tuple[float, list[float]]:
-    """Intercept and weights. With no examples the odds are even; with one outcome, near certain."""
-    if examples.isEmpty():
-        return 0.0, [0.0] * len(FEATURES)
+    """Intercept and weights. With no examples the odds are even; with one outcome, it is certain."""
+    total, churned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if churned in (0, total):
+        odds = math.inf if churned else -math.inf
+        return odds if total else 0.0, [0.0] * len(FEATURES)
     model = LogisticRegression(family="binomial", regParam=0.01, tol=1e-4).fit(examples)
-    intercept = min(max(model.intercept, -_MAX_LOG_ODDS), _MAX_LOG_ODDS)
-    return round(intercept, _DIGITS), model.coefficients.toArray().round(_DIGITS).tolist()
+    return round(model.intercept, _DIGITS), model.coefficients.toArray().round(_DIGITS).tolist()
 
 
 def fit_churn_model(users: DataFrame) -> DataFrame:

@@ -186,12 +186,25 @@ def test_a_mixture_needs_both_sides_and_has_a_least_deviation(spark):
     assert fitted(amounts.amount_mixture(events(spark, *small, large))) == pytest.approx(expected)
 
 
-def test_amounts_that_overflow_a_double_are_segmented_but_not_fitted(spark):
+def test_amounts_whose_sum_overflows_a_double_are_segmented_and_fitted(spark):
     rows = events(spark, {"user_id": "bob"}, {"amount": 1e308}, {"amount": 1.5e308})
     assert segment_users(with_churn(user_summary(rows), NOON)).count() == 2
-    for outliers in (rows, rows.where("seq < 3")):
-        with pytest.raises(OverflowError, match="no finite variance"):
-            amounts.amount_mixture(outliers)
+    expected = np.array([[1 / 3, 10.0, 0.01], [2 / 3, 1.25e308, 0.25e308]])
+    assert fitted(amounts.amount_mixture(rows)) == pytest.approx(expected)
+
+
+def test_churn_scores_are_sound_for_users_who_all_start_within_an_hour(spark):
+    rng, launch, rows = np.random.default_rng(1), NOON - timedelta(days=40), []
+    for user in range(900):
+        idle = rng.uniform(0, 39)
+        times = [launch + timedelta(hours=rng.random()), NOON - timedelta(days=idle)]
+        times += [NOON + timedelta(days=5)] * int(idle + rng.normal(0, 5) < 22)
+        rows += [{"user_id": f"u{user}", "timestamp": time} for time in times]
+    users = materialize(churn.churn_features(events(spark, *rows), NOON))
+    scored = frame(churn.score_churn(users, churn.fit_churn_model(users)))
+    baseline = area_under_curve(scored.idle_days, scored.is_churned)
+    assert area_under_curve(scored.churn_probability, scored.is_churned) >= baseline - 0.05
+    assert scored.churn_probability.mean() == pytest.approx(scored.is_churned.mean(), abs=0.05)
 
 
 def test_churn_labels_and_idle_days_follow_the_cutoff(spark, data_dir):
