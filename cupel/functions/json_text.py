@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 # Options for ``to_json``, so that every object has all its keys.
 KEEP_NULLS = {"ignoreNullFields": "false"}
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -56,3 +57,15 @@ def parse_json(text: Column, schema: DataType) -> Column:
         return F.when(_is_whole(envelope) & sound, envelope["map"]["value"])
 
     return F.explode(F.transform(_enveloped(text, schema), value))
+
+
+def as_written(parsed: Column, text: Column, name: str) -> Column:
+    """An object's field that was ``parsed`` as a string, with a number spelt as in the ``text``.
+
+    Spark takes a fractional number through a double, which turns 1.10 into 1.1. The few values that
+    look like its output are read again, from the text with that field's number put in quotes.
+    """
+    rewritten = parsed.contains(".") & parsed.rlike(r"^-?\d+\.\d+(E-?\d+)?\z")
+    quoted = F.regexp_replace(text, rf'("{name}"\s*:\s*)({JSON_NUMBER})', '$1"$2"')
+    suspect = rewritten | parsed.endswith('Infinity"')
+    return F.when(suspect, F.get_json_object(quoted, f"$.{name}")).otherwise(parsed)

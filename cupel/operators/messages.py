@@ -2,13 +2,17 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.functions.json_text import KEEP_NULLS, is_json, parse_json
+from cupel.functions.json_text import JSON_NUMBER, KEEP_NULLS, as_written, is_json, parse_json
 from cupel.functions.numbers import finite_or_null
 from cupel.functions.times import MICROS_PER_SECOND, parse_timestamp
-from cupel.schemas import TRANSACTION_FIELDS, TRANSACTION_MESSAGE
+from cupel.schemas import MESSAGE_KEY, TRANSACTION_FIELDS, TRANSACTION_MESSAGE
 
 _WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+_TEXT_FIELDS = ("id", "user_id", "category", "region", "event_type")
+# A repaired message opens with the partition and offset of its original.
+_REPLAY_MARK = '{"_replay_of":['
 
 
 def _message_text() -> Column:
@@ -19,33 +23,78 @@ def _with_event(messages: DataFrame) -> DataFrame:
     return messages.withColumn("_event", parse_json(_message_text(), TRANSACTION_MESSAGE))
 
 
+def _fields() -> dict[str, Column]:
+    """The seven fields, from ``_event`` and the message that it was parsed from."""
+    fields = {name: F.col("_event")[name] for name in TRANSACTION_FIELDS}
+    texts = {name: as_written(fields[name], _message_text(), name) for name in _TEXT_FIELDS}
+    return fields | texts | {"timestamp": parse_timestamp(fields["timestamp"])}
+
+
 def parse_events(messages: DataFrame) -> DataFrame:
     """Replace the bytes in ``value`` by the seven transaction fields, one row per message.
 
-    A missing or unreadable field is null, and a value that is no JSON object gives seven nulls.
+    A missing or unreadable field is null, and a value that is no JSON object gives seven nulls. A
+    number in a text field becomes that text, digit for digit.
     """
-    envelope = [name for name in messages.columns if name != "value"]
-    events = _with_event(messages).select(*envelope, "_event.*")
-    return events.withColumn("timestamp", parse_timestamp(F.col("timestamp")))
+    return _with_event(messages).withColumns(_fields()).drop("_event", "value")
 
 
-def failing_messages(messages: DataFrame) -> DataFrame:
-    """The messages that break the transaction schema, intact, with the first ``reason`` found.
+def _size() -> Column:
+    return F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
+
+
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Add the seven fields, and the first ``reason`` why a message breaks the schema, if it does.
 
     This is about form only: repeated ids and amounts below zero are for cleaning to deal with.
     """
-    event = F.col("_event")
-    size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
+    unparsed = F.when(is_json(_message_text()), "not_object").otherwise("malformed")
     reason = (
-        F.when(size == 0, "empty")
-        .when(event.isNull(), F.when(is_json(_message_text()), "not_object").otherwise("malformed"))
-        .when(event["id"].isNull(), "missing_id")
-        .when(event["user_id"].isNull(), "missing_user")
-        .when(event["amount"].isNull(), "bad_amount")
-        .when(parse_timestamp(event["timestamp"]).isNull(), "bad_timestamp")
+        F.when(_size() == 0, "empty")
+        .when(F.isnull("_event"), unparsed)
+        .when(F.isnull("_event.id"), "missing_id")
+        .when(F.isnull("_event.user_id"), "missing_user")
+        .when(F.isnull("amount"), "bad_amount")
+        .when(F.isnull("timestamp"), "bad_timestamp")
+    )
+    return _with_event(messages).withColumns(_fields()).withColumn("reason", reason).drop("_event")
+
+
+def failing_messages(messages: DataFrame) -> DataFrame:
+    """The messages that break the transaction schema, intact, with their size and ``reason``."""
+    failing = check_messages(messages).where(F.col("reason").isNotNull())
+    return failing.select(*messages.columns, _size().alias("value_bytes"), "reason")
+
+
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """The messages that are sound after two repairs, with a new ``value`` that names the original.
+
+    A missing ``user_id`` is taken from ``userId``, and a number in quotes becomes the ``amount``.
+    """
+    names = [*TRANSACTION_FIELDS, "userId"]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    texts = {name: as_written(F.col("_texts")[name], _message_text(), name) for name in names}
+    texts["user_id"], amount = F.coalesce(texts["user_id"], texts.pop("userId")), texts.pop("amount")
+    others = F.to_json(F.struct(*(text.alias(name) for name, text in texts.items())), KEEP_NULLS)
+    value = F.concat(
+        F.lit(_REPLAY_MARK),
+        F.concat_ws(",", *MESSAGE_KEY),
+        F.lit('],"amount":'),
+        F.when(amount.rlike(rf"^{JSON_NUMBER}\z"), amount),
+        F.overlay(others, F.lit(","), 1),
     )
-    checked = _with_event(messages).withColumns({"value_bytes": size, "reason": reason})
-    return checked.where(F.col("reason").isNotNull()).drop("_event")
+    parsed = messages.withColumn("_texts", parse_json(_message_text(), schema))
+    checked = check_messages(parsed.withColumn("value", value.cast("binary")))
+    return checked.where(F.col("reason").isNull()).select(messages.columns)
+
+
+def trace_replays(messages: DataFrame) -> DataFrame:
+    """Mark the messages of ``repair_messages`` as ``replayed``, under their originals' places."""
+    marked = F.when(F.startswith("value", F.lit(_REPLAY_MARK.encode())), F.col("value"))
+    place = F.regexp_extract(marked.cast("string"), r"^[^\[]*\[(-?\d+,-?\d+)\]", 1)
+    numbers = F.split(place, ",").try_cast("array<long>")
+    original = {name: F.coalesce(F.get(numbers, at), name) for at, name in enumerate(MESSAGE_KEY)}
+    return messages.withColumns({**original, "replayed": F.get(numbers, 1).isNotNull()})
 
 
 def encode_events(events: DataFrame) -> DataFrame:

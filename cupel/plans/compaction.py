@@ -64,6 +64,8 @@ def compact_table(
     Nothing else may write to the table meanwhile. Returns ``files_before`` and ``files_after`` for
     each partition. Only such lists of one row per partition are collected or broadcast.
     """
+    if table.has_log():
+        raise ValueError(f"{table.path} keeps a log of its files; compact it with its own tools")
     schema = schema or table.read(mergeSchema="true").schema
     before = materialize(_layout(table))
     sized = before.withColumn("wanted", F.ceil(F.col("bytes") / target_bytes))

@@ -1,5 +1,7 @@
 """The input tables of the queries, each stored as ``<data_dir>/<name>.parquet``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,14 @@ from cupel.operators.cleaning import clean_transactions
 from cupel.sources.broker import FolderBroker
 from cupel.sources.tables import Table
 from cupel.streaming.sinks import StreamOutput
-from cupel.workspace import fresh_folder, materialize
+from cupel.workspace import fresh_folder, materialize, staged
 
 # The period that reports cover by default. Churn is measured at its end.
 PERIOD_START = datetime(2025, 12, 1, tzinfo=UTC)
 PERIOD_END = datetime(2026, 2, 1, tzinfo=UTC)
+# The times at which a backfill starts a new load by default.
+NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
+MID_JANUARY = datetime(2026, 1, 16, tzinfo=UTC)
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,9 +26,9 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Table(spark, f"{data_dir}/{name}.parquet").read()
 
 
-def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
     """An input table as a stream."""
-    return Table(spark, f"{data_dir}/{name}.parquet").read_stream()
+    return Table(spark, f"{data_dir}/{name}.parquet").read_stream(bounded=bounded)
 
 
 def broker(data_dir: str) -> FolderBroker:
@@ -46,6 +51,13 @@ def silver(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return sigma_anomaly(materialize(clean(spark, data_dir).select("amount", *columns)))
 
 
+@contextmanager
+def staged_silver(spark: SparkSession, data_dir: str, *columns: str) -> Iterator[DataFrame]:
+    """``silver`` for a block that stores what it makes of it, so that no copy is left behind."""
+    with staged(clean(spark, data_dir).select("amount", *columns)) as rows:
+        yield sigma_anomaly(rows)
+
+
 def single_run(spark: SparkSession, name: str) -> StreamOutput:
     """A fresh table and checkpoint, for a stream that stops when it has caught up."""
     root = fresh_folder(spark, name)

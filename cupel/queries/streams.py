@@ -13,6 +13,7 @@ from cupel.schemas import MESSAGE_KEY, TRANSACTION_FIELDS, TRANSACTION_MESSAGE
 from cupel.sources.broker import DEFAULT_TOPIC, FolderBroker
 from cupel.streaming import gold, ingest, metrics
 from cupel.streaming.market import start_market_status
+from cupel.streaming.replay import GuardedIngest
 from cupel.streaming.silver import start_silver
 from cupel.streaming.sinks import StreamJob, StreamOutput
 from cupel.workspace import fresh_folder
@@ -23,12 +24,14 @@ def _messages(spark: SparkSession, data_dir: str, output: StreamOutput) -> DataF
 
 
 def _silver_job(spark: SparkSession, data_dir: str) -> StreamJob:
-    return start_silver(inputs.stream(spark, data_dir, "txn_events"), single_run(spark, "silver"))
+    """The files need not follow ``seq``, so only one batch for all of them keeps that order."""
+    events = inputs.stream(spark, data_dir, "txn_events", bounded=False)
+    return start_silver(events, single_run(spark, "silver"))
 
 
-def _once_caught_up(job: StreamJob) -> DataFrame:
+def _once_caught_up(job: StreamJob, bounded: bool = True) -> DataFrame:
     job.query.awaitTermination()
-    return job.follow()
+    return job.follow(bounded)
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,20 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.finish().select(*MESSAGE_KEY, "broker_ts", "value_bytes", "reason")
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the sound messages, repair and replay the quarantined, and show each event once."""
+    job = GuardedIngest(
+        inputs.broker(data_dir),
+        single_run(spark, "events"),
+        quarantine=fresh_folder(spark, "quarantine"),
+        stand_in=FolderBroker(fresh_folder(spark, "replays")),
+    )
+    job.start(spark).finish()
+    job.replay(spark)
+    fields = *MESSAGE_KEY, "replayed", *TRANSACTION_FIELDS, "event_date", "is_anomaly"
+    return job.start(spark).finish().select(*fields)
+
+
 def stream_sigma_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on messages whose amount is three deviations from the mean of the stored history."""
     output = single_run(spark, "alerts")
@@ -120,7 +137,7 @@ def topic_to_live_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain three streams from the topic, through the event table and silver, to daily gold."""
     output = single_run(spark, "events")
     job = ingest.start_ingest(spark, inputs.broker(data_dir), output, starting_offsets="earliest")
-    job = start_silver(_once_caught_up(job), single_run(spark, "silver"))
+    job = start_silver(_once_caught_up(job, bounded=False), single_run(spark, "silver"))
     return gold.start_daily_gold(_once_caught_up(job), single_run(spark, "daily")).finish()
 
 

@@ -97,3 +97,17 @@ WITH {SNAPSHOTS}
 SELECT quote_id, fetched_at, id, price_usd, price_change_24h, is_anomaly, volume_spike
 FROM silver QUALIFY fetched_at = max(fetched_at) OVER ()
 """
+
+REPLAY_QUARANTINE = rf"""
+WITH {MESSAGES},
+repaired AS (
+    SELECT partition_id, msg_offset, m.user_id IS NULL OR m.amount IS NULL AS replayed, id,
+        coalesce(m.user_id, text ->> '$.userId') AS user_id, category, region,
+        CASE WHEN regexp_full_match(text ->> '$.amount', '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+            THEN try_cast(text ->> '$.amount' AS DOUBLE) END AS amount,
+        event_type, timestamp, event_date
+    FROM messages m
+)
+SELECT *, amount > 3000 AS is_anomaly FROM repaired
+WHERE id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL AND timestamp IS NOT NULL
+"""

@@ -13,6 +13,8 @@ from cupel.sources.tables import Table
 from cupel.workspace import is_new_checkpoint
 
 DEFAULT_TOPIC = "transactions"
+# How much of a topic's backlog a stream takes at once, and so the most that a failure redoes.
+BATCH_MESSAGES = 50_000_000
 
 StartingOffsets = Literal["earliest", "latest"]
 
@@ -40,6 +42,7 @@ class KafkaBroker:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": topic,
             "startingOffsets": starting_offsets,
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES),
             "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
             **self.options,
         }
@@ -114,8 +117,8 @@ class FolderBroker:
 Broker = KafkaBroker | FolderBroker
 
 
-def open_broker(location: str) -> Broker:
+def open_broker(location: str, options: Mapping[str, str] | None = None) -> Broker:
     """Kafka for ``kafka://host:port[,host:port]``, and a folder for any other location."""
     if location.startswith("kafka://"):
-        return KafkaBroker(location.removeprefix("kafka://"))
-    return FolderBroker(location)
+        return KafkaBroker(location.removeprefix("kafka://"), options=options or {})
+    return FolderBroker(location, options or {})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.cleaning import type_records
 from cupel.schemas import TRANSACTION_RECORD
-from cupel.sources.tables import FILES_OF_ANY_AGE
+from cupel.sources.tables import BATCH_BYTES, FILES_OF_ANY_AGE
 
 # A quote inside a quoted field is doubled, and a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE"}
@@ -26,7 +26,8 @@ def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 def stream_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """The same records as a stream, which reads each file once."""
     reader = spark.readStream.schema(TRANSACTION_RECORD).options(**_FOLDER, **FILES_OF_ANY_AGE)
-    return reader.csv(folder).withColumn("source_file", F.col("_metadata.file_path"))
+    records = reader.option("maxBytesPerTrigger", BATCH_BYTES).csv(folder)
+    return records.withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,27 +1,41 @@
 """Tables stored as folders of files, on any file system that Spark can reach."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.operators.groups import without_keys_of
-from cupel.workspace import hadoop_location
+from cupel.workspace import hadoop_location, staged
 
 # A value of a partition column, as the text that names its folder.
 Partition = str | None
 
 BY_DATE = ("event_date",)
-BY_BUCKET = ("bucket",)
+# The layout of a small table that is read while it is being replaced: one partition, swapped whole.
+AS_SNAPSHOT = ("snapshot",)
 
 # By default a file stream ignores new files that were last modified over a week ago.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# How much of a backlog of files a stream takes at once, and so the most that a failure redoes.
+BATCH_BYTES = str(16 * 2**30)
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_FORMATS = ("parquet", "orc")
+_FILE_FORMATS = (*_FOLDER_FORMATS, "csv", "json", "text")
+# Where Delta, Hudi, Iceberg and Spark's file sink list the files that make up a table.
+_LOG_FOLDERS = ("_delta_log", ".hoodie", "metadata", "_spark_metadata")
+
+
+def _input_roots(rows: DataFrame) -> Iterator[str]:
+    """The locations that the readers behind ``rows`` were given, without listing their files."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else leaf
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            yield from relation.location().rootPaths().mkString("\0").split("\0")
 
 
 def refuse_own_input(rows: DataFrame, *folders: str) -> None:
@@ -30,12 +44,22 @@ def refuse_own_input(rows: DataFrame, *folders: str) -> None:
         file_system, path = hadoop_location(rows.sparkSession, folder)
         if not file_system.exists(path):
             continue
-        target = urlsplit(file_system.makeQualified(path).toUri().toString())
-        for file in map(urlsplit, rows.inputFiles()):
-            if file[:2] == target[:2] and file.path.startswith(f"{target.path}/"):
+        target = f"{file_system.makeQualified(path)}/"
+        for root in _input_roots(rows):
+            if f"{root}/".startswith(target) or target.startswith(f"{root}/"):
                 raise ValueError(f"Will not replace {folder} by writing it onto itself")
 
 
+def _names_without(prefixes: Sequence[str]) -> str:
+    """A glob for the names that start with none of the prefixes."""
+    stems = sorted({prefix[:length] for prefix in prefixes for length in range(len(prefix))})
+    patterns = stems[1:]
+    for stem in stems:
+        following = "".join(prefix[len(stem)] for prefix in prefixes if prefix.startswith(stem))
+        patterns.append(f"{stem}[^{following}]*")
+    return f"{{{','.join(patterns)}}}"
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimiser removes from joins and unions."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -47,7 +71,7 @@ class Table:
     """Where a table lies and how it is laid out.
 
     Partial updates work on whole values of the first partition column. That is a date or a
-    bucket number, so lists of its values stay small however large the table is.
+    load's number, so lists of its values stay small however large the table is.
     """
 
     spark: SparkSession
@@ -60,11 +84,14 @@ class Table:
         file_system, path = hadoop_location(self.spark, self.path)
         return file_system.exists(path)
 
-    def entries(self) -> list[str]:
-        """The names of the files and folders directly in the table's folder."""
+    def has_files(self) -> bool:
+        """Whether there is anything in the table's folder."""
         file_system, path = hadoop_location(self.spark, self.path)
-        listing = file_system.listStatus(path) if file_system.exists(path) else []
-        return [entry.getPath().getName() for entry in listing]
+        return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
+
+    def has_log(self) -> bool:
+        """Whether a log says which files make up the table, so that only its owner may move them."""
+        return any(Table(self.spark, f"{self.path}/{name}").exists() for name in _LOG_FOLDERS)
 
     def create_folder(self) -> None:
         """Make the table's folder, so that a stream can watch it before it has rows."""
@@ -81,11 +108,24 @@ class Table:
             return rows.withColumns({name: F.col(name).cast("date") for name in untyped})
         if not self.exists():
             return empty_frame(self.spark, schema)
-        return reader.schema(schema).load(self.path).select(*schema.names)
+        if self.format in _FILE_FORMATS:
+            reader = reader.schema(schema)
+        return reader.load(self.path).select(*schema.names)
 
-    def read_stream(self, schema: StructType | None = None, **options: str) -> DataFrame:
-        """The table's rows as a stream that goes on with every file appended later."""
+    def read_stream(
+        self, schema: StructType | None = None, bounded: bool = True, **options: str
+    ) -> DataFrame:
+        """The table's rows as a stream that goes on with every file appended later.
+
+        A backlog comes in batches of ``BATCH_BYTES``, oldest files first, unless the options set a
+        limit of their own. A job that needs another order must read it without being ``bounded``.
+        """
+        if bounded and not any(name.lower().endswith("pertrigger") for name in options):
+            options["maxBytesPerTrigger"] = BATCH_BYTES
         schema = schema or self.read().schema
+        if self.format not in _FILE_FORMATS:
+            stream = self.spark.readStream.load(self.path, self.format, **options)
+            return stream.select(*schema.names)
         # Each batch has its partition columns last and is matched by position, even if there was no
         # partition yet when the stream began.
         stored_order = sorted(schema, key=lambda field: field.name in self.partition_by)
@@ -124,28 +164,47 @@ class Table:
         """A writer in the table's format and layout, for rows that are already well distributed."""
         return rows.write.format(self.format).partitionBy(*self.partition_by)
 
+    def balance(self, rows: DataFrame) -> DataFrame:
+        """Deal rows out so that a small partition gets one file and a hot one many tasks."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        """Rebalancing gives a small partition one file and splits a hot one over many tasks."""
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        self.writer(balanced).save(self.path, mode=mode, **options)
+        self.writer(self.balance(rows)).save(self.path, mode=mode, **options)
 
     def _check_replaceable(self, rows: DataFrame) -> None:
-        """Spark empties a folder before it reads or writes a row, whatever the folder holds."""
-        own = ("part-", "_", ".", *(f"{column}=" for column in self.partition_by))
-        for name in self.entries():
-            if not name.startswith(own):
-                raise ValueError(f"Will not replace {self.path}: {name} is no part of a table")
+        """Spark would empty the folder whatever it holds. Only strange names leave the JVM."""
+        own = ("part-", "_", ".", *(f"{column}=" for column in self.partition_by[:1]))
+        file_system, path = hadoop_location(self.spark, self.path)
+        is_strange = self.spark._jvm.org.apache.hadoop.fs.GlobFilter(_names_without(own))
+        for entry in file_system.listStatus(path, is_strange):
+            name = entry.getPath().getName()
+            raise ValueError(f"Will not replace {self.path}: {name} is no part of a table")
         refuse_own_input(rows, self.path)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, so that partitions without new rows vanish, and read it back."""
-        self._check_replaceable(rows)
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Empty the table, then fill it, and read it back. For rows that can be had again."""
         self._save(rows, "overwrite", partitionOverwriteMode="static")
         return self.read(rows.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in new files."""
-        self._save(rows, "append")
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole table, so that partitions without new rows vanish, and read it back.
+
+        The old rows stay until the new ones are complete in the shared folder, so a job that fails
+        to compute them harms nothing. Should copying them in fail, that complete copy is kept.
+        """
+        if not self.has_files() or self.format not in _FILE_FORMATS:
+            return self.overwrite(rows)
+        self._check_replaceable(rows)
+        with staged(rows) as complete:
+            return self.overwrite(complete)
+
+    def replace_snapshot(self, rows: DataFrame) -> None:
+        """Swap the rows of a table laid out ``AS_SNAPSHOT``, by a rename. No rows change nothing."""
+        self.replace_partitions(rows.withColumn(AS_SNAPSHOT[0], F.lit("current")))
+
+    def append(self, rows: DataFrame, balanced: bool = False) -> None:
+        """Add rows in new files. Rows that are already ``balanced`` are not shuffled again."""
+        self.writer(rows if balanced else self.balance(rows)).save(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, and leave the others alone.
@@ -185,11 +244,6 @@ class Table:
         """Insert ``rows`` in place of stored rows with the same keys, in the same partition."""
         self.swap_rows(rows, rows, keys)
 
-    @staticmethod
-    def accumulated_schema(deltas: DataFrame) -> StructType:
-        """The schema of a table that ``accumulate`` maintains from such deltas."""
-        return StructType([*deltas.schema]).add("last_load", "long")
-
     def accumulate(
         self, deltas: DataFrame, keys: Sequence[str], totals: Sequence[Column], load_no: int
     ) -> None:

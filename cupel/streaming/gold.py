@@ -11,18 +11,10 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import instant
 from cupel.operators.revenue import total_and_average
-from cupel.operators.users import USER_BUCKETS, churn_spells, user_activity, user_measures
+from cupel.operators.users import churn_spells, user_activity, user_measures
 from cupel.schemas import DAILY_KEY
 from cupel.streaming.novelty import with_new_key_markers
-from cupel.streaming.sinks import (
-    StreamJob,
-    StreamOutput,
-    accumulate_each_batch,
-    latest_versions,
-    version_each_batch,
-)
-
-_ACTIVITY_KEY = ("user_id", "period")
+from cupel.streaming.sinks import StreamJob, StreamOutput, accumulate_each_batch, log_each_batch
 
 
 def _daily_deltas(batch: DataFrame) -> DataFrame:
@@ -48,39 +40,36 @@ def start_daily_gold(silver: DataFrame, output: StreamOutput) -> StreamJob:
     return accumulate_each_batch(marked, output, _daily_deltas, DAILY_KEY, totals)
 
 
-def current_profiles(table: DataFrame) -> DataFrame:
-    """One row per user, from the table that ``start_user_profiles`` maintains."""
-    return latest_versions(table, ["user_id"]).select(
+def _profiles(users: DataFrame) -> DataFrame:
+    return users.select(
         "user_id", "total_orders", "lifetime_value", "avg_order", "anomaly_count", "last_seen"
     )
 
 
 def start_user_profiles(
-    silver: DataFrame, output: StreamOutput, buckets: int = USER_BUCKETS
+    silver: DataFrame, output: StreamOutput, view: str = "live_user_profiles"
 ) -> StreamJob:
-    """Maintain each user's orders, lifetime value, anomalies and latest activity."""
+    """Maintain each user's orders, lifetime value, anomalies and latest activity.
+
+    They are stored as a change log, and the catalog's ``view`` has one row per user.
+    """
     anomalies = F.count_if("is_anomaly").alias("anomaly_count")
     users = silver.groupBy("user_id").agg(*user_measures(), anomalies)
-    return version_each_batch(users, output, ["user_id"], buckets, current_profiles)
-
-
-def current_spells(table: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Every churn spell, from the table that ``start_churn_spells`` maintains."""
-    return churn_spells(latest_versions(table, _ACTIVITY_KEY), as_of)
+    return log_each_batch(users, output, ["user_id"], view, _profiles)
 
 
 def start_churn_spells(
     silver: DataFrame,
     output: StreamOutput,
     as_of: datetime | None = None,
-    buckets: int = USER_BUCKETS,
+    view: str = "live_user_activity",
 ) -> StreamJob:
     """Track when each user churned and came back, up to ``as_of`` or else the present.
 
-    State and table hold two times per user and three weeks. Spells are derived from those when
+    State and ``view`` hold two times per user and three weeks. Spells are derived from those when
     read, since a late event can split or cancel one and the passing of time alone can begin one.
     """
     if as_of is not None:
         silver = silver.where(F.col("timestamp") <= instant(as_of))
-    view = partial(current_spells, as_of=as_of)
-    return version_each_batch(user_activity(silver), output, _ACTIVITY_KEY, buckets, view)
+    spells = partial(churn_spells, as_of=as_of)
+    return log_each_batch(user_activity(silver), output, ["user_id", "period"], view, spells)

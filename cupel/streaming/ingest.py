@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.operators.anomalies import SIGMAS, global_stats, threshold_anomaly
 from cupel.operators.cleaning import with_event_date
@@ -27,6 +28,15 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return threshold_anomaly(with_event_date(parse_events(messages)))
 
 
+def _catch_up(gold: Table, table: Table, schema: StructType) -> None:
+    """Append the table's rows that gold lacks. Only dates whose row counts differ are compared."""
+    stored, published = table.read(schema), gold.read(schema)
+    behind = stored.groupBy(*BY_DATE).count().exceptAll(published.groupBy(*BY_DATE).count())
+    if dates := table.partitions_of(behind):
+        stored, published = (rows.where(table.in_partitions(dates)) for rows in (stored, published))
+        gold.append(stored.join(published, list(MESSAGE_KEY), "anti").select(schema.names))
+
+
 def start_ingest(
     spark: SparkSession,
     source: Broker,
@@ -41,13 +51,14 @@ def start_ingest(
     """Append each message once to an event table partitioned by ``event_date``.
 
     After each batch the table is published to ``gold``, by writing just that batch there too, and
-    ``report`` is told the batch id and its rows. An empty batch writes nothing.
+    ``report`` is told the batch id and its rows. An empty batch writes nothing. A gold location
+    that is new or has missed some runs first gets the rows that it lacks.
     ``starting_offsets`` applies only while the checkpoint is new. From the latest offsets, a new
     checkpoint may go on with an existing table, since it repeats no message.
     """
     events = decode_events(source.subscribe(spark, topic, starting_offsets, output.checkpoint))
     tables = [Table(spark, path, BY_DATE, table_format) for path in (output.path, gold) if path]
-    appends = [AppendOnce(table, MESSAGE_KEY) for table in tables]
+    table, appends = tables[0], [AppendOnce(it, MESSAGE_KEY, balanced=True) for it in tables]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if rows := batch.count():
@@ -56,7 +67,10 @@ def start_ingest(
             report(batch_id, rows)
 
     writer = output.writer(events, "append", adopt_table=starting_offsets == "latest")
-    return StreamJob(writer.foreachBatch(read_once(write)).start(), tables[0], events.schema)
+    if gold and table.has_files():
+        _catch_up(tables[1], table, StructType([*events.schema]).add("batch_id", "long"))
+    query = writer.foreachBatch(read_once(write, table.balance)).start()
+    return StreamJob(query, table, events.schema)
 
 
 def start_quarantine(messages: DataFrame, output: StreamOutput) -> StreamJob:

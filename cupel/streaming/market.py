@@ -1,39 +1,26 @@
 """The latest market snapshot, scored and kept current from a stream of feed rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.times import utc_date
-from cupel.operators.cleaning import with_event_date
 from cupel.operators.market import is_priced, normalize_market, score_market
-from cupel.sources.tables import BY_DATE, Table
-from cupel.streaming.sinks import AppendOnce, StreamJob, StreamOutput, read_once, schema_after
-
-
-def _latest_fetch(rows: DataFrame) -> Column | None:
-    micros = rows.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
-    return None if micros is None else F.timestamp_micros(F.lit(micros))
+from cupel.sources.tables import AS_SNAPSHOT, Table
+from cupel.streaming.sinks import StreamJob, StreamOutput, read_once, schema_after
 
 
 def start_market_status(quotes: DataFrame, output: StreamOutput) -> StreamJob:
     """Maintain the silver rows of the newest snapshot that has any.
 
-    A snapshot may span batches, and each new row changes the scores of the others. So every
-    batch's newest rows are kept, and the status is scored afresh from the newest of all.
+    A snapshot may span batches, and each new row changes the scores of the others. So the status is
+    scored afresh from its own rows and the batch's, and nothing else is kept.
     """
-    spark = quotes.sparkSession
-    priced = with_event_date(normalize_market(quotes).where(is_priced()))
-    contenders = Table(spark, f"{output.checkpoint}/contenders", BY_DATE)
-    keep = AppendOnce(contenders, ["quote_id"])
-    status = Table(spark, output.path)
+    priced = normalize_market(quotes).where(is_priced())
+    status = Table(quotes.sparkSession, output.path, AS_SNAPSHOT)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        newest = _latest_fetch(batch)
-        if newest is None:
-            return
-        keep(batch.where(F.col("fetched_at") == newest), batch_id)
-        recent = contenders.read(priced.schema).where(F.col("event_date") >= utc_date(newest))
-        status.replace(score_market(recent.where(F.col("fetched_at") == _latest_fetch(recent))))
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        both, time = batch.unionByName(status.read(priced.schema)), F.unix_micros("fetched_at")
+        newest = both.where(time == F.lit(both.agg(F.max(time)).first()[0]))
+        status.replace_snapshot(score_market(newest.dropDuplicates(["quote_id"])))
 
     query = output.writer(priced, "append").foreachBatch(read_once(write)).start()
     return StreamJob(query, status, schema_after(priced, score_market))

@@ -1,10 +1,11 @@
 """Recording what running streams do, in the batch and offset logs that the health metrics read."""
 
+from collections import deque
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from cupel.sources.tables import Table
 
@@ -52,33 +53,59 @@ def offset_log(progress: DataFrame) -> DataFrame:
     )
 
 
+class _ProgressQueue(StreamingQueryListener):
+    """Keeps a query's reports until they are taken. Spark itself remembers only a hundred."""
+
+    def __init__(self, query: StreamingQuery) -> None:
+        self._query, self._run_id = query, query.runId
+        self._reports, self._taken = deque(), set()
+
+    def onQueryStarted(self, event) -> None:
+        """Nothing to keep."""
+
+    def onQueryTerminated(self, event) -> None:
+        """Nothing to keep."""
+
+    def onQueryProgress(self, event) -> None:
+        """Keep the report if it is of this query."""
+        if str(event.progress.runId) == self._run_id:
+            self._reports.append(event.progress)
+
+    def take(self) -> list[str]:
+        """The JSON reports on batches not taken before.
+
+        The query's recent ones fill in those from before the listening, and those still under way.
+        """
+        heard = [self._reports.popleft() for _ in range(len(self._reports))]
+        fresh = {
+            report.batchId: report.json
+            for report in [*heard, *self._query.recentProgress]
+            if report.batchId not in self._taken and "addBatch" in report.durationMs
+        }
+        self._taken.update(fresh)
+        return list(fresh.values())
+
+
 def await_and_record(
-    spark: SparkSession, query: StreamingQuery, job_name: str, folder: str, poll_seconds: int = 60
+    spark: SparkSession, query: StreamingQuery, job_name: str, folder: str, flush_seconds: int = 60
 ) -> None:
-    """Wait until a query stops or fails, and meanwhile add its batches to the logs in ``folder``.
+    """Wait until a query that has just started ends, and add every batch to the logs in ``folder``.
 
-    Each job writes a partition of its own, so many can share the folder. Spark remembers the last
-    hundred batches, so more than that should not finish between two polls.
+    Each job writes a partition of its own, so many can share the folder.
     """
-    recorded = -1
+    queue, partition = _ProgressQueue(query), f"job_name={quote(job_name, safe='')}"
 
     def record() -> None:
-        nonlocal recorded
-        fresh = [
-            report
-            for report in query.recentProgress
-            if report.batchId > recorded and "addBatch" in report.durationMs
-        ]
-        if not fresh:
-            return
-        progress = parse_progress(spark, [report.json for report in fresh])
-        partition = f"job_name={quote(job_name, safe='')}"
-        Table(spark, f"{folder}/batch_log.parquet/{partition}").append(batch_log(progress))
-        Table(spark, f"{folder}/offset_log.parquet/{partition}").append(offset_log(progress))
-        recorded = fresh[-1].batchId
+        if reports := queue.take():
+            progress = parse_progress(spark, reports)
+            Table(spark, f"{folder}/batch_log.parquet/{partition}").append(batch_log(progress))
+            Table(spark, f"{folder}/offset_log.parquet/{partition}").append(offset_log(progress))
 
+    spark.streams.addListener(queue)
     try:
-        while not query.awaitTermination(poll_seconds):
+        record()
+        while not query.awaitTermination(flush_seconds):
             record()
     finally:
+        spark.streams.removeListener(queue)
         record()

@@ -41,8 +41,10 @@ def start_silver(events: DataFrame, output: StreamOutput) -> StreamJob:
     return StreamJob(query, table, schema_after(marked, clean_rows))
 
 
-def follow_silver(spark: SparkSession, path: str) -> DataFrame:
+def follow_silver(
+    spark: SparkSession, path: str, table_format: str = "parquet", **options: str
+) -> DataFrame:
     """A silver table as a stream, which may begin before the table has any rows."""
-    table = Table(spark, path, BY_DATE)
+    table = Table(spark, path, BY_DATE, table_format)
     table.create_folder()
-    return table.read_stream(SILVER_EVENT)
+    return table.read_stream(SILVER_EVENT, **options)

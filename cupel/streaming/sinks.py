@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.operators.batches import BATCH_SECONDS
-from cupel.operators.groups import dedupe_by_key, with_bucket
-from cupel.sources.tables import BY_BUCKET, BY_DATE, Table, empty_frame
+from cupel.sources.change_log import ChangeLog
+from cupel.sources.tables import AS_SNAPSHOT, BY_DATE, Table, empty_frame
 from cupel.workspace import is_new_checkpoint
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -25,6 +26,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class StreamOutput:
         """
         spark = stream.sparkSession
         needs_empty_table = not adopt_table and is_new_checkpoint(spark, self.checkpoint)
-        if needs_empty_table and Table(spark, self.path).entries():
+        if needs_empty_table and Table(spark, self.path).has_files():
             raise ValueError(f"{self.path} was filled under another checkpoint")
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         if self.interval is None:
@@ -76,10 +78,10 @@ class StreamJob:
         self.query.awaitTermination()
         return self.view(self.table.read(self.schema))
 
-    def follow(self) -> DataFrame:
+    def follow(self, bounded: bool = True) -> DataFrame:
         """The table of a job that only appends, as a stream for the next job."""
         self.table.create_folder()
-        return self.table.read_stream(self.schema)
+        return self.table.read_stream(self.schema, bounded)
 
 
 @contextmanager
@@ -95,14 +97,17 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def read_once(write: BatchWriter) -> BatchWriter:
-    """Keep each batch cached while ``write`` uses it, so that its source is read only once."""
+def read_once(write: BatchWriter, prepare: Transform = _unchanged) -> BatchWriter:
+    """Keep each prepared batch cached while ``write`` uses it, so that it is made only once."""
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
+        # This is the stream's own session. Without the setting, a cached rebalance splits nothing.
+        batch.sparkSession.conf.set(_ADAPTIVE_CACHE, "true")
+        rows = prepare(batch).persist()
         try:
-            write(batch.persist(), batch_id)
+            write(rows, batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     return write_cached
 
@@ -124,7 +129,7 @@ def start_updates(
     stage = Table(stream.sparkSession, f"{output.checkpoint}/batch")
 
     def stage_and_write(batch: DataFrame, batch_id: int) -> None:
-        rows = stage.replace(prepare(batch))
+        rows = stage.overwrite(prepare(batch))
         if not rows.isEmpty():
             write(rows, batch_id)
 
@@ -137,19 +142,22 @@ class AppendOnce:
 
     Only the first batch after a start can be a replay. It is compared with what the table already
     holds of it, by the unique ``keys``, which also completes a batch that was written in part.
+    Batches that come ``balanced`` for the table are written without a shuffle.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str]) -> None:
+    def __init__(self, table: Table, keys: Sequence[str], balanced: bool = False) -> None:
         self._table = table
         self._keys = list(keys)
+        self._balanced = balanced
         self._may_be_replay = True
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = _with_batch_id(batch, batch_id)
-        if self._may_be_replay:
+        if self._may_be_replay and self._table.exists():
             written = self._table.read_partitions_of(rows).where(F.col("batch_id") == batch_id)
-            rows = rows.join(written, self._keys, "anti").select(rows.columns)
-        self._table.append(rows)
+            self._table.append(rows.join(written, self._keys, "anti").select(rows.columns))
+        else:
+            self._table.append(rows, self._balanced)
         self._may_be_replay = False
 
 
@@ -163,10 +171,10 @@ def replace_each_batch(
     aggregate: DataFrame, output: StreamOutput, finish: Transform = _unchanged
 ) -> StreamJob:
     """Rewrite a whole streaming aggregate after each batch. For tables with a row per label."""
-    table = Table(aggregate.sparkSession, output.path)
+    table = Table(aggregate.sparkSession, output.path, AS_SNAPSHOT)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        table.replace(finish(batch))
+        table.replace_snapshot(finish(batch))
 
     query = output.writer(aggregate, "complete").foreachBatch(write).start()
     return StreamJob(query, table, schema_after(aggregate, finish))
@@ -179,30 +187,24 @@ def upsert_each_batch(aggregate: DataFrame, output: StreamOutput, keys: Sequence
     return StreamJob(query, table, aggregate.schema)
 
 
-def latest_versions(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current row of each key in a table that ``version_each_batch`` maintains."""
-    return dedupe_by_key(versions, keys, [F.desc("batch_id")])
-
-
-def version_each_batch(
-    aggregate: DataFrame, output: StreamOutput, keys: Sequence[str], buckets: int, view: Transform
+def log_each_batch(
+    aggregate: DataFrame, output: StreamOutput, keys: Sequence[str], view: str, finish: Transform
 ) -> StreamJob:
-    """Append the rows of a streaming aggregate that each batch changes, as new versions.
+    """Append the rows of a streaming aggregate that each batch changes to a ``ChangeLog``.
 
-    This is for keys like users, which any batch touches all over the table, so that an upsert would
-    rewrite all of it. Each batch instead clears one bucket, in turn, of superseded versions.
+    The catalog's ``view`` shows one row per key from the first batch on.
     """
-    table = Table(aggregate.sparkSession, output.path, BY_BUCKET)
-    bucketed = with_bucket(aggregate, keys, buckets)
-    schema = _with_batch_id(bucketed, 0).schema
+    log = ChangeLog(aggregate.sparkSession, output.path, tuple(keys))
+    create_view = cache(lambda: log.create_view(view, aggregate.schema))
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            due = table.read(schema).where(F.col("bucket") == batch_id % buckets)
-            table.replace_partitions(latest_versions(due, keys))
-        table.append(_with_batch_id(changed, batch_id))
+        log.append(changed, batch_id)
+        create_view()
 
-    return StreamJob(start_updates(bucketed, output, write), table, schema, view)
+    if log.table.has_files():
+        create_view()
+    query, schema = start_updates(aggregate, output, write), log.stored_schema(aggregate.schema)
+    return StreamJob(query, log.table, schema, lambda versions: finish(log.current(versions)))
 
 
 def accumulate_each_batch(

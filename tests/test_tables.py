@@ -7,6 +7,8 @@ from unittest import mock
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -53,7 +55,7 @@ def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, frame, tmp
     assert rows_of(table.replace(neighbour)) == [("a", 1, MONDAY)]
 
 
-@pytest.mark.parametrize("name", ["notes.txt", "day=2026-01-01"])
+@pytest.mark.parametrize("name", ["notes.txt", "day=2026-01-01", "part", "parts", "event_dates"])
 def test_a_folder_that_holds_anything_else_is_not_replaced(spark, frame, tmp_path, name):
     (tmp_path / name).write_text("keep")
     with pytest.raises(ValueError, match=f"{name} is no part of a table"):
@@ -61,6 +63,20 @@ def test_a_folder_that_holds_anything_else_is_not_replaced(spark, frame, tmp_pat
     assert (tmp_path / name).read_text() == "keep"
 
 
+def test_a_failed_rerun_leaves_the_old_rows_readable(table, frame):
+    table.replace(frame(("a", 1, MONDAY)))
+    failing = frame(("b", 2, MONDAY)).withColumn("key", F.raise_error("key").cast("string"))
+    with pytest.raises(SparkRuntimeException):
+        table.replace(failing)
+    assert rows_of(table.read()) == [("a", 1, MONDAY)]
+
+
+def test_a_format_with_its_own_schema_is_not_given_one(spark, frame, tmp_path):
+    with mock.patch.object(DataFrameReader, "load"), mock.patch.object(DataFrameReader, "schema") as given:
+        Table(spark, str(tmp_path), format="delta").read(frame().schema)
+    given.assert_not_called()
+
+
 def test_a_lone_file_is_streamed_from_its_absolute_location(spark, frame):
     name = next(path.name for path in Path.cwd().iterdir() if path.is_file())
     with mock.patch.object(DataStreamReader, "load") as load:
@@ -130,6 +146,15 @@ def test_compaction_refuses_a_table_without_partitions(spark, table, frame):
     assert rows_of(table.read()) == rows_of(flat)
 
 
+@pytest.mark.parametrize("log", ["_delta_log", "_spark_metadata"])
+def test_compaction_refuses_a_table_that_keeps_a_log_of_its_files(table, frame, log):
+    for n in range(2):
+        table.append(frame(("a", n, MONDAY)))
+    Path(table.path, log).mkdir()
+    with pytest.raises(ValueError, match="keeps a log"):
+        compact_table(table)
+
+
 def test_compaction_notices_a_changed_row_and_names_the_backup(spark, table, frame):
     for n in range(2):
         table.append(frame(("a", n, MONDAY)))
