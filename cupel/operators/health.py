@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from cupel.operators.batches import latency_histogram
 from cupel.operators.cleaning import with_finite_amounts
+from cupel.operators.groups import numbered
 from cupel.operators.lag import partition_lag, topic_lag
 from cupel.operators.traffic import active_users_now, anomalies_detected, events_processed
 
 LABELS = ("region", "category", "topic", "le")
 
+# Each family of series with its Prometheus type and help text.
+FAMILIES = {
+    "events_processed_total": ("counter", "Events received, by region and category."),
+    "anomalies_total": ("counter", "Events with an amount above the threshold, by region."),
+    "processing_latency_seconds": ("histogram", "Seconds that micro-batches took."),
+    "consumer_lag_messages": ("gauge", "Messages not yet consumed, by topic."),
+    "active_users_total": ("gauge", "Distinct users in the latest five minutes."),
+}
+
 
 def _series(rows: DataFrame, metric: str, value: str) -> DataFrame:
     absent = {name: F.lit(None).cast("string") for name in LABELS if name not in rows.columns}
@@ -51,5 +61,23 @@ def exposition_lines(series: DataFrame, prefix: str = "pipeline_") -> DataFrame:
     pairs = F.concat_ws(",", *[F.when(F.col(name) != "", _label_pair(name)) for name in LABELS])
     braces = F.when(pairs != "", F.concat(F.lit("{"), pairs, F.lit("}")))
     name = F.concat_ws("", F.lit(prefix), "metric", braces)
-    totals = series.groupBy(name.alias("series")).agg(F.sum("value").alias("value"))
+    totals = series.groupBy("metric", "le", name.alias("series")).agg(F.sum("value").alias("value"))
     return totals.withColumn("line", F.concat_ws(" ", "series", "value"))
+
+
+def exposition(series: DataFrame, prefix: str = "pipeline_") -> DataFrame:
+    """The whole text for a collector, each ``line`` with its ``position`` from 1.
+
+    A family's HELP and TYPE lines come first and its series follow together, buckets ascending.
+    """
+    family = F.regexp_replace("metric", "_(bucket|sum|count)$", "").alias("family")
+    bound = F.col("le").try_cast("double").alias("bound")
+    samples = exposition_lines(series, prefix).select(family, "metric", bound, "line")
+    comments = [
+        F.struct(F.lit(name).alias("family"), F.lit(line).alias("line"))
+        for name, (kind, meaning) in FAMILIES.items()
+        for line in (f"# HELP {prefix}{name} {meaning}", f"# TYPE {prefix}{name} {kind}")
+    ]
+    headers = series.sparkSession.range(1).select(F.inline(F.array(*comments)))
+    lines = samples.unionByName(headers, allowMissingColumns=True)
+    return numbered(lines, ["family", "metric", "bound", "line"]).select("position", "line")

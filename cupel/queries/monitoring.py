@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import alarms, batches, health, lag, traffic
 from cupel.operators.cleaning import with_finite_amounts
+from cupel.plans.metrics_file import write_metrics_file
 from cupel.queries import inputs
 from cupel.sources.tables import Table
 from cupel.workspace import fresh_folder
@@ -17,8 +18,8 @@ def health_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics table as lines of text that Prometheus can collect."""
-    return health.exposition_lines(health_metrics(spark, data_dir))
+    """Write the metrics as a text file that Prometheus can collect, and list its lines."""
+    return write_metrics_file(health_metrics(spark, data_dir), fresh_folder(spark, "exposition"))
 
 
 def events_processed(spark: SparkSession, data_dir: str) -> DataFrame:

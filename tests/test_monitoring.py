@@ -10,6 +10,7 @@ from datetime import timedelta
 import pytest
 
 from cupel.operators import alarms, batches, health, lag, traffic
+from cupel.plans.metrics_file import write_metrics_file
 from cupel.queries import monitoring
 from cupel.streaming import progress
 from tests.builders import BATCH_LOG, NOON, READINGS, REPORTS, column, events, records, rows_of
@@ -111,7 +112,38 @@ def test_the_exposition_reads_back_as_the_metrics_table(spark, sample_dir):
     for row in records(monitoring.health_metrics(spark, sample_dir)):
         labels = tuple((name, row[name]) for name in health.LABELS if row[name])
         expected[f"pipeline_{row['metric']}", labels] += row["value"]
-    for line in column(monitoring.metrics_exposition(spark, sample_dir), "line"):
+    samples = monitoring.metrics_exposition(spark, sample_dir).where("line NOT LIKE '#%'")
+    for line in column(samples, "line"):
         name, labels, value = re.fullmatch(r"(\w+)(.*) (\S+)", line).groups()
         found[name, tuple(re.findall(r'(\w+)="([^"]*)"', labels))] = float(value)
     assert found == pytest.approx(dict(expected))
+
+
+def test_the_metrics_file_declares_each_family_before_its_series(spark, sample_dir, tmp_path):
+    series = monitoring.health_metrics(spark, sample_dir)
+    for _ in range(2):
+        write_metrics_file(series, str(tmp_path))
+    [file] = tmp_path.glob("*.prom")
+    families = [part.splitlines() for part in file.read_text().split("# HELP ")[1:]]
+    assert len(families) == len(health.FAMILIES)
+    for help_line, type_line, *samples in families:
+        name = help_line.split()[0]
+        assert re.fullmatch(f"# TYPE {name} (counter|gauge|histogram)", type_line)
+        assert samples and all(sample.startswith(name) for sample in samples)
+    bounds = re.findall(r'le="(.*?)"', file.read_text())
+    assert bounds == ["0.1", "0.5", "1.0", "2.0", "5.0", "10.0", "+Inf"]
+
+
+def test_throughput_uses_only_batches_with_both_rows_and_a_latency(spark):
+    attempts = [(0, 100, 30.0), (10, 20, 30.5), (20, 0, 19.5), (3599, 7, None), (3600, None, 2.0)]
+    log = [(n, "job", 0, n, after(start), *rest) for n, (start, *rest) in enumerate(attempts)]
+    assert rows_of(batches.hourly_throughput(spark.createDataFrame(log, BATCH_LOG))) == [
+        ("job", after(0), 4, 1, 127, 1, 30.5, 1.5),
+        ("job", after(3600), 1, 0, 0, 0, 2.0, None),
+    ]
+
+
+def test_the_active_users_are_those_of_the_five_minutes_up_to_the_last_arrival(spark):
+    times = {"too_early": -300, "ann": -299, "bob": 0, "fast_clock": 1, None: 0}
+    rows = [{"user_id": user, "timestamp": after(time)} for user, time in times.items()]
+    assert rows_of(traffic.active_users_now(events(spark, *rows, {}))) == [(2,)]
