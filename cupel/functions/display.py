@@ -3,17 +3,55 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import BILLION
+from cupel.functions.numbers import BILLION, is_finite
+
+# The digits of the largest double, as limbs of 18 digits each.
+_LIMB, _LIMBS = 10**18, 18
+
+
+def _huge_digits(whole: Column) -> Column:
+    """All digits of a double beyond the integer types: its leading bits, doubled digit-exactly."""
+
+    def doubled(limbs: Column, _step: Column) -> Column:
+        def carry(at: Column) -> Column:
+            return F.when(F.get(limbs, at + 1) >= _LIMB // 2, 1).otherwise(0)
+
+        return F.transform(limbs, lambda limb, at: 2 * limb % _LIMB + carry(at))
+
+    doublings = F.floor(F.log2(whole)) - 55
+    leading = (whole / F.pow(2, doublings)).cast("long")
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), leading)
+    limbs = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    padded = F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), 18, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
 
 
 def fixed_point(value: Column, digits: int) -> Column:
-    """Ungrouped text, rounded from the exact binary value: 2.675 gives 2.67."""
-    return F.replace(F.format_number(value, digits), F.lit(","), F.lit(""))
+    """Ungrouped text with 1 to 4 decimals, from the exact binary value: 2.675 gives 2.67.
+
+    The fraction is scaled in two halves, neither of which loses a bit, so ties are real ties.
+    """
+    size, scale = F.abs(value), 10**digits
+    fraction = size % 1
+    low = fraction % 2.0**-39
+    scaled = (fraction - low) * scale
+    past_half = (scaled % 1 - 0.5) + low * scale
+    rounds_up = (past_half > 0) | ((past_half == 0) & (scaled % 2 >= 1))
+    units = F.floor(scaled) + rounds_up.cast("int")
+    small = (F.floor(size) + (units == scale).cast("int")).cast("string")
+    text = F.concat(
+        F.when(value < 0, "-").otherwise(""),
+        F.when(size < _LIMB, small).otherwise(_huge_digits(size)),
+        F.lit("."),
+        F.lpad((units % scale).cast("string"), digits, "0"),
+    )
+    return F.when(is_finite(value), text).otherwise(value.cast("string"))
 
 
 def dollars(value: Column, digits: int = 2) -> Column:
     """Money with grouped thousands, like $1,234.50."""
-    return F.concat(F.lit("$"), F.format_number(value, digits))
+    backwards = F.regexp_replace(F.reverse(fixed_point(value, digits)), r"\d{3}(?=\d+-?$)", "$0,")
+    return F.concat(F.lit("$"), F.reverse(backwards))
 
 
 def billions(value: Column, digits: int) -> Column:
@@ -23,9 +61,7 @@ def billions(value: Column, digits: int) -> Column:
 
 def price_text(price: Column) -> Column:
     """A price with four decimals below a dollar and two from there."""
-    # The double 0.00005 lies just above the half, yet the JVM's formatter takes it down to zero.
-    small = F.when(price == 0.00005, 0.0001).otherwise(price)
-    return F.when(price < 1, dollars(small, 4)).otherwise(dollars(price))
+    return F.when(price < 1, dollars(price, 4)).otherwise(dollars(price))
 
 
 def signed_percent(change: Column) -> Column:

@@ -2,16 +2,13 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 BILLION = 1e9
 
 DECIMAL_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
-# The first amount that no money column can hold.
-_MONEY_OVERFLOW = 1e26
-
 
 def is_finite(value: Column) -> Column:
     """False for null, NaN and the infinities. Spark ranks NaN above every other number."""
@@ -45,13 +42,15 @@ def sum_or_zero(value: Column | str) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """An amount as an exact decimal, rounded half up to cents.
+    """An amount as an exact decimal, rounded half up to cents; null from 1e27."""
+    return amount.try_cast("decimal(29,2)")
 
-    An absurd amount saturates just beyond the widest money column. Its total then fails the
-    range check like any other overflow, instead of failing the job or silently going missing.
-    """
-    saturated = F.when(F.abs(amount) > _MONEY_OVERFLOW, F.signum(amount) * _MONEY_OVERFLOW)
-    return saturated.otherwise(amount).try_cast("decimal(29,2)")
+
+def sum_of_cents(amount: Column) -> Column:
+    """Aggregate: the exact sum of the amounts in cents, 0 for none; null if it cannot be had."""
+    cents = to_cents(amount)
+    total = F.when(F.count(amount) == 0, 0).otherwise(F.try_sum(cents))
+    return F.when(F.count(cents) == F.count(amount), total)
 
 
 def average_of_cents(total: Column, count: Column) -> Column:
@@ -60,14 +59,18 @@ def average_of_cents(total: Column, count: Column) -> Column:
     return F.round(F.try_divide(total.try_cast("decimal(18,2)"), count), 4)
 
 
-def mean_and_deviation(value: Column) -> Column:
+def mean_and_deviation(value: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate: a struct of ``mean`` and sample standard ``deviation``, null for a lone value.
 
     Equal values give exactly that value and 0. The last-digit error of a floating-point sum would
     otherwise put each of them many deviations from their own mean.
     """
-    constant = (F.min(value) == F.max(value)) & (F.count(value) > 1)
+    least, greatest, count, mean, deviation = (
+        measure(value).over(over) if over else measure(value)
+        for measure in (F.min, F.max, F.count, F.avg, F.stddev_samp)
+    )
+    constant = (least == greatest) & (count > 1)
     return F.struct(
-        F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-        F.when(constant, 0.0).otherwise(F.stddev_samp(value)).alias("deviation"),
+        F.when(constant, least).otherwise(mean).alias("mean"),
+        F.when(constant, 0.0).otherwise(deviation).alias("deviation"),
     )

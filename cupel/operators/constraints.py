@@ -114,6 +114,8 @@ def with_broken_rules(candidates: DataFrame, table: ServingTable) -> DataFrame:
         ],
         "duplicate_key": [~null_key & (F.count("*").over(Window.partitionBy(*table.key)) > 1)],
     }
+    if "overflow_total" in candidates.columns:
+        tests["out_of_range"].append(F.col("overflow_total").isNotNull())
     rules = [F.when(reduce(or_, broken), rule) for rule, broken in tests.items() if broken]
     return candidates.withColumn("broken_rules", F.array_compact(F.array(*rules)))
 

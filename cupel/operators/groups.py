@@ -11,14 +11,17 @@ _IDS_PER_SLICE = 1024
 _SLICES = 16384
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Ordering, n: int) -> DataFrame:
-    """The first ``n`` rows of each group, with their ``position`` from 1.
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order_by: Ordering, n: int | None
+) -> DataFrame:
+    """The first ``n`` rows of each group, or all for None, with their ``position`` from 1.
 
     For ``n`` up to 1000 Spark applies the limit in each task before the shuffle, so even a hot
     group sends no more than ``n`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("position", position).where(F.col("position") <= n)
+    ranked = rows.withColumn("position", position)
+    return ranked if n is None else ranked.where(F.col("position") <= n)
 
 
 def dedupe_by_key(rows: DataFrame, keys: Sequence[str], order_by: Ordering) -> DataFrame:
@@ -60,12 +63,16 @@ def with_group_measures(
     return sliced.join(per_slice, [*keys, "_slice"], "left").drop("_slice")
 
 
-def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """Add a ``bucket`` by a hash of the keys. A table partitioned by it must keep their number."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+def _by_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    same = [F.col(f"mine.{key}").eqNullSafe(F.col(f"theirs.{key}")) for key in keys]
+    return rows.alias("mine").join(others.select(*keys).alias("theirs"), same, how)
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others``, however often. Null matches null."""
+    return _by_keys_of(rows, others.select(*keys).distinct(), keys, "semi")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``others``. Null matches null."""
-    same = [F.col(f"mine.{key}").eqNullSafe(F.col(f"theirs.{key}")) for key in keys]
-    return rows.alias("mine").join(others.select(*keys).alias("theirs"), same, "anti")
+    return _by_keys_of(rows, others, keys, "anti")

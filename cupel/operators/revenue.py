@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.numbers import average_of_cents, sum_or_zero, to_cents
+from cupel.functions.numbers import average_of_cents, sum_of_cents
 from cupel.operators.groups import numbered
 from cupel.schemas import DAILY_KEY
 
@@ -22,11 +22,23 @@ def is_reported_purchase() -> Column:
 
 
 def total_and_average(total_name: str, exact: bool) -> list[Column]:
-    """Aggregates: the sum of ``amount`` and ``avg_order``, as doubles or exactly from cents."""
+    """Aggregates: the sum of ``amount`` and ``avg_order``, as doubles or exactly from cents.
+
+    An exact sum that no decimal can hold is null, and ``overflow_total`` has it as a double.
+    """
     if not exact:
         return [F.sum("amount").alias(total_name), F.avg("amount").alias("avg_order")]
-    total = F.sum(to_cents(F.col("amount")))
-    return [total.alias(total_name), average_of_cents(total, F.count("amount")).alias("avg_order")]
+    total = sum_of_cents(F.col("amount"))
+    return [
+        total.alias(total_name),
+        average_of_cents(total, F.count("amount")).alias("avg_order"),
+        F.when(total.isNull(), F.sum("amount")).alias("overflow_total"),
+    ]
+
+
+def exact_beside(total_name: str) -> Column:
+    """Aggregate: the struct ``exact``, which keeps the figures in cents beside those in doubles."""
+    return F.struct(*total_and_average(total_name, exact=True)).alias("exact")
 
 
 def daily_measures(exact: bool = False) -> list[Column]:
@@ -104,10 +116,10 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
 
 def net_revenue(clean: DataFrame) -> DataFrame:
     """Per daily key, exact amounts by event type and purchases net of refunds; null on overflow."""
-    kind, cents = F.coalesce("event_type", F.lit("")), to_cents(F.col("amount"))
+    kind = F.coalesce("event_type", F.lit(""))
 
     def total(of_kind: Column) -> Column:
-        return sum_or_zero(F.when(of_kind, cents)).try_cast("decimal(28,2)")
+        return sum_of_cents(F.when(of_kind, F.col("amount"))).try_cast("decimal(28,2)")
 
     purchases, refunds = total(kind == "purchase"), total(kind == "refund")
     return clean.groupBy(*DAILY_KEY).agg(

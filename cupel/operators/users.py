@@ -12,9 +12,6 @@ from cupel.operators.revenue import total_and_average
 # A user counts as churned after this many full days without an event.
 CHURN_DAYS = 21
 
-# How many partitions an updatable user table has by default.
-USER_BUCKETS = 16
-
 
 def user_measures(exact: bool = False) -> list[Column]:
     """Aggregates: orders, lifetime value, order size and latest activity."""

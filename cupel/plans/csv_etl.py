@@ -9,11 +9,9 @@ from pyspark.sql.types import StructType
 from cupel.functions.numbers import sum_or_zero
 from cupel.operators.anomalies import sigma_anomaly
 from cupel.operators.cleaning import clean_records
-from cupel.operators.revenue import daily_aggregate
-from cupel.operators.users import user_summary
-from cupel.plans.gold import gold_tables, write_gold
+from cupel.plans.gold import all_events_gold, gold_tables, user_gold, write_gold
 from cupel.sources.csv_files import read_csv_records, stream_csv_records
-from cupel.sources.tables import Table, refuse_own_input
+from cupel.sources.tables import BY_DATE, Table, refuse_own_input
 from cupel.streaming.sinks import StreamOutput, append_stream
 from cupel.workspace import staged
 
@@ -26,7 +24,8 @@ _RUN_LOG = (
 
 
 def _build_gold(clean: DataFrame, folder: str) -> dict[str, DataFrame]:
-    return write_gold(folder, daily_aggregate(sigma_anomaly(clean)), user_summary(clean))
+    gold = write_gold(folder, daily=all_events_gold(sigma_anomaly(clean)), users=user_gold(clean))
+    return {name: rows.drop("exact") for name, rows in gold.items()}
 
 
 def run_batch_etl(spark: SparkSession, job_name: str, raw: str, gold: str) -> dict[str, DataFrame]:
@@ -58,7 +57,7 @@ def run_incremental_etl(spark: SparkSession, raw: str, root: str) -> DataFrame:
     outcome = log.read(schema).orderBy(F.desc("run_no")).limit(1)
     last = outcome.first()
     if last is None or last.bronze_rows != bronze_rows:
-        silver = Table(spark, f"{root}/silver").replace(clean_records(bronze))
+        silver = Table(spark, f"{root}/silver", BY_DATE).replace(clean_records(bronze))
         outcome = _build_gold(silver, f"{root}/gold")["users"].agg(
             sum_or_zero("total_orders").alias("silver_rows"),
             F.count("*").alias("gold_users"),

@@ -1,14 +1,18 @@
 """The gold layer's layout, and publishing it to a second location."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import sum_or_zero
+from cupel.operators.revenue import daily_measures, exact_beside
+from cupel.operators.users import user_measures
+from cupel.schemas import DAILY_KEY
 from cupel.sources.tables import BY_DATE, Table
+from cupel.workspace import side_by_side
 
-_LAYOUT = {"daily": BY_DATE, "users": ()}
+_LAYOUT = {"daily": BY_DATE, "users": (), "all_events": ()}
 
 # The event count and the amount that each gold table's rows hold.
 _MEASURES = {
@@ -18,29 +22,54 @@ _MEASURES = {
 
 
 def gold_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
-    """The ``daily`` table, partitioned by date, and the ``users`` table of a gold folder."""
+    """The tables of a gold folder: ``daily``, partitioned by date, and ``users``.
+
+    Where ``daily`` covers only purchases, ``all_events`` has its measures over every event type.
+    """
     return {name: Table(spark, f"{folder}/{name}", layout) for name, layout in _LAYOUT.items()}
 
 
+def _written_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
+    tables = {name: table for name, table in gold_tables(spark, folder).items() if table.exists()}
+    if not tables:
+        raise ValueError(f"There is no gold table in {folder}")
+    return tables
+
+
+def all_events_gold(silver: DataFrame) -> DataFrame:
+    """The daily measures over every event type, with the ``exact`` ones that serving needs."""
+    return silver.groupBy(*DAILY_KEY).agg(*daily_measures(), exact_beside("total_revenue"))
+
+
+def user_gold(clean: DataFrame) -> DataFrame:
+    """Each user's measures, with the ``exact`` ones that serving needs."""
+    return clean.groupBy("user_id").agg(*user_measures(), exact_beside("lifetime_value"))
+
+
 def read_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The rows of both gold tables."""
-    return {name: table.read() for name, table in gold_tables(spark, folder).items()}
+    """The rows of each table that a gold folder has."""
+    return {name: table.read() for name, table in _written_tables(spark, folder).items()}
+
+
+def write_gold(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Replace the named gold tables and read them back. An empty table still tells its columns."""
+    spark = next(iter(tables.values())).sparkSession
 
+    def write(name: str) -> DataFrame:
+        table = gold_tables(spark, folder)[name]
+        written = table.replace(tables[name])
+        if table.partition_by and written.isEmpty():
+            table.write_empty_partition(None, written.schema)
+        return written
 
-def write_gold(folder: str, daily: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
-    """Replace both gold tables and read them back. An empty table still tells its columns."""
-    tables = gold_tables(daily.sparkSession, folder)
-    written = {"daily": tables["daily"].replace(daily), "users": tables["users"].replace(users)}
-    if written["daily"].isEmpty():
-        tables["daily"].write_empty_partition(None, daily.schema)
-    return written
+    return side_by_side(spark, **{name: partial(write, name) for name in tables})
 
 
 def gold_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every data file of a gold folder, with its ``table_name``, ``path`` and ``bytes``."""
     listings = [
         table.files().select(F.lit(name).alias("table_name"), "path", "bytes")
-        for name, table in gold_tables(spark, folder).items()
+        for name, table in _written_tables(spark, folder).items()
     ]
     return reduce(DataFrame.unionByName, listings)
 
@@ -49,10 +78,11 @@ def publish_gold(spark: SparkSession, source: str, destination: str) -> DataFram
     """Make ``gold/`` at the destination hold exactly the source's rows, and measure what arrived.
 
     The executors copy the rows, so the destination can be on any storage that Spark writes to.
+    ``gold_files/`` beside it lists every published file with its size.
     """
     folder = f"{destination}/gold"
     published = write_gold(folder, **read_gold(spark, source))
-    arrived = gold_files(spark, folder)
+    arrived = Table(spark, f"{destination}/gold_files").replace(gold_files(spark, folder))
     for name, (events, amount) in _MEASURES.items():
         totals = published[name].agg(
             F.lit(name).alias("table_name"),

@@ -11,10 +11,11 @@ from cupel.functions.numbers import mean_and_deviation
 from cupel.operators.anomalies import sigma_anomaly
 from cupel.operators.cleaning import audit_stamp, clean_transactions
 from cupel.operators.revenue import daily_purchases, revenue_by_region
-from cupel.operators.users import churn_summary, top_spenders, user_summary, with_churn
-from cupel.plans.gold import write_gold
+from cupel.operators.users import churn_summary, top_spenders, with_churn
+from cupel.plans.gold import all_events_gold, user_gold, write_gold
 from cupel.schemas import TRANSACTION_FIELDS
-from cupel.sources.tables import Table, refuse_own_input
+from cupel.sources.tables import BY_DATE, Table, refuse_own_input
+from cupel.workspace import staged
 
 logger = logging.getLogger(__name__)
 
@@ -38,13 +39,14 @@ def write_bronze(events: DataFrame, root: str) -> DataFrame:
 def write_silver(bronze: DataFrame, root: str) -> DataFrame:
     """Replace silver with bronze's clean rows, their date, anomaly flag and processing time.
 
-    The flag's statistics take a pass over four columns, which costs less than storing the whole
-    rows once more without it.
+    Rows are deduplicated once, and the flag's statistics come from one column of that result. The
+    table is partitioned by date.
     """
-    flagged = sigma_anomaly(clean_transactions(bronze))
-    columns = [*TRANSACTION_FIELDS, "event_date", "is_anomaly", "_ingested_at"]
-    silver = audit_stamp(flagged.select(columns), "_processed_at")
-    return Table(bronze.sparkSession, f"{root}/silver").replace(silver)
+    fields = [*TRANSACTION_FIELDS, "event_date"]
+    table = Table(bronze.sparkSession, f"{root}/silver", BY_DATE)
+    with staged(clean_transactions(bronze).select(*fields, "_ingested_at")) as clean:
+        flagged = sigma_anomaly(clean).select(*fields, "is_anomaly", "_ingested_at")
+        return table.replace(audit_stamp(flagged, "_processed_at"))
 
 
 def run_medallion(events: DataFrame, root: str, as_of: datetime) -> Layers:
@@ -52,8 +54,13 @@ def run_medallion(events: DataFrame, root: str, as_of: datetime) -> Layers:
     refuse_own_input(events, *(f"{root}/{layer}" for layer in ("bronze", "silver", "gold")))
     bronze = write_bronze(events, root)
     silver = write_silver(bronze, root)
-    users = with_churn(user_summary(silver), as_of)
-    layers = Layers(bronze, silver, **write_gold(f"{root}/gold", daily_purchases(silver), users))
+    gold = write_gold(
+        f"{root}/gold",
+        daily=daily_purchases(silver),
+        users=with_churn(user_gold(silver), as_of),
+        all_events=all_events_gold(silver),
+    )
+    layers = Layers(bronze, silver, gold["daily"], gold["users"])
     logger.info("Layers written to %s: %s", root, layer_counts(layers).first().asDict())
     return layers
 

@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.operators.cleaning import clean_transactions
 from cupel.operators.constraints import (
@@ -13,11 +14,10 @@ from cupel.operators.constraints import (
     is_acceptable,
     with_broken_rules,
 )
-from cupel.operators.revenue import daily_aggregate
-from cupel.plans.gold import gold_tables, read_gold
+from cupel.operators.users import with_churn
+from cupel.plans.gold import all_events_gold, gold_tables, write_gold
 from cupel.sources.serving import REVENUE_VIEW, ServingTarget
 from cupel.sources.tables import Table
-from cupel.workspace import staged
 
 
 def load_serving(
@@ -32,20 +32,33 @@ def load_serving(
     Rows that break a constraint are never truncated to fit. They go whole, with the rules they
     break, to a table of the same name below ``set_aside``.
     """
-    refused = Table(gold.sparkSession, f"{set_aside}/{table.name}")
+    checked = with_broken_rules(gold, table)
     target.create()
-    with staged(with_broken_rules(gold, table)) as checked:
-        refused.replace(checked.where(~is_acceptable()))
-        target.replace_rows(table, conform_serving(checked.where(is_acceptable()), table, at))
+    Table(gold.sparkSession, f"{set_aside}/{table.name}").replace(checked.where(~is_acceptable()))
+    target.replace_rows(table, conform_serving(checked.where(is_acceptable()), table, at))
     return target.read(table.name)
 
 
-def load_gold(folder: str, target: ServingTarget, set_aside: str) -> None:
-    """Refresh both serving tables from a gold folder, whichever batch job wrote it."""
-    gold = read_gold(target.spark, folder)
-    daily = gold["daily"].withColumnRenamed("anomalies", "anomaly_count")
-    load_serving(daily, DAILY_EVENTS, target, set_aside)
-    load_serving(gold["users"], USER_PROFILES, target, set_aside)
+def _exact_gold(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """The first of the named gold tables that covers all events, with its figures in cents."""
+    tables = gold_tables(spark, folder)
+    for rows in (tables[name].read() for name in names if tables[name].exists()):
+        if "exact" in rows.columns:
+            figures = {name: F.col("exact")[name] for name in rows.schema["exact"].dataType.names}
+            return rows.withColumns(figures).drop("exact")
+    raise ValueError(f"{folder} has no {names[0]} table of all event types in exact cents")
+
+
+def load_daily(folder: str, target: ServingTarget, set_aside: str) -> DataFrame:
+    """Refresh the daily serving table from a gold folder. Gold of purchases alone is refused."""
+    daily = _exact_gold(target.spark, folder, "daily", "all_events")
+    return load_serving(daily, DAILY_EVENTS, target, set_aside)
+
+
+def load_users(folder: str, target: ServingTarget, set_aside: str, as_of: datetime) -> DataFrame:
+    """Refresh the user serving table from a gold folder, with churn as it stands at ``as_of``."""
+    users = with_churn(_exact_gold(target.spark, folder, "users"), as_of)
+    return load_serving(users, USER_PROFILES, target, set_aside)
 
 
 def dashboard(target: ServingTarget) -> DataFrame:
@@ -58,8 +71,6 @@ def refresh_dashboard(event_table: DataFrame, root: str, target: ServingTarget)
 
     Of an id's messages the one that reached the broker first counts, with the stream's own flag.
     """
-    clean = clean_transactions(event_table)
-    gold = gold_tables(event_table.sparkSession, f"{root}/gold")["daily"]
-    daily = gold.replace(daily_aggregate(clean, exact=True))
-    load_serving(daily, DAILY_EVENTS, target, f"{root}/set_aside")
+    write_gold(f"{root}/gold", all_events=all_events_gold(clean_transactions(event_table)))
+    load_daily(f"{root}/gold", target, f"{root}/set_aside")
     return dashboard(target)

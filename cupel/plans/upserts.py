@@ -1,19 +1,20 @@
 """Stored tables kept current load by load. Loads are numbered in order; repeating one is harmless.
 
-Each job keeps its tables below ``root``, rewrites only the partitions that a load touches, and
-records the rows it cannot accept in ``set_aside``, by table and load.
+Each job keeps its tables below ``root``, writes only what a load changes, and records the rows it
+cannot accept in ``set_aside``, by table and load. Given a serving ``target``, it also carries the
+changed keys there.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import average_of_cents
-from cupel.functions.times import instant
-from cupel.operators.cleaning import first_copies, with_event_date
+from cupel.functions.times import DAY, instant, plus_seconds
+from cupel.operators.anomalies import threshold_anomaly
+from cupel.operators.cleaning import first_copies, is_valid_transaction, with_event_date
 from cupel.operators.constraints import (
     DAILY_EVENTS,
     USER_PROFILES,
@@ -22,13 +23,18 @@ from cupel.operators.constraints import (
     is_acceptable,
     with_broken_rules,
 )
-from cupel.operators.groups import with_bucket
-from cupel.operators.revenue import daily_measures
-from cupel.operators.users import USER_BUCKETS, user_summary, with_churn
+from cupel.operators.groups import with_keys_of, without_keys_of
+from cupel.operators.revenue import daily_aggregate, daily_measures
+from cupel.operators.users import CHURN_DAYS, user_summary, with_churn
 from cupel.schemas import DAILY_KEY, TRANSACTION_FIELDS
-from cupel.sources.tables import BY_BUCKET, BY_DATE, Table
+from cupel.sources.change_log import ChangeLog
+from cupel.sources.serving import ServingTarget
+from cupel.sources.tables import BY_DATE, Table
 from cupel.workspace import staged
 
+# What decides the serving rows that an event counts in.
+_SERVING_KEYS = (*DAILY_KEY, "user_id")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -44,24 +50,21 @@ def _set_aside(rows: DataFrame, name: str, load: Load, root: str) -> None:
     table.replace_partitions(rows.withColumn("load_no", F.lit(load.number)))
 
 
-def _upsert_serving(
-    changes: DataFrame,
-    serving: ServingTable,
-    load: Load,
-    root: str,
-    partition_by: tuple[str, ...],
-    keep: Sequence[str],
-) -> DataFrame:
-    """Upsert changed keys by primary key. One that breaks a constraint leaves the table."""
-    stored = Table(changes.sparkSession, f"{root}/{serving.name}", partition_by)
-    with staged(with_broken_rules(changes, serving)) as checked:
-        _set_aside(checked.where(~is_acceptable()), serving.name, load, root)
-        accepted = conform_serving(checked.where(is_acceptable()), serving, load.as_of, keep)
-        stored.swap_rows(checked, accepted, serving.key)
-    return stored.read(accepted.schema)
+def _serve(
+    accepted: DataFrame, keys: DataFrame, table: ServingTable, load: Load, target: ServingTarget
+) -> None:
+    """Give these keys the ``accepted`` rows, or none. Rows that are equal or newer stay as is."""
+    target.create()
+    key, values = list(table.key), [column.name for column in table.columns]
+    with staged(target.read(table.name).join(keys, key, "semi")) as served:
+        outdated = served.where(F.col(table.stamp) <= instant(load.as_of))
+        outgoing = without_keys_of(outdated, accepted, values)
+        incoming = accepted.join(served.join(outgoing, key, "anti"), key, "anti")
+        if not outgoing.unionByName(incoming).isEmpty():
+            target.swap_rows(table, outgoing, incoming)
 
 
-def upsert_daily_events(load: Load, root: str) -> DataFrame:
+def upsert_daily_events(load: Load, root: str, target: ServingTarget | None = None) -> DataFrame:
     """Upsert the daily keys that a load of new, clean and flagged transactions touches.
 
     Distinct users cannot be added up over loads. So the few columns behind the measures are kept
@@ -84,47 +87,87 @@ def upsert_daily_events(load: Load, root: str) -> DataFrame:
         )
         .where(F.col("last_load") == load.number)
     )
-    return _upsert_serving(changes, DAILY_EVENTS, load, root, BY_DATE, ["first_load", "last_load"])
+    stored = Table(facts.sparkSession, f"{root}/{DAILY_EVENTS.name}", BY_DATE)
+    with staged(with_broken_rules(changes, DAILY_EVENTS)) as checked:
+        _set_aside(checked.where(~is_acceptable()), DAILY_EVENTS.name, load, root)
+        loads = ["first_load", "last_load"]
+        accepted = conform_serving(checked.where(is_acceptable()), DAILY_EVENTS, load.as_of, loads)
+        stored.swap_rows(checked, accepted, DAILY_KEY)
+        if target:
+            _serve(accepted.drop(*loads), checked, DAILY_EVENTS, load, target)
+    return stored.read(accepted.schema)
 
 
-def _add_to_user_totals(load: Load, root: str, buckets: int) -> DataFrame:
-    """Every user's running totals, in types wide enough for users that the profiles refuse."""
-    orders, value = F.sum("total_orders"), F.sum("lifetime_value")
-    totals = [
+def _combined_totals() -> list[Column]:
+    """Aggregates: a user's totals over several rows of ``user_summary`` in exact cents."""
+    orders = F.sum("total_orders")
+    value = F.when(F.count("overflow_total") == 0, F.try_sum("lifetime_value"))
+    roughly = F.sum(F.coalesce("overflow_total", F.col("lifetime_value").cast("double")))
+    return [
         orders.alias("total_orders"),
         value.alias("lifetime_value"),
         average_of_cents(value, orders).alias("avg_order"),
+        F.when(value.isNull(), roughly).alias("overflow_total"),
         F.max("last_seen").alias("last_seen"),
     ]
-    table = Table(load.rows.sparkSession, f"{root}/user_totals", BY_BUCKET)
-    summary = user_summary(load.rows, exact=True)
-    with staged(with_bucket(summary, USER_PROFILES.key, buckets)) as deltas:
-        table.accumulate(deltas, USER_PROFILES.key, totals, load.number)
-    return table.read(table.accumulated_schema(deltas))
 
 
-def upsert_user_profiles(load: Load, root: str, buckets: int = USER_BUCKETS) -> DataFrame:
-    """Add a load of new, clean transactions to the user profiles and refresh everyone's churn.
+def _checked_profiles(totals: DataFrame, as_of: datetime) -> DataFrame:
+    profiles = with_churn(totals, as_of).drop("days_since_last")
+    return with_broken_rules(profiles.withColumn("updated_at", instant(as_of)), USER_PROFILES)
 
-    ``updated_at`` moves to the load's time for users with new rows or a changed flag, never back.
-    """
-    users = with_churn(_add_to_user_totals(load, root, buckets), load.as_of)
-    profiles = Table(users.sparkSession, f"{root}/{USER_PROFILES.name}")
-    stored = profiles.read(conform_serving(users, USER_PROFILES).schema).select(
-        "user_id", F.struct("is_churned", "updated_at").alias("old")
-    )
-    differs = (F.col("last_load") == load.number) | (F.col("is_churned") != F.col("old.is_churned"))
-    not_newer = F.col("old").isNull() | (F.col("old.updated_at") <= instant(load.as_of))
-    changes = users.join(stored, "user_id", "left").where(differs & not_newer).drop("old")
-    return _upsert_serving(changes, USER_PROFILES, load, root, BY_BUCKET, keep=BY_BUCKET)
 
+def upsert_user_profiles(
+    load: Load, root: str, target: ServingTarget | None = None, view: str = "current_user_profiles"
+) -> DataFrame:
+    """Add a load of new, clean transactions to the user profiles and refresh everyone's churn.
 
-def merge_transactions(load: Load, root: str) -> DataFrame:
+    Only users with new rows, and those who have churned since the load before, are shuffled and
+    written: to a change log, with the load's time as ``updated_at``. No stored file is rewritten.
+    The catalog's ``view`` has one row for each user that the serving table would accept.
+    """
+    spark, deltas = load.rows.sparkSession, user_summary(load.rows, exact=True)
+    log = ChangeLog(spark, f"{root}/{USER_PROFILES.name}", USER_PROFILES.key)
+    schema = _checked_profiles(deltas, load.as_of).schema
+    versions = log.table.read(log.stored_schema(schema))
+    refreshed = versions.where(F.col("version") < load.number).agg(F.max("updated_at")).scalar()
+    lapsing = plus_seconds("last_seen", CHURN_DAYS * DAY).between(refreshed, instant(load.as_of))
+
+    with staged(deltas) as deltas:
+        involved = deltas.select("user_id").union(versions.where(lapsing).select("user_id"))
+        before = log.current(versions.join(involved, "user_id", "semi"))
+        totals = (
+            before.unionByName(deltas, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(
+                *_combined_totals(),
+                F.max("is_churned").alias("was_churned"),
+                F.bool_or(F.isnull("version")).alias("has_rows"),
+                F.count_if(F.col("version") >= load.number).alias("applied"),
+            )
+        )
+        changed = F.col("has_rows") | (F.col("is_churned") != F.col("was_churned"))
+        changes = _checked_profiles(totals, load.as_of).where(changed & (F.col("applied") == 0))
+        log.append(changes.select(schema.names), load.number)
+
+    written = log.table.read(versions.schema)
+    own = written.where(F.col("version") == load.number).drop("version")
+    _set_aside(own.where(~is_acceptable()), USER_PROFILES.name, load, root)
+    if target:
+        accepted = conform_serving(own.where(is_acceptable()), USER_PROFILES, load.as_of)
+        _serve(accepted, own, USER_PROFILES, load, target)
+    shown = [f"CAST({it.name} AS {it.sql_type}) AS {it.name}" for it in USER_PROFILES.columns]
+    log.create_view(view, schema, ", ".join([*shown, "updated_at"]), "size(broken_rules) = 0")
+    return spark.table(view)
+
+
+def merge_transactions(load: Load, root: str, touched: Table | None = None) -> DataFrame:
     """Merge raw transactions into the event table by id: the row with the highest ``seq`` wins.
 
-    Four narrow columns of the table are scanned for the load's ids. The load and its matches are
+    A few narrow columns of the table are scanned for the load's ids. The load and its matches are
     staged, so Spark knows their sizes and shuffles the table only if they are too large to
-    broadcast. A row whose date was corrected leaves its old partition.
+    broadcast. A row whose date was corrected leaves its old partition. The serving keys of the new
+    and the replaced rows are added to ``touched`` first, so that an interrupted load loses none.
     """
     _set_aside(load.rows.where(F.col("id").isNull()), "events", load, root)
     latest = first_copies(load.rows, [F.desc("seq")]).select("id", "seq", *TRANSACTION_FIELDS[1:])
@@ -133,7 +176,7 @@ def merge_transactions(load: Load, root: str) -> DataFrame:
     )
     table = Table(latest.sparkSession, f"{root}/events", BY_DATE)
     stored = table.read(latest.schema).select(
-        "id", F.struct("seq", "event_date", "first_load").alias("old")
+        "id", F.struct("seq", "first_load", *(_SERVING_KEYS if touched else BY_DATE)).alias("old")
     )
     is_newer = F.col("seq") > F.col("old.seq")
     with (
@@ -146,5 +189,32 @@ def merge_transactions(load: Load, root: str) -> DataFrame:
             .withColumn("first_load", F.coalesce("old.first_load", "first_load"))
             .drop("old")
         )
-        table.swap_rows(matches.where(is_newer).select("id", "old.event_date"), changes, ["id"])
+        replaced = matches.where(is_newer).select("id", "old.*")
+        if touched:
+            keys = [rows.select(*_SERVING_KEYS) for rows in (changes, replaced)]
+            touched.append(keys[0].union(keys[1]).distinct())
+        table.swap_rows(replaced.select("id", *BY_DATE), changes, ["id"])
     return table.read(latest.schema)
+
+
+def merge_to_serving(load: Load, root: str, target: ServingTarget) -> None:
+    """Merge raw transactions into the event table, and bring the serving rows they affect along.
+
+    Those rows are recomputed from the merged events, the daily ones from their own dates alone. A
+    row that is left without events, or that breaks a constraint, leaves its table.
+    """
+    touched = Table(load.rows.sparkSession, f"{root}/touched_keys/load_no={load.number}")
+    events = threshold_anomaly(merge_transactions(load, root, touched).where(is_valid_transaction()))
+    keys = touched.read(events.select(*_SERVING_KEYS).schema)
+    by_date = Table(keys.sparkSession, f"{root}/events", BY_DATE)
+    on_dates = events.where(by_date.in_partitions(by_date.partitions_of(keys)))
+    users = user_summary(events.join(keys, "user_id", "semi"), exact=True)
+    recomputed = {
+        DAILY_EVENTS: with_keys_of(daily_aggregate(on_dates, exact=True), keys, DAILY_KEY),
+        USER_PROFILES: with_churn(users, load.as_of),
+    }
+    for table, rows in recomputed.items():
+        with staged(with_broken_rules(rows, table)) as checked:
+            _set_aside(checked.where(~is_acceptable()), table.name, load, root)
+            accepted = conform_serving(checked.where(is_acceptable()), table, load.as_of)
+            _serve(accepted, keys.select(*table.key).distinct(), table, load, target)

@@ -5,39 +5,53 @@ A query that takes a ``target`` replaces the rows of a serving table there, by d
 """
 
 from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.times import instant
 from cupel.operators.anomalies import threshold_anomaly
-from cupel.operators.constraints import DAILY_EVENTS, USER_PROFILES, monthly_append_violations
-from cupel.operators.revenue import daily_aggregate
-from cupel.operators.users import user_summary, with_churn
+from cupel.operators.constraints import (
+    DAILY_EVENTS,
+    USER_PROFILES,
+    ServingTable,
+    conform_serving,
+    monthly_append_violations,
+)
 from cupel.plans import upserts
-from cupel.plans.serving_load import dashboard, load_serving, refresh_dashboard
+from cupel.plans.gold import all_events_gold, user_gold, write_gold
+from cupel.plans.serving_load import dashboard, load_daily, load_users, refresh_dashboard
 from cupel.queries import inputs
-from cupel.queries.inputs import PERIOD_END
+from cupel.queries.inputs import MID_JANUARY, NEW_YEAR, PERIOD_END
 from cupel.schemas import DAILY_KEY
 from cupel.sources.serving import DEFAULT_SCHEMA, CatalogTarget, ServingTarget
 from cupel.streaming.ingest import start_ingest
-from cupel.workspace import fresh_folder, materialize, shared_folder
-
-# The arrival times at which a backfill starts a new load by default.
-NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
-MID_JANUARY = datetime(2026, 1, 16, tzinfo=UTC)
+from cupel.workspace import fresh_folder, materialize, staged
 
 
 def _catalog(spark: SparkSession) -> CatalogTarget:
-    """The session's catalog. Tables that it lacks are made in this application's shared folder."""
+    """The session's catalog and warehouse. A catalog in memory gets a folder of its own there."""
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        return CatalogTarget(spark)
     name = f"{DEFAULT_SCHEMA}-{spark.sparkContext.applicationId}"
-    return CatalogTarget(spark, location=f"{shared_folder(spark)}/cupel/{name}")
+    return CatalogTarget(spark, location=f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}")
+
+
+def _emptied(target: ServingTarget, *tables: ServingTable) -> ServingTarget:
+    """The target, ready for a backfill of these tables from their first load."""
+    target.create()
+    for table in tables:
+        target.replace_rows(table, conform_serving(target.spark.range(0), table))
+    return target
 
 
 def _load_daily(spark: SparkSession, data_dir: str, target: ServingTarget) -> DataFrame:
-    gold = daily_aggregate(inputs.silver(spark, data_dir, *DAILY_KEY, "user_id"), exact=True)
-    return load_serving(gold, DAILY_EVENTS, target, fresh_folder(spark, "set-aside"))
+    root = fresh_folder(spark, "serving")
+    with inputs.staged_silver(spark, data_dir, *DAILY_KEY, "user_id") as silver:
+        write_gold(f"{root}/gold", all_events=all_events_gold(silver))
+    return load_daily(f"{root}/gold", target, f"{root}/set_aside")
 
 
 def _loads(rows: DataFrame, cutoffs: Sequence[datetime], as_of: datetime) -> Iterator[upserts.Load]:
@@ -63,9 +77,9 @@ def serving_load_users(
     as_of: datetime = PERIOD_END,
 ) -> DataFrame:
     """Load the user serving table from gold, setting aside rows that break its constraints."""
-    gold = with_churn(user_summary(inputs.clean(spark, data_dir), exact=True), as_of)
-    set_aside = fresh_folder(spark, "set-aside")
-    return materialize(load_serving(gold, USER_PROFILES, target or _catalog(spark), set_aside))
+    root, target = fresh_folder(spark, "serving"), target or _catalog(spark)
+    write_gold(f"{root}/gold", users=user_gold(inputs.clean(spark, data_dir)))
+    return materialize(load_users(f"{root}/gold", target, f"{root}/set_aside", as_of))
 
 
 def revenue_summary(
@@ -97,12 +111,15 @@ def upsert_daily_events(
     data_dir: str,
     cutoffs: Sequence[datetime] = (NEW_YEAR,),
     as_of: datetime = PERIOD_END,
+    target: ServingTarget | None = None,
 ) -> DataFrame:
     """Backfill the daily serving table load by load, and say what the last did to each key."""
     clean = inputs.clean(spark, data_dir).select(*DAILY_KEY, "user_id", "amount", "arrived_at")
     root = fresh_folder(spark, "daily-upserts")
-    for load in _loads(threshold_anomaly(materialize(clean)), cutoffs, as_of):
-        table = upserts.upsert_daily_events(load, root)
+    target = _emptied(target or _catalog(spark), DAILY_EVENTS)
+    with staged(clean) as clean:
+        for load in _loads(threshold_anomaly(clean), cutoffs, as_of):
+            table = upserts.upsert_daily_events(load, root, target)
     action = (
         F.when(F.col("last_load") < load.number, "untouched")
         .when(F.col("first_load") == load.number, "inserted")
@@ -120,9 +137,10 @@ def upsert_user_profiles(
     """Backfill the user serving table load by load, refreshing churn at the end of each."""
     clean = inputs.clean(spark, data_dir).select("user_id", "amount", "timestamp", "arrived_at")
     root = fresh_folder(spark, "user-upserts")
-    for load in _loads(materialize(clean), cutoffs, as_of):
-        table = upserts.upsert_user_profiles(load, root)
-    return table.drop("bucket")
+    with staged(clean) as clean:
+        for load in _loads(clean, cutoffs, as_of):
+            table = upserts.upsert_user_profiles(load, root)
+    return table
 
 
 def merge_transactions(
@@ -136,3 +154,20 @@ def merge_transactions(
     for load in _loads(inputs.events(spark, data_dir), cutoffs, as_of):
         table = upserts.merge_transactions(load, root)
     return table
+
+
+def merge_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[datetime] = (NEW_YEAR, MID_JANUARY),
+    as_of: datetime = PERIOD_END,
+    target: ServingTarget | None = None,
+) -> DataFrame:
+    """Merge load after load into the event and serving tables, and show the view after each."""
+    root, views = fresh_folder(spark, "merged"), []
+    target = _emptied(target or _catalog(spark), DAILY_EVENTS, USER_PROFILES)
+    for load in _loads(inputs.events(spark, data_dir), cutoffs, as_of):
+        upserts.merge_to_serving(load, root, target)
+        view = dashboard(target).drop("position")
+        views.append(materialize(view.select(F.lit(load.number).alias("load_no"), "*")))
+    return reduce(DataFrame.unionByName, views)

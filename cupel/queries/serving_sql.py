@@ -6,6 +6,7 @@ from cupel.queries.common_sql import (
     CLEAN,
     CLEAN_MESSAGES,
     HAS_DAILY_KEY,
+    IS_VALID,
     NEW_YEAR,
     PERIOD_END,
     SILVER,
@@ -109,3 +110,22 @@ SELECT id, seq, user_id, category, region, amount, event_type, timestamp,
     load_no AS last_load
 FROM loads QUALIFY seq = max(seq) OVER (PARTITION BY id)
 """
+
+MERGE_TO_DASHBOARD = f"""
+WITH loads(load_no, until) AS (
+    VALUES (1, {NEW_YEAR}), (2, TIMESTAMPTZ '2026-01-16 00:00:00+00'), (3, TIMESTAMPTZ 'infinity')
+),
+merged AS (
+    SELECT *, {utc_date("timestamp")} AS event_date FROM loads JOIN txn_events ON arrived_at < until
+    WHERE id IS NOT NULL QUALIFY seq = max(seq) OVER (PARTITION BY load_no, id)
+),
+daily AS (
+    SELECT load_no, region, count(*) AS total_events, {_TOTAL} AS total_revenue,
+        {_AVERAGE} AS avg_order, count(*) FILTER (amount > 3000) AS anomaly_count
+    FROM merged
+    WHERE {IS_VALID} AND {HAS_DAILY_KEY} AND length(region) <= 64 AND length(category) <= 64
+    GROUP BY load_no, event_date, region, category
+    HAVING total_revenue IS NOT NULL AND avg_order IS NOT NULL
+)
+SELECT load_no, region, {_REGION_MEASURES} FROM daily GROUP BY load_no, region
+"""

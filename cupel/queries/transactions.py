@@ -4,20 +4,22 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.operators import anomalies, revenue, users
+from cupel.operators import anomalies, engagement, revenue, users
 from cupel.plans import gold, medallion
 from cupel.queries import inputs
 from cupel.queries.inputs import PERIOD_END, PERIOD_START
 from cupel.schemas import DAILY_KEY
 from cupel.workspace import fresh_folder
 
+_GOLD_INPUTS = (*DAILY_KEY, "user_id", "event_type", "timestamp")
+
 
 def _profiles(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     return users.with_churn(user_summary(spark, data_dir), as_of)
 
 
 def _layers(spark: SparkSession, data_dir: str) -> medallion.Layers:
-    silver = inputs.silver(spark, data_dir, *DAILY_KEY, "user_id", "event_type", "timestamp")
+    silver = inputs.silver(spark, data_dir, *_GOLD_INPUTS)
     bronze, daily = inputs.events(spark, data_dir), revenue.daily_purchases(silver)
     return medallion.Layers(bronze, silver, daily, users.user_summary(silver))
 
@@ -48,8 +50,9 @@ def global_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both gold tables, publish them to a second location and measure what arrived."""
-    layers, source = _layers(spark, data_dir), fresh_folder(spark, "gold")
-    gold.write_gold(source, layers.daily, layers.users)
+    source = fresh_folder(spark, "gold")
+    with inputs.staged_silver(spark, data_dir, *_GOLD_INPUTS) as rows:
+        gold.write_gold(source, daily=revenue.daily_purchases(rows), users=users.user_summary(rows))
     return gold.publish_gold(spark, source, fresh_folder(spark, "published"))
 
 
@@ -61,8 +64,8 @@ def daily_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the gold daily table of purchases."""
     table = gold.gold_tables(spark, fresh_folder(spark, "gold"))["daily"]
-    silver = inputs.silver(spark, data_dir, *DAILY_KEY, "user_id", "event_type")
-    return table.replace(revenue.daily_purchases(silver))
+    with inputs.staged_silver(spark, data_dir, *DAILY_KEY, "user_id", "event_type") as silver:
+        return table.replace(revenue.daily_purchases(silver))
 
 
 def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +120,13 @@ def churned_top_spenders(
 ) -> DataFrame:
     """The most valuable churned users, who are the most worth winning back."""
     return users.top_spenders(_profiles(spark, data_dir, as_of).where("is_churned"), n)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new users are active in later weeks, and how their value grows."""
+    return engagement.cohort_retention(inputs.clean(spark, data_dir))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's visits, and whether a click in one was followed by a purchase."""
+    return engagement.user_sessions(inputs.clean(spark, data_dir))

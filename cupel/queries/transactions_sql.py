@@ -135,3 +135,39 @@ FROM days LEFT JOIN steps USING (as_of) WHERE as_of > DATE '2025-12-01' GROUP BY
 TOP_SPENDERS = f"WITH {_GOLD} {_SPENDERS} QUALIFY position <= 3"
 
 CHURNED_TOP_SPENDERS = f"WITH {_GOLD} {_SPENDERS} WHERE is_churned QUALIFY position <= 100"
+
+COHORT_RETENTION = f"""
+WITH {CLEAN},
+weeks AS (
+    SELECT user_id, amount, date_trunc('week', event_date)::DATE AS week,
+        min(week) OVER (PARTITION BY user_id) AS cohort_week
+    FROM clean WHERE timestamp IS NOT NULL
+),
+cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM weeks GROUP BY ALL)
+SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_no, cohort_users,
+    count(DISTINCT user_id) AS active_users, 100 * active_users / cohort_users AS retention_pct,
+    sum(amount) AS week_value,
+    sum(sum(amount)) OVER (PARTITION BY cohort_week ORDER BY week) / cohort_users AS value_per_user
+FROM weeks JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week, cohort_users
+"""
+
+USER_SESSIONS = f"""
+WITH {CLEAN},
+pauses AS (
+    SELECT *, epoch_us(timestamp) - epoch_us(lag(timestamp) OVER history) AS pause
+    FROM clean WHERE timestamp IS NOT NULL
+    WINDOW history AS (PARTITION BY user_id ORDER BY timestamp)
+),
+visits AS (
+    SELECT *, count(CASE WHEN pause > 300e6 THEN 1 END)
+        OVER (PARTITION BY user_id ORDER BY timestamp) AS visit
+    FROM pauses
+)
+SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS events,
+    count(*) FILTER (event_type = 'click') AS clicks,
+    count(*) FILTER (event_type = 'purchase') AS purchases,
+    coalesce(sum(amount) FILTER (event_type = 'purchase'), 0) AS purchase_amount,
+    coalesce(max(timestamp) FILTER (event_type = 'purchase')
+        > min(timestamp) FILTER (event_type = 'click'), false) AS converted
+FROM visits GROUP BY user_id, visit
+"""

@@ -4,6 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording where each expression was written takes several calls to the JVM per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "cupel", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -12,8 +19,7 @@ def build_session(
 
     Sizing, connectors and ``spark.checkpoint.dir`` are left to the cluster's own configuration.
     """
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

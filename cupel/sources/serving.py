@@ -7,7 +7,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.constraints import DAILY_EVENTS, USER_PROFILES, ServingTable
+from cupel.sources.change_log import plain_name
 from cupel.sources.tables import Table
+from cupel.workspace import staged
 
 DEFAULT_SCHEMA = "analytics"
 REVENUE_VIEW = "revenue_summary"
@@ -15,12 +17,6 @@ REVENUE_VIEW = "revenue_summary"
 _TABLES = (DAILY_EVENTS, USER_PROFILES)
 
 
-def _checked(schema: str) -> str:
-    if not (schema.isascii() and schema.isidentifier()):
-        raise ValueError(f"Not a plain schema name: {schema!r}")
-    return schema
-
-
 def _column_definitions(table: ServingTable) -> str:
     definitions = [
         f"{column.name} {column.sql_type}"
@@ -56,7 +52,7 @@ class CatalogTarget:
 
     def create(self) -> None:
         """Create the schema and both tables if they are missing, and replace the view."""
-        schema = _checked(self.schema)
+        schema = plain_name(self.schema)
         if self.location is None:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         else:
@@ -79,6 +75,15 @@ class CatalogTarget:
         ordered = rows.sortWithinPartitions(*table.lookups)
         ordered.write.insertInto(f"{self.schema}.{table.name}", overwrite=True)
 
+    def swap_rows(self, table: ServingTable, keys: DataFrame, rows: DataFrame) -> None:
+        """Take out the rows with these ``keys`` and put ``rows`` in. The others keep their values.
+
+        Parquet cannot change a row in place, so they are copied. A database updates just the keys.
+        """
+        kept = self.read(table.name).join(keys, list(table.key), "anti")
+        with staged(rows.unionByName(kept)) as merged:
+            self.replace_rows(table, merged)
+
     def read(self, name: str) -> DataFrame:
         """A serving table or view."""
         return self.spark.table(f"{self.schema}.{name}")
@@ -99,7 +104,7 @@ class JdbcTarget:
 
     def statements(self) -> list[str]:
         """The definitions of the schema, its keyed and indexed tables and the view."""
-        schema = _checked(self.schema)
+        schema = plain_name(self.schema)
         statements = [f"CREATE SCHEMA IF NOT EXISTS {schema}"]
         for table in _TABLES:
             name = f"{schema}.{table.name}"
@@ -113,22 +118,41 @@ class JdbcTarget:
             ]
         return [*statements, _revenue_view(schema)]
 
-    def create(self) -> None:
-        """Run the definitions, as the opening statement of a connection that reads one row."""
-        definitions = "; ".join(self.statements())
-        options = {"query": "SELECT 1 AS ready", "sessionInitStatement": definitions}
+    def _execute(self, statements: list[str]) -> None:
+        """Run statements as one transaction, on opening a connection that then reads one row."""
+        options = {"query": "SELECT 1 AS ready", "sessionInitStatement": "; ".join(statements)}
         self.spark.read.load(format="jdbc", url=self.url, **self.properties, **options).first()
 
+    def _fill(self, name: str, rows: DataFrame) -> None:
+        options = {"truncate": "true", "numPartitions": str(self.max_connections)}
+        rows.write.jdbc(self.url, f"{self.schema}.{name}", "overwrite", options | self.properties)
+
+    def create(self) -> None:
+        """Run the definitions."""
+        self._execute(self.statements())
+
     def replace_rows(self, table: ServingTable, rows: DataFrame) -> None:
         """Truncate a table, which keeps its key and indexes, and fill it from the executors."""
-        options = {"truncate": "true", "numPartitions": str(self.max_connections)}
-        options.update(self.properties)
-        rows.write.jdbc(self.url, f"{self.schema}.{table.name}", "overwrite", options)
+        self._fill(table.name, rows)
+
+    def swap_rows(self, table: ServingTable, keys: DataFrame, rows: DataFrame) -> None:
+        """Take out the rows with these ``keys`` and put ``rows`` in, through two staging tables."""
+        name, key = f"{plain_name(self.schema)}.{table.name}", ", ".join(table.key)
+        self._fill(f"{table.name}_outgoing", keys.select(*table.key))
+        self._fill(f"{table.name}_incoming", rows)
+        self._execute(
+            [
+                f"DELETE FROM {name} WHERE ({key}) IN (SELECT {key} FROM {name}_outgoing)",
+                f"INSERT INTO {name} SELECT DISTINCT * FROM {name}_incoming",
+            ]
+        )
 
     def read(self, name: str) -> DataFrame:
-        """A serving table or view, through one connection."""
-        options = dict(self.properties)
-        return self.spark.read.jdbc(self.url, f"{self.schema}.{name}", properties=options)
+        """A serving table, in slices of its key through many connections, or the small view."""
+        key, n = {table.name: table.key for table in _TABLES}.get(name), self.max_connections
+        slices = key and [f"abs(hashtext(concat({', '.join(key)})) % {n}) = {i}" for i in range(n)]
+        options = {"predicates": slices, "properties": dict(self.properties)}
+        return self.spark.read.jdbc(self.url, f"{self.schema}.{name}", **options)
 
 
 ServingTarget = CatalogTarget | JdbcTarget

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -58,3 +60,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     yield _store(rows, own_folder)
     file_system, location = hadoop_location(rows.sparkSession, own_folder)
     file_system.delete(location, True)
+
+
+def side_by_side(spark: SparkSession, **jobs: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Run independent jobs at the same time, so that the tail of one leaves no executor idle."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs.values()]
+    return {name: job.result() for name, job in zip(jobs, running, strict=True)}

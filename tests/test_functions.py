@@ -1,6 +1,7 @@
 """Column functions at their limits. Malformed texts are made up for the tests."""
 
 import math
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -55,11 +56,21 @@ def test_only_plain_finite_numbers_are_read(spark):
     check(spark, numbers.parse_number, "string", readable | dict.fromkeys(unreadable))
 
 
-def test_cents_round_half_up_from_the_shortest_form_and_saturate(spark):
-    expected = {1.005: Decimal("1.01"), 0.004: Decimal(0), 1e300: Decimal("1e26"), None: None}
+def test_cents_round_half_up_from_the_shortest_form_and_are_never_invented(spark):
+    expected = {1.005: Decimal("1.01"), 0.004: Decimal(0), 1e300: None, None: None}
     check(spark, numbers.to_cents, "double", expected)
 
 
+@pytest.mark.parametrize("digits", [1, 2, 4])
+def test_money_is_shown_from_the_exact_binary_value_at_any_size(spark, digits):
+    rng = random.Random(digits)
+    values = [1e15 + 0.125, 0.00005, 2.675, 0.125, 0.375, 999.99995, -1234.5, 1e18, 1.7e308, 5e-324]
+    values += [rng.random() * 10 ** rng.randint(-6, 40) for _ in range(300)]
+    values += [rng.randrange(10**7) / 10 ** (digits + 1) for _ in range(1000)]
+    expected = {value: f"${value:,.{digits}f}" for value in values}
+    check(spark, lambda value: display.dollars(value, digits), "double", expected | {None: None})
+
+
 def test_exact_average_is_rounded_once_even_for_a_huge_count(spark):
     just_below_half = spark.sql("SELECT 50000000::DECIMAL(38,2) AS total, 1000000000001 AS n")
     average = numbers.average_of_cents(F.col("total"), F.col("n"))

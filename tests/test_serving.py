@@ -14,9 +14,10 @@ from cupel.operators.constraints import (
     conform_serving,
     constraint_violations,
 )
-from cupel.operators.revenue import daily_aggregate
+from cupel.operators.revenue import daily_aggregate, daily_purchases
 from cupel.plans import upserts
-from cupel.plans.serving_load import dashboard, load_serving
+from cupel.plans.gold import write_gold
+from cupel.plans.serving_load import dashboard, load_daily, load_serving, refresh_dashboard
 from cupel.plans.upserts import Load
 from cupel.queries.serving import serving_load_daily
 from cupel.sources.serving import CatalogTarget, JdbcTarget
@@ -59,12 +60,24 @@ def test_a_load_replaces_the_rows_and_sets_offenders_aside_whole(spark, target,
     table = load({"region": ""}, {"region": "x" * 65, "category": None}, {"amount": 1e300})
     assert rows_of(table, "region", "total_revenue") == [("", 10)]
     set_aside = spark.read.parquet(f"{tmp_path}/aside/daily_events")
-    assert rows_of(set_aside, "region", "broken_rules") == [
-        ("east", ["out_of_range"]),
-        ("x" * 65, ["null_key", "too_long"]),
+    assert rows_of(set_aside, "region", "broken_rules", "total_revenue", "overflow_total") == [
+        ("east", ["out_of_range"], None, 1e300),
+        ("x" * 65, ["null_key", "too_long"], 10, None),
     ]
 
 
+def test_gold_of_purchases_alone_is_refused(spark, target, tmp_path):
+    write_gold(f"{tmp_path}/gold", daily=daily_purchases(silver(spark, {})))
+    with pytest.raises(ValueError, match="all event types"):
+        load_daily(f"{tmp_path}/gold", target, f"{tmp_path}/aside")
+
+
+def test_the_dashboard_counts_the_first_copy_of_every_kind_of_event(spark, target, tmp_path):
+    resend, refund = {"id": "t1", "amount": 99.0}, {"event_type": "refund", "amount": 2.005}
+    view = refresh_dashboard(silver(spark, {}, resend, refund), str(tmp_path), target)
+    assert rows_of(view) == [("east", 1, Decimal("12.01"), 2, Decimal("6.005"), 0)]
+
+
 def test_the_view_ranks_regions_and_averages_their_daily_averages(spark, target, tmp_path):
     toys = [{"category": "toys", "amount": 20.0}] * 3
     others = [{"region": "west", "amount": 70.0}, {"region": "z", "amount": 71.0}]
@@ -88,6 +101,7 @@ def test_loading_twice_changes_only_the_load_time_and_not_an_earlier_result(spar
     assert rows_of(first.drop("loaded_at")) == rows_of(second.drop("loaded_at"))
     [earlier], [later] = set(column(first, "loaded_at")), set(column(second, "loaded_at"))
     assert earlier < later
+    assert "/warehouse/" in spark.catalog.getDatabase("analytics").locationUri
 
 
 def test_a_schema_name_cannot_carry_sql(spark):
@@ -120,13 +134,31 @@ def test_a_database_gets_its_definitions_first_and_then_only_acceptable_rows(spa
     assert writes == [("analytics.daily_events", "overwrite", "true", ["east"])]
 
 
-def test_a_daily_upsert_counts_users_across_loads_and_withdraws_an_overflow(spark, tmp_path):
+def test_a_database_is_read_in_slices_and_updated_in_one_transaction(spark):
+    # The address is made up, and nothing connects to it.
+    database = JdbcTarget(spark, "jdbc:postgresql://db.invalid/shop", max_connections=4)
+    rows = conform_serving(spark.range(0), USER_PROFILES)
+    with (
+        mock.patch.object(DataFrameReader, "jdbc") as read,
+        mock.patch.object(DataFrameReader, "load") as connect,
+        mock.patch.object(DataFrameWriter, "jdbc"),
+    ):
+        database.read("user_profiles")
+        database.swap_rows(USER_PROFILES, rows, rows)
+    assert len(set(read.call_args.kwargs["predicates"])) == 4
+    delete, insert = connect.call_args.kwargs["sessionInitStatement"].split("; ")
+    assert delete.startswith("DELETE FROM analytics.user_profiles WHERE (user_id) IN")
+    assert insert.startswith("INSERT INTO analytics.user_profiles ")
+
+
+def test_a_daily_upsert_counts_users_across_loads_and_withdraws_an_overflow(spark, target, tmp_path):
     huge = {"region": "huge", "timestamp": JANUARY}
     first = Load(silver(spark, {}, {"region": "quiet"}, huge), 1, JANUARY)
     second = Load(silver(spark, {}, {"user_id": "bob"}, huge | {"amount": 1e16}), 2, FEBRUARY)
-    upserts.upsert_daily_events(first, str(tmp_path))
+    upserts.upsert_daily_events(first, str(tmp_path), target)
     for load in (second, second, first):
-        table = upserts.upsert_daily_events(load, str(tmp_path))
+        table = upserts.upsert_daily_events(load, str(tmp_path), target)
+        assert rows_of(dashboard(target), "region", "total_events") == [("east", 3), ("quiet", 1)]
         assert rows_of(table, "region", "total_events", "unique_users", "loaded_at") == [
             ("east", 3, 2, FEBRUARY),
             ("quiet", 1, 1, JANUARY),
@@ -150,6 +182,33 @@ def test_a_user_upsert_refreshes_churn_and_readmits_a_user_who_fits_again(spark,
         ]
 
 
+def test_a_small_load_of_users_rewrites_no_file_and_sql_sees_each_once(spark, tmp_path):
+    users = [{"user_id": f"u{n}"} for n in range(200)]
+    upserts.upsert_user_profiles(Load(silver(spark, *users), 1, JANUARY), str(tmp_path))
+    files = set((tmp_path / "user_profiles").rglob("*.parquet"))
+    second = Load(silver(spark, *users[:3], users[3] | {"amount": 1e300}), 2, at("2026-01-03"))
+    upserts.upsert_user_profiles(second, str(tmp_path), view="profiles_under_test")
+    assert files < set((tmp_path / "user_profiles").rglob("*.parquet"))
+    assert spark.read.parquet(f"{tmp_path}/user_profiles/changes").count() == 204
+    totals = spark.sql("SELECT count(*), sum(total_orders) FROM profiles_under_test")
+    assert rows_of(totals) == [(199, 202)]
+    assert column(spark.read.parquet(f"{tmp_path}/set_aside/user_profiles"), "overflow_total") == [1e300]
+
+
+def test_a_correction_moves_serving_rows_even_after_an_interruption(spark, target, tmp_path):
+    correction = {"id": "t1", "seq": 9, "user_id": "bob", "region": "west"}
+    first = Load(events(spark, {}, {"user_id": "cy", "region": "calm"}), 1, JANUARY)
+    second = Load(events(spark, correction), 2, FEBRUARY)
+    upserts.merge_to_serving(first, str(tmp_path), target)
+    with mock.patch.object(CatalogTarget, "create", side_effect=OSError), pytest.raises(OSError):
+        upserts.merge_to_serving(second, str(tmp_path), target)
+    for load in (second, Load(second.rows, 2, at("2026-03-01")), first):
+        upserts.merge_to_serving(load, str(tmp_path), target)
+        daily, users = target.read("daily_events"), target.read("user_profiles")
+        assert rows_of(daily, "region", "loaded_at") == [("calm", JANUARY), ("west", FEBRUARY)]
+        assert rows_of(users, "user_id", "updated_at") == [("bob", FEBRUARY), ("cy", JANUARY)]
+
+
 def test_a_merge_keeps_the_highest_seq_and_heals_an_interrupted_move(spark, tmp_path):
     newer = {"id": "newer", "seq": 50, "timestamp": None}
     moved = {"id": "moved", "seq": 60, "timestamp": FEBRUARY, "region": None}
