@@ -10,6 +10,7 @@ from cupel.functions.display import fixed_point, signed_percent
 # The least market cap of each tier in dollars, largest tier first.
 TIER_FLOORS = {"Large Cap": 1e10, "Mid Cap": 1e9, "Small Cap": 1e8}
 SMALLEST_TIER = "Micro Cap"
+TIERS = (*TIER_FLOORS, SMALLEST_TIER)
 
 # The least average 24-hour change of each mood in percent, best mood first.
 MOOD_FLOORS = {
@@ -33,8 +34,7 @@ def cap_tier(market_cap: Column) -> Column:
 
 def tier_order(tier: Column) -> Column:
     """Number the tiers from 1, largest first. An unknown label gives null."""
-    tiers = [*TIER_FLOORS, SMALLEST_TIER]
-    return F.coalesce(*[F.when(tier == label, rank) for rank, label in enumerate(tiers, start=1)])
+    return F.coalesce(*[F.when(tier == label, rank) for rank, label in enumerate(TIERS, start=1)])
 
 
 def direction_label(change: Column) -> Column:

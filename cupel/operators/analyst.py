@@ -4,102 +4,130 @@ The lists take priced rows and rank them within each snapshot; ties go to the fe
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions import labels
-from cupel.operators.groups import top_per_group
-from cupel.operators.market import SNAPSHOT, silver_summary
-
-_COIN = ("position", "id", "symbol", "name")
-_CHANGE = "price_change_24h"
+from cupel.operators.market import SNAPSHOT, Shortlist, silver_summary
 
+ESTABLISHED_TIERS = ("Large Cap", "Mid Cap")
 
-def _rising_first(rows: DataFrame, by: Sequence[str], n: int) -> DataFrame:
-    return top_per_group(rows, by, [F.desc(_CHANGE), "quote_id"], n)
+_COIN = ("id", "symbol", "name")
+_CHANGE = "price_change_24h"
 
 
-def top_gainers(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 5) -> DataFrame:
+def gainers(n: int = 5) -> Shortlist:
     """The coins with the largest 24-hour change, even if they all fell."""
-    return _rising_first(priced, by, n).select(*by, *_COIN, "price_usd", _CHANGE)
+    return Shortlist(n, -F.col(_CHANGE), [*_COIN, "price_usd", _CHANGE])
 
 
-def top_losers(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 5) -> DataFrame:
+def losers(n: int = 5) -> Shortlist:
     """The coins with the smallest 24-hour change, even if they all rose."""
-    worst = top_per_group(priced, by, [_CHANGE, "quote_id"], n)
-    return worst.select(*by, *_COIN, "price_usd", _CHANGE)
+    return Shortlist(n, F.col(_CHANGE), [*_COIN, "price_usd", _CHANGE])
 
 
-def top_movers(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 5) -> DataFrame:
-    """Gainers and losers in one table, told apart by ``side``."""
-    gainers = top_gainers(priced, by, n).withColumn("side", F.lit("gainer"))
-    losers = top_losers(priced, by, n).withColumn("side", F.lit("loser"))
-    return gainers.unionByName(losers).select(*by, "side", *_COIN, "price_usd", _CHANGE)
+def picks(n: int = 3, tiers: Sequence[str] = ESTABLISHED_TIERS) -> Shortlist:
+    """The strongest risers among the established coins."""
+    eligible = F.col("category").isin(*tiers) & (F.col(_CHANGE) > 0)
+    return Shortlist(n, -F.col(_CHANGE), [*_COIN, _CHANGE, "category"], eligible)
+
+
+def alerts(n: int = 3) -> Shortlist:
+    """Flagged coins with the reason, ranked by signed change, so that a crash comes last."""
+    reason = labels.alert_reason(F.col("volume_spike")).alias("reason")
+    shown = [*_COIN, _CHANGE, "volume_24h", "is_anomaly", "volume_spike", reason]
+    return Shortlist(n, -F.col(_CHANGE), shown, F.col("is_anomaly") | F.col("volume_spike"))
+
+
+def cautions(n: int = 3) -> Shortlist:
+    """The worst performers, each with a note on how severe its drop is."""
+    note = labels.drop_severity(F.col(_CHANGE)).alias("note")
+    return Shortlist(n, F.col(_CHANGE), [*_COIN, _CHANGE, note])
+
+
+def advice() -> dict[str, Shortlist]:
+    """The analyst's three lists, by their names in a summary."""
+    return {"invest_picks": picks(), "trade_alerts": alerts(), "caution": cautions()}
+
+
+def top_gainers(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 5) -> DataFrame:
+    """Each snapshot's ``gainers``."""
+    return gainers(n).rows(priced, by)
+
+
+def top_losers(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 5) -> DataFrame:
+    """Each snapshot's ``losers``."""
+    return losers(n).rows(priced, by)
 
 
 def invest_picks(
     priced: DataFrame,
     by: Sequence[str] = SNAPSHOT,
     n: int = 3,
-    tiers: Sequence[str] = ("Large Cap", "Mid Cap"),
+    tiers: Sequence[str] = ESTABLISHED_TIERS,
 ) -> DataFrame:
-    """The strongest risers among the established coins."""
-    candidates = priced.where(F.col("category").isin(*tiers) & (F.col(_CHANGE) > 0))
-    return _rising_first(candidates, by, n).select(*by, *_COIN, _CHANGE, "category")
+    """Each snapshot's ``picks``."""
+    return picks(n, tiers).rows(priced, by)
 
 
 def trade_alerts(silver: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 3) -> DataFrame:
-    """Flagged coins with the reason, ranked by signed change, so that a crash comes last."""
-    flagged = silver.where(F.col("is_anomaly") | F.col("volume_spike"))
-    reason = labels.alert_reason(F.col("volume_spike")).alias("reason")
-    return _rising_first(flagged, by, n).select(
-        *by, *_COIN, _CHANGE, "volume_24h", "is_anomaly", "volume_spike", reason
-    )
+    """Each snapshot's ``alerts``."""
+    return alerts(n).rows(silver, by)
 
 
 def caution_list(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 3) -> DataFrame:
-    """The worst performers, each with a note on how severe its drop is."""
-    note = labels.drop_severity(F.col(_CHANGE)).alias("note")
-    return top_losers(priced, by, n).select(*by, *_COIN, _CHANGE, note)
+    """Each snapshot's ``cautions``."""
+    return cautions(n).rows(priced, by)
 
 
-def market_verdict(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """Each snapshot's mood and volatility warning, decided on the rounded figures they quote."""
+def _stacked(coins: DataFrame, by: Sequence[str], label: str, **lists: Shortlist) -> DataFrame:
+    parts = [it.rows(coins, by).withColumn(label, F.lit(name)) for name, it in lists.items()]
+    stacked = reduce(DataFrame.unionByName, parts)
+    return stacked.select(*by, label, *stacked.drop(*by, label).columns)
+
+
+def top_movers(priced: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 5) -> DataFrame:
+    """Gainers and losers in one table, told apart by ``side``."""
+    return _stacked(priced, by, "side", gainer=gainers(n), loser=losers(n))
+
+
+def signals(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """The coin and price of every pick, alert and caution, told apart by ``signal``."""
+    lists = {"pick": picks(), "alert": alerts(), "caution": cautions()}
+    priced = {name: replace(it, shown=["id", "price_usd"]) for name, it in lists.items()}
+    return _stacked(silver, by, "signal", **priced)
+
+
+def verdicts() -> dict[str, Column]:
+    """Mood and volatility warning, decided on the rounded ``silver_measures`` that they quote."""
     average, rate = F.col("avg_change_24h"), F.col("anomaly_rate_pct")
     risers, spikes = F.col("risers"), F.col("volume_spikes")
     volatile = labels.is_volatile(rate, spikes)
-    return silver_summary(silver, by).select(
-        *by,
-        average,
-        labels.market_mood(average).alias("mood"),
-        labels.mood_detail(average, risers, F.col("rows_out") - risers).alias("mood_detail"),
-        rate,
-        spikes,
-        volatile.alias("high_volatility"),
-        labels.volatility_warning(volatile, rate, spikes).alias("vol_warning"),
-    )
-
-
-def with_lists(snapshots: DataFrame, by: Sequence[str], **lists: DataFrame) -> DataFrame:
-    """Nest short lists into a table of snapshots, as arrays named after the arguments.
-
-    Entries are ordered by their first column. A snapshot without any gets an empty array.
-    """
-    for name, entries in lists.items():
-        entry = F.struct(*entries.drop(*by).columns)
-        nested = entries.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias(name))
-        joined = snapshots.join(nested, list(by), "left")
-        snapshots = joined.withColumn(name, F.coalesce(name, F.array()))
-    return snapshots
+    return {
+        "avg_change_24h": average,
+        "mood": labels.market_mood(average),
+        "mood_detail": labels.mood_detail(average, risers, F.col("rows_out") - risers),
+        "anomaly_rate_pct": rate,
+        "volume_spikes": spikes,
+        "high_volatility": volatile,
+        "vol_warning": labels.volatility_warning(volatile, rate, spikes),
+    }
+
+
+def market_verdict(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """Each snapshot's mood and volatility warning."""
+    return silver_summary(silver, by).withColumns(verdicts()).select(*by, *verdicts())
 
 
 def analyst_summary(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """One nested row per snapshot with its mood, warning, picks, alerts and cautions."""
-    return with_lists(
-        market_verdict(silver, by).select(*by, "mood", "mood_detail", "vol_warning"),
-        by,
-        invest_picks=invest_picks(silver, by),
-        trade_alerts=trade_alerts(silver, by),
-        caution=caution_list(silver, by),
-    )
+    summary = market_verdict(silver, by).select(*by, "mood", "mood_detail", "vol_warning")
+    for name, shortlist in advice().items():
+        entries = shortlist.rows(silver, by)
+        entry = F.struct(*entries.drop(*by).columns)
+        nested = entries.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias(name))
+        summary = summary.join(nested, list(by), "left").withColumn(name, F.coalesce(name, F.array()))
+    return summary

@@ -1,8 +1,9 @@
 """How each coin fares across snapshots. A coin listed twice in one counts by its first quote."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.times import DAY, period_index, plus_seconds, utc_date
 from cupel.operators.groups import dedupe_by_key
 from cupel.operators.market import is_priced
 from cupel.operators.sequences import longest_streak, with_previous
@@ -43,3 +44,55 @@ def tier_changes(bronze: DataFrame) -> DataFrame:
         F.col("category").alias("to_tier"),
         "market_cap",
     )
+
+
+def daily_prices(bronze: DataFrame) -> DataFrame:
+    """Each coin's open, high, low and close per UTC day, and its return on the day before."""
+    latest = {"close_price": "price_usd", "market_cap": "market_cap", "volume_24h": "volume_24h"}
+    days = (
+        coin_appearances(bronze.where(is_priced()))
+        .groupBy("id", utc_date("fetched_at").alias("price_date"))
+        .agg(
+            F.count("*").alias("quotes"),
+            F.min_by("price_usd", "fetched_at").alias("open_price"),
+            F.max("price_usd").alias("high_price"),
+            F.min("price_usd").alias("low_price"),
+            *(F.max_by(value, "fetched_at").alias(name) for name, value in latest.items()),
+        )
+    )
+    yesterday = Window.partitionBy("id").orderBy(F.unix_date("price_date")).rangeBetween(-1, -1)
+    previous = F.max("close_price").over(yesterday)
+    return days.withColumn("return_pct", 100 * (F.col("close_price") - previous) / previous)
+
+
+def with_outcomes(signals: DataFrame, priced: DataFrame, seconds: int = DAY) -> DataFrame:
+    """Add each signalled coin's first price from ``seconds`` to twice that later, and its return.
+
+    A signal takes the next quote within the period in which it falls due, or else the first of the
+    following period. So one task sees no more of a coin than one period, and no pairs are formed.
+    """
+    quotes = coin_appearances(priced).select(
+        "id", F.col("fetched_at").alias("time"), F.struct("fetched_at", "price_usd").alias("later")
+    )
+    due = signals.withColumn("time", plus_seconds("fetched_at", seconds))
+    period = period_index("time", seconds)
+    openings = quotes.groupBy("id", (period - 1).alias("period")).agg(
+        F.min("time").alias("time"), F.min("later").alias("later")
+    )
+    backwards = Window.partitionBy("id", "period").orderBy(F.desc("time"), F.isnull("later"))
+    later = F.last("later", True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    outcome = F.when(F.col("later.fetched_at") <= plus_seconds("time", seconds), F.col("later"))
+    price = F.col("price_usd")
+    return (
+        due.unionByName(quotes, allowMissingColumns=True)
+        .withColumn("period", period)
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumn("later", later)
+        .where(F.col("fetched_at").isNotNull())
+        .select(
+            *signals.columns,
+            outcome["fetched_at"].alias("later_at"),
+            outcome["price_usd"].alias("later_price"),
+            (100 * (outcome["price_usd"] - price) / price).alias("return_pct"),
+        )
+    )

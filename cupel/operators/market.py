@@ -5,12 +5,13 @@ columns that identify a snapshot. Within one, ``quote_id`` is the feed's order a
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.display import billions, price_text, signed_percent
-from cupel.functions.labels import cap_tier, direction_label, market_sentiment, tier_order
+from cupel.functions.labels import TIERS, cap_tier, direction_label, market_sentiment, tier_order
 from cupel.functions.numbers import (
     BILLION,
     finite_or_null,
@@ -40,6 +41,29 @@ MARKET_COLUMNS = (
 _EPSILON = 1e-9
 
 
+@dataclass(frozen=True)
+class Shortlist:
+    """The ``n`` coins with the least ``rank`` among the ``eligible``, and what is shown of them."""
+
+    n: int
+    rank: Column
+    shown: Sequence[Column | str]
+    eligible: Column | bool = True
+
+    def rows(self, coins: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Each snapshot's list as rows with a ``position``, for snapshots of any size."""
+        candidates = coins.where(F.lit(self.eligible))
+        best = top_per_group(candidates, by, [self.rank, "quote_id"], self.n)
+        return best.select(*by, "position", *self.shown)
+
+    def nested(self, name: str) -> Column:
+        """Aggregate: the same list as an array, for snapshots whose size is bounded."""
+        entry = F.struct(F.lit(0).alias("position"), *self.shown).alias("entry")
+        ranked = F.when(F.lit(self.eligible), F.struct(self.rank.alias("rank"), "quote_id", entry))
+        best = F.slice(F.sort_array(F.collect_list(ranked)), 1, self.n)["entry"]
+        return F.transform(best, lambda it, at: it.withField("position", at + 1)).alias(name)
+
+
 def normalize_market(quotes: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Bronze: every feed row, labelled, with missing numbers as 0 and its symbol in capitals."""
     numbers = {name: finite_or_zero(F.col(field)) for field, name in FEED_NUMBERS.items()}
@@ -53,30 +77,38 @@ def normalize_market(quotes: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFra
 
 
 def top_market_cap(
-    bronze: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = UNIVERSE_SIZE
+    bronze: DataFrame, by: Sequence[str] = SNAPSHOT, n: int | None = UNIVERSE_SIZE
 ) -> DataFrame:
-    """Each snapshot's universe: its ``n`` largest coins, chosen before any cleaning."""
+    """Each snapshot's universe: its ``n`` largest coins, or all for None, before any cleaning."""
     return top_per_group(bronze, by, [F.desc("market_cap"), "quote_id"], n)
 
 
+def first_coins(n: int = 5) -> Shortlist:
+    """The first coins in feed order."""
+    shown = "symbol", "name", "price_usd", "price_change_24h", "category"
+    return Shortlist(n, F.col("quote_id"), shown)
+
+
 def market_sample(bronze: DataFrame, by: Sequence[str] = SNAPSHOT, n: int = 5) -> DataFrame:
     """The first coins of each snapshot, in feed order."""
-    first = top_per_group(bronze, by, ["quote_id"], n)
-    return first.select(
-        *by, "position", "symbol", "name", "price_usd", "price_change_24h", "category"
-    )
+    return first_coins(n).rows(bronze, by)
 
 
-def bronze_profile(bronze: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """Rows, direction labels and size of each snapshot: its text, and 8 bytes per other value."""
+def bronze_measures() -> list[Column]:
+    """Aggregates: rows, direction labels and size, which is text and 8 bytes per other value."""
     fixed_bytes = 8 * (len(MARKET_COLUMNS) - len(_TEXT_COLUMNS))
     row_bytes = F.octet_length(F.concat_ws("", *_TEXT_COLUMNS)) + fixed_bytes
-    return bronze.groupBy(*by).agg(
+    return [
         F.count("*").alias("row_count"),
         F.count_if(F.col("event_type") == "bullish").alias("bullish"),
         F.count_if(F.col("event_type") == "bearish").alias("bearish"),
         round_scaled(F.sum(row_bytes), 1, unit=1024).alias("size_kb"),
-    )
+    ]
+
+
+def bronze_profile(bronze: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """Rows, direction labels and size of each snapshot."""
+    return bronze.groupBy(*by).agg(*bronze_measures())
 
 
 def is_priced() -> Column:
@@ -93,20 +125,22 @@ def score_market(
     by: Sequence[str] = SNAPSHOT,
     move_sigmas: float = 2.0,
     volume_sigmas: float = 3.0,
+    bounded: bool = False,
 ) -> DataFrame:
     """Silver: the priced rows, each scored against the others of its snapshot.
 
     ``is_anomaly`` marks an unusual 24-hour change in either direction, and ``volume_spike`` an
-    unusually high volume. A snapshot's only coin has no ``z_score`` and neither flag.
+    unusually high volume. A snapshot's only coin has no ``z_score`` and neither flag. Snapshots of
+    a ``bounded`` size, such as single responses, take one window. Others are cut into slices.
     """
     change, volume = F.col("price_change_24h"), F.col("volume_24h")
-    measured = with_group_measures(
-        bronze.where(is_priced()),
-        by,
-        "quote_id",
-        mean_and_deviation(change).alias("_changes"),
-        mean_and_deviation(volume).alias("_volumes"),
-    )
+    priced, values = bronze.where(is_priced()), {"_changes": change, "_volumes": volume}
+    window = Window.partitionBy(*by) if bounded else None
+    statistics = [mean_and_deviation(value, window).alias(name) for name, value in values.items()]
+    if bounded:
+        measured = priced.select("*", *statistics)
+    else:
+        measured = with_group_measures(priced, by, "quote_id", *statistics)
     move, surge = _z_score(change, F.col("_changes")), _z_score(volume, F.col("_volumes"))
     return measured.withColumns(
         {
@@ -117,10 +151,10 @@ def score_market(
     ).drop("_changes", "_volumes")
 
 
-def silver_summary(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """Coins, risers, flags, average change and sentiment of each snapshot in silver."""
+def silver_measures() -> list[Column]:
+    """Aggregates: coins, risers, flags, average change and sentiment."""
     change, anomalies = F.col("price_change_24h"), F.count_if("is_anomaly")
-    return silver.groupBy(*by).agg(
+    return [
         F.count("*").alias("rows_out"),
         F.count_if(change > 0).alias("risers"),
         anomalies.alias("price_anomalies"),
@@ -128,24 +162,27 @@ def silver_summary(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame
         round_scaled(100 * anomalies / F.count("*"), 2).alias("anomaly_rate_pct"),
         round_scaled(F.avg(change), 2).alias("avg_change_24h"),
         market_sentiment(F.avg(change)).alias("market_sentiment"),
-    )
+    ]
+
+
+def silver_summary(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """The ``silver_measures`` of each snapshot."""
+    return silver.groupBy(*by).agg(*silver_measures())
+
+
+def quality_figures() -> list[Column | str]:
+    """What cleaning dropped and scoring flagged, from ``rows_in`` and the ``silver_measures``."""
+    dropped = (F.col("rows_in") - F.col("rows_out")).alias("dropped")
+    flags = "price_anomalies", "volume_spikes", "anomaly_rate_pct"
+    return ["rows_in", "rows_out", dropped, *flags, "avg_change_24h", "market_sentiment"]
 
 
 def market_quality(bronze: DataFrame, silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """What cleaning dropped and scoring flagged in each snapshot, also if no coin is left."""
     received = bronze.groupBy(*by).agg(F.count("*").alias("rows_in"))
     both = received.join(silver_summary(silver, by), list(by), "left")
-    return both.fillna(0, ["rows_out", "price_anomalies", "volume_spikes"]).select(
-        *by,
-        "rows_in",
-        "rows_out",
-        (F.col("rows_in") - F.col("rows_out")).alias("dropped"),
-        "price_anomalies",
-        "volume_spikes",
-        "anomaly_rate_pct",
-        "avg_change_24h",
-        "market_sentiment",
-    )
+    counted = both.fillna(0, ["rows_out", "price_anomalies", "volume_spikes"])
+    return counted.select(*by, *quality_figures())
 
 
 def total_in_billions(value: Column | str) -> Column:
@@ -153,28 +190,50 @@ def total_in_billions(value: Column | str) -> Column:
     return round_scaled(sum_or_zero(value), 2, unit=BILLION)
 
 
+def _tier_measures(inside: Column) -> list[Column]:
+    return [
+        total_in_billions(F.when(inside, F.col("market_cap"))).alias("total_market_cap_b"),
+        total_in_billions(F.when(inside, F.col("volume_24h"))).alias("total_volume_b"),
+        F.count_if(inside).alias("coin_count"),
+        round_scaled(F.avg(F.when(inside, F.col("price_change_24h"))), 2).alias("avg_change_24h"),
+        F.count_if(inside & F.col("is_anomaly")).alias("anomaly_count"),
+    ]
+
+
 def tier_breakdown(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
     """Size, volume, coins, unweighted average change and anomalies of each tier that has coins."""
-    return silver.groupBy(*by, "category").agg(
-        tier_order(F.col("category")).alias("tier_order"),
-        total_in_billions("market_cap").alias("total_market_cap_b"),
-        total_in_billions("volume_24h").alias("total_volume_b"),
-        F.count("*").alias("coin_count"),
-        round_scaled(F.avg("price_change_24h"), 2).alias("avg_change_24h"),
-        F.count_if("is_anomaly").alias("anomaly_count"),
-    )
+    order = tier_order(F.col("category")).alias("tier_order")
+    return silver.groupBy(*by, "category").agg(order, *_tier_measures(F.lit(True)))
 
 
-def market_totals(bronze: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
-    """Totals over the priced coins of each snapshot. A coin that did not move counts as bearish."""
+def nested_tiers() -> Column:
+    """Aggregate: a snapshot's ``tier_breakdown`` as an array, largest tier first."""
+    tiers = [
+        F.struct(
+            F.lit(order).alias("tier_order"),
+            F.lit(tier).alias("category"),
+            *_tier_measures(F.col("category") == tier),
+        )
+        for order, tier in enumerate(TIERS, start=1)
+    ]
+    return F.filter(F.array(*tiers), lambda tier: tier["coin_count"] > 0)
+
+
+def total_measures() -> list[Column]:
+    """Aggregates: totals over the priced coins. A coin that did not move counts as bearish."""
     priced, rose = is_priced(), F.col("price_change_24h") > 0
-    return bronze.groupBy(*by).agg(
+    return [
         total_in_billions(F.when(priced, F.col("market_cap"))).alias("total_market_cap_b"),
         total_in_billions(F.when(priced, F.col("volume_24h"))).alias("total_volume_b"),
         F.count_if(priced & rose).alias("bullish_coins"),
         F.count_if(priced & ~rose).alias("bearish_coins"),
         F.count_if(priced).alias("total_coins"),
-    )
+    ]
+
+
+def market_totals(bronze: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFrame:
+    """The ``total_measures`` of each snapshot."""
+    return bronze.groupBy(*by).agg(*total_measures())
 
 
 def display_texts(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ nothing is made up in its place.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.functions.json_text import KEEP_NULLS
 from cupel.functions.labels import market_mood
@@ -15,9 +16,15 @@ from cupel.functions.numbers import round_scaled
 from cupel.operators import analyst, market
 from cupel.operators.cleaning import audit_stamp
 from cupel.sources.market_feed import ACCEPTED, RESPONSE_KEY, response_quotes, validate_responses
-from cupel.sources.tables import Table, refuse_own_input
+from cupel.sources.tables import AS_SNAPSHOT, Table, refuse_own_input
+from cupel.workspace import staged
 
 _OUTPUTS = ("parsed", "rejected", "bronze", "silver", "gold")
+_LATEST = (
+    "response_id long, fetched_at timestamp, rows_out long, top_gainer string, top_loser string, "
+    "document string"
+)
+_RUN = f"run_no int, responses_handled long, results_added long, results_stored long, {_LATEST}"
 _DOCUMENT_JSON = {
     **KEEP_NULLS,
     "timeZone": "UTC",
@@ -55,8 +62,8 @@ def write_layers(
     quotes = response_quotes(accepted, universe).withColumnRenamed("position", "quote_id")
     coins = audit_stamp(market.normalize_market(quotes, RESPONSE_KEY), "_ingested_at")
     bronze = Table(spark, f"{root}/bronze").replace(coins)
-    silver = Table(spark, f"{root}/silver").replace(market.score_market(bronze, RESPONSE_KEY))
-    return MarketLayers(bronze, silver)
+    scored = market.score_market(bronze, RESPONSE_KEY, bounded=True)
+    return MarketLayers(bronze, Table(spark, f"{root}/silver").replace(scored))
 
 
 def headlines(layers: MarketLayers) -> DataFrame:
@@ -79,35 +86,33 @@ def headlines(layers: MarketLayers) -> DataFrame:
 
 def documents(layers: MarketLayers, source: str) -> DataFrame:
     """For the same responses, a JSON ``document`` with every layer and the analyst's reading."""
-    bronze, silver, by = layers.bronze, layers.silver, RESPONSE_KEY
-    profile = market.bronze_profile(bronze, by).withColumn(
-        "columns", F.lit([*market.MARKET_COLUMNS, "_ingested_at"])
+    columns = F.lit([*market.MARKET_COLUMNS, "_ingested_at"]).alias("columns")
+    profile = F.struct(*market.bronze_measures(), columns, market.first_coins().nested("sample"))
+    received = layers.bronze.groupBy(*RESPONSE_KEY).agg(
+        F.max("_ingested_at").alias("run_at"), F.count("*").alias("rows_in"), profile.alias("bronze")
     )
-    tiers = market.tier_breakdown(silver, by)
-    sections = {
-        "bronze": analyst.with_lists(profile, by, sample=market.market_sample(bronze, by)),
-        "silver": market.market_quality(bronze, silver, by),
-        "gold": analyst.with_lists(
-            market.market_totals(silver, by),
-            by,
-            by_tier=tiers.select("tier_order", *tiers.drop("tier_order").columns),
-            top_gainers=analyst.top_gainers(silver, by),
-            top_losers=analyst.top_losers(silver, by),
-        ),
-        "analyst": analyst.analyst_summary(silver, by),
-    }
-    nested = bronze.groupBy(*by).agg(F.max("_ingested_at").alias("run_at"))
-    for name, rows in sections.items():
-        section = F.struct(*rows.drop(*by).columns).alias(name)
-        nested = nested.join(rows.select(*by, section), list(by))
+    gold = F.struct(
+        *market.total_measures(),
+        market.nested_tiers().alias("by_tier"),
+        analyst.gainers().nested("top_gainers"),
+        analyst.losers().nested("top_losers"),
+    )
+    advice = analyst.advice()
+    scored = layers.silver.groupBy(*RESPONSE_KEY).agg(
+        *market.silver_measures(),
+        gold.alias("gold"),
+        *(shortlist.nested(name) for name, shortlist in advice.items()),
+    )
+    quality = F.struct(*market.quality_figures()).alias("silver")
     document = F.struct(
-        *by,
+        *RESPONSE_KEY,
         "run_at",
         F.lit(source).alias("source"),
-        F.struct("bronze", "silver", "gold").alias("pipeline"),
-        "analyst",
+        F.struct("bronze", quality, "gold").alias("pipeline"),
+        F.struct("mood", "mood_detail", "vol_warning", *advice).alias("analyst"),
     )
-    return nested.select(*by, F.to_json(document, _DOCUMENT_JSON).alias("document"))
+    both = received.join(scored, list(RESPONSE_KEY)).withColumns(analyst.verdicts())
+    return both.select(*RESPONSE_KEY, F.to_json(document, _DOCUMENT_JSON).alias("document"))
 
 
 def write_headlines(layers: MarketLayers, root: str) -> DataFrame:
@@ -128,3 +133,55 @@ def run_market(responses: DataFrame, root: str, source: str = "market feed") ->
     layers = write_layers(responses, root)
     write_documents(layers, root, source)
     return write_headlines(layers, root)
+
+
+def _by_run(spark: SparkSession, root: str, name: str) -> Table:
+    return Table(spark, f"{root}/{name}", ("run_no",))
+
+
+def _add_results(responses: DataFrame, root: str, source: str, run_no: Column) -> int:
+    """Store the results and rejections of new responses, advance the status, and count results."""
+    spark, layers = responses.sparkSession, write_layers(responses, f"{root}/last_run")
+    rejected = spark.read.parquet(f"{root}/last_run/rejected")
+    _by_run(spark, root, "rejected").replace_partitions(rejected.select("*", run_no))
+
+    rows = headlines(layers).join(documents(layers, source), list(RESPONSE_KEY)).select("*", run_no)
+    results, status = _by_run(spark, root, "results"), Table(spark, f"{root}/status", AS_SNAPSHOT)
+    results.replace_partitions(rows)
+    added = results.read(rows.schema).where(F.col("run_no") == run_no)
+    contenders = added.unionByName(status.read(rows.schema))
+    status.replace_snapshot(contenders.orderBy(*map(F.desc, reversed(RESPONSE_KEY))).limit(1))
+    return added.count()
+
+
+def run_new_responses(responses: DataFrame, root: str, source: str = "market feed") -> DataFrame:
+    """Run the job on the responses that no earlier run handled, and return the log of all runs.
+
+    Each run adds a partition to ``handled`` (the bookmark), ``rejected`` and ``results`` (headlines
+    and documents). ``status`` holds the newest result of all. A run counts once it is in ``runs``,
+    so one that was interrupted is done again under the same number and replaces its own partitions.
+    """
+    spark, log_schema, latest = responses.sparkSession, *map(StructType.fromDDL, (_RUN, _LATEST))
+    log, handled = Table(spark, f"{root}/runs"), _by_run(spark, root, "handled")
+    last_run, stored = log.read(log_schema).agg(F.max("run_no"), F.max("results_stored")).first()
+    run_no, n_added = F.lit((last_run or 0) + 1).alias("run_no"), 0
+    landed = responses.select("response_id", run_no)
+    seen = handled.read(landed.schema).where(F.col("run_no") < run_no)
+
+    # Only ids are compared. Once stored they can be broadcast if few, and no body is shuffled.
+    with staged(landed.join(seen, "response_id", "anti")) as unseen:
+        if n_handled := unseen.count():
+            fresh = responses.join(unseen, "response_id", "semi")
+            n_added = _add_results(fresh, root, source, run_no)
+            handled.replace_partitions(unseen)
+
+    entry = Table(spark, f"{root}/status", AS_SNAPSHOT).read(latest)
+    entry = entry.agg(
+        run_no,
+        F.lit(n_handled).alias("responses_handled"),
+        F.lit(n_added).alias("results_added"),
+        F.lit((stored or 0) + n_added).alias("results_stored"),
+        *(F.first(name).alias(name) for name in latest.names),
+    )
+    log.append(entry.to(log_schema))
+    return log.read(log_schema)

@@ -1,12 +1,21 @@
 """The coin market: raw feed responses, and snapshots of decoded quotes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.json_text import KEEP_NULLS
+from cupel.functions.times import instant
 from cupel.operators import analyst, coin_history, market
 from cupel.operators.cleaning import audit_stamp
-from cupel.plans.market_run import screen_responses, write_documents, write_headlines, write_layers
+from cupel.plans.market_run import (
+    run_new_responses,
+    screen_responses,
+    write_documents,
+    write_headlines,
+    write_layers,
+)
 from cupel.queries import inputs
 from cupel.schemas import FEED_NUMBERS
 from cupel.sources.market_feed import RESPONSE_KEY, response_quotes, validate_responses
@@ -41,6 +50,16 @@ def market_run_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_documents(write_layers(_responses(spark, data_dir), root), root)
 
 
+def incremental_market_run(
+    spark: SparkSession, data_dir: str, cutoff: datetime = inputs.NEW_YEAR
+) -> DataFrame:
+    """Run the market job on the early fetches, on all, and on nothing new, each with its status."""
+    responses, root = _responses(spark, data_dir), fresh_folder(spark, "market")
+    for landed in (responses.where(F.col("fetched_at") < instant(cutoff)), responses, responses):
+        runs = run_new_responses(landed, root)
+    return runs
+
+
 def market_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per coin of each response whose body is an array of objects."""
     quotes = response_quotes(validate_responses(_responses(spark, data_dir)))
@@ -142,3 +161,15 @@ def coin_flag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every move of a coin from one market-cap tier to another."""
     return coin_history.tier_changes(_bronze(spark, data_dir))
+
+
+def coin_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's daily open, high, low and close prices, and its daily return."""
+    return coin_history.daily_prices(_bronze(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each picked, alerted or cautioned coin's price did over the following day."""
+    scores = "price_usd", "price_change_24h", "category", "is_anomaly", "volume_spike"
+    silver = materialize(_silver(spark, data_dir).select("fetched_at", "quote_id", "id", *scores))
+    return coin_history.with_outcomes(analyst.signals(silver), silver)

@@ -1,5 +1,6 @@
 """The market queries' results, stated in DuckDB SQL. Run times, sizes and prose are left out."""
 
+from cupel.queries.common_sql import NEW_YEAR, utc_date
 from cupel.schemas import FEED_NUMBERS
 
 
@@ -251,3 +252,52 @@ SELECT id, fetched_at, lag(fetched_at) OVER coin AS previous_at,
     lag(category) OVER coin AS from_tier, category AS to_tier, market_cap
 FROM appearances WINDOW coin AS (PARTITION BY id ORDER BY fetched_at) QUALIFY from_tier <> to_tier
 """
+
+INCREMENTAL_MARKET_RUN = f"""
+WITH results AS (SELECT *, if(fetched_at < {NEW_YEAR}, 1, 2) AS first_run FROM ({MARKET_RUN}))
+SELECT run_no,
+    (SELECT count(*) FROM market_responses WHERE if(fetched_at < {NEW_YEAR}, 1, 2) = run_no)
+        AS responses_handled,
+    count(CASE WHEN first_run = run_no THEN 1 END) OVER (PARTITION BY run_no) AS results_added,
+    count(response_id) OVER (PARTITION BY run_no) AS results_stored,
+    response_id, fetched_at, rows_out, top_gainer, top_loser
+FROM (VALUES (1), (2), (3)) runs(run_no) LEFT JOIN results ON first_run <= run_no
+QUALIFY row_number() OVER (PARTITION BY run_no ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+COIN_DAILY_PRICES = f"""
+WITH {SNAPSHOTS},
+days AS (
+    SELECT id, {utc_date("fetched_at")} AS price_date, count(*) AS quotes,
+        first(price_usd ORDER BY fetched_at) AS open_price, max(price_usd) AS high_price,
+        min(price_usd) AS low_price, last(price_usd ORDER BY fetched_at) AS close_price,
+        last(market_cap ORDER BY fetched_at) AS market_cap,
+        last(volume_24h ORDER BY fetched_at) AS volume_24h
+    FROM bronze
+    WHERE quote_id IN (SELECT min(quote_id) FROM bronze WHERE priced GROUP BY id, fetched_at)
+    GROUP BY id, price_date
+)
+SELECT d.*, 100 * (d.close_price - p.close_price) / p.close_price AS return_pct
+FROM days d LEFT JOIN days p ON p.id = d.id AND p.price_date = d.price_date - 1
+"""
+
+SIGNAL_BACKTEST = f"""
+WITH {SNAPSHOTS},
+signals AS (
+    SELECT fetched_at, 'pick' AS signal, {_ranked("DESC")}, price_usd
+    FROM silver WHERE market_cap >= 1e9 AND price_change_24h > 0
+    UNION ALL
+    SELECT fetched_at, 'alert', {_ranked("DESC")}, price_usd
+    FROM silver WHERE is_anomaly OR volume_spike
+    UNION ALL
+    SELECT fetched_at, 'caution', {_ranked("ASC")}, price_usd FROM silver
+)
+SELECT s.fetched_at, signal, position, s.id, s.price_usd, q.fetched_at AS later_at,
+    q.price_usd AS later_price, 100 * (q.price_usd - s.price_usd) / s.price_usd AS return_pct
+FROM signals s LEFT JOIN silver q
+    ON q.id = s.id AND epoch_us(q.fetched_at) - epoch_us(s.fetched_at) BETWEEN 864e8 AND 1728e8
+WHERE position <= 3
+QUALIFY row_number() OVER (
+    PARTITION BY s.fetched_at, signal, position ORDER BY q.fetched_at, q.quote_id
+) = 1
+"""

@@ -1,14 +1,17 @@
 """Market scoring, the analyst's lists and the market job. Coins and bad bodies are made up."""
 
 import json
+from datetime import timedelta
+from unittest import mock
 
 import pytest
 
 from cupel.operators import analyst, coin_history, market
-from cupel.plans.market_run import run_market
+from cupel.plans.market_run import run_market, run_new_responses
 from cupel.queries import market as queries
 from cupel.queries import market_sql
 from cupel.sources.market_feed import read_response_files, response_quotes, validate_responses
+from cupel.sources.tables import Table
 from tests.awkward_tables import write_tables
 from tests.builders import NOON, RESPONSES, at, changes, column, quotes, records, rows_of
 from tests.comparison import run_sql
@@ -159,3 +162,50 @@ def test_each_document_agrees_with_its_response_and_its_headlines(spark, sample_
         moves = sorted(c["price_change_percentage_24h"] or 0 for c in priced)
         assert [c["price_change_24h"] for c in gold["top_gainers"]] == moves[::-1][:5]
         assert [c["price_change_24h"] for c in document["analyst"]["caution"]] == moves[:3]
+
+
+def test_tiers_totals_quality_and_picks_of_a_small_snapshot(spark):
+    coins = [(1e10, 1.0), (1e9, 4.0), (2e9, 0.0), (5e8, 9.0), (3e9, -4.0)]
+    rows = [{"market_cap": cap, "price_change_percentage_24h": change} for cap, change in coins]
+    bronze = market.normalize_market(quotes(spark, *rows, {"current_price": 0.0}))
+    silver = market.score_market(bronze)
+    assert rows_of(market.tier_breakdown(silver).drop("fetched_at", "total_volume_b")) == [
+        ("Large Cap", 1, 10, 1, 1, 0),
+        ("Mid Cap", 2, 6, 3, 0, 0),
+        ("Small Cap", 3, 0.5, 1, 9, 0),
+    ]
+    assert rows_of(market.market_totals(bronze)) == [(NOON, 16.5, 0, 3, 2, 5)]
+    assert rows_of(market.market_quality(bronze, silver)) == [(NOON, 6, 5, 1, 0, 0, 0, 2, "Bullish")]
+    assert rows_of(analyst.invest_picks(silver), "position", "id") == [(1, "coin2"), (2, "coin1")]
+    assert market.top_market_cap(bronze, n=None).count() == 6
+
+
+def test_a_daily_return_needs_a_close_on_the_very_day_before(spark):
+    prices = [(0, 4.0), (1, 9.0), (2, 5.0), (2, 99.0), (24, 6.0), (72, 7.0)]
+    rows = [{"id": "a", "fetched_at": NOON + timedelta(hours=h), "current_price": p} for h, p in prices]
+    days = coin_history.daily_prices(market.normalize_market(quotes(spark, *rows)))
+    figures = "quotes", "open_price", "high_price", "low_price", "close_price", "return_pct"
+    assert rows_of(days, *figures) == [(1, 6, 6, 6, 6, 20), (1, 7, 7, 7, 7, None), (3, 4, 9, 4, 5, None)]
+
+
+def test_an_outcome_is_the_first_quote_from_one_to_two_days_later(spark):
+    hours = [0, 23, 24, 25, 72, 121]
+    rows = [{"id": "a", "fetched_at": NOON + timedelta(hours=h), "current_price": h + 1.0} for h in hours]
+    priced = market.normalize_market(quotes(spark, *rows))
+    outcomes = coin_history.with_outcomes(priced.select("fetched_at", "id", "price_usd"), priced)
+    later = dict(rows_of(outcomes, "price_usd", "later_price"))
+    assert later == {1: 25, 24: None, 25: 73, 26: 73, 73: None, 122: None}
+
+
+def test_a_late_response_joins_the_history_once_but_never_becomes_the_status(spark, tmp_path):
+    root, body = str(tmp_path), json.dumps([coin("a")])
+    rows = [(1, NOON, 200, body), (2, NOON, 500, None), (3, at("2025-12-01"), 200, body)]
+    run_new_responses(spark.createDataFrame(rows[:2], RESPONSES), root)
+    with mock.patch.object(Table, "append", side_effect=OSError), pytest.raises(OSError):
+        run_new_responses(spark.createDataFrame(rows, RESPONSES), root)
+    runs = run_new_responses(spark.createDataFrame(rows, RESPONSES), root)
+    assert [row[:5] for row in rows_of(runs)] == [(1, 2, 1, 1, 1), (2, 1, 1, 2, 1)]
+    assert rows_of(spark.read.parquet(f"{root}/results"), "response_id", "run_no") == [(1, 1), (3, 2)]
+    assert rows_of(spark.read.parquet(f"{root}/rejected"), "verdict") == [("http_error",)]
+    [status] = column(spark.read.parquet(f"{root}/status"), "document")
+    assert json.loads(status)["response_id"] == 1

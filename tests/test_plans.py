@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cupel.operators import groups
 from cupel.operators.messages import failing_messages
+from cupel.plans import market_run, medallion
 from cupel.queries import inputs, market, monitoring, quality, transactions
 from cupel.sources.tables import BY_DATE, Table
-from tests.builders import NOON, column, silver
+from tests.builders import NOON, column, events, silver
 
 
 def plan_of(result) -> str:
@@ -80,3 +81,15 @@ def test_an_update_scans_only_its_own_partitions(cluster_like, tmp_path):
     table.replace(rows)
     plan = plan_of(table.read_partitions_of(rows))
     assert re.search(rf"PartitionFilters: \[[^\]]*{NOON.date()}", plan)
+
+
+def test_the_market_documents_take_one_aggregation_per_layer(cluster_like, sample_dir, tmp_path):
+    responses = inputs.read(cluster_like, sample_dir, "market_responses")
+    plan = plan_of(market_run.documents(market_run.write_layers(responses, str(tmp_path)), "feed"))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_one_date_of_silver_is_read_without_the_others(cluster_like, tmp_path):
+    bronze = medallion.write_bronze(events(cluster_like, {}), str(tmp_path))
+    one_day = medallion.write_silver(bronze, str(tmp_path)).where(F.col("event_date") == NOON.date())
+    assert re.search(rf"PartitionFilters: \[[^\]]*{NOON.date()}", plan_of(one_day))

@@ -33,6 +33,7 @@ OPEN_COLUMNS = {
     "market_bronze_profile": ["size_kb"],
     "market_mood": ["mood_detail", "vol_warning"],
     "publish_events": ["message"],
+    "incremental_market_run": ["document"],
 }
 
 
