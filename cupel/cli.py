@@ -11,23 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.display import dollars
+from cupel.operators.anomalies import threshold_anomaly
+from cupel.operators.cleaning import clean_transactions
 from cupel.operators.health import health_metrics
-from cupel.plans import compaction, csv_etl, gold, market_run, medallion, publishing, serving_load
+from cupel.plans import (
+    compaction,
+    csv_etl,
+    gold,
+    market_run,
+    medallion,
+    publishing,
+    serving_load,
+    upserts,
+)
+from cupel.plans.metrics_file import write_metrics_file
 from cupel.queries import estimates, market, monitoring, quality, serving, streams, transactions
 from cupel.session import build_session
 from cupel.sources.broker import DEFAULT_TOPIC, open_broker
+from cupel.sources.change_log import ChangeLog
 from cupel.sources.events import read_events
 from cupel.sources.market_feed import read_response_files
-from cupel.sources.serving import DEFAULT_SCHEMA, CatalogTarget, JdbcTarget
+from cupel.sources.serving import DEFAULT_SCHEMA, CatalogTarget, JdbcTarget, ServingTarget
 from cupel.sources.tables import BY_DATE, Table
 from cupel.streaming import gold as streaming_gold
 from cupel.streaming import metrics
 from cupel.streaming.ingest import start_ingest, start_quarantine, start_sigma_alerts
 from cupel.streaming.market import start_market_status
 from cupel.streaming.progress import await_and_record
+from cupel.streaming.replay import GuardedIngest
 from cupel.streaming.silver import follow_silver, start_silver
 from cupel.streaming.sinks import StreamJob, StreamOutput
 
+logger = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _BROKER = "kafka://host:port, or a folder of messages"
@@ -68,10 +84,16 @@ def _stream_output(args: argparse.Namespace) -> StreamOutput:
 
 
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    broker = open_broker(args.source)
+    broker = open_broker(args.source, dict(args.option))
     return broker.subscribe(spark, args.topic, args.starting_offsets, args.checkpoint)
 
 
+def _target(spark: SparkSession, args: argparse.Namespace) -> ServingTarget:
+    if args.jdbc_url:
+        return JdbcTarget(spark, args.jdbc_url, args.schema, dict(args.option))
+    return CatalogTarget(spark, args.schema, args.location)
+
+
 def _await(spark: SparkSession, job: StreamJob, args: argparse.Namespace) -> None:
     if args.logs:
         await_and_record(spark, job.query, args.job_name, args.logs)
@@ -83,7 +105,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a topic of JSON transactions into the event table, and publish it."""
     job = start_ingest(
         spark,
-        open_broker(args.source),
+        open_broker(args.source, dict(args.option)),
         _stream_output(args),
         topic=args.topic,
         gold=args.gold,
@@ -98,6 +120,15 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     _await(spark, start_quarantine(_messages(spark, args), _stream_output(args)), args)
 
 
+def _guarded_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream a topic's sound messages into the event table, and the others into a quarantine."""
+    broker = open_broker(args.source, dict(args.option))
+    job = GuardedIngest(broker, _stream_output(args), args.quarantine, args.topic)
+    if args.replay:
+        logger.info("Published %d repaired messages", job.replay(spark))
+    _await(spark, job.start(spark, args.starting_offsets), args)
+
+
 def _sigma_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream alerts for a topic's amounts that lie far from those of a clean history."""
     history = spark.read.parquet(args.history)
@@ -107,10 +138,12 @@ def _sigma_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a silver, gold or metrics table current from a table that is being appended to."""
     if args.job in _SILVER_FOLLOWERS:
-        source = follow_silver(spark, args.source)
+        source = follow_silver(spark, args.source, args.format, **dict(args.option))
     else:
-        source = Table(spark, args.source).read_stream()
-    job = _FOLLOWERS[args.job](source, _stream_output(args))
+        table = Table(spark, args.source, format=args.format)
+        source = table.read_stream(bounded=args.job != "silver", **dict(args.option))
+    view = {"view": args.view} if args.view else {}
+    job = _FOLLOWERS[args.job](source, _stream_output(args), **view)
     _await(spark, job, args)
     return job.finish()
 
@@ -138,40 +171,70 @@ def _market(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         responses = read_response_files(spark, args.responses)
     else:
         responses = spark.read.parquet(args.responses)
+    if args.incremental:
+        runs = market_run.run_new_responses(responses, args.root)
+        return runs.drop("document").orderBy(F.desc("run_no"))
     return market_run.run_market(responses, args.root).orderBy(F.desc("fetched_at"))
 
 
 def _load_serving(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the serving tables from gold, and show the dashboard view."""
-    if args.jdbc_url:
-        target = JdbcTarget(spark, args.jdbc_url, args.schema)
-    else:
-        target = CatalogTarget(spark, args.schema)
-    serving_load.load_gold(args.gold, target, args.set_aside)
+    target = _target(spark, args)
+    serving_load.load_daily(args.gold, target, args.set_aside)
+    serving_load.load_users(args.gold, target, args.set_aside, args.as_of)
+    return serving_load.dashboard(target)
+
+
+def _upsert(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a load of new transactions to both serving tables, and show the dashboard view."""
+    clean, target = clean_transactions(read_events(spark, args.events)), _target(spark, args)
+    load = upserts.Load(threshold_anomaly(clean), args.load_no, args.as_of)
+    upserts.upsert_daily_events(load, args.root, target)
+    upserts.upsert_user_profiles(load, args.root, target)
+    return serving_load.dashboard(target)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a load with corrections into the event and serving tables, and show the view."""
+    load = upserts.Load(spark.read.parquet(args.events), args.load_no, args.as_of)
+    target = _target(spark, args)
+    upserts.merge_to_serving(load, args.root, target)
     return serving_load.dashboard(target)
 
 
 def _publish_gold(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Copy the gold tables to gold/ at a second location, and list the files there."""
+    """Copy the gold tables to gold/ at a second location, and list them all in gold_files/."""
     gold.publish_gold(spark, args.gold, args.destination)
-    return gold.gold_files(spark, f"{args.destination}/gold").orderBy("path")
+    return spark.read.parquet(f"{args.destination}/gold_files").orderBy("path")
 
 
 def _publish_events(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send a table of transactions to a topic as JSON messages."""
-    publishing.publish_events(spark.read.parquet(args.events), open_broker(args.broker), args.topic)
+    broker = open_broker(args.broker, dict(args.option))
+    publishing.publish_events(spark.read.parquet(args.events), broker, args.topic)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rewrite the small files of a table that is partitioned by event_date."""
-    return compaction.compact_table(Table(spark, args.table, BY_DATE)).orderBy(*BY_DATE)
+    table = Table(spark, args.table, BY_DATE, args.format)
+    return compaction.compact_table(table).orderBy(*BY_DATE)
+
+
+def _compact_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the superseded versions from a table of users that is kept as a change log."""
+    keys = ("user_id", "period")
+    stored = ChangeLog(spark, args.table, keys).table.read().columns
+    ChangeLog(spark, args.table, tuple(key for key in keys if key in stored)).fold()
 
 
 def _health(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the health metrics as a table of labelled series."""
-    events = spark.read.parquet(args.events).withColumnRenamed("broker_ts", "arrived_at")
+    """Write the health metrics as a table of labelled series, and as a file for Prometheus."""
+    events = spark.read.load(args.events, args.format).withColumnRenamed("broker_ts", "arrived_at")
     logs = map(spark.read.parquet, (args.batch_log, args.offset_log))
-    return Table(spark, args.table).replace(health_metrics(events, *logs))
+    series = Table(spark, args.table).replace(health_metrics(events, *logs))
+    if args.textfile_dir:
+        write_metrics_file(series, args.textfile_dir)
+    return series
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -194,22 +257,47 @@ def _add_command(commands, name: str, run: Command, **locations: str) -> argpars
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+def _add_connector_options(*parsers: argparse.ArgumentParser) -> None:
+    meaning = "for the connector, such as a limit per batch; put credentials in an @file"
+    for parser in parsers:
+        parser.add_argument(
+            "--option", type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning
+        )
+
+
+def _add_format(*parsers: argparse.ArgumentParser) -> None:
+    for parser in parsers:
+        parser.add_argument("--format", default="parquet", help="of the events, such as orc or delta")
+
+
 def _add_stream_commands(commands) -> None:
     add = partial(_add_command, commands, table="the table to write", checkpoint="its checkpoint")
     ingest = add("ingest", _ingest, source=_BROKER)
     ingest.add_argument("--gold", help="where to publish the table after each batch")
-    ingest.add_argument("--format", default="parquet", help="table format, such as orc or delta")
+    guarded = add("guarded-ingest", _guarded_ingest, source=_BROKER, quarantine="for bad messages")
+    guarded.add_argument("--replay", action="store_true", help="first resend what can be repaired")
     quarantine = add("quarantine", _quarantine, source=_BROKER)
     alerts = add("sigma-alerts", _sigma_alerts, source=_BROKER, history="a silver table")
-    follow = add("follow", _follow, source="the Parquet table to follow")
+    follow = add("follow", _follow, source="the table to follow")
     follow.add_argument("job", choices=_FOLLOWERS)
-    for parser in (ingest, quarantine, alerts):
+    follow.add_argument("--view", help="catalog view of user-profiles or churn-spells")
+    subscribers = ingest, guarded, quarantine, alerts
+    for parser in subscribers:
         parser.add_argument("--topic", default=DEFAULT_TOPIC)
         parser.add_argument("--starting-offsets", choices=("latest", "earliest"), default="latest")
-    for parser in (ingest, quarantine, alerts, follow):
+    for parser in (*subscribers, follow):
         parser.add_argument("--interval", default=StreamOutput.interval)
         parser.add_argument("--once", action="store_true", help="stop when caught up")
         parser.add_argument("--logs", help="folder in which to record batches and offsets")
+    _add_connector_options(*subscribers, follow)
+    _add_format(ingest, follow)
 
 
 def _add_batch_commands(commands) -> None:
@@ -220,20 +308,32 @@ def _add_batch_commands(commands) -> None:
     add("etl", _etl, raw=raw, gold=gold_folder)
     add("etl-incremental", _etl_incremental, raw=raw, root=root)
     layers = add("medallion", _medallion, events=events, root=root)
-    layers.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     feed = add("market", _market, responses="Parquet table of responses", root=root)
     feed.add_argument("--json-files", action="store_true", help="read a JSON body per file instead")
+    feed.add_argument("--incremental", action="store_true", help="handle only unseen responses")
 
     load = add("load-serving", _load_serving, gold=gold_folder, set_aside="folder for refused rows")
-    load.add_argument("--schema", default=DEFAULT_SCHEMA)
-    load.add_argument("--jdbc-url", help="a PostgreSQL database to load instead of the catalog")
+    upsert = add("upsert", _upsert, events=events, root=root)
+    merge = add("merge", _merge, events=events, root=root)
+    for parser in (upsert, merge):
+        parser.add_argument("--load-no", type=int, required=True, help="counts the loads in order")
+    for parser in (load, upsert, merge):
+        parser.add_argument("--schema", default=DEFAULT_SCHEMA)
+        parser.add_argument("--location", help="folder for the tables instead of the warehouse")
+        parser.add_argument("--jdbc-url", help="a PostgreSQL database to use instead of the catalog")
+    for parser in (layers, load, upsert, merge):
+        parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     add("publish-gold", _publish_gold, gold=gold_folder, destination="the second location")
     publish = add("publish-events", _publish_events, events=events, broker=_BROKER)
     publish.add_argument("--topic", default=DEFAULT_TOPIC)
+    _add_connector_options(load, upsert, merge, publish)
 
-    add("compact", _compact, table="the table to compact")
+    compact = add("compact", _compact, table="the table to compact")
+    add("compact-log", _compact_log, table="the table of users")
     logs = {"batch_log": "Parquet table of micro-batches", "offset_log": "Parquet table of offsets"}
-    add("health", _health, events=events, **logs, table="the metrics table")
+    health = add("health", _health, events=events, **logs, table="the metrics table")
+    health.add_argument("--textfile-dir", help="a folder of its own for Prometheus to collect from")
+    _add_format(compact, health)
 
 
 def _add_query_command(commands) -> None:
@@ -247,7 +347,7 @@ def _add_query_command(commands) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="cupel", description=__doc__)
+    parser = argparse.ArgumentParser(prog="cupel", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     _add_stream_commands(commands)
     _add_batch_commands(commands)

@@ -2,12 +2,13 @@
 
 import shlex
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cupel.cli import main
-from cupel.queries import inputs, monitoring, streams_sql, transactions_sql
+from cupel.queries import inputs, monitoring, serving_sql, streams_sql, transactions_sql
 from cupel.schemas import TRANSACTION_FIELDS
 from tests.builders import events, rows_of
 from tests.comparison import assert_matches_sql
@@ -29,17 +30,50 @@ def read(spark, tmp_path):
     return lambda name: spark.read.parquet(str(tmp_path / name))
 
 
-def test_from_transactions_to_the_dashboard_and_a_mirror(spark, run, read):
+def test_from_transactions_to_the_dashboard_and_a_mirror(spark, run, read, sample_dir):
     report = run("medallion --events {data}/txn_events.parquet --root {tmp} --as-of 2026-02-01")
     assert "top_spenders" in report and "$" in report
     assert "/mirror/gold/daily/" in run("publish-gold --gold {tmp}/gold --destination {tmp}/mirror")
+    listed = read("mirror/gold_files").where("table_name = 'daily'").count()
+    assert listed == len(read("mirror/gold/daily").inputFiles()) > 40
 
+    schema, gold = f"serving_{uuid.uuid4().hex}", "--gold {tmp}/mirror/gold --set-aside {tmp}/aside"
+    assert "total_anomalies" in run(f"load-serving {gold} --as-of 2026-02-01 --schema {schema}")
+    view, users = (spark.table(f"{schema}.{name}") for name in ("revenue_summary", "user_profiles"))
+    assert_matches_sql(view, serving_sql.REVENUE_SUMMARY, sample_dir)
+    assert_matches_sql(users, serving_sql.SERVING_LOAD_USERS, sample_dir, ["updated_at"])
+
+
+def test_csv_gold_is_served_in_exact_cents_and_with_churn(spark, run, tmp_path):
+    lines = [f"{n},ann,food,east,1.005,click,2025-01-01T00:00:00\n" for n in range(4)]
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a.csv").write_text("".join(["header\n", *lines]))
     schema = f"serving_{uuid.uuid4().hex}"
-    view = run("load-serving --gold {tmp}/mirror/gold --set-aside {tmp}/aside --schema " + schema)
-    assert "total_anomalies" in view
-    served = spark.table(f"{schema}.revenue_summary").select(F.col("total_anomalies"))
-    accounted = served.union(read("aside/daily_events").select("anomaly_count"))
-    assert rows_of(accounted.groupBy().sum()) == rows_of(read("gold/daily").agg(F.sum("anomalies")))
+    run("etl --raw {tmp}/raw --gold {tmp}/gold")
+    run("load-serving --gold {tmp}/gold --set-aside {tmp}/aside --as-of 2026-01-01 --schema " + schema)
+    served = spark.table(f"{schema}.user_profiles")
+    assert rows_of(served, "lifetime_value", "is_churned") == [(Decimal("4.04"), True)]
+    assert rows_of(spark.table(f"{schema}.daily_events"), "total_revenue") == [(Decimal("4.04"),)]
+
+
+@pytest.mark.parametrize("command", ["upsert", "merge"])
+def test_loads_reach_the_serving_tables(spark, run, tmp_path, command):
+    events(spark, {}, {"amount": 5.0}).write.parquet(f"{tmp_path}/load")
+    schema, places = f"serving_{uuid.uuid4().hex}", "--events {tmp}/load --root {tmp}/lake"
+    assert "|15.00 " in run(f"{command} {places} --load-no 1 --schema {schema}")
+    assert rows_of(spark.table(f"{schema}.user_profiles"), "user_id", "total_orders") == [("ann", 2)]
+
+
+def test_a_connector_option_cuts_a_backlog_into_batches(spark, run, read, tmp_path):
+    events(spark, {}).coalesce(1).write.parquet(f"{tmp_path}/input")
+    for _ in range(2):
+        run("publish-events --events {tmp}/input --broker {tmp}/broker")
+    topic = "--source {tmp}/broker --starting-offsets earliest --option maxFilesPerTrigger=1"
+    run("ingest --table {tmp}/events --checkpoint {tmp}/c1 --format orc --once " + topic)
+    assert rows_of(spark.read.orc(f"{tmp_path}/events"), "batch_id") == [(0,), (1,)]
+    source = "--source {tmp}/events --format orc"
+    run("follow events-processed --table {tmp}/counts --checkpoint {tmp}/c2 --once " + source)
+    assert rows_of(read("counts"), "events_processed") == [(2,)]
 
 
 def test_publish_ingest_compact_and_ingest_again(spark, run, read, tmp_path):

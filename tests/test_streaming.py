@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cupel.cli import main
 from cupel.operators import sketches
 from cupel.operators.anomalies import threshold_anomaly
 from cupel.operators.messages import parse_events
@@ -19,6 +20,8 @@ from cupel.sources.broker import FolderBroker
 from cupel.sources.tables import Table
 from cupel.streaming import gold, ingest, metrics
 from cupel.streaming.market import start_market_status
+from cupel.streaming.progress import await_and_record
+from cupel.streaming.replay import GuardedIngest
 from cupel.streaming.silver import follow_silver, start_silver
 from cupel.streaming.sinks import StreamOutput
 from tests.awkward_tables import write_tables
@@ -129,15 +132,18 @@ def test_a_late_event_splits_and_then_cancels_a_churn_spell(spark, inbox, output
     assert spells_after("2025-12-10", "2026-01-05") == set()
 
 
-def test_a_batch_writes_only_its_users_and_old_versions_do_not_pile_up(spark, inbox, output):
+def test_a_batch_writes_only_its_users_and_sql_sees_each_once(spark, inbox, output):
     inbox.append(silver(spark, {"user_id": "idle"}).coalesce(1))
-    for _ in range(6):
+    for _ in range(3):
         inbox.append(silver(spark, {}).coalesce(1))
-    one_file_at_a_time = inbox.read_stream(maxFilesPerTrigger="1")
-    profiles = gold.start_user_profiles(one_file_at_a_time, output, buckets=2).finish()
-    assert rows_of(profiles, "user_id", "total_orders") == [("ann", 6), ("idle", 1)]
-    versions = dict(rows_of(spark.read.parquet(output.path).groupBy("user_id").count()))
-    assert versions["idle"] == 1 and versions["ann"] <= 3
+    one_file_at_a_time, expected = inbox.read_stream(maxFilesPerTrigger="1"), [("ann", 3), ("idle", 1)]
+    profiles = gold.start_user_profiles(one_file_at_a_time, output, view="streamed_users").finish()
+    assert rows_of(profiles, "user_id", "total_orders") == expected
+    assert rows_of(spark.sql("SELECT user_id, total_orders FROM streamed_users")) == expected
+    assert spark.read.parquet(f"{output.path}/changes").count() == 4
+    main(["compact-log", "--table", output.path], spark)
+    assert spark.read.parquet(f"{output.path}/changes").count() == 2
+    assert rows_of(spark.sql("SELECT user_id, total_orders FROM streamed_users")) == expected
 
 
 def test_a_snapshot_is_rescored_as_it_grows_and_an_older_one_never_wins(spark, inbox, output):
@@ -152,6 +158,7 @@ def test_a_snapshot_is_rescored_as_it_grows_and_an_older_one_never_wins(spark, i
     older = {"quote_id": 8, "fetched_at": at("2025-12-01")}
     unpriced = {"quote_id": 9, "fetched_at": at("2026-03-01"), "current_price": None}
     assert status_after(quotes(spark, older, unpriced)) == whole
+    assert not list(Path(output.checkpoint).rglob("*.parquet"))
 
 
 def test_user_sketches_survive_a_restart_and_a_replay(spark, inbox, output):
@@ -173,10 +180,10 @@ def test_ingest_completes_a_batch_that_reached_the_table_but_not_gold(
         options["report"] = lambda batch_id, rows: reports.append((batch_id, rows))
         return ingest.start_ingest(spark, broker, output, **options).finish()
 
-    def fail_at_gold(self, rows):
+    def fail_at_gold(self, *rows):
         if self.path == published:
             raise OSError("Gold is out of reach")
-        append(self, rows)
+        append(self, *rows)
 
     send(1, 3001)
     with mock.patch.object(Table, "append", fail_at_gold), pytest.raises(StreamingQueryException):
@@ -191,6 +198,55 @@ def test_ingest_completes_a_batch_that_reached_the_table_but_not_gold(
     assert dates == ["event_date=2025-06-01", "event_date=2026-01-05"]
 
 
+def test_gold_that_is_added_late_or_misses_a_run_equals_the_table(spark, broker, send, output):
+    for amount, published in enumerate([None, f"{output.path}-gold"] * 2):
+        send(amount)
+        job = ingest.start_ingest(spark, broker, output, gold=published, starting_offsets="earliest")
+        assert job.finish().count() == amount + 1
+        if published:
+            assert rows_of(spark.read.parquet(published)) == rows_of(spark.read.parquet(output.path))
+
+
+def test_a_backlog_is_ingested_in_bounded_batches(spark, broker, send, output):
+    for amount in range(3):
+        send(amount)
+    with mock.patch("cupel.sources.tables.BATCH_BYTES", "1000"):
+        job = ingest.start_ingest(spark, broker, output, starting_offsets="earliest")
+    assert rows_of(job.finish(), "amount") == [(0,), (1,), (2,)]
+    assert rows_of(spark.read.parquet(output.path), "batch_id") == [(0,), (1,), (2,)]
+
+
+def test_every_one_of_125_quick_batches_is_logged(spark, output, tmp_path):
+    (tmp_path / "lines").mkdir()
+    for number in range(125):
+        (tmp_path / f"lines/{number}.txt").write_text("line")
+    lines = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{tmp_path}/lines")
+    query = output.writer(lines, "append").start(format="noop")
+    await_and_record(spark, query, "quick", f"{tmp_path}/logs", flush_seconds=3600)
+    logged = spark.read.parquet(f"{tmp_path}/logs/batch_log.parquet")
+    assert sorted(rows_of(logged, "batch_id")) == [(number,) for number in range(125)]
+
+
+def test_a_repaired_message_enters_the_table_once_however_often_it_is_sent(spark, broker, output):
+    sound = {"id": "a", "user_id": "ann", "amount": 1, "timestamp": "2026-01-05T10:00:00"}
+    faults = [{}, {"user_id": None, "userId": "bob", "amount": "3.5e3"}, {"amount": " 2"}]
+    values = [(json.dumps(sound | fault).encode(),) for fault in faults]
+    broker.publish(spark.createDataFrame(values, "value binary").coalesce(1), "transactions")
+    job = GuardedIngest(broker, output, f"{output.path}-quarantine")
+    assert job.start(spark).finish().count() == 1
+    assert [job.replay(spark), job.replay(spark)] == [1, 1]
+    job.start(spark).finish()
+    forget_last_commit(output)
+    assert job.replay(spark) == 0
+    table = job.start(spark).finish()
+    assert rows_of(table, "msg_offset", "replayed", "user_id", "amount", "is_anomaly") == [
+        (0, False, "ann", 1, False),
+        (1, True, "bob", 3500, True),
+    ]
+    held = spark.read.parquet(job.quarantine)
+    assert rows_of(held, "msg_offset", "reason") == [(1, "missing_user"), (2, "bad_amount")]
+
+
 def test_the_first_and_last_days_of_the_calendar_survive_a_replay(spark, broker, send, output):
     send(1, day="0001-01-01")
     send(2, day="9999-12-31")
