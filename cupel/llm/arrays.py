@@ -6,10 +6,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.frames import whole_text
+from cupel.llm.shipping import ship_package
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -32,6 +33,7 @@ def apply_to_texts(
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
 
+    ship_package(SparkSession.active())
     return by_slices(whole_text(text))
 
 
@@ -45,6 +47,7 @@ def stream_from_texts(
         for texts in batches:
             yield from map(compute, slices(texts, slice_bytes))
 
+    ship_package(SparkSession.active())
     return by_slices(whole_text(text))
 
 

@@ -25,6 +25,7 @@ from cupel.llm.arrays import (
     stream_from_texts,
     to_bytes,
 )
+from cupel.llm.shipping import ship_package
 from cupel.llm.vocabulary import Vocabulary, split_at_spaces
 
 _ID = np.dtype("<u4")
@@ -89,6 +90,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``doc_id`` and ``text`` of rows with packed ``token_ids``. Null ids give an empty text."""
+    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")

@@ -28,6 +28,7 @@ from cupel.llm.arrays import (
     slices,
     to_bytes,
 )
+from cupel.llm.shipping import ship_package
 from cupel.llm.word_model import tokenise
 
 # The end of a text is spelt with a byte that no word contains.
@@ -156,6 +157,7 @@ def adapt_piece_model(
 
 
 def _expected_uses(model: PieceModel, counts: DataFrame) -> np.ndarray:
+    ship_package(counts.sparkSession)
     shared = counts.sparkSession.sparkContext.broadcast(model)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

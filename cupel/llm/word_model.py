@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import MEGABYTE, apply_to_texts, as_lists, as_struct, offsets_of, slices
 from cupel.llm.frames import head_cutoff, whole_text
+from cupel.llm.shipping import ship_package
 from cupel.workspace import materialize
 
 _SLICE_BYTES = 8 * MEGABYTE
@@ -39,6 +40,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                 counted = tokenise(texts).flatten().value_counts()
                 yield pa.record_batch(counted.flatten(), ["token", "count"])
 
+    ship_package(docs.sparkSession)
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "token string, count long")
     return materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
 
