@@ -18,7 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import Words, apply_to_texts, as_lists, chain, mix, offsets_of, to_bytes
+from cupel.llm.arrays import (
+    Words,
+    apply_to_texts,
+    as_lists,
+    chain,
+    mix,
+    offsets_of,
+    stream_from_texts,
+    to_bytes,
+)
 from cupel.llm.frames import whole_text
 from cupel.llm.ordinal import fit_cumulative_logit
 from cupel.workspace import staged
@@ -157,7 +166,7 @@ def _telling_features(examples: DataFrame, limit: int, min_evidence: float) -> p
         for grade, size in sorted(sizes.items())
     ]
     evidence = F.try_divide(sum(departures, F.lit(0.0)) * total**2, having * (total - having))
-    features = F.array_distinct(apply_to_texts(_all_features, "text", "array<long>"))
+    features = F.array_distinct(stream_from_texts(_all_features, "text", "array<long>"))
     best = (
         examples.select("grade", F.explode(features).alias("feature"))
         .groupBy("feature")
