@@ -35,6 +35,7 @@ _FURNITURE_WORDS = _COMMENT_WORDS | set(
     recommended related share sharing side sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 # Classes that describe an element's subject or surroundings, not the element.
 _QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -71,6 +72,14 @@ class Container:
     def __post_init__(self) -> None:
         self.holder = self.parent.holder if self.tag in _PARAGRAPHS or self.tag in _LISTS else self
 
+    def prose(self) -> int:
+        """The characters outside links."""
+        return self.chars - self.link_chars
+
+    def is_content(self) -> bool:
+        """Whether its own text can be part of an article. Of a header, only the title can."""
+        return not self.furniture and (not self.header or self.tag in _HEADINGS)
+
     def describe(self) -> str:
         """The steps from the top of the page, as in ``body>div.post-``."""
         steps, at = [], self
@@ -95,30 +104,30 @@ class Page:
     containers: list[Container] = field(default_factory=list)
     blocks: list[Block] = field(default_factory=list)
 
+    def _content(self, first: int, stop: int) -> list[Block]:
+        return [block for block in self.blocks[first:stop] if block.container.is_content()]
+
     def content(self, container: Container) -> list[Block]:
-        """The blocks in a container that are not furniture."""
-        inside = self.blocks[container.first : container.stop]
-        return [block for block in inside if not block.container.furniture]
+        """The blocks in a container that can be part of an article."""
+        return self._content(container.first, container.stop)
 
     def best_container(self) -> Container | None:
         """The container with the most prose right inside it, widened to the rest of its article.
 
-        It grows to an enclosing ``article`` element, or to a parent that adds only a missing title
-        or more sections of the same kind.
+        It grows to an enclosing ``article`` element, or else to a parent that adds only a missing
+        title, plain paragraphs or more sections of the same kind.
         """
-        best = max(self.containers, key=lambda container: container.score)
+        best = inner = max(self.containers, key=lambda container: container.score)
         if best.score <= 0:
             return None
         if best.in_article:
             while best.tag != "article":
                 best = best.parent
             return best
-        inner = best
-        while inner.parent and inner.parent.parent and inner.parent.tag != "body":
-            outer = inner.parent
-            around = self.blocks[outer.first : inner.first] + self.blocks[inner.stop : outer.stop]
-            added = [block.container for block in around if not block.container.furniture]
-            if not all(_continues(best, container, outer) for container in added):
+        untitled = not any(block.container.tag == "h1" for block in self.content(best))
+        while outer := inner.parent:
+            added = self._content(outer.first, inner.first) + self._content(inner.stop, outer.stop)
+            if not all(_continues(best, block.container, outer, untitled) for block in added):
                 break
             best, inner = outer if added else best, outer
         return best
@@ -130,11 +139,15 @@ class Page:
         return best if best and self.content(best) else None
 
 
-def _continues(article: Container, other: Container, parent: Container) -> bool:
-    """Whether text beside the article is a heading, a like section, or a paragraph of the parent."""
+def _continues(article: Container, other: Container, parent: Container, untitled: bool) -> bool:
+    """Whether text beside an article, within their parent, belongs to it."""
     holder = other.holder
-    is_section = holder.path == article.path and holder.step != "div" and holder.tag != "td"
-    return other.tag in _HEADINGS or is_section or (holder is parent and other.step == "p")
+    if holder.path == article.path:
+        return holder.step != "div" and holder.tag != "td" and other is not holder
+    if parent.tag in ("", "body"):
+        return False
+    is_title = untitled and other.tag in _HEADINGS and (holder is parent or other.header)
+    return is_title or (holder is parent and other.step == "p")
 
 
 class _Reader(HTMLParser):
@@ -185,8 +198,11 @@ class _Reader(HTMLParser):
         step = ".".join([tag, *general])
         path = xxh3_64_intdigest(step.encode(), parent.path) >> 1
         self.current = it = Container(tag, step, parent, path, len(self.page.blocks))
-        it.furniture = bool(words & _FURNITURE_WORDS)
         it.header = tag == "header" or "header" in words
+        heads_article = parent.in_article or parent.tag == "main" or words & _ARTICLE_WORDS
+        heads_page = it.header and not heads_article and tag not in _HEADINGS
+        is_reply = tag == "article" and parent.in_article
+        it.furniture = tag == "form" or heads_page or is_reply or bool(words & _FURNITURE_WORDS)
         it.in_article = parent.in_article or tag == "article"
         it.in_comments = parent.in_comments or bool(words & _COMMENT_WORDS)
         first_article = tag == "article" and not (self.seen_article or it.in_comments)
@@ -252,31 +268,42 @@ def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
 def read_page(html: str) -> Page:
     """Parse a page, mark its furniture, and score its containers.
 
-    Furniture is what a tag or name says is not the article, a header outside an article, a cluster
-    of links, and everything inside those. A name such as ``sidebar-layout``, or a form, is excused if
-    it wraps the page's title or main element together with most of the text.
+    A container scores the characters of prose right inside it, and a third of those one level
+    further down. Prose in an ``article`` element counts three times.
     """
     reader = _Reader()
     reader.feed(html)
     page = reader.finish()
     root, *containers = page.containers
-    own_prose = [it.chars - it.link_chars for it in page.containers]
+    own_prose = [it.prose() for it in page.containers]
     for it in reversed(containers):
         it.parent.chars += it.chars
         it.parent.link_chars += it.link_chars
         it.parent.links += it.links
         it.parent.landmark |= it.landmark
     for it in containers:
-        wraps_article = it.landmark and 2 * (it.chars - it.link_chars) > root.chars - root.link_chars
-        holds_title = it.parent.in_article or (it.landmark and it.parent.chars < root.chars)
-        is_menu = it.links > 1 and it.link_chars > 0.75 * it.chars and it.tag not in _PARAGRAPHS
-        named = it.furniture or it.tag == "form" or (it.header and not holds_title)
-        suspect = (named and not wraps_article) or (is_menu and not it.landmark and it.tag != "body")
-        it.furniture = it.parent.furniture or it.tag in _FURNITURE or suspect
+        it.furniture = it.parent.furniture or _is_furniture(it, root)
+        it.header = it.parent.header or (it.header and not _wraps_article(it, root))
     for it, prose in zip(page.containers, own_prose, strict=True):
-        if prose and not it.furniture:
-            holder, weight = it.holder, prose * (3 if it.in_article else 1)
-            holder.score += weight
-            if holder.parent:
-                holder.parent.score += weight / 3
+        if prose and it.is_content():
+            weight = prose * (3 if it.in_article else 1)
+            it.holder.score += weight
+            if it.holder.parent:
+                it.holder.parent.score += weight / 3
     return page
+
+
+def _wraps_article(it: Container, root: Container) -> bool:
+    return it.landmark and it.tag != "header" and 2 * it.prose() > root.prose()
+
+
+def _is_furniture(it: Container, root: Container) -> bool:
+    """Whether its tag or name says that a container is not the article, or it is mostly links.
+
+    A name such as ``sidebar-layout``, or a form, is excused if it wraps a landmark together with
+    most of the page's prose.
+    """
+    can_be_menu = it.tag == "div" or (it.links > 1 and it.tag not in _PARAGRAPHS)
+    is_menu = can_be_menu and it.link_chars > 0.75 * it.chars and not it.landmark
+    is_named = it.furniture and not _wraps_article(it, root)
+    return it.tag in _FURNITURE or is_named or (is_menu and it.tag != "body")

@@ -25,6 +25,9 @@ REMARK = "A reader goes on and on about the article at much greater length than
     [
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><article><h1>Title</h1>{BODY}</article>",
         f"<main><article><header><h1>Title</h1></header><div>{BODY}</div><footer>Tags</footer>",
+        f"<article><header><h1>Title</h1><p>By Ann</header>{BODY}<article>{REMARK}</article>",
+        f"<div><div id='header'><h1>Site</h1></div><div><h2>Title</h2>{BODY}</div></div><p>Imprint",
+        f"<div><h1>Title</h1><p>{ONE}</p><div class='x'><a href='/'>Buy now</a></div><p>{TWO}</div>",
         f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div><div>All rights reserved</div>",
         f"<body><h1>Title</h1>{MENU}{BODY}<div id='footer'>Imprint</div>",
         f"<div><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}</section></div>",
@@ -50,7 +53,7 @@ def test_the_article_is_found_in_common_layouts(page):
         ("<article><p>Text</p><p><a>only</a> <a>links</a></p>", "Text\n\nonly links"),
         ("plain text, R&D", "plain text, R&D"),
         ("<![if old]><p>kept<![bogus[x]]>", "kept"),
-        ("<nav>Menu</nav><div class='ad'>Buy</div><footer>Imprint</footer>", ""),
+        ("<header><h1>Our own fine site</h1></header><div class='ad'>Buy</div><footer>Imprint</footer>", ""),
         ("", ""),
     ],
 )
