@@ -1,52 +1,30 @@
 """Joining documents whose sets of word n-grams are alike, by MinHash banding.
 
-1. Each text is sketched. Texts with equal sets collapse into one *node*, so exact copies cost the
-   same however many there are.
-2. Nodes are shuffled on their band hashes. The least node of a shared bucket is its *anchor*.
-3. All buckets with one anchor form a *cell*. A pair that collides in many bands thus mostly meets
-   in one cell, and a text travels once per cell, not once per band or per partner. A large cell is
-   cut into blocks, and each pair of blocks is a *tile*, the bounded work of one task.
-4. A tile verifies its candidates on their full sets. It returns each node's number of links and a
-   spanning forest, never the pairs.
-5. The forests' connected components are the classes.
-
-No bucket is capped. Counting the links within a group of n different near copies takes n squared
-comparisons whatever the method; tiles spread them over the cluster.
+1. Each text is sketched. Texts with equal sets collapse into one node, so exact copies cost the same
+   however many there are.
+2. Nodes are shuffled on their band hashes, and those that share a bucket are verified on their full
+   sets (see ``tiles``). That gives each node's number of links and a spanning forest, not the pairs.
+3. The forest's connected components are the classes.
+
+No bucket, group or list of partners is capped.
 """
 
-from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import MEGABYTE, apply_to_texts, as_lists, as_struct, offsets_of, slices
+from cupel.llm.arrays import apply_to_texts, as_lists, as_struct, offsets_of
 from cupel.llm.components import connected_components
 from cupel.llm.frames import document_key, keyed_rows, per_key, whole_text
-from cupel.llm.minhash import band_hashes, choose_banding, gram_sets, overlaps
+from cupel.llm.minhash import band_hashes, gram_sets
+from cupel.llm.tiles import JaccardJoin, verified_links
 from cupel.operators.groups import dedupe_by_key
 from cupel.workspace import materialize, staged
 
 
-@dataclass(frozen=True)
-class JaccardJoin:
-    """Texts are linked if their sets of ``n`` lower-cased words are at least ``threshold`` alike.
-
-    Bands and rows are chosen within ``max_hashes`` so that a pair right at the threshold is found
-    with probability ``recall``; closer pairs are missed far more rarely. Links are never false. A
-    block holds about ``block_texts`` texts or ``block_grams`` n-grams, which affects no result.
-    """
-
-    n: int = 5
-    threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 128
-    block_texts: int = 1024
-    block_grams: int = 1 << 20
-
-
 def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Every document's ``doc_id``, ``class_id``, ``n_links`` and ``class_size``.
 
@@ -79,7 +57,8 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.min("key").alias("key"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    with staged(nodes) as nodes, staged(_verify(texts, nodes, join)) as linked:
+    with staged(nodes) as nodes:
+        linked = verified_links(texts, nodes, join)
         forest = linked.where(F.col("parent") < F.col("node")).select("node", "parent")
         members = (
             nodes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -105,10 +84,10 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _sketch(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    banding = choose_banding(join.threshold, join.recall, join.max_hashes)
+    banding = join.banding()
 
     def sketch(batch: pa.Array) -> pa.Array:
-        sets = gram_sets(batch, join.n)
+        sets = list(gram_sets(batch, join.n))
         sizes = np.array([len(grams) for grams in sets])
         bands = band_hashes([grams for grams in sets if len(grams)], banding)
         return as_struct(
@@ -120,88 +99,3 @@ def _sketch(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     fields = "struct<fingerprint: binary, size: long, bands: array<long>>"
     sketched = texts.select("key", apply_to_texts(sketch, "text", fields).alias("sketch"))
     return sketched.select("key", "sketch.*")
-
-
-def _routes(nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The ``cells`` of each node that shares a bucket, at most one for each band.
-
-    A cell has its ``anchor``, its number of ``blocks``, and the ``bands`` that lead the node there.
-    """
-    entries = nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
-    shared = per_key(entries, "bucket", F.min("node").alias("anchor"), F.count("*").alias("nodes"))
-    anchored = entries.join(shared.where(F.col("nodes") > 1), "bucket")
-    with staged(anchored.select("node", "size", "band", "anchor")) as anchored:
-        seats = anchored.groupBy("node", "size", "anchor").agg(F.collect_list("band").alias("bands"))
-        load = F.greatest(F.sum("size") / join.block_grams, F.count("*") / join.block_texts)
-        cells = per_key(seats, "anchor", F.ceil(load).alias("blocks"))
-        routes = seats.join(cells, "anchor").groupBy("node")
-        routes = routes.agg(F.collect_list(F.struct("anchor", "blocks", "bands")).alias("cells"))
-        return materialize(routes.join(nodes.select("node", "key", "copies"), "node"))
-
-
-def _verify(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """For each tile and linked ``node`` in it: its ``links`` there, and a ``parent`` it reaches."""
-    candidates = texts.join(_routes(nodes, join).hint("shuffle_hash"), "key")
-    bands = choose_banding(join.threshold, join.recall, join.max_hashes).bands
-
-    def anchor_in(band: Column) -> Column:
-        cell = F.get(F.filter("cells", lambda cell: F.array_contains(cell["bands"], band)), 0)
-        return F.coalesce(cell["anchor"], F.col("node"))
-
-    anchors = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), anchor_in)
-    tiles = (
-        candidates.dropDuplicates(["node"])
-        .withColumn("anchors", anchors)
-        .select("node", "copies", "text", "anchors", F.inline("cells"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("bands", "blocks", "other")
-    )
-    return tiles.groupBy("anchor", "low", "high").applyInArrow(
-        lambda tile: _verify_tile(tile, join), "node long, links long, parent long"
-    )
-
-
-def _verify_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
-    tile = tile.sort_by("node")
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    left, right = _candidates_of(tile)
-    if len(left):
-        parts = slices(tile["text"].combine_chunks(), MEGABYTE)
-        sets = [grams for part in parts for grams in gram_sets(part, join.n)]
-        sizes = np.array([len(grams) for grams in sets])
-        common = overlaps(sets, left, right)
-        alike = common / (sizes[left] + sizes[right] - common) >= join.threshold
-        left, right = left[alike], right[alike]
-    links = np.zeros_like(copies)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    parents = nodes[_least_reachable(len(nodes), left, right)]
-    return pa.table({"node": nodes, "links": links, "parent": parents}).filter(links > 0)
-
-
-def _candidates_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose first shared bucket belongs to this cell, so that none is counted twice."""
-    anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
-    blocks = tile["block"].to_numpy()
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    unmet = (rows[:, None] < columns) | (low != high)
-    own = np.zeros_like(unmet)
-    for band in tile["anchors"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T:
-        meet = unmet & (band[rows, None] == band[columns])
-        own |= meet & (band[columns] == anchor)
-        unmet ^= meet
-    left, right = own.nonzero()
-    return rows[left], columns[right]
-
-
-def _least_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``size`` items the least one that the pairs connect it with."""
-    least = np.arange(size)
-    while (apart := least[left] != least[right]).any():
-        left, right = least[left[apart]], least[right[apart]]
-        np.minimum.at(least, np.maximum(left, right), np.minimum(left, right))
-        while (least[least] != least).any():
-            least = least[least]
-    return least

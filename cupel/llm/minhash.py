@@ -1,13 +1,15 @@
 """Sets of word n-grams inside a task: their MinHash bands and their exact overlaps."""
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from cupel.llm.arrays import Words, chain, mix, offsets_of
+from cupel.llm.arrays import MEGABYTE, Words, chain, mix, offsets_of, slices
 
 _COLUMNS_AT_ONCE = 1 << 15
 _WORDS_AT_ONCE = 1 << 17
@@ -35,22 +37,18 @@ def choose_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
     raise ValueError(f"{max_hashes} hashes cannot give a recall of {recall} at {threshold}")
 
 
-def gram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
+def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Each text's distinct word n-grams as sorted 64-bit hashes.
 
     A text of fewer than ``n`` words has one gram made of all of them, and one without words none.
     """
-    words = Words.between_spaces(texts)
-    counts = np.diff(words.offsets)
-    starts = words.offsets + (n - 1) * np.arange(len(texts) + 1)
-    spaced = np.zeros(starts[-1] + n, np.uint64)
-    spaced[np.arange(counts.sum()) + np.repeat((starts - words.offsets)[:-1], counts)] = words.hashes()
-    grams = spaced[:-n]
-    for shift in range(1, n):
-        grams = chain(grams, spaced[shift : shift - n])
-    grams = mix(grams)
-    ends = starts[:-1] + np.maximum(counts - n + 1, counts > 0)
-    return [_sorted_distinct(grams[start:end]) for start, end in zip(starts, ends, strict=False)]
+    for words in map(Words.between_spaces, slices(texts, MEGABYTE)):
+        # Each text is followed by n zeros, so that no gram reaches into the next.
+        spaced = np.insert(words.hashes(), np.repeat(words.offsets[1:], n), 0)
+        grams = mix(reduce(chain, (spaced[shift : shift - n] for shift in range(n))))
+        for at, count in enumerate(np.diff(words.offsets).tolist()):
+            start = words.offsets[at] + n * at
+            yield _sorted_distinct(grams[start : start + max(count - n + 1, min(count, 1))])
 
 
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -71,6 +69,12 @@ def band_hashes(sets: list[np.ndarray], banding: Banding) -> np.ndarray:
     return np.ascontiguousarray(hashes.T).view(np.int64)
 
 
+def jaccard(left: np.ndarray, right: np.ndarray) -> float:
+    """The exact similarity of two sets, of which at least one is not empty."""
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return common / (len(left) + len(right) - common)
+
+
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The exact size of the intersection of each pair of sets.
 

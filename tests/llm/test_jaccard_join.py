@@ -3,11 +3,13 @@
 import random
 from dataclasses import replace
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from cupel.llm import tiles
 from cupel.llm.components import connected_components
 from cupel.llm.jaccard_join import JaccardJoin, drop_near_duplicates, jaccard_classes
 from cupel.llm.minhash import band_hashes, choose_banding, gram_sets, overlaps
@@ -66,6 +68,19 @@ def test_cutting_cells_into_tiles_changes_no_result(spark, rows):
     assert bag(jaccard_classes(frame(spark, "documents", rows), tiny_blocks)) == bag(brute_force(rows))
 
 
+def test_fillings_of_one_template_are_counted_without_being_compared(spark):
+    template, make_tiles, sent = corpora.prose(random.Random(20), 100), tiles._tiles, []
+
+    def counted_tiles(*arguments):
+        sent.append(make_tiles(*arguments).count())
+        return make_tiles(*arguments)
+
+    docs = corpora.documents(spark, [f"{template} {number}" for number in range(5000)])
+    with mock.patch.object(tiles, "_tiles", counted_tiles):
+        assert bag(jaccard_classes(docs).drop("doc_id").distinct()) == [(0, 4999, 5000)]
+    assert sent == [0]
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = corpora.prose(random.Random(8), 100)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (5, "other words")]
@@ -82,7 +97,7 @@ def test_banding_is_chosen_for_the_recall_and_achieves_it():
         choose_banding(0.05, 0.9999, 16)
     banding, pairs = choose_banding(0.8, 0.9, 64), 2000
     texts = [" ".join(f"{p}-{at}" for at in range(n)) for p in range(pairs) for n in (54, 44)]
-    bands = band_hashes(gram_sets(pa.array(texts), 5), banding)
+    bands = band_hashes(list(gram_sets(pa.array(texts), 5)), banding)
     found = (bands[::2] == bands[1::2]).any(axis=1).mean()
     assert found == pytest.approx(banding.recall(0.8), abs=0.02)
 
