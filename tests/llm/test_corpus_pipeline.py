@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cupel.llm import queries
+from cupel.llm.__main__ import main
 from cupel.llm.vocabulary import tokenizer_file
 from cupel.queries.inputs import read
 from cupel.workspace import materialize
@@ -53,3 +54,9 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     folder = corpora.write_tables(tmp_path, documents=[], labels=[], benchmark=[])
     assert query(spark, folder).collect() == []
+
+
+def test_a_report_is_written_from_the_command_line(spark, tmp_path):
+    folder = corpora.write_tables(tmp_path, documents=[(7, "two words")])
+    main(["token_counts", "--data", folder, "--output", f"{folder}/counts"], spark)
+    assert corpora.bag(spark.read.parquet(f"{folder}/counts")) == [(7, 9, 2, False)]
