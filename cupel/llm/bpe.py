@@ -89,7 +89,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The ``doc_id`` and ``text`` of rows with packed ``token_ids``. Null ids give an empty text."""
+    """The ``doc_id`` and ``text`` of rows with packed ``token_ids``, empty if those are null."""
     ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 

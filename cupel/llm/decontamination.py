@@ -1,12 +1,12 @@
 """Finding benchmark items inside documents, also where some of their words were changed.
 
-Items are indexed by repeated hashes of their CGK embedding (see ``edit_embedding``). Every window of
-a document that is as long as some item is hashed alike, and each collision is verified by the exact
-edit distance to the whole item. An item of over 32 words is indexed in equal parts, at least one of
-which has no more than its share of the edits.
+Items are indexed by repeated hashes of their CGK embedding (see ``edit_embedding``). Every window
+of a document that is as long as some item is hashed alike, and each collision is verified by the
+exact edit distance to the whole item. An item of over 32 words is indexed in equal parts, at least
+one of which has no more than its share of the edits.
 
-The benchmark is broadcast in blocks of bounded size and the documents are never shuffled, so neither
-copies nor an item that a third of the corpus quotes can skew a task.
+The benchmark is broadcast in blocks of bounded size and the documents are never shuffled, so
+neither copies nor an item that a third of the corpus quotes can skew a task.
 """
 
 import math
@@ -64,11 +64,12 @@ class WindowTable:
         self.repetitions = range(repetitions_for(self.width, edits, recall))
         keys = window_keys(words, self.width * np.arange(len(places)), self.width, self.repetitions)
         codes, distinct = pd.factorize(keys.ravel())
-        self.keys, self.offsets = pd.Index(distinct), offsets_of(np.bincount(codes)).astype(np.int32)
+        self.keys = pd.Index(distinct)
+        self.offsets = offsets_of(np.bincount(codes)).astype(np.int32)
         self.windows = (np.argsort(codes) // len(self.repetitions)).astype(np.int32)
 
     def collisions(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """For the windows at ``starts``: the start, a colliding item, and the offset in that item."""
+        """For the windows at ``starts``: the start, a colliding item, and the offset in it."""
         step = max(1, _KEYS_AT_ONCE // len(self.repetitions))
         for some in (starts[at : at + step] for at in range(0, len(starts), step)):
             keys = window_keys(words, some, self.width, self.repetitions)
@@ -133,8 +134,10 @@ class BenchmarkIndex:
                 found[text].append((self.ids[item], *match))
         return pa.array(found, pa.list_(_LEAK))
 
-    def _verify(self, item: np.ndarray, text: np.ndarray, starts: set[int]) -> tuple[int, int] | None:
-        """The distance and end of the best match near any of the suspected starts, if close enough."""
+    def _verify(
+        self, item: np.ndarray, text: np.ndarray, starts: set[int]
+    ) -> tuple[int, int] | None:
+        """The distance and end of the best match near the suspected starts, if close enough."""
         allowed = self.search.max_edits(len(item))
         stretches: list[list[int]] = []
         for start in sorted(starts):
@@ -178,12 +181,15 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> Da
     return rows
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Every document's ``doc_id`` and ``leaks`` of a benchmark of integer ``item_id`` and ``text``.
 
     A leak has the ``item_id``, the edit ``distance`` of the closest occurrence, and the number of
     words up to its end (``end_word``); of equally close ones the first counts. Leaks are ordered by
-    item. Null and empty texts, of documents or of items, match nothing. A repeated item counts once.
+    item. Null and empty texts, of documents or of items, match nothing. A repeated item counts
+    once.
     """
     rows = _with_leaks(docs.select("doc_id", "text"), benchmark, search)
     return rows.select("row.doc_id", F.sort_array("leaks").alias("leaks"))

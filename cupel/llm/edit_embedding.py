@@ -1,9 +1,9 @@
 """Edit distance between sequences of words: hashed through the CGK embedding, and exact.
 
-The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence. Each step writes the
-current word, and a random bit of that word and step says whether to move on. Two walks that an edit
-has put out of step drift until they meet again, and then stay together. Few edits thus become few
-differing coordinates, and sampling some coordinates is a locality-sensitive hash.
+The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks along a sequence. Each step writes
+the current word, and a random bit of that word and step says whether to move on. Two walks that an
+edit has put out of step drift until they meet again, and then stay together. Few edits thus become
+few differing coordinates, and sampling some coordinates is a locality-sensitive hash.
 """
 
 from functools import cache
@@ -22,7 +22,9 @@ def _random_words(stream: int, *shape: int) -> np.ndarray:
     return mix(np.arange(1, np.prod(shape) + 1, dtype=np.uint64) + (stream << 40)).reshape(shape)
 
 
-def window_keys(words: np.ndarray, starts: np.ndarray, width: int, repetitions: range) -> np.ndarray:
+def window_keys(
+    words: np.ndarray, starts: np.ndarray, width: int, repetitions: range
+) -> np.ndarray:
     """A hash for each window of ``width`` words (rows) and each repetition (columns).
 
     Each repetition has a walk of its own, of two steps per word, and samples one coordinate from

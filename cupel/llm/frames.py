@@ -18,7 +18,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row, however often ``body`` or a lambda inside it refers to it."""
+    """Evaluate ``value`` once per row, however often ``body`` or a lambda inside it uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

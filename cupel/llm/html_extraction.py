@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by the consensus of each host.
 
 One page can mislead: its comments may be longer than its article. A site's template does not. Each
-page votes for the path of its best container, the votes are counted per host, and every page is then
-read again at the paths that won.
+page votes for the path of its best container, the votes are counted per host, and every page is
+then read again at the paths that won.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ _VOTE = pa.struct({"path_id": pa.int64(), "path": pa.string()})
 
 @dataclass(frozen=True)
 class Consensus:
-    """A host's ``max_paths`` best paths win if they have ``min_votes`` and ``min_share`` of its pages.
+    """Up to ``max_paths`` of a host win, each with ``min_votes`` and ``min_share`` of its pages.
 
     The winners of the largest hosts, at most ``broadcast_hosts`` of them, are broadcast as hashes.
     Only the pages of other hosts are shuffled, and none of those is large enough to skew the join.
@@ -48,7 +48,7 @@ def main_text(html: str, paths: list[int]) -> str:
 
 
 def host_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """Each ``host``, its number of ``pages``, and its ``winners``: ``path``, ``path_id``, ``votes``.
+    """Each ``host``, its ``pages`` and its ``winners``, with ``path``, ``path_id`` and ``votes``.
 
     Winners come in order of votes, then of path. Pages without a host elect nothing.
     """
@@ -74,8 +74,8 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and comments. Character references are decoded, white space within a block
     becomes one space, and blocks are joined by an empty line. It is empty for null HTML and for a
-    page without an article. A page with no host, or whose host has no winning path on it, is read at
-    its own best container. Every row has a vote, repeated ones too.
+    page without an article. A page with no host, or whose host has no winning path on it, is read
+    at its own best container. Every row has a vote, repeated ones too.
     """
     hosts = host_paths(pages, consensus)
     cutoff = head_cutoff(hosts, "pages", consensus.broadcast_hosts)
@@ -90,7 +90,7 @@ def extract_main_text(pages: DataFrame, consensus: Consensus = Consensus()) -> D
 
     @F.arrow_udf("string")
     def extract(html: pa.Array, paths: pa.Array) -> pa.Array:
-        texts = (main_text(page.as_py(), at) for page, at in zip(html, paths.to_pylist(), strict=True))
+        texts = map(main_text, (page.as_py() for page in html), paths.to_pylist())
         return pa.array(texts, pa.string(), size=len(html))
 
     extracted = guided.select("page_id", "url", extract(whole_text("html"), "paths").alias("text"))

@@ -1,9 +1,9 @@
 """Joining documents whose sets of word n-grams are alike, by MinHash banding.
 
-1. Each text is sketched. Texts with equal sets collapse into one node, so exact copies cost the same
-   however many there are.
+1. Each text is sketched. Texts with equal sets collapse into one node, so exact copies cost the
+   same however many there are.
 2. Nodes are shuffled on their band hashes, and those that share a bucket are verified on their full
-   sets (see ``tiles``). That gives each node's number of links and a spanning forest, not the pairs.
+   sets (see ``tiles``). That gives their numbers of links and a spanning forest, not the pairs.
 3. The forest's connected components are the classes.
 
 No bucket, group or list of partners is capped.

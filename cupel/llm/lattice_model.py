@@ -1,9 +1,10 @@
 """The likelihood of a text under a unigram model of subword pieces, over all its segmentations.
 
-Every way to spell a word with pieces of an existing vocabulary is a path through a lattice, weighted
-by the product of its pieces' probabilities. A forward recursion in log space sums the paths. Words
-are those of ``word_model``, each with a leading space. No piece spans two words, so a text's
-probability is the product over its words and its end. Every byte is a piece, so it is never zero.
+Every way to spell a word with pieces of an existing vocabulary is a path through a lattice,
+weighted by the product of its pieces' probabilities. A forward recursion in log space sums the
+paths. Words are those of ``word_model``, each with a leading space. No piece spans two words, so a
+text's probability is the product over its words and its end. Every byte is a piece, so it is never
+zero.
 """
 
 import math
@@ -60,7 +61,8 @@ class Lattice(NamedTuple):
 
     def reverse(self) -> "Lattice":
         """The same words, read from their ends."""
-        return Lattice(self.last, self.first, self.target, self.source, self.piece, self.steps[::-1])
+        first, last, source, target, piece, steps = self
+        return Lattice(last, first, target, source, piece, steps[::-1])
 
 
 @dataclass(frozen=True)

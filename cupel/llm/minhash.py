@@ -16,7 +16,7 @@ _WORDS_AT_ONCE = 1 << 17
 
 
 class Banding(NamedTuple):
-    """Two sets become candidates if they agree in all ``rows`` MinHashes of one of the ``bands``."""
+    """Sets become candidates if they agree in all ``rows`` MinHashes of one of the ``bands``."""
 
     bands: int
     rows: int

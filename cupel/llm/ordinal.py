@@ -42,9 +42,8 @@ def fit_cumulative_logit(
 
         push_up, push_down = _sigmoid(-above) + 1 / room - 1, _sigmoid(-below) + 1 / room - 1
         by_weight = np.bincount(features, (push_down - push_up)[rows], n_features)
-        by_threshold = (
-            np.bincount(grades, push_up, n_grades)[1:] - np.bincount(grades, push_down, n_grades)[:-1]
-        )
+        ups, downs = (np.bincount(grades, push, n_grades) for push in (push_up, push_down))
+        by_threshold = ups[1:] - downs[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(steps[1:])])
         shrinkage = np.concatenate([ridge * weights, _THRESHOLD_RIDGE * steps])
         return loss + shrinkage @ parameters / 2, np.concatenate([by_weight, by_step]) + shrinkage

@@ -46,10 +46,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Container:
     """An element that holds blocks ``first`` to ``stop``, with the sizes of all their text.
 
-    Its ``step`` is its tag and classes without their digits, and ``path`` hashes the steps that lead
-    to it, so that the same place in a site's template has the same path on every page. Its
-    ``holder`` is the nearest container, itself included, that is more than a paragraph or a list.
-    A ``landmark`` is or holds a title, the main element or the first article.
+    Its ``step`` is its tag and classes without their digits, and ``path`` hashes the steps that
+    lead to it, so that the same place in a site's template has the same path on every page. Its
+    ``holder`` is the nearest container, itself included, that is more than a paragraph or a list. A
+    ``landmark`` is or holds a title, the main element or the first article.
     """
 
     tag: str

@@ -117,7 +117,8 @@ def fit_grade_model(
     ``max_features`` get a weight, so the fit sees a matrix of bounded size.
 
     Ratings with a null, a grade out of range or no document are ignored. An id or a text rated more
-    than once counts once, with its lowest grade. Without any example, every text gets the top grade.
+    than once counts once, with its lowest grade. Without any example, every text gets the top
+    grade.
     """
     chosen = (
         ratings.select("doc_id", F.col("grade").cast("long"))
@@ -181,7 +182,7 @@ def _telling_features(examples: DataFrame, limit: int, min_evidence: float) -> p
 def grade_documents(
     docs: DataFrame, model: GradeModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
-    """Every document's ``doc_id``, ``expected_grade``, ``tail_probability`` and whether it is ``kept``.
+    """Every document's ``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
     The tail probability is that of having at least ``min_grade``; a document is kept if it is at
     least ``min_probability``. Null, empty and blank texts have grade 0 for certain.

@@ -50,8 +50,10 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Digests of each document's BPE tokens and of the text they decode to, to audit a tokenizer."""
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Digests of each document's BPE tokens and of their decoding, to audit a tokenizer."""
     return encode_with_digests(read(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 

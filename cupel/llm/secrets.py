@@ -130,15 +130,15 @@ def _findings(docs: DataFrame, scan: SecretScan) -> DataFrame:
         F.col("n_repositories") >= scan.min_repositories
     )
     verdict = F.when(copied, "example").when(F.col("random"), "live").otherwise("placeholder")
+    so_far = Window.partitionBy("key", "rank").orderBy("number")
+    start = F.col("end") - F.col("length")
     return (
         candidates.drop("owner", "repository")
         .distinct()
-        .withColumn("end", F.sum("advance").over(Window.partitionBy("key", "rank").orderBy("number")))
+        .withColumn("end", F.sum("advance").over(so_far))
         .where(F.col("length") >= of_pattern("min_length"))
         .join(ownership, "fingerprint")
-        .withColumns(
-            {"kind": of_pattern("kind"), "start": F.col("end") - F.col("length"), "verdict": verdict}
-        )
+        .withColumns({"kind": of_pattern("kind"), "start": start, "verdict": verdict})
         .where(of_pattern("certain") | (F.col("verdict") == "live"))
     )
 
@@ -198,4 +198,4 @@ def _excerpts(text: Column, spans: Column) -> Column:
         part = F.substr(wide, 4 * span["start"] + 1, 4 * (span["end"] - span["start"]))
         return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: F.transform(spans, lambda s: excerpt(wide, s)))
+    return let(F.encode(text, "UTF-32"), lambda it: F.transform(spans, lambda s: excerpt(it, s)))

@@ -1,8 +1,8 @@
-"""Verifying all pairs that share a MinHash bucket, in tasks of bounded size and without listing them.
+"""Verifying all pairs that share a MinHash bucket, in bounded tasks and without listing them.
 
-A *node* is a distinct set of n-grams, and the least node of a bucket is its *anchor*. All buckets with
-one anchor form a *cell*, so a text travels once per cell, not once per band or per partner. A crowded
-cell is cut into blocks, and each pair of blocks is a *tile*, the work of one task.
+A *node* is a distinct set of n-grams, and the least node of a bucket is its *anchor*. All buckets
+with one anchor form a *cell*, so a text travels once per cell, not once per band or per partner. A
+crowded cell is cut into blocks, and each pair of blocks is a *tile*, the work of one task.
 
 Jaccard distance is a metric. Nodes within half the allowed distance of a crowded cell's anchor are
 therefore all linked with one another. Such a *clique* is counted, not compared, and its blocks need
@@ -44,12 +44,12 @@ class JaccardJoin:
         return choose_banding(self.threshold, self.recall, self.max_hashes)
 
     def load(self) -> Column:
-        """Aggregate: the n-grams that nodes count for in a block, short ones more than they have."""
+        """Aggregate: the room that nodes take in a block, in n-grams. Short texts take extra."""
         return F.sum(F.greatest("size", F.lit(self.block_grams // self.block_texts))).alias("load")
 
 
 def verified_links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Rows of a linked ``node``, a share of its ``links`` to rows, and a ``parent`` that it reaches.
+    """Rows of a linked ``node``, a part of its number of ``links``, and a ``parent`` it reaches.
 
     ``nodes`` have a ``size``, ``bands``, their number of ``copies`` and the ``key`` of a text.
     """
@@ -62,9 +62,7 @@ def verified_links(texts: DataFrame, nodes: DataFrame, join: JaccardJoin) -> Dat
         compared = tiles.groupBy("anchor", "low", "high").applyInArrow(
             lambda tile: _verify_tile(tile, join), "node long, links long, parent long"
         )
-        totals = per_key(cliques, "clique", F.sum("copies").alias("all"), F.min("node").alias("least"))
-        counted = cliques.join(totals, "clique").select("node", F.col("all") - F.col("copies"), "least")
-        return materialize(compared.union(counted).where(F.col("links") > 0))
+        return materialize(compared.unionByName(_clique_links(cliques)).where(F.col("links") > 0))
 
 
 def _seats(nodes: DataFrame) -> DataFrame:
@@ -75,7 +73,9 @@ def _seats(nodes: DataFrame) -> DataFrame:
     return anchored.groupBy("node", "size", "anchor").agg(F.collect_list("band").alias("bands"))
 
 
-def _candidates(texts: DataFrame, nodes: DataFrame, seats: DataFrame, join: JaccardJoin) -> DataFrame:
+def _candidates(
+    texts: DataFrame, nodes: DataFrame, seats: DataFrame, join: JaccardJoin
+) -> DataFrame:
     """Each seated node's text, and as its ``pivot`` the least anchor of its crowded cells."""
     crowded = F.when(F.col("load") > join.block_grams, F.col("anchor"))
     loaded = seats.join(per_key(seats, "anchor", join.load()), "anchor")
@@ -100,10 +100,18 @@ def _cliques(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     return pairs.mapInArrow(keep_close, "node long, copies long, clique long")
 
 
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """Each member is linked to the copies of all the others."""
+    totals = per_key(cliques, "clique", F.sum("copies").alias("all"), F.min("node").alias("parent"))
+    links = (F.col("all") - F.col("copies")).alias("links")
+    return cliques.join(totals, "clique").select("node", links, "parent")
+
+
 def _routes(seats: DataFrame, cliques: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each node's ``clique`` and ``cells``: in each its ``block``, and how many blocks it ``meets``.
+    """Each node's ``clique`` and ``cells``: in each its ``block``, and how many it ``meets``.
 
-    A cell's largest clique fills blocks of its own. They are numbered last and meet only the others.
+    A cell's largest clique fills blocks of its own. They are numbered last and meet only the
+    others.
     """
     seated = seats.join(cliques.select("node", "clique"), "node", "left")
     in_clique = F.when(F.col("clique").isNotNull(), F.struct("load", "clique"))
@@ -116,7 +124,8 @@ def _routes(seats: DataFrame, cliques: DataFrame, join: JaccardJoin) -> DataFram
     block = F.when(in_core, others + F.pmod(spread, cores)).otherwise(F.pmod(spread, others))
     meets = F.when(in_core, others).otherwise(others + cores)
     cell = F.struct("anchor", "bands", block.alias("block"), meets.alias("meets"))
-    return seated.join(cells, "anchor").groupBy("node", "clique").agg(F.collect_list(cell).alias("cells"))
+    placed = seated.join(cells, "anchor")
+    return placed.groupBy("node", "clique").agg(F.collect_list(cell).alias("cells"))
 
 
 def _tiles(candidates: DataFrame, routes: DataFrame, bands: int) -> DataFrame:
@@ -156,7 +165,7 @@ def _verify_tile(tile: pa.Table, join: JaccardJoin) -> pa.Table:
 
 
 def _pairs_of(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs outside a clique whose first shared bucket is in this cell, so none counts twice."""
+    """The pairs outside a clique whose first shared bucket is in this cell: each counts once."""
     anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
     blocks, cliques = tile["block"].to_numpy(), tile["clique"].fill_null(-1).to_numpy()
     rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)

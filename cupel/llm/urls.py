@@ -62,8 +62,8 @@ class UrlModel:
     def block_probability(self, host: Column, path: Column) -> Column:
         """How likely a URL is one to block. A bucket counts once, however many n-grams it gets."""
         weights = F.split(F.lit(",".join(map(str, self.weights))), ",").cast("array<double>")
-        size = F.lit(len(self.weights))
-        buckets = F.array_distinct(F.transform(_grams(host, path), lambda g: F.pmod(F.hash(g), size)))
+        hashed = F.transform(_grams(host, path), lambda g: F.pmod(F.hash(g), len(self.weights)))
+        buckets = F.array_distinct(hashed)
         margin = F.aggregate(buckets, F.lit(self.intercept), lambda total, at: total + weights[at])
         return 1 / (1 + F.exp(-margin))
 
@@ -101,10 +101,10 @@ def fit_url_model(
         total, blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if blocked in (0, total):
             return UrlModel([0.0], math.inf if blocked else -math.inf)
-        hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features")
+        hasher = HashingTF(numFeatures=buckets, binary=True, inputCol="grams", outputCol="features")
         regression = LogisticRegression(regParam=ridge / total, standardization=False, maxIter=50)
-        fitted = regression.fit(hashing.transform(examples))
-    return UrlModel([round(weight, 6) for weight in fitted.coefficients.toArray().tolist()], fitted.intercept)
+        fitted = regression.fit(hasher.transform(examples))
+    return UrlModel(fitted.coefficients.toArray().round(6).tolist(), fitted.intercept)
 
 
 def _judgement(
@@ -121,7 +121,7 @@ def _judgement(
 def judge_urls(
     pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5
 ) -> DataFrame:
-    """Every page's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
+    """Each ``page_id``, its ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability``.
 
     The longest rule that fits decides; of two equally long ones, the one that blocks. Without one,
     ``rule`` is null and the page is blocked if its probability is above ``threshold``. A null or

@@ -99,7 +99,7 @@ class PreTokeniser:
             if at % 2:
                 found.append(self.specials[part])
             else:
-                normal = self.normalizer.normalize_str(part) if self.normalizer is not None else part
+                normal = part if self.normalizer is None else self.normalizer.normalize_str(part)
                 found += [piece for piece, _ in self.splitter.pre_tokenize_str(normal)]
         return found
 

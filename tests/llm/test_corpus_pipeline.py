@@ -28,8 +28,8 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path):
         "secret_scan": [],
     }
     labels = [(at, 1, 0) for at in range(30)] + [(at, 0, 0) for at in range(100, 125)]
-    everything = rows + sum(faults.values(), [])
-    folder = corpora.write_tables(tmp_path, documents=everything, labels=labels, benchmark=[(1, item)])
+    tables = {"documents": sum(faults.values(), rows), "labels": labels, "benchmark": [(1, item)]}
+    folder = corpora.write_tables(tmp_path, **tables)
 
     docs = given = corpora.with_clashing_columns(read(spark, folder, "documents"))
     *filters, (_, encode) = corpus_pipeline.STAGES

@@ -1,4 +1,4 @@
-"""Benchmark decontamination against brute force. Items and their edits are made up for the tests."""
+"""Decontamination against brute force. Items and their edits are made up for the tests."""
 
 import random
 
@@ -68,7 +68,8 @@ def test_leaks_match_brute_force(spark, block_bytes):
         matches = [(at, *closest(item.split(), text.split())) for at, item in enumerate(items)]
         return [it for it in matches if it[1] <= SEARCH.max_edits(len(items[it[0]].split()))]
 
-    found = find_leaks(frame(spark, "documents", rows), benchmark, LeakSearch(block_bytes=block_bytes))
+    search = LeakSearch(block_bytes=block_bytes)
+    found = find_leaks(frame(spark, "documents", rows), benchmark, search)
     actual = [(doc_id, list(map(tuple, own))) for doc_id, own in found.collect()]
     assert bag(actual) == bag([(doc_id, leaks(text or "")) for doc_id, text in rows])
 
@@ -76,7 +77,8 @@ def test_leaks_match_brute_force(spark, block_bytes):
 def test_the_filter_sees_through_case_and_punctuation_to_the_end_of_a_long_text(spark):
     rng = random.Random(15)
     item = prose(rng, 25)
-    texts = [f"{prose(rng, 400_000)} “{item.upper().replace(' ', ',\n')}”", *corpora.ODD_TEXTS]
+    dressed = item.upper().replace(" ", ",\n")
+    texts = [f"{prose(rng, 400_000)} “{dressed}”", *corpora.ODD_TEXTS]
     docs = corpora.with_clashing_columns(corpora.documents(spark, texts))
     kept = decontaminate(docs, frame(spark, "benchmark", [(None, item)]))
     assert kept.columns == docs.columns and bag(kept) == bag(docs.where("doc_id > 0"))

@@ -17,6 +17,8 @@ ONE, TWO = "The first paragraph has a fair number of words.", "A second one foll
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 TITLED = f"Title\n\n{ONE}\n\n{TWO}"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a><li><a href="/b">Shop</a></ul>'
+SOUP = """<p> </p> <div> </div> <a> </a> <article> <header> <li> <td> <b> </b> <h1> <svg> </svg>
+<![ <!-- < & x"""
 REMARK = "A reader goes on and on about the article at much greater length than it has. " * 3
 
 
@@ -27,13 +29,13 @@ REMARK = "A reader goes on and on about the article at much greater length than
         f"<main><article><header><h1>Title</h1></header><div>{BODY}</div><footer>Tags</footer>",
         f"<article><header><h1>Title</h1><p>By Ann</header>{BODY}<article>{REMARK}</article>",
         f"<div><div id='header'><h1>Site</h1></div><div><h2>Title</h2>{BODY}</div></div><p>Imprint",
-        f"<div><h1>Title</h1><p>{ONE}</p><div class='x'><a href='/'>Buy now</a></div><p>{TWO}</div>",
-        f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div><div>All rights reserved</div>",
+        f"<div><h1>Title</h1><p>{ONE}</p><div><a href='/'>Buy now</a></div><p>{TWO}</div>",
+        f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div><div>Imprint</div>",
         f"<body><h1>Title</h1>{MENU}{BODY}<div id='footer'>Imprint</div>",
         f"<div><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}</section></div>",
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{ONE}<br> <br>{TWO}<tr><td>Imprint</table>",
         f"<form><div class='sidebar-on'><div><h1>Title</h1>{BODY}</div><aside>Side</aside></form>",
-        f"<div><h1>Title</h1>{BODY}<div id='comments'><article><p>{REMARK}</p></article></div></div>",
+        f"<div><h1>Title</h1>{BODY}<div id='comments'><article><p>{REMARK}</article></div></div>",
         f"<div class='cookieNotice'>{REMARK}</div><div><h1>Title</h1>{BODY}</div>",
         f"<article class='post tag-social'><h1>Title</h1>{BODY}</article><aside>{REMARK}</aside>",
         f"<article><h1 id='sharing-cookies'>Title</h1>{BODY}<form>Name<input></form></article>",
@@ -53,7 +55,8 @@ def test_the_article_is_found_in_common_layouts(page):
         ("<article><p>Text</p><p><a>only</a> <a>links</a></p>", "Text\n\nonly links"),
         ("plain text, R&D", "plain text, R&D"),
         ("<![if old]><p>kept<![bogus[x]]>", "kept"),
-        ("<header><h1>Our own fine site</h1></header><div class='ad'>Buy</div><footer>Imprint</footer>", ""),
+        ("<header><h1>Our own fine site</h1></header><nav>Menu</nav>", ""),
+        ("<div class='ad'>Buy</div><footer>Imprint</footer>", ""),
         ("", ""),
     ],
 )
@@ -66,9 +69,6 @@ def test_deep_nesting_and_long_pages_are_read_whole():
     assert main_text("<ul><li>x" * 30_000, []) == "\n\n".join(["x"] * 30_000)
 
 
-SOUP = "<p> </p> <div> </div> <a> </a> <article> <li> <td> <b> </b> <h1> <svg> </svg> <![ <!-- < & x"
-
-
 @given(st.lists(st.sampled_from(SOUP.split()), max_size=25).map("".join))
 @settings(deadline=None, database=None, max_examples=300)
 def test_any_tag_soup_gives_tidy_text(page):
@@ -110,5 +110,6 @@ def test_the_sample_pages_give_exactly_their_articles(spark, sample_dir):
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
         return "\n\n".join(" ".join(html.unescape(it).split()) for it in parts if it.strip())
 
-    expected = [(at, url, article(page)) for at, url, page in corpora.sample_rows(sample_dir, "pages")]
+    pages = corpora.sample_rows(sample_dir, "pages")
+    expected = [(at, url, article(page)) for at, url, page in pages]
     assert bag(queries.page_texts(spark, sample_dir).drop("n_chars")) == bag(expected)

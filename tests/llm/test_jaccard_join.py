@@ -1,7 +1,6 @@
 """The Jaccard join and connected components against brute force."""
 
 import random
-from dataclasses import replace
 from itertools import combinations
 from unittest import mock
 
@@ -58,14 +57,14 @@ def rows():
 
 
 def test_links_and_classes_match_brute_force(spark, rows, sample_dir):
-    sample = [(doc_id + 10_000, text) for doc_id, text, *_ in corpora.sample_rows(sample_dir, "documents")]
-    both = [*rows, *sample]
+    sample = corpora.sample_rows(sample_dir, "documents")
+    both = [*rows, *((doc_id + 10_000, text) for doc_id, text, *_ in sample)]
     assert bag(jaccard_classes(frame(spark, "documents", both))) == bag(brute_force(both))
 
 
 def test_cutting_cells_into_tiles_changes_no_result(spark, rows):
-    tiny_blocks = replace(JaccardJoin(), block_texts=20, block_grams=50_000)
-    assert bag(jaccard_classes(frame(spark, "documents", rows), tiny_blocks)) == bag(brute_force(rows))
+    docs, tiny = frame(spark, "documents", rows), JaccardJoin(block_texts=20, block_grams=50_000)
+    assert bag(jaccard_classes(docs, tiny)) == bag(brute_force(rows))
 
 
 def test_fillings_of_one_template_are_counted_without_being_compared(spark):

@@ -63,6 +63,6 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, tmp_path):
         labels=[label for label in labels if label[0] % 3],
     )
     kept = {row.doc_id: row.kept for row in queries.quality_grades(spark, folder).collect()}
-    held_out = [(kept[doc_id], quality, toxic) for doc_id, quality, toxic in labels if not doc_id % 3]
+    held_out = [(kept[doc_id], *label) for doc_id, *label in labels if not doc_id % 3]
     assert np.mean([stays for stays, quality, toxic in held_out if quality and not toxic]) >= 0.97
     assert np.mean([stays for stays, quality, _ in held_out if not quality]) <= 0.1

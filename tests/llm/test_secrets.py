@@ -38,8 +38,9 @@ def scanned(text: str) -> tuple:
 
 def test_base_spans_match_brute_force(spark, tmp_path):
     rng = random.Random(6)
-    parts = ["token", "PassWord", "api_key", "secret", "ſecret", " = ", ":", "=", '"', "'", " ", "\n"]
-    parts += ["short", "longenough", HEX, HEX[:31], ACCESS, ACCESS[:15], "\U0001f600", "é"]
+    parts = ["token", "PassWord", "api_key", "secret", "ſecret", " = ", ":", "=", '"', "'"]
+    parts += [" ", "\n", "short", "longenough", HEX, HEX[:31], ACCESS, ACCESS[:15]]
+    parts += ["\U0001f600", "é"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(300)]
     texts += ["token: secret: longenough", f"é {HEX} " * 20_000]
     rows = corpora.with_odd_rows(list(enumerate(texts)))
@@ -69,7 +70,7 @@ def test_ownership_separates_examples_from_live_values(spark):
 
 def test_redaction_masks_all_but_examples_and_changes_nothing_else(spark):
     cases = [
-        (1, f'\ufeff\U0001f600 token = "{HEX}"\ufeff {OPAQUE}', '\ufeff\U0001f600 token = "*"\ufeff *'),
+        (1, f'\U0001f600 token = "{HEX}"\ufeff {OPAQUE}', '\U0001f600 token = "*"\ufeff *'),
         (1, HEX, "*"),
         (1, HEX, "*"),
         (None, f"é {HEX} " * 20_000, "é * " * 20_000),

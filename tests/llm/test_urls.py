@@ -31,7 +31,7 @@ def labelled(rng: random.Random, n: int) -> list[tuple[str, bool]]:
 
 def test_urls_are_split_and_the_longest_rule_decides(spark):
     cases = {
-        "https://WWW.Example.ORG/es/1?x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?x#y": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/es/ok": ("example.org", "/es/ok", "example.org/es/ok", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
