@@ -265,16 +265,14 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _add_connector_options(*parsers: argparse.ArgumentParser) -> None:
-    meaning = "for the connector, such as a limit per batch; put credentials in an @file"
+    meaning = "NAME=VALUE for the connector, such as a limit per batch; put credentials in an @file"
     for parser in parsers:
-        parser.add_argument(
-            "--option", type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning
-        )
+        parser.add_argument("--option", type=_setting, action="append", default=[], help=meaning)
 
 
 def _add_format(*parsers: argparse.ArgumentParser) -> None:
     for parser in parsers:
-        parser.add_argument("--format", default="parquet", help="of the events, such as orc or delta")
+        parser.add_argument("--format", default="parquet", help="of the events: also orc or delta")
 
 
 def _add_stream_commands(commands) -> None:
@@ -320,7 +318,7 @@ def _add_batch_commands(commands) -> None:
     for parser in (load, upsert, merge):
         parser.add_argument("--schema", default=DEFAULT_SCHEMA)
         parser.add_argument("--location", help="folder for the tables instead of the warehouse")
-        parser.add_argument("--jdbc-url", help="a PostgreSQL database to use instead of the catalog")
+        parser.add_argument("--jdbc-url", help="a PostgreSQL database in place of the catalog")
     for parser in (layers, load, upsert, merge):
         parser.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     add("publish-gold", _publish_gold, gold=gold_folder, destination="the second location")

@@ -65,7 +65,7 @@ def churn_features(clean: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _fit(examples: DataFrame) -> tuple[float, list[float]]:
-    """Intercept and weights. With no examples the odds are even; with one outcome, it is certain."""
+    """Intercept and weights. With no examples the odds are even. A sole outcome is certain."""
     total, churned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if churned in (0, total):
         odds = math.inf if churned else -math.inf

@@ -129,5 +129,6 @@ def analyst_summary(silver: DataFrame, by: Sequence[str] = SNAPSHOT) -> DataFram
         entries = shortlist.rows(silver, by)
         entry = F.struct(*entries.drop(*by).columns)
         nested = entries.groupBy(*by).agg(F.sort_array(F.collect_list(entry)).alias(name))
-        summary = summary.join(nested, list(by), "left").withColumn(name, F.coalesce(name, F.array()))
+        joined = summary.join(nested, list(by), "left")
+        summary = joined.withColumn(name, F.coalesce(name, F.array()))
     return summary

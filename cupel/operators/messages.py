@@ -74,7 +74,8 @@ def repair_messages(messages: DataFrame) -> DataFrame:
     names = [*TRANSACTION_FIELDS, "userId"]
     schema = StructType([StructField(name, StringType()) for name in names])
     texts = {name: as_written(F.col("_texts")[name], _message_text(), name) for name in names}
-    texts["user_id"], amount = F.coalesce(texts["user_id"], texts.pop("userId")), texts.pop("amount")
+    texts["user_id"] = F.coalesce(texts["user_id"], texts.pop("userId"))
+    amount = texts.pop("amount")
     others = F.to_json(F.struct(*(text.alias(name) for name, text in texts.items())), KEEP_NULLS)
     value = F.concat(
         F.lit(_REPLAY_MARK),

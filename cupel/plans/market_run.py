@@ -89,7 +89,9 @@ def documents(layers: MarketLayers, source: str) -> DataFrame:
     columns = F.lit([*market.MARKET_COLUMNS, "_ingested_at"]).alias("columns")
     profile = F.struct(*market.bronze_measures(), columns, market.first_coins().nested("sample"))
     received = layers.bronze.groupBy(*RESPONSE_KEY).agg(
-        F.max("_ingested_at").alias("run_at"), F.count("*").alias("rows_in"), profile.alias("bronze")
+        F.max("_ingested_at").alias("run_at"),
+        F.count("*").alias("rows_in"),
+        profile.alias("bronze"),
     )
     gold = F.struct(
         *market.total_measures(),

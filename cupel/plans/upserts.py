@@ -204,7 +204,8 @@ def merge_to_serving(load: Load, root: str, target: ServingTarget) -> None:
     row that is left without events, or that breaks a constraint, leaves its table.
     """
     touched = Table(load.rows.sparkSession, f"{root}/touched_keys/load_no={load.number}")
-    events = threshold_anomaly(merge_transactions(load, root, touched).where(is_valid_transaction()))
+    merged = merge_transactions(load, root, touched)
+    events = threshold_anomaly(merged.where(is_valid_transaction()))
     keys = touched.read(events.select(*_SERVING_KEYS).schema)
     by_date = Table(keys.sparkSession, f"{root}/events", BY_DATE)
     on_dates = events.where(by_date.in_partitions(by_date.partitions_of(keys)))

@@ -90,7 +90,7 @@ class Table:
         return file_system.exists(path) and file_system.listStatusIterator(path).hasNext()
 
     def has_log(self) -> bool:
-        """Whether a log says which files make up the table, so that only its owner may move them."""
+        """Whether a log says which files make up the table, so that they must not be moved."""
         return any(Table(self.spark, f"{self.path}/{name}").exists() for name in _LOG_FOLDERS)
 
     def create_folder(self) -> None:
@@ -199,7 +199,7 @@ class Table:
             return self.overwrite(complete)
 
     def replace_snapshot(self, rows: DataFrame) -> None:
-        """Swap the rows of a table laid out ``AS_SNAPSHOT``, by a rename. No rows change nothing."""
+        """Swap the rows of a table laid out ``AS_SNAPSHOT``, by a rename, if there are any."""
         self.replace_partitions(rows.withColumn(AS_SNAPSHOT[0], F.lit("current")))
 
     def append(self, rows: DataFrame, balanced: bool = False) -> None:

@@ -19,7 +19,8 @@ def after(seconds):
 def test_a_delay_on_a_limit_falls_into_the_shorter_band(spark):
     delays = [-1, 0, 30, 31, 300, 86_400, 86_401]
     rows = events(spark, *[{"arrived_at": after(delay)} for delay in delays], {"timestamp": None})
-    assert rows_of(audits.late_arrivals(rows), "band", "events", "after_midnight", "max_delay_s") == [
+    bands = audits.late_arrivals(rows)
+    assert rows_of(bands, "band", "events", "after_midnight", "max_delay_s") == [
         ("early", 1, 0, -1),
         ("later", 1, 1, 86_401),
         ("within_1d", 1, 1, 86_400),

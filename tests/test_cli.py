@@ -48,9 +48,9 @@ def test_csv_gold_is_served_in_exact_cents_and_with_churn(spark, run, tmp_path):
     lines = [f"{n},ann,food,east,1.005,click,2025-01-01T00:00:00\n" for n in range(4)]
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/a.csv").write_text("".join(["header\n", *lines]))
-    schema = f"serving_{uuid.uuid4().hex}"
+    schema, gold = f"serving_{uuid.uuid4().hex}", "--gold {tmp}/gold --set-aside {tmp}/aside"
     run("etl --raw {tmp}/raw --gold {tmp}/gold")
-    run("load-serving --gold {tmp}/gold --set-aside {tmp}/aside --as-of 2026-01-01 --schema " + schema)
+    run(f"load-serving {gold} --as-of 2026-01-01 --schema {schema}")
     served = spark.table(f"{schema}.user_profiles")
     assert rows_of(served, "lifetime_value", "is_churned") == [(Decimal("4.04"), True)]
     assert rows_of(spark.table(f"{schema}.daily_events"), "total_revenue") == [(Decimal("4.04"),)]
@@ -61,7 +61,8 @@ def test_loads_reach_the_serving_tables(spark, run, tmp_path, command):
     events(spark, {}, {"amount": 5.0}).write.parquet(f"{tmp_path}/load")
     schema, places = f"serving_{uuid.uuid4().hex}", "--events {tmp}/load --root {tmp}/lake"
     assert "|15.00 " in run(f"{command} {places} --load-no 1 --schema {schema}")
-    assert rows_of(spark.table(f"{schema}.user_profiles"), "user_id", "total_orders") == [("ann", 2)]
+    users = spark.table(f"{schema}.user_profiles")
+    assert rows_of(users, "user_id", "total_orders") == [("ann", 2)]
 
 
 def test_a_connector_option_cuts_a_backlog_into_batches(spark, run, read, tmp_path):

@@ -175,23 +175,31 @@ def test_tiers_totals_quality_and_picks_of_a_small_snapshot(spark):
         ("Small Cap", 3, 0.5, 1, 9, 0),
     ]
     assert rows_of(market.market_totals(bronze)) == [(NOON, 16.5, 0, 3, 2, 5)]
-    assert rows_of(market.market_quality(bronze, silver)) == [(NOON, 6, 5, 1, 0, 0, 0, 2, "Bullish")]
+    quality = market.market_quality(bronze, silver)
+    assert rows_of(quality) == [(NOON, 6, 5, 1, 0, 0, 0, 2, "Bullish")]
     assert rows_of(analyst.invest_picks(silver), "position", "id") == [(1, "coin2"), (2, "coin1")]
     assert market.top_market_cap(bronze, n=None).count() == 6
 
 
+def prices_by_hour(spark, *prices):
+    times = [(NOON + timedelta(hours=hour), price) for hour, price in prices]
+    rows = [{"id": "a", "fetched_at": time, "current_price": price} for time, price in times]
+    return market.normalize_market(quotes(spark, *rows))
+
+
 def test_a_daily_return_needs_a_close_on_the_very_day_before(spark):
     prices = [(0, 4.0), (1, 9.0), (2, 5.0), (2, 99.0), (24, 6.0), (72, 7.0)]
-    rows = [{"id": "a", "fetched_at": NOON + timedelta(hours=h), "current_price": p} for h, p in prices]
-    days = coin_history.daily_prices(market.normalize_market(quotes(spark, *rows)))
+    days = coin_history.daily_prices(prices_by_hour(spark, *prices))
     figures = "quotes", "open_price", "high_price", "low_price", "close_price", "return_pct"
-    assert rows_of(days, *figures) == [(1, 6, 6, 6, 6, 20), (1, 7, 7, 7, 7, None), (3, 4, 9, 4, 5, None)]
+    assert rows_of(days, *figures) == [
+        (1, 6, 6, 6, 6, 20),
+        (1, 7, 7, 7, 7, None),
+        (3, 4, 9, 4, 5, None),
+    ]
 
 
 def test_an_outcome_is_the_first_quote_from_one_to_two_days_later(spark):
-    hours = [0, 23, 24, 25, 72, 121]
-    rows = [{"id": "a", "fetched_at": NOON + timedelta(hours=h), "current_price": h + 1.0} for h in hours]
-    priced = market.normalize_market(quotes(spark, *rows))
+    priced = prices_by_hour(spark, *[(hour, hour + 1.0) for hour in (0, 23, 24, 25, 72, 121)])
     outcomes = coin_history.with_outcomes(priced.select("fetched_at", "id", "price_usd"), priced)
     later = dict(rows_of(outcomes, "price_usd", "later_price"))
     assert later == {1: 25, 24: None, 25: 73, 26: 73, 73: None, 122: None}
@@ -205,7 +213,8 @@ def test_a_late_response_joins_the_history_once_but_never_becomes_the_status(spa
         run_new_responses(spark.createDataFrame(rows, RESPONSES), root)
     runs = run_new_responses(spark.createDataFrame(rows, RESPONSES), root)
     assert [row[:5] for row in rows_of(runs)] == [(1, 2, 1, 1, 1), (2, 1, 1, 2, 1)]
-    assert rows_of(spark.read.parquet(f"{root}/results"), "response_id", "run_no") == [(1, 1), (3, 2)]
+    results = spark.read.parquet(f"{root}/results")
+    assert rows_of(results, "response_id", "run_no") == [(1, 1), (3, 2)]
     assert rows_of(spark.read.parquet(f"{root}/rejected"), "verdict") == [("http_error",)]
     [status] = column(spark.read.parquet(f"{root}/status"), "document")
     assert json.loads(status)["response_id"] == 1

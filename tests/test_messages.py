@@ -31,8 +31,8 @@ def test_a_field_of_the_wrong_type_spares_the_others(spark):
 
 def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     spellings = ["1.10", "1.1", "12345e678", "-1E2", "0.00001", "7", '{"id":1.5}']
-    values = [f'{{"x": {{"id": 9.90}}, "id" : {it}, "region": "2.50"}}'.encode() for it in spellings]
-    parsed = parse_events(messages(spark, values))
+    texts = [f'{{"x": {{"id": 9.90}}, "id" : {it}, "region": "2.50"}}' for it in spellings]
+    parsed = parse_events(messages(spark, [text.encode() for text in texts]))
     assert column(parsed, "id") == spellings and set(column(parsed, "region")) == {"2.50"}
 
 

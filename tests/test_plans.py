@@ -91,5 +91,6 @@ def test_the_market_documents_take_one_aggregation_per_layer(cluster_like, sampl
 
 def test_one_date_of_silver_is_read_without_the_others(cluster_like, tmp_path):
     bronze = medallion.write_bronze(events(cluster_like, {}), str(tmp_path))
-    one_day = medallion.write_silver(bronze, str(tmp_path)).where(F.col("event_date") == NOON.date())
+    stored = medallion.write_silver(bronze, str(tmp_path))
+    one_day = stored.where(F.col("event_date") == NOON.date())
     assert re.search(rf"PartitionFilters: \[[^\]]*{NOON.date()}", plan_of(one_day))

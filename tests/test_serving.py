@@ -151,7 +151,7 @@ def test_a_database_is_read_in_slices_and_updated_in_one_transaction(spark):
     assert insert.startswith("INSERT INTO analytics.user_profiles ")
 
 
-def test_a_daily_upsert_counts_users_across_loads_and_withdraws_an_overflow(spark, target, tmp_path):
+def test_a_daily_upsert_counts_users_across_loads_and_drops_an_overflow(spark, target, tmp_path):
     huge = {"region": "huge", "timestamp": JANUARY}
     first = Load(silver(spark, {}, {"region": "quiet"}, huge), 1, JANUARY)
     second = Load(silver(spark, {}, {"user_id": "bob"}, huge | {"amount": 1e16}), 2, FEBRUARY)
@@ -192,7 +192,8 @@ def test_a_small_load_of_users_rewrites_no_file_and_sql_sees_each_once(spark, tm
     assert spark.read.parquet(f"{tmp_path}/user_profiles/changes").count() == 204
     totals = spark.sql("SELECT count(*), sum(total_orders) FROM profiles_under_test")
     assert rows_of(totals) == [(199, 202)]
-    assert column(spark.read.parquet(f"{tmp_path}/set_aside/user_profiles"), "overflow_total") == [1e300]
+    set_aside = spark.read.parquet(f"{tmp_path}/set_aside/user_profiles")
+    assert column(set_aside, "overflow_total") == [1e300]
 
 
 def test_a_correction_moves_serving_rows_even_after_an_interruption(spark, target, tmp_path):

@@ -136,7 +136,8 @@ def test_a_batch_writes_only_its_users_and_sql_sees_each_once(spark, inbox, outp
     inbox.append(silver(spark, {"user_id": "idle"}).coalesce(1))
     for _ in range(3):
         inbox.append(silver(spark, {}).coalesce(1))
-    one_file_at_a_time, expected = inbox.read_stream(maxFilesPerTrigger="1"), [("ann", 3), ("idle", 1)]
+    one_file_at_a_time = inbox.read_stream(maxFilesPerTrigger="1")
+    expected = [("ann", 3), ("idle", 1)]
     profiles = gold.start_user_profiles(one_file_at_a_time, output, view="streamed_users").finish()
     assert rows_of(profiles, "user_id", "total_orders") == expected
     assert rows_of(spark.sql("SELECT user_id, total_orders FROM streamed_users")) == expected
@@ -199,12 +200,12 @@ def test_ingest_completes_a_batch_that_reached_the_table_but_not_gold(
 
 
 def test_gold_that_is_added_late_or_misses_a_run_equals_the_table(spark, broker, send, output):
-    for amount, published in enumerate([None, f"{output.path}-gold"] * 2):
+    for amount, mirror in enumerate([None, f"{output.path}-gold"] * 2):
         send(amount)
-        job = ingest.start_ingest(spark, broker, output, gold=published, starting_offsets="earliest")
+        job = ingest.start_ingest(spark, broker, output, gold=mirror, starting_offsets="earliest")
         assert job.finish().count() == amount + 1
-        if published:
-            assert rows_of(spark.read.parquet(published)) == rows_of(spark.read.parquet(output.path))
+        if mirror:
+            assert rows_of(spark.read.parquet(mirror)) == rows_of(spark.read.parquet(output.path))
 
 
 def test_a_backlog_is_ingested_in_bounded_batches(spark, broker, send, output):

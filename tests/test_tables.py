@@ -72,7 +72,10 @@ def test_a_failed_rerun_leaves_the_old_rows_readable(table, frame):
 
 
 def test_a_format_with_its_own_schema_is_not_given_one(spark, frame, tmp_path):
-    with mock.patch.object(DataFrameReader, "load"), mock.patch.object(DataFrameReader, "schema") as given:
+    with (
+        mock.patch.object(DataFrameReader, "load"),
+        mock.patch.object(DataFrameReader, "schema") as given,
+    ):
         Table(spark, str(tmp_path), format="delta").read(frame().schema)
     given.assert_not_called()
 
