@@ -119,6 +119,36 @@ def per_distinct(compute: ArrayFunction, values: pa.Array) -> pa.Array:
     return compute(coded.dictionary).take(coded.indices)
 
 
+class Memo:
+    """``per_distinct`` with a memory from batch to batch, which starts afresh at ``max_bytes``.
+
+    Inside a broadcast value it lasts as long as the worker, so a common word is worked out once.
+    """
+
+    def __init__(self, compute: ArrayFunction, max_bytes: int = 32 * MEGABYTE) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
+        self._known: pa.RecordBatch | None = None
+
+    def __call__(self, values: pa.Array) -> pa.Array:
+        return per_distinct(self._recall, values)
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        known, places = self._known, np.full(len(distinct), -1)
+        if known is None:
+            known, places = self._learn(distinct), np.arange(len(distinct))
+        else:
+            wanted_at = pc.index_in(known["value"], distinct).fill_null(-1).to_numpy()
+            places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        if (new := places < 0).any():
+            places[new] = len(known) + np.arange(new.sum())
+            known = pa.concat_batches([known, self._learn(distinct.filter(new))])
+        self._known = known if known.nbytes <= self._max_bytes else None
+        return known["result"].take(places)
+
+    def _learn(self, values: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"value": values, "result": self._compute(values)})
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, as the SplitMix64 generator does."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,28 +1,34 @@
 """Counting BPE tokens without producing them.
 
-The distinct pre-tokens of a batch are held as one ragged array. All of them merge in step, each by
-its own lowest-ranked pair, and the symbols that survive are counted.
+The pre-tokens of a batch's new words are held as one ragged array. All of them merge in step, each
+by its own lowest-ranked pair, and the symbols that survive are counted.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.llm.arrays import MEGABYTE, apply_to_texts, per_distinct, sum_runs
+from cupel.llm.arrays import MEGABYTE, Memo, apply_to_texts, sum_runs
 from cupel.llm.frames import whole_text
 from cupel.llm.vocabulary import Vocabulary, split_at_spaces
 
 
-def token_counts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The number of tokens in each text of a batch."""
+class TokenCounter:
+    """Gives the number of tokens in each text of a batch."""
 
-    def count_words(words: pa.Array) -> pa.Array:
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._of_words = vocabulary, Memo(self._count_words)
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, of_texts = split_at_spaces(texts)
+        return pa.array(sum_runs(self._of_words(words).to_numpy(), of_texts))
+
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        vocabulary = self._vocabulary
         letters, pre_tokens, of_words = vocabulary.pre_tokeniser.letters(words)
         _, survivors = vocabulary.merges.merge(vocabulary.symbols(letters, pre_tokens), pre_tokens)
-        return pa.array(survivors[of_words[1:]] - survivors[of_words[:-1]])
-
-    words, of_texts = split_at_spaces(texts)
-    return pa.array(sum_runs(per_distinct(count_words, words).to_numpy(), of_texts))
+        return pa.array(np.diff(survivors[of_words]))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 2048) -> DataFrame:
@@ -32,8 +38,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 2048) ->
     string of a special token counts as that token. Null and empty texts have no bytes and no
     tokens. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    n_tokens = apply_to_texts(lambda t: token_counts(shared.value, t), "text", "long", 4 * MEGABYTE)
+    shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary))
+    n_tokens = apply_to_texts(lambda texts: shared.value(texts), "text", "long", 4 * MEGABYTE)
     n_bytes = F.octet_length(whole_text()).cast("long")
     counted = docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

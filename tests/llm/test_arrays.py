@@ -1,10 +1,11 @@
 """Flat batches of texts agree with the same steps on one text at a time."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cupel.llm.arrays import Words, slices
+from cupel.llm.arrays import Memo, Words, slices
 
 texts = st.lists(st.text("ab \né\x00", max_size=40), max_size=8)
 
@@ -31,3 +32,18 @@ def test_alphanumeric_words_ignore_case_and_any_punctuation():
     plain, dressed = "strasse été it s 42", "«STRAßE» Été—it’s\u00a0(42)!"
     hashes = Words.alphanumeric(pa.array([plain, dressed])).hashes().tolist()
     assert hashes[:5] == hashes[5:]
+
+
+@given(st.lists(st.lists(st.text("ab", max_size=3)), max_size=6), st.sampled_from([0, 60, 10**6]))
+@settings(deadline=None, database=None)
+def test_a_memo_of_any_size_changes_no_result_and_a_roomy_one_repeats_no_work(batches, max_bytes):
+    computed = []
+
+    def shout(words):
+        computed.extend(words.to_pylist())
+        return pc.utf8_upper(words)
+
+    memo = Memo(shout, max_bytes)
+    for batch in batches:
+        assert memo(pa.array(batch, pa.string())).to_pylist() == [word.upper() for word in batch]
+    assert max_bytes < 10**6 or len(computed) == len(set(computed))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cupel.llm import bpe, queries
-from cupel.llm.token_counts import count_tokens, token_counts
+from cupel.llm.token_counts import TokenCounter, count_tokens
 from cupel.llm.vocabulary import load_vocabulary, tokenizer_file
 from tests.llm import corpora
 from tests.llm.corpora import bag
@@ -53,7 +53,7 @@ def test_any_text_gets_the_tokens_of_the_library(tokenizers, name, batch):
     vocabulary, library = tokenizers[name]
     expected = [library_ids(library, text) for text in batch]
     assert bpe.encode(vocabulary, pa.array(batch)).to_pylist() == list(map(packed, expected))
-    assert token_counts(vocabulary, pa.array(batch)).to_pylist() == list(map(len, expected))
+    assert TokenCounter(vocabulary)(pa.array(batch)).to_pylist() == list(map(len, expected))
 
 
 @given(ids=st.lists(st.integers(0, 300) | st.integers(50_250, 50_260), max_size=12))
