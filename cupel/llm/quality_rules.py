@@ -113,7 +113,7 @@ RULES = (
         "repeated_lines",
         lambda m: (m.n_dup_lines > 1) & (m.n_dup_lines > 0.3 * F.size(_lines(m.text))),
     ),
-    Rule("mostly_capitals", lambda m: _count(m.text, r"\p{Lu}{2,}+(?!\p{Ll})") > 0.5 * m.n_words),
+    Rule("mostly_capitals", lambda m: _count(m.text, r"\p{Lu}{2,}") > 0.5 * m.n_words),
     Rule("few_letters", lambda m: _count(m.text, r"\p{L}[^\x20\x09-\x0D]*") < 0.7 * m.n_words),
     Rule("bullet_list", lambda m: _most_lines(m.text, r"^ *+[-*•‣◦]", 0.9)),
     Rule("cut_off_lines", lambda m: _most_lines(m.text, r"(?:\.\.\.|…)[ \r]*+$", 0.3)),
