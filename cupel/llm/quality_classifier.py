@@ -23,6 +23,7 @@ from cupel.llm.arrays import (
     apply_to_texts,
     as_lists,
     chain,
+    enumerate_runs,
     mix,
     offsets_of,
     stream_from_texts,
@@ -43,17 +44,18 @@ def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features of a batch as pairs of a text's number and a hash. Pairs may repeat."""
     words = Words.alphanumeric(texts)
     n_words = np.diff(words.offsets)
-    owners, hashes = np.repeat(np.arange(len(texts)), n_words), words.hashes()
+    (owners, positions), hashes = enumerate_runs(n_words), words.hashes()
     stems = [words.hashes(length) + np.uint64(length) for length in _STEM_BYTES]
 
     data, offsets = to_bytes(texts)
     bytes_used = [np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])]
     shares = np.array(bytes_used) @ _IS_IN_CLASS / np.maximum(np.diff(offsets), 1)[:, None]
     levels = [(shares[:, :, None] >= _CHARACTER_LEVELS).reshape(len(texts), -1)]
-    grams = mix(owners.astype(np.uint64))
+    grams, following = mix(owners.astype(np.uint64)), n_words[owners] - positions - 1
     for shift in range(3):
         grams = chain(grams, np.roll(hashes, -shift))
-        repeats = np.bincount(owners[pd.Index(grams).duplicated()], minlength=len(texts))
+        repeated = pd.Index(grams).duplicated() & (following >= shift)
+        repeats = np.bincount(owners[repeated], minlength=len(texts))
         levels.append((repeats / np.maximum(n_words, 1))[:, None] >= _REPEAT_LEVELS)
     text, level = np.hstack(levels).nonzero()
 

@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cupel.llm import queries
+from cupel.llm import quality_classifier, queries
 from cupel.llm.ordinal import fit_cumulative_logit
 from cupel.llm.quality_classifier import filter_by_grade, fit_grade_model, grade_documents
 from tests.llm import corpora
@@ -28,6 +29,12 @@ def test_thresholds_stay_in_order_when_a_grade_is_never_given():
     assert np.isfinite(thresholds).all() and (np.diff(thresholds) >= 0).all()
 
 
+def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["a b a", "b a b", "", "a"]
+    together = quality_classifier._all_features(pa.array(texts)).to_pylist()
+    assert together == [quality_classifier._all_features(pa.array([t]))[0].as_py() for t in texts]
+
+
 def test_unseen_texts_get_their_grade(spark):
     rng = random.Random(17)
 
