@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.anomalies import threshold_anomaly
 from cupel.operators.batches import latency_histogram
 from cupel.operators.cleaning import with_finite_amounts
 from cupel.operators.groups import numbered
 from cupel.operators.lag import partition_lag, topic_lag
-from cupel.operators.traffic import active_users_now, anomalies_detected, events_processed
+from cupel.operators.traffic import active_users_now
 
 LABELS = ("region", "category", "topic", "le")
 
@@ -30,21 +31,35 @@ def _series(rows: DataFrame, metric: str, value: str) -> DataFrame:
     )
 
 
+def _counters(events: DataFrame) -> DataFrame:
+    """Events by region and category, and anomalies by region, from one pass over the events."""
+    flagged = threshold_anomaly(with_finite_amounts(events))
+    cells = flagged.groupBy("region", "category").agg(
+        F.count("*").alias("events_processed_total"),
+        F.count_if("is_anomaly").alias("anomalies_total"),
+    )
+    category = F.when(F.col("metric") == "events_processed_total", F.col("category"))
+    return (
+        cells.unpivot(["region", "category"], None, "metric", "value")
+        .groupBy("metric", "region", category.alias("category"))
+        .agg(F.sum("value").cast("double").alias("value"))
+    )
+
+
 def health_metrics(events: DataFrame, batch_log: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per metric and set of labels. Labels that do not apply to a metric are null."""
     buckets = latency_histogram(batch_log, by=())
     overall = buckets.where(F.col("le") == "+Inf").drop("le")
     lags = topic_lag(partition_lag(readings)).where(F.col("partition_count") > 0)
     series = [
-        _series(events_processed(events), "events_processed_total", "events_processed"),
-        _series(anomalies_detected(with_finite_amounts(events)), "anomalies_total", "anomalies"),
         _series(buckets, "processing_latency_seconds_bucket", "bucket_count"),
         _series(overall, "processing_latency_seconds_sum", "latency_sum"),
         _series(overall, "processing_latency_seconds_count", "latency_count"),
         _series(lags, "consumer_lag_messages", "lag_messages"),
         _series(active_users_now(events), "active_users_total", "active_users"),
     ]
-    return reduce(DataFrame.unionByName, series)
+    others = reduce(DataFrame.unionByName, series)
+    return others.unionByName(_counters(events), allowMissingColumns=True)
 
 
 def _label_pair(name: str) -> Column:

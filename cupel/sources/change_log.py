@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cupel.operators.groups import dedupe_by_key
 from cupel.sources.tables import Table, empty_frame
-from cupel.workspace import staged
+from cupel.workspace import hadoop_location, staged
 
 
 def plain_name(name: str) -> str:
@@ -54,13 +54,15 @@ class ChangeLog:
         """Give SQL readers a catalog view of the current rows, or of some of them."""
         if not self.table.has_files():
             self.append(empty_frame(self.spark, schema), 0)
+        file_system, path = hadoop_location(self.spark, self.table.path)
+        location = file_system.makeQualified(path).toString().replace("`", "``")
         self.spark.sql(f"""
             CREATE OR REPLACE VIEW {plain_name(name)} AS
             WITH ranked AS (
                 SELECT *, row_number() OVER (
                     PARTITION BY {", ".join(self.keys)} ORDER BY version DESC
                 ) AS age
-                FROM parquet.`{self.table.path.replace("`", "``")}`
+                FROM parquet.`{location}`
             )
             SELECT {columns} FROM (SELECT * EXCEPT (age, version) FROM ranked WHERE age = 1)
             WHERE {condition}

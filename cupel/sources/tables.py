@@ -179,6 +179,8 @@ class Table:
         for entry in file_system.listStatus(path, is_strange):
             name = entry.getPath().getName()
             raise ValueError(f"Will not replace {self.path}: {name} is no part of a table")
+        if self.has_log():
+            raise ValueError(f"Will not replace {self.path} as {self.format}: it keeps a log")
         refuse_own_input(rows, self.path)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:

@@ -150,12 +150,14 @@ def test_compaction_refuses_a_table_without_partitions(spark, table, frame):
 
 
 @pytest.mark.parametrize("log", ["_delta_log", "_spark_metadata"])
-def test_compaction_refuses_a_table_that_keeps_a_log_of_its_files(table, frame, log):
+def test_a_table_that_keeps_a_log_of_its_files_is_not_rewritten(table, frame, log):
     for n in range(2):
         table.append(frame(("a", n, MONDAY)))
     Path(table.path, log).mkdir()
     with pytest.raises(ValueError, match="keeps a log"):
         compact_table(table)
+    with pytest.raises(ValueError, match="keeps a log"):
+        table.replace(frame())
 
 
 def test_compaction_notices_a_changed_row_and_names_the_backup(spark, table, frame):
