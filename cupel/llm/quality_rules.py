@@ -121,14 +121,18 @@ RULES = (
 
 
 def profile_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2000, measured: bool = False
 ) -> list[RuleProfile]:
     """Run each rule alone on a stored sample of about ``sample_rows`` documents.
 
-    The time of a pass that only reads the sample is taken off each rule's.
+    The time of a pass that only reads the sample is taken off each rule's. If all documents will be
+    ``measured`` anyway, so is the sample, and the measures count towards no rule's cost.
     """
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    with staged(docs.select(whole_text().alias("text")).sample(share, seed=0)) as sample:
+    share, measures = min(1.0, sample_rows / max(docs.count(), 1)), Measures.of(F.col("text"))
+    sample = docs.select("text").sample(share, seed=0).withColumn("text", whole_text())
+    if measured:
+        sample, measures = sample.withColumns(measures._asdict()), Measures.stored()
+    with staged(sample) as sample:
 
         def run(condition: Column) -> tuple[float, float]:
             started = time.perf_counter()
@@ -136,7 +140,7 @@ def profile_rules(
             return rejected or 0.0, time.perf_counter() - started
 
         reading = min(run(F.col("text") == "")[1] for _ in range(2))
-        outcomes = [run(rule.rejects(Measures.of(F.col("text")))) for rule in rules]
+        outcomes = [run(rule.rejects(measures)) for rule in rules]
     return [
         RuleProfile(rule, rejected, max(seconds - reading, _SHORTEST_TIME))
         for rule, (rejected, seconds) in zip(rules, outcomes, strict=True)
@@ -170,8 +174,9 @@ def rule_report(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Every document's ``doc_id``, all its counts, and the rule that it was ``rejected_by``.
 
     The counts are those of ``Measures``, 0 for null and empty texts. The cascade reuses them.
+    Null and repeated ids keep their rows, other columns are ignored, and no rows give none.
     """
-    cascade = order_rules(profile_rules(docs, rules))
+    cascade = order_rules(profile_rules(docs, rules, measured=True))
     measured = docs.select("doc_id", "text").withColumns(Measures.of(whole_text())._asdict())
     verdict = first_rejection(cascade, Measures.stored())
     return measured.withColumn("rejected_by", verdict).drop("text")
