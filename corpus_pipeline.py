@@ -1,7 +1,11 @@
 """From raw documents to training tokens: select, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, extra ones of any name included.
+
+Null, empty and blank texts go at the first stage, and repeated rows at the second. Given to a later
+stage they pass through, and encode to no tokens if null or empty. A null in any other column is
+kept, texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession

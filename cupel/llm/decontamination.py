@@ -189,7 +189,7 @@ def find_leaks(
     A leak has the ``item_id``, the edit ``distance`` of the closest occurrence, and the number of
     words up to its end (``end_word``); of equally close ones the first counts. Leaks are ordered by
     item. Null and empty texts, of documents or of items, match nothing. A repeated item counts
-    once.
+    once. Null and repeated ids keep their rows, other columns are ignored, and no rows give none.
     """
     rows = _with_leaks(docs.select("doc_id", "text"), benchmark, search)
     return rows.select("row.doc_id", F.sort_array("leaks").alias("leaks"))

@@ -30,7 +30,8 @@ def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
 
     ``n_links`` counts the other rows that it is linked to, exact copies and repeats of its own row
     included. A class is what links connect, and its id is its least ``doc_id`` that is not null. A
-    text without words is linked to nothing, and one of under ``n`` words only to its copies.
+    text without words is linked to nothing, and one of under ``n`` words only to its copies. Null
+    and repeated ids keep their rows, other columns are ignored, and no rows give none.
     """
     return _classify(docs, join).select(
         F.col("key.doc_id").alias("doc_id"),

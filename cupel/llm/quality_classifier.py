@@ -187,7 +187,8 @@ def grade_documents(
     """Every document's ``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept``.
 
     The tail probability is that of having at least ``min_grade``; a document is kept if it is at
-    least ``min_probability``. Null, empty and blank texts have grade 0 for certain.
+    least ``min_probability``. Null, empty and blank texts have grade 0 for certain. Null and
+    repeated ids keep their rows, other columns are ignored, and no rows give none.
     """
     score = F.col("score")
     tails = [model.reaches(score, grade + 1) for grade in range(len(model.thresholds))]

@@ -148,7 +148,8 @@ def find_secrets(docs: DataFrame, scan: SecretScan) -> DataFrame:
 
     A secret has a ``kind``, the ``start`` and exclusive ``end`` of its value in code points, a
     ``verdict``, the value's SHA-256 ``fingerprint``, and its ``n_owners`` and ``n_repositories``.
-    Spans of different kinds may overlap. Null, empty and clean texts get an empty list.
+    Spans of different kinds may overlap. Null, empty and clean texts get an empty list. Null and
+    repeated ids keep their rows, other columns are ignored, and no rows give none.
     """
     fields = "kind", "start", "end", "verdict", "fingerprint", "n_owners", "n_repositories"
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", F.struct(*fields).alias("it"))))

@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 2048) ->
 
     The counts are the tokenizers library's, without begin or end tokens, truncation or padding. The
     string of a special token counts as that token. Null and empty texts have no bytes and no
-    tokens. Nothing is shuffled.
+    tokens. Null and repeated ids keep their rows, other columns are ignored, and no rows give none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(vocabulary))
     n_tokens = apply_to_texts(lambda texts: shared.value(texts), "text", "long", 4 * MEGABYTE)

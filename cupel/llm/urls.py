@@ -125,7 +125,8 @@ def judge_urls(
 
     The longest rule that fits decides; of two equally long ones, the one that blocks. Without one,
     ``rule`` is null and the page is blocked if its probability is above ``threshold``. A null or
-    malformed URL has an empty host and path, and is left to the model.
+    malformed URL has an empty host and path, and is left to the model. Null and repeated ids keep
+    their rows, other columns are ignored, and no rows give none.
     """
     host, path = F.col("host"), F.col("path")
     parts = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))

@@ -56,7 +56,8 @@ def score_by_words(
 
     ``word_score`` sums log10((c + s) / (N + s (V + 1))) over the text's ``n_tokens`` tokens, where
     c is the token's count, s the smoothing, N (``train_tokens``) the sum and V the number of all
-    counts. ``n_known`` tokens have a count. A null or empty text has only its end token.
+    counts. ``n_known`` tokens have a count. A null or empty text has only its end token. Null and
+    repeated ids keep their rows, other columns are ignored, and no rows give none.
 
     The most frequent tokens, at most ``head_tokens`` of at most 32 bytes, are broadcast and looked
     up in place. Only the others are joined with the counts, so no token is left out and the common
