@@ -137,6 +137,8 @@ def _sigma_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a silver, gold or metrics table current from a table that is being appended to."""
+    if args.view and args.job not in ("user-profiles", "churn-spells"):
+        raise ValueError(f"{args.job} writes a plain table, which needs no view")
     if args.job in _SILVER_FOLLOWERS:
         source = follow_silver(spark, args.source, args.format, **dict(args.option))
     else:
