@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import (
     MEGABYTE,
+    Memo,
     as_struct,
     cut_runs,
     from_bytes,
@@ -48,29 +49,34 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(_ID), offsets // _ID.itemsize
 
 
-def encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The packed token ids of each text of a batch."""
+class Codec:
+    """Encodes and decodes the texts of a batch."""
 
-    def encode_fragments(fragments: pa.Array) -> pa.Array:
-        return _pack(*vocabulary.merges.merge(*_unpack(fragments)))
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary, self._of_words = vocabulary, Memo(self._encode_words)
 
-    def encode_words(words: pa.Array) -> pa.Array:
-        letters, pre_tokens, of_words = vocabulary.pre_tokeniser.letters(words)
-        forced = ~vocabulary.joinable[letters[:-1], letters[1:]]
-        cuts, of_pre_tokens = cut_runs(pre_tokens, forced)
-        fragments = _pack(vocabulary.symbols(letters, pre_tokens), cuts)
-        return _concatenate(per_distinct(encode_fragments, fragments), of_pre_tokens[of_words])
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed token ids of each text."""
+        words, of_texts = split_at_spaces(texts)
+        return _concatenate(self._of_words(words), of_texts).cast(pa.binary())
 
-    words, of_texts = split_at_spaces(texts)
-    return _concatenate(per_distinct(encode_words, words), of_texts).cast(pa.binary())
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        letters, pre_tokens, of_words = self._vocabulary.pre_tokeniser.letters(words)
+        forced = ~self._vocabulary.joinable[letters[:-1], letters[1:]]
+        cuts, of_pre_tokens = cut_runs(pre_tokens, forced)
+        fragments = _pack(self._vocabulary.symbols(letters, pre_tokens), cuts)
+        encoded = per_distinct(self._encode_fragments, fragments)
+        return _concatenate(encoded, of_pre_tokens[of_words])
 
+    def _encode_fragments(self, fragments: pa.Array) -> pa.Array:
+        return _pack(*self._vocabulary.merges.merge(*_unpack(fragments)))
 
-def decode(vocabulary: Vocabulary, packed: pa.Array) -> pa.Array:
-    """The text of each sequence of packed ids. Unknown ids are skipped; broken UTF-8 is U+FFFD."""
-    ids, offsets = _unpack(packed)
-    known = pa.array(ids, mask=ids >= len(vocabulary.token_bytes))
-    joined = _concatenate(vocabulary.token_bytes.take(known).fill_null(b""), offsets)
-    return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+    def decode(self, packed: pa.Array) -> pa.Array:
+        """The text of each packed sequence. Unknown ids are skipped; broken UTF-8 is U+FFFD."""
+        (ids, offsets), tokens = _unpack(packed), self._vocabulary.token_bytes
+        parts = tokens.take(pa.array(ids, mask=ids >= len(tokens))).fill_null(b"")
+        joined = _concatenate(parts, offsets).to_pylist()
+        return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
 
 def _with_count(encoded: DataFrame) -> DataFrame:
@@ -83,31 +89,31 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The ids are the tokenizers library's, without begin or end tokens, truncation or padding. The
     string of a special token becomes that token. Null and empty texts have no tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    ids = stream_from_texts(lambda t: encode(shared.value, t), "text", "binary", _SLICE_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    ids = stream_from_texts(lambda t: shared.value.encode(t), "text", "binary", _SLICE_BYTES)
     return _with_count(docs.select("doc_id", ids.alias("token_ids")))
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The ``doc_id`` and ``text`` of rows with packed ``token_ids``, empty if those are null."""
     ship_package(encoded.sparkSession)
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = encoded.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in batches:
-            yield from (decode(shared.value, part) for part in slices(packed, _SLICE_BYTES))
+            yield from map(shared.value.decode, slices(packed, _SLICE_BYTES))
 
     return encoded.select("doc_id", decoded(F.coalesce("token_ids", F.lit(b""))).alias("text"))
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode_documents`` and, from the same pass, the text ``decoded`` from those ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 
     def there_and_back(texts: pa.Array) -> pa.Array:
-        ids = encode(shared.value, texts)
-        return as_struct(token_ids=ids, decoded=decode(shared.value, ids))
+        ids = shared.value.encode(texts)
+        return as_struct(token_ids=ids, decoded=shared.value.decode(ids))
 
     result_type = "struct<token_ids: binary, decoded: string>"
     both = stream_from_texts(there_and_back, "text", result_type, _SLICE_BYTES)

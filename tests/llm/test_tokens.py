@@ -52,7 +52,7 @@ def packed(ids: list[int]) -> bytes:
 def test_any_text_gets_the_tokens_of_the_library(tokenizers, name, batch):
     vocabulary, library = tokenizers[name]
     expected = [library_ids(library, text) for text in batch]
-    assert bpe.encode(vocabulary, pa.array(batch)).to_pylist() == list(map(packed, expected))
+    assert bpe.Codec(vocabulary).encode(pa.array(batch)).to_pylist() == list(map(packed, expected))
     assert TokenCounter(vocabulary)(pa.array(batch)).to_pylist() == list(map(len, expected))
 
 
@@ -60,7 +60,7 @@ def test_any_text_gets_the_tokens_of_the_library(tokenizers, name, batch):
 @settings(deadline=None, database=None)
 def test_any_ids_decode_as_in_the_library(tokenizers, ids):
     vocabulary, library = tokenizers[BYTE_BPE]
-    decoded = bpe.decode(vocabulary, pa.array([packed(ids)])).to_pylist()
+    decoded = bpe.Codec(vocabulary).decode(pa.array([packed(ids)])).to_pylist()
     assert decoded == [library.decode(ids, skip_special_tokens=False)]
 
 
