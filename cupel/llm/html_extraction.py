@@ -44,7 +44,8 @@ def main_text(html: str, paths: list[int]) -> str:
     """The text at the first of the paths that has any, else in the page's own best container."""
     page = read_page(html)
     chosen = next(filter(None, map(page.container_at, paths)), None) or page.best_container()
-    return "\n\n".join(block.text for block in page.content(chosen)) if chosen else ""
+    blocks = page.content(chosen) if chosen else []
+    return "\n\n".join(" ".join(block.text.split()) for block in blocks)
 
 
 def host_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:

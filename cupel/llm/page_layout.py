@@ -3,8 +3,10 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from itertools import count
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -22,6 +24,7 @@ _UNSEEN = set(
     """audio button canvas datalist iframe noscript object script select style svg template textarea
     title video""".split()
 )
+_CODE = {"code", "pre"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, although their own end tag is missing.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
@@ -41,6 +44,19 @@ _QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Every kind of markup may end with the page, so that none is scanned twice.
+_MARKUP = re.compile(
+    r"""<(?: !--.*? (?:-->|\Z)
+        | (script|style|textarea|title) (?=[\s>]) (?![^<>]*/>) .*? (?:</\1[^>]*>?|\Z)
+        | (/?) ([a-z][^\s/>]*) ((?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*+) >?
+        | [!?/] [^>]* >? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING = {"class", "hidden", "id", "role", "style"}
+# Eight digits already name no character, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+
 
 @dataclass(eq=False, slots=True)
 class Container:
@@ -91,7 +107,7 @@ class Container:
 
 @dataclass(slots=True)
 class Block:
-    """A paragraph, heading or other run of text."""
+    """A paragraph, heading or other run of text, with the white space inside it as it came."""
 
     text: str
     container: Container
@@ -150,11 +166,33 @@ def _continues(article: Container, other: Container, parent: Container, untitled
     return is_title or (holder is parent and other.step == "p")
 
 
-class _Reader(HTMLParser):
+class _Element(NamedTuple):
+    """What a start tag tells about its element. ``words`` are those by which the page names it."""
+
+    step: str
+    words: frozenset[str]
+    hidden: bool
+
+
+@lru_cache(maxsize=4096)
+def _element(tag: str, attributes: tuple[tuple[str, str], ...]) -> _Element:
+    """A heading's id only repeats its text, and the body's classes describe the whole page."""
+    named = {name.lower(): value.strip("\"'") for name, value in attributes if tag != "body"}
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+    names = _QUALIFIER.sub("", " ".join(named.get(name, "") for name in naming))
+    classes = re.sub(r"\d+", "", named.get("class") or named.get("id", "")).split()
+    styled_away = _INVISIBLE.search(named.get("style", ""))
+    return _Element(
+        step=".".join([tag, *sorted(set(classes))]),
+        words=frozenset(map(str.lower, _NAME_WORDS.findall(names))),
+        hidden=tag in _UNSEEN or "hidden" in named or bool(styled_away),
+    )
+
+
+class _Reader:
     """Turns tags into containers and blocks. End tags may be missing, stray or out of order."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.current = Container("", "", None, 0, 0)
         self.page = Page([self.current])
         self.numbers = count()
@@ -164,38 +202,53 @@ class _Reader(HTMLParser):
         self.pending: list[str] = []
         self.after_break = self.seen_article = False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> Page:
+        """Read a whole page. A tag or comment that its end cuts off is dropped."""
+        parts = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", html))
+        self._text(parts[0])
+        for at in range(2, len(parts), _MARKUP.groups + 1):
+            slash, tag, attributes, text = parts[at : at + 4]
+            if slash:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
+            if text:
+                self._text(text)
+        while self.open:
+            self._close(self.open.popitem()[1])
+        self._end_block()
+        self.current.stop = len(self.page.blocks)
+        return self.page
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "hr" or (tag == "br" and self.after_break):
             self._end_block()
         if tag == "br":
             self.pending.append(" ")
             self.after_break = True
-        if tag in _VOID or tag in ("html", "head"):
+        if tag in _VOID or tag in ("html", "head") or (tag in _UNSEEN and attributes.endswith("/")):
             return
         while tag in _BLOCKS and self._is_ended_by(tag):
-            self.handle_endtag(self.current.tag)
+            self._end_tag(self.current.tag)
 
-        named = {name: value or "" for name, value in attrs}
-        words = _name_words(tag, named)
-        in_code = self.open_by_tag["pre"] or self.open_by_tag["code"]
-        inline_furniture = tag not in _BLOCKS and not in_code and words & _FURNITURE_WORDS
-        hidden = "hidden" in named or _INVISIBLE.search(named.get("style", ""))
+        telling = (pair for pair in _ATTRIBUTE.findall(attributes) if pair[0].lower() in _TELLING)
+        element = _element(tag, tuple(telling) if attributes else ())
         self.open[number := next(self.numbers)] = tag
         self.open_by_tag[tag].append(number)
-        if tag in _UNSEEN or hidden or inline_furniture:
-            self.unseen.add(number)
         if tag in _BLOCKS:
-            self._open_container(tag, named.get("class") or named.get("id", ""), words)
+            self._open_container(tag, element.step, element.words)
+        elif element.words & _FURNITURE_WORDS and not any(map(self.open_by_tag.get, _CODE)):
+            self.unseen.add(number)
+        if element.hidden:
+            self.unseen.add(number)
 
     def _is_ended_by(self, tag: str) -> bool:
         ends = self.current.tag == "p" or self.current.tag in _ENDS.get(tag, ())
         return ends and not (self.unseen and any(map(self.open_by_tag.get, _UNSEEN)))
 
-    def _open_container(self, tag: str, classes: str, words: set[str]) -> None:
+    def _open_container(self, tag: str, step: str, words: frozenset[str]) -> None:
         self._end_block()
         parent = self.current
-        general = [] if tag == "body" else sorted(set(re.sub(r"\d+", "", classes).split()))
-        step = ".".join([tag, *general])
         path = xxh3_64_intdigest(step.encode(), parent.path) >> 1
         self.current = it = Container(tag, step, parent, path, len(self.page.blocks))
         it.header = tag == "header" or "header" in words
@@ -210,7 +263,7 @@ class _Reader(HTMLParser):
         self.seen_article |= first_article
         self.page.containers.append(it)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         """Close the tag's innermost element. Only an inline one leaves those inside it open."""
         if not self.open_by_tag[tag]:
             return
@@ -227,42 +280,22 @@ class _Reader(HTMLParser):
             self._end_block()
             self.current.stop, self.current = len(self.page.blocks), self.current.parent
 
-    def handle_data(self, data: str) -> None:
-        if not self.unseen:
-            size = len(data.strip())
-            self.pending.append(data)
-            self.after_break &= not size
+    def _text(self, escaped: str) -> None:
+        if self.unseen:
+            return
+        self.pending.append(text := unescape(escaped))
+        if size := len(text.strip()):
+            self.after_break = False
             self.current.chars += size
-            self.current.link_chars += size * bool(self.open_by_tag["a"])
-            self.current.links += bool(size and self.open_by_tag["a"])
-
-    def parse_marked_section(self, i: int, report: bool = True) -> int:
-        """Browsers read ``<![...>`` as a comment."""
-        return self.parse_bogus_comment(i, report)
+            if self.open_by_tag["a"]:
+                self.current.link_chars += size
+                self.current.links += 1
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self.pending).split()):
-            self.page.blocks.append(Block(text, self.current))
-        self.pending, self.after_break = [], False
-
-    def finish(self) -> Page:
-        """Drop a tag or comment that the page's end cut off, and close what is still open."""
-        if not re.match(r"<[!/?A-Za-z]", self.rawdata):
-            self.close()
-        while self.open:
-            self._close(self.open.popitem()[1])
-        self._end_block()
-        self.current.stop = len(self.page.blocks)
-        return self.page
-
-
-def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The words by which a page names an element. A heading's id only repeats its text."""
-    if tag == "body" or not attributes:
-        return set()
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    names = _QUALIFIER.sub("", " ".join(attributes.get(name, "") for name in naming))
-    return set(map(str.lower, _NAME_WORDS.findall(names)))
+        if self.pending:
+            if text := "".join(self.pending).strip():
+                self.page.blocks.append(Block(text, self.current))
+            self.pending, self.after_break = [], False
 
 
 def read_page(html: str) -> Page:
@@ -271,9 +304,7 @@ def read_page(html: str) -> Page:
     A container scores the characters of prose right inside it, and a third of those one level
     further down. Prose in an ``article`` element counts three times.
     """
-    reader = _Reader()
-    reader.feed(html)
-    page = reader.finish()
+    page = _Reader().read(html)
     root, *containers = page.containers
     own_prose = [it.prose() for it in page.containers]
     for it in reversed(containers):

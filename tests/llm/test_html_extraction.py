@@ -53,6 +53,8 @@ def test_the_article_is_found_in_common_layouts(page):
         ("<p> a\n&amp;&nbsp;&#233;&#x4e2d; <b>bo</b>ld<br>&lt;p&gt; </p>", "a & é中 bold <p>"),
         ("<article><p><b>a<br><p>b</b> c<ul><li>d<li>e</ul>f", "a\n\nb c\n\nd\n\ne\n\nf"),
         ("<article><p>Text</p><p><a>only</a> <a>links</a></p>", "Text\n\nonly links"),
+        ("<P title='a>b' CLASS=x>1 < 2<svg/><TITLE>no</TITLE> b<script>cut", "1 < 2 b"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long numbers"),
         ("plain text, R&D", "plain text, R&D"),
         ("<![if old]><p>kept<![bogus[x]]>", "kept"),
         ("<header><h1>Our own fine site</h1></header><nav>Menu</nav>", ""),
@@ -66,6 +68,7 @@ def test_blocks_are_decoded_and_joined(page, text):
 
 def test_deep_nesting_and_long_pages_are_read_whole():
     assert main_text("<div><b>" * 30_000 + "deep", []) == "deep"
+    assert main_text("<p>start" + "<a b='<!--" * 200_000, []) == "start"
     assert main_text("<ul><li>x" * 30_000, []) == "\n\n".join(["x"] * 30_000)
 
 
