@@ -9,6 +9,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording where each expression was written takes several calls to the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with many steps would otherwise compile the same generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # Without checksum files, Hadoop starts half as many processes to write a local table.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("cupel-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")
