@@ -161,8 +161,8 @@ def find_secrets(docs: DataFrame, scan: SecretScan) -> DataFrame:
 def redact_secrets(docs: DataFrame, scan: SecretScan, mask: str = "[REDACTED]") -> DataFrame:
     """All documents, with every reported value masked unless it is a widely copied example.
 
-    Spans that overlap or touch share one mask, and a null text stays null. Documents in which no
-    pattern matches, nearly all of them, are passed on without being shuffled.
+    Spans that overlap or touch share one mask, and a null text stays null. The patterns run once.
+    The documents are then joined with the spans to mask, which costs less than searching again.
     """
     earlier = Window.partitionBy("key").orderBy("start", "rank")
     masked_up_to = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -182,14 +182,8 @@ def redact_secrets(docs: DataFrame, scan: SecretScan, mask: str = "[REDACTED]")
     rest = F.struct(F.col("rest").alias("start"), F.length(text).cast("long").alias("end"))
     rebuilt = F.array_join(_excerpts(text, F.array_append("gaps", rest)), mask)
     new_text = F.when(F.col("gaps").isNotNull(), rebuilt).otherwise(F.col("row.text"))
-
-    suspect = whole_text().rlike("|".join(f"(?:{pattern.regex})" for pattern in scan.patterns))
-    changed = (
-        keyed_rows(docs.where(suspect))
-        .join(materialize(gaps), "key", "left")
-        .select(F.col("row").withField("text", new_text).alias("row"))
-    )
-    return docs.where(~suspect).union(changed.select("row.*"))
+    joined = keyed_rows(docs).join(materialize(gaps), "key", "left")
+    return joined.select(F.col("row").withField("text", new_text).alias("row")).select("row.*")
 
 
 def _excerpts(text: Column, spans: Column) -> Column:
