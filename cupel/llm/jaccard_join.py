@@ -44,7 +44,9 @@ def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row of each class, that with the least ``doc_id``. Repeats of a row are dropped too."""
     others = materialize(_classify(docs, join).where(F.col("key") != F.col("first")).select("key"))
-    distinct = dedupe_by_key(keyed_rows(docs), ["key"], [F.xxhash64(F.col("row").cast("string"))])
+    # With keys of the very same type, one shuffle of the documents serves both steps.
+    rows = keyed_rows(docs).withColumn("key", F.col("key").cast(others.schema["key"].dataType))
+    distinct = dedupe_by_key(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))])
     return distinct.join(others.distinct(), "key", "anti").select("row.*")
 
 
