@@ -8,6 +8,7 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _THRESHOLD_RIDGE = 1e-3
+_ENTRIES_AT_ONCE = 1 << 17
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -19,6 +20,15 @@ def _thresholds(steps: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([steps[:1], np.logaddexp(0, steps[1:])]))
 
 
+def _spread(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` targets the sum of its sources' values: a product with a 0/1 matrix."""
+    sums = np.zeros(size)
+    for first in range(0, len(sources), _ENTRIES_AT_ONCE):
+        part = slice(first, first + _ENTRIES_AT_ONCE)
+        sums += np.bincount(targets[part], values.take(sources[part]), size)
+    return sums
+
+
 def fit_cumulative_logit(
     rows: np.ndarray,
     features: np.ndarray,
@@ -34,14 +44,14 @@ def fit_cumulative_logit(
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = parameters[:n_features], parameters[n_features:]
-        scores = np.bincount(rows, weights[features], len(grades))
+        scores = _spread(weights, features, rows, len(grades))
         bounds = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
         above, below = scores - bounds[grades], bounds[grades + 1] - scores
         room = -np.expm1(-np.maximum(above + below, 1e-12))
         loss = (np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(room)).sum()
 
         push_up, push_down = _sigmoid(-above) + 1 / room - 1, _sigmoid(-below) + 1 / room - 1
-        by_weight = np.bincount(features, (push_down - push_up)[rows], n_features)
+        by_weight = _spread(push_down - push_up, rows, features, n_features)
         ups, downs = (np.bincount(grades, push, n_grades) for push in (push_up, push_down))
         by_threshold = ups[1:] - downs[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(steps[1:])])

@@ -153,9 +153,9 @@ def fit_grade_model(
         return GradeModel(features, np.zeros(0), [-1e300] * (n_grades - 1))
     matrix = matrix.sort_by("order")
     present, grades = matrix["present"].combine_chunks(), matrix["grade"].to_numpy()
-    rows, columns = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(grades), dtype=np.int32), present.value_lengths().to_numpy())
     weights, thresholds = fit_cumulative_logit(
-        rows, columns.astype(np.int64), grades, len(features), n_grades, ridge
+        rows, present.flatten().to_numpy(), grades, len(features), n_grades, ridge
     )
     return GradeModel(features, weights, thresholds.tolist())
 
