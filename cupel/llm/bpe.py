@@ -30,7 +30,8 @@ from cupel.llm.shipping import ship_package
 from cupel.llm.vocabulary import Vocabulary, split_at_spaces
 
 _ID = np.dtype("<u4")
-_SLICE_BYTES = 4 * MEGABYTE
+_SLICE_BYTES = 2 * MEGABYTE
+_MEMO_BYTES = 16 * MEGABYTE
 
 
 def _concatenate(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -53,7 +54,7 @@ class Codec:
     """Encodes and decodes the texts of a batch."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary, self._of_words = vocabulary, Memo(self._encode_words)
+        self._vocabulary, self._of_words = vocabulary, Memo(self._encode_words, _MEMO_BYTES)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed token ids of each text."""
