@@ -29,6 +29,20 @@ def _spread(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size:
     return sums
 
 
+def grade_contrasts(
+    rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int
+) -> np.ndarray:
+    """The log ratio of each feature's frequencies in the grades that have it most and least.
+
+    Counts are compared with those expected by chance, both plus one, so a rare feature needs a few
+    examples before it stands out.
+    """
+    members = np.unique(grades)[:, None] == grades
+    seen = np.array([_spread(of_grade, rows, features, n_features) for of_grade in members])
+    expected = np.outer(members.mean(axis=1), seen.sum(axis=0))
+    return np.ptp(np.log1p(seen) - np.log1p(expected), axis=0)
+
+
 def fit_cumulative_logit(
     rows: np.ndarray,
     features: np.ndarray,
@@ -36,22 +50,24 @@ def fit_cumulative_logit(
     n_features: int,
     n_grades: int,
     ridge: float,
+    scales: np.ndarray | float = 1.0,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and ordered thresholds of greatest penalised likelihood.
 
-    Example ``rows[i]`` has feature ``features[i]``. Grades run from 0 to ``n_grades - 1``.
+    Example ``rows[i]`` has feature ``features[i]``. Grades run from 0 to ``n_grades - 1``. Each
+    weight is penalised in units of its entry in ``scales``, so a larger one lets it grow more.
     """
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = parameters[:n_features], parameters[n_features:]
-        scores = _spread(weights, features, rows, len(grades))
+        scores = _spread(scales * weights, features, rows, len(grades))
         bounds = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
         above, below = scores - bounds[grades], bounds[grades + 1] - scores
         room = -np.expm1(-np.maximum(above + below, 1e-12))
         loss = (np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(room)).sum()
 
         push_up, push_down = _sigmoid(-above) + 1 / room - 1, _sigmoid(-below) + 1 / room - 1
-        by_weight = _spread(push_down - push_up, rows, features, n_features)
+        by_weight = scales * _spread(push_down - push_up, rows, features, n_features)
         ups, downs = (np.bincount(grades, push, n_grades) for push in (push_up, push_down))
         by_threshold = ups[1:] - downs[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(steps[1:])])
@@ -59,7 +75,7 @@ def fit_cumulative_logit(
         return loss + shrinkage @ parameters / 2, np.concatenate([by_weight, by_step]) + shrinkage
 
     best = _minimise(objective, np.zeros(n_features + n_grades - 1))
-    return best[:n_features], _thresholds(best[n_features:])
+    return scales * best[:n_features], _thresholds(best[n_features:])
 
 
 def _minimise(objective: Objective, point: np.ndarray, max_steps: int = 300) -> np.ndarray:

@@ -4,8 +4,8 @@ All grades share one weight per feature, which places a text on a single scale.
 cut that scale into grades. A text thus gets an expected grade, and for each grade the probability
 of reaching it, by which a corpus can be selected at any strictness without refitting.
 
-Features are 64-bit hashes that a text has or has not: its words, their stems, and the levels that
-some measures of its form reach (capitals, digits, punctuation, repetition).
+Features are 64-bit hashes that a text has or has not: its words, the stems that they extend, and
+the levels that some measures of its form reach (capitals, digits, punctuation, repetition).
 """
 
 from dataclasses import dataclass
@@ -30,22 +30,32 @@ from cupel.llm.arrays import (
     to_bytes,
 )
 from cupel.llm.frames import whole_text
-from cupel.llm.ordinal import fit_cumulative_logit
+from cupel.llm.ordinal import fit_cumulative_logit, grade_contrasts
 from cupel.workspace import staged
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = range(4, 9)
 _CHARACTER_CLASSES = (ascii_uppercase, digits, punctuation, "#*$%&|<>", "!?", "|", "\n")
 _IS_IN_CLASS = np.array([[chr(b) in chars for chars in _CHARACTER_CLASSES] for b in range(256)])
 _CHARACTER_LEVELS = 2.0 ** (np.arange(-24, 0) / 4)
 _REPEAT_LEVELS = np.arange(1, 32) / 32
 
 
+def _stems(words: Words, owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and beginnings of the words over ``length`` bytes.
+
+    A word is not its own stem, so a harmless one is not blamed for the insults that start with it.
+    """
+    longer = np.flatnonzero(words.lengths > length)
+    extending = words._replace(starts=words.starts[longer], lengths=words.lengths[longer])
+    return owners[longer], extending.hashes(length) + np.uint64(length)
+
+
 def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features of a batch as pairs of a text's number and a hash. Pairs may repeat."""
     words = Words.alphanumeric(texts)
     n_words = np.diff(words.offsets)
     (owners, positions), hashes = enumerate_runs(n_words), words.hashes()
-    stems = [words.hashes(length) + np.uint64(length) for length in _STEM_BYTES]
+    stems = [_stems(words, owners, length) for length in _STEM_BYTES]
 
     data, offsets = to_bytes(texts)
     bytes_used = [np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])]
@@ -59,8 +69,9 @@ def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         levels.append((repeats / np.maximum(n_words, 1))[:, None] >= _REPEAT_LEVELS)
     text, level = np.hstack(levels).nonzero()
 
-    features = np.concatenate([hashes, *stems, level.astype(np.uint64)]).view(np.int64)
-    return np.concatenate([*[owners] * (1 + len(stems)), text]), features
+    kinds = (owners, hashes), *stems, (text, level.astype(np.uint64))
+    owners, features = map(np.concatenate, zip(*kinds, strict=True))
+    return owners, features.view(np.int64)
 
 
 def _known_features(texts: pa.Array, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
@@ -110,13 +121,15 @@ def fit_grade_model(
     max_examples: int = 20_000,
     max_features: int = 2048,
     min_evidence: float = 12.0,
-    ridge: float = 0.3,
+    ridge: float = 4.0,
 ) -> GradeModel:
     """Fit the model to ``ratings`` of ``doc_id`` and ``grade``, from 0 to ``n_grades - 1``.
 
     At most ``max_examples`` rated documents, picked by hash, are used. Spark tests each of their
     features for a link with the grade. Of those with a chi-squared of ``min_evidence``, the best
-    ``max_features`` get a weight, so the fit sees a matrix of bounded size.
+    ``max_features`` get a weight, so the fit sees a matrix of bounded size. The more a feature's
+    frequency differs between grades, the less its weight is shrunk (after Wang and Manning, 2012).
+    One insult can thus outweigh the hundreds of faintly reassuring words of a long text.
 
     Ratings with a null, a grade out of range or no document are ignored. An id or a text rated more
     than once counts once, with its lowest grade. Without any example, every text gets the top
@@ -154,9 +167,9 @@ def fit_grade_model(
     matrix = matrix.sort_by("order")
     present, grades = matrix["present"].combine_chunks(), matrix["grade"].to_numpy()
     rows = np.repeat(np.arange(len(grades), dtype=np.int32), present.value_lengths().to_numpy())
-    weights, thresholds = fit_cumulative_logit(
-        rows, present.flatten().to_numpy(), grades, len(features), n_grades, ridge
-    )
+    design = rows, present.flatten().to_numpy(), grades, len(features)
+    scales = grade_contrasts(*design) ** 2
+    weights, thresholds = fit_cumulative_logit(*design, n_grades, ridge, scales)
     return GradeModel(features, weights, thresholds.tolist())
 
 

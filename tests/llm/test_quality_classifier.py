@@ -1,13 +1,14 @@
 """The ordinal quality classifier. Texts, insults and ratings are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cupel.llm import quality_classifier, queries
-from cupel.llm.ordinal import fit_cumulative_logit
+from cupel.llm.ordinal import fit_cumulative_logit, grade_contrasts
 from cupel.llm.quality_classifier import filter_by_grade, fit_grade_model, grade_documents
 from tests.llm import corpora
 from tests.llm.corpora import bag, documents, frame
@@ -29,12 +30,33 @@ def test_thresholds_stay_in_order_when_a_grade_is_never_given():
     assert np.isfinite(thresholds).all() and (np.diff(thresholds) >= 0).all()
 
 
+def test_a_feature_contrasts_as_far_as_its_frequency_differs_between_grades():
+    grades = np.repeat([0, 2], 8)
+    everywhere, in_one_grade, seen_once = np.arange(16), np.arange(8), np.arange(1)
+    rows = np.concatenate([everywhere, in_one_grade, seen_once])
+    contrasts = grade_contrasts(rows, np.repeat([0, 1, 2], [16, 8, 1]), grades, 4)
+    assert contrasts == pytest.approx(np.log([1, 9, 2, 1]))
+
+
+def test_of_two_equal_features_the_one_with_the_larger_scale_takes_the_weight():
+    rows, features = np.tile(np.arange(10), 3), np.repeat([0, 1, 2], 10)
+    grades, scales = np.repeat([1, 0], 10), np.array([2.0, 1.0, 0.0])
+    weights, _ = fit_cumulative_logit(rows, features, grades, 3, 2, 1.0, scales)
+    assert weights / weights[1] == pytest.approx([4, 1, 0], abs=0.01)
+
+
 def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["a b a", "b a b", "", "a"]
     together = quality_classifier._all_features(pa.array(texts)).to_pylist()
     assert together == [quality_classifier._all_features(pa.array([t]))[0].as_py() for t in texts]
 
 
+def test_words_share_a_stem_that_the_bare_stem_lacks():
+    texts = pa.array(["dumbwit", "dumbhead", "dumb", ""])
+    first, second, bare, _ = map(set, quality_classifier._all_features(texts).to_pylist())
+    assert len(first & second) == 1 and not bare & (first | second)
+
+
 def test_unseen_texts_get_their_grade(spark):
     rng = random.Random(17)
 
@@ -62,14 +84,25 @@ def test_without_two_grades_the_model_is_constant(spark, ratings, kept):
     assert [row.kept for row in grade_documents(docs, model, 1).collect()] == [kept] * 4
 
 
-def test_held_out_accuracy_on_the_sample(spark, sample_dir, tmp_path):
-    labels = corpora.sample_rows(sample_dir, "labels")
+def held_out_verdicts(spark, data_dir, tmp_path):
+    """Whether a third of the labelled documents stay, and their labels, which the fit never saw."""
+    labels = corpora.sample_rows(data_dir, "labels")
     folder = corpora.write_tables(
         tmp_path,
-        documents=corpora.sample_rows(sample_dir, "documents"),
+        documents=corpora.sample_rows(data_dir, "documents"),
         labels=[label for label in labels if label[0] % 3],
     )
     kept = {row.doc_id: row.kept for row in queries.quality_grades(spark, folder).collect()}
-    held_out = [(kept[doc_id], *label) for doc_id, *label in labels if not doc_id % 3]
+    return [(kept[doc_id], *label) for doc_id, *label in labels if not doc_id % 3]
+
+
+def test_held_out_accuracy_on_the_sample(spark, sample_dir, tmp_path):
+    held_out = held_out_verdicts(spark, sample_dir, tmp_path)
     assert np.mean([stays for stays, quality, toxic in held_out if quality and not toxic]) >= 0.97
     assert np.mean([stays for stays, quality, _ in held_out if not quality]) <= 0.1
+
+
+def test_a_few_thousand_labels_catch_most_unseen_toxic_texts(spark, sample_dir, tmp_path):
+    held_out = held_out_verdicts(spark, str(Path(sample_dir).with_name("sf0.1")), tmp_path)
+    assert np.mean([stays for stays, quality, toxic in held_out if quality and not toxic]) >= 0.99
+    assert np.mean([stays for stays, quality, toxic in held_out if quality and toxic]) <= 0.15
