@@ -23,7 +23,9 @@ from sentencepiece import SentencePieceProcessor
 from cupel.llm.arrays import (
     MEGABYTE,
     apply_to_texts,
+    cut_runs,
     enumerate_runs,
+    from_bytes,
     offsets_of,
     per_distinct,
     slices,
@@ -69,31 +71,44 @@ class Lattice(NamedTuple):
 class PieceModel:
     """A trie of the pieces' bytes, and each node's log probability: minus infinity if no piece.
 
-    Node i hangs below its parent p by ``branches[i] = 256 (p + 1) + byte``; the root is -1.
+    Node i hangs below its parent p by ``branches[i] = 256 (p + 1) + byte``; the root is -1. Two bytes
+    are ``joinable`` if some piece has them side by side.
     """
 
     branches: pd.Index
     log_p: np.ndarray
+    joinable: np.ndarray
 
     @classmethod
     def of(cls, weights: Mapping[bytes, float]) -> "PieceModel":
         """Normalise the weights of some pieces. Bytes that have none get the least of them."""
         floor = min(weights.values(), default=1.0)
         weights = {bytes([byte]): floor for byte in range(256)} | dict(weights)
-        nodes, pieces = {}, []
+        nodes, pieces, joinable = {}, [], np.zeros((256, 256), bool)
         for piece in weights:
+            joinable[list(piece[:-1]), list(piece[1:])] = True
             node = -1
             for byte in piece:
                 node = nodes.setdefault(256 * (node + 1) + byte, len(nodes))
             pieces.append(node)
         log_p = np.full(len(nodes), -np.inf)
         log_p[pieces] = np.log(list(weights.values())) - math.log(sum(weights.values()))
-        return cls(pd.Index(list(nodes)), log_p)
+        return cls(pd.Index(list(nodes)), log_p, joinable)
 
-    def lattice(self, tokens: pa.Array) -> Lattice:
-        """Walk the trie from every byte of every token at once."""
+    def _fragments(self, tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The tokens' spellings, cut wherever no piece can reach across, and each token's offsets.
+
+        Every path passes through such a cut, so the fragments' probabilities multiply. A word of
+        megabytes, such as an embedded image, then needs no lattice of that size.
+        """
         spaced = pc.binary_join_element_wise(" ", tokens.cast(pa.string()), "")
         data, offsets = to_bytes(pc.if_else(pc.equal(spaced, " "), END.decode(), spaced))
+        cuts, of_tokens = cut_runs(offsets, ~self.joinable[data[:-1], data[1:]])
+        return from_bytes(data, cuts), of_tokens
+
+    def _lattice(self, spellings: pa.Array) -> Lattice:
+        """Walk the trie from every byte of every spelling at once."""
+        data, offsets = to_bytes(spellings)
         word, depth = enumerate_runs(np.diff(offsets))
         start = end = np.arange(len(data))
         node, found = np.full(len(data), -1), []
@@ -106,19 +121,28 @@ class PieceModel:
         start, end, piece = map(np.concatenate, zip(*found, strict=True))
         depth = depth[start].astype(np.min_scalar_type(depth.max()))
         order, bounds = np.argsort(depth, kind="stable"), offsets_of(np.bincount(depth))
-        spare, words = word[start], np.arange(len(tokens))
+        spare, words = word[start], np.arange(len(spellings))
         edges = (start + spare)[order], (end + spare)[order], piece[order]
         steps = list(map(slice, bounds, bounds[1:]))
         return Lattice(offsets[:-1] + words, offsets[1:] + words, *edges, steps)
 
     def log_marginals(self, tokens: pa.Array) -> pa.Array:
         """The natural log of each token's probability, summed over its segmentations."""
-        lattices = map(self.lattice, slices(tokens, _LATTICE_BYTES))
-        return pa.array(np.concatenate([it.forward(self.log_p)[it.last] for it in lattices]))
+        fragments, of_tokens = self._fragments(tokens)
+        lattices = map(self._lattice, slices(fragments, _LATTICE_BYTES))
+        logs = np.concatenate([it.forward(self.log_p)[it.last] for it in lattices])
+        return pa.array(np.add.reduceat(logs, of_tokens[:-1]))
 
     def expected_uses(self, tokens: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in tokens that occur so many times."""
-        lattice = self.lattice(tokens)
+        fragments, of_tokens = self._fragments(tokens)
+        uses, remaining = np.zeros(len(self.log_p)), np.repeat(counts, np.diff(of_tokens))
+        for some in slices(fragments, _LATTICE_BYTES):
+            uses += self._posterior_uses(self._lattice(some), remaining[: len(some)])
+            remaining = remaining[len(some) :]
+        return uses
+
+    def _posterior_uses(self, lattice: Lattice, counts: np.ndarray) -> np.ndarray:
         before, after = lattice.forward(self.log_p), lattice.reverse().forward(self.log_p)
         scale = np.repeat(np.log(counts) - before[lattice.last], lattice.last - lattice.first + 1)
         through = before[lattice.source] + self.log_p[lattice.piece] + after[lattice.target]
@@ -164,11 +188,8 @@ def _expected_uses(model: PieceModel, counts: DataFrame) -> np.ndarray:
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(shared.value.log_p))
-        for batch in batches:
-            remaining = batch["count"].to_numpy()
-            for tokens in slices(batch["token"], _LATTICE_BYTES):
-                uses += shared.value.expected_uses(tokens, remaining[: len(tokens)])
-                remaining = remaining[len(tokens) :]
+        for batch in filter(len, batches):
+            uses += shared.value.expected_uses(batch["token"], batch["count"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     partial = counts.select("token", "count").mapInArrow(of_task, "piece long, uses double")

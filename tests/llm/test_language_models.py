@@ -2,6 +2,8 @@
 
 import math
 import random
+import struct
+import tracemalloc
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -70,6 +72,36 @@ def test_a_very_long_word_does_not_underflow():
     assert log == pytest.approx(math.log(9 / TOTAL) + 70_000 * math.log(1 / TOTAL))
 
 
+def test_a_word_of_megabytes_is_scored_and_counted_fragment_by_fragment():
+    model, repeats = PieceModel.of(WEIGHTS), 400_000
+    word, once = pa.array(["cabab" * repeats]), np.ones(1)
+    tracemalloc.start()
+    (log,), uses = model.log_marginals(word).to_pylist(), model.expected_uses(word, once)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    of_part = sum(map(probability, segmentations(b"cabab")))
+    assert log == pytest.approx(math.log(9 / TOTAL) + repeats * math.log(of_part))
+    pieces = sum(len(way) * probability(way) for way in segmentations(b"cabab")) / of_part
+    assert uses.sum() == pytest.approx(1 + repeats * pieces)
+    assert peak < 64 << 20
+
+
+def test_the_scores_of_a_unigram_file_are_used_as_they_are(tmp_path):
+    def entry(piece: str, share: float, kind: int = 1) -> bytes:
+        """A piece in the protocol buffer format of SentencePiece files; kind 2 is the unknown."""
+        spelt, score = piece.encode(), struct.pack("<f", math.log(share))
+        fields = bytes([0x0A, len(spelt)]) + spelt + b"\x15" + score + bytes([0x18, kind])
+        return bytes([0x0A, len(fields)]) + fields
+
+    shares = {"▁": 0.1, "▁a": 0.4, "a": 0.2, "b": 0.05, "ab": 0.25}
+    file = tmp_path / "unigram.model"
+    file.write_bytes(entry("<unk>", 1.0, 2) + b"".join(entry(*it) for it in shares.items()))
+    expected = PieceModel.of({p.replace("▁", " ").encode(): share for p, share in shares.items()})
+    words = pa.array(["abab", "a", "z", ""])
+    loaded = load_piece_model(str(file)).log_marginals(words).to_pylist()
+    assert loaded == pytest.approx(expected.log_marginals(words).to_pylist())
+
+
 def test_expected_uses_are_the_posterior_counts():
     expected = Counter()
     for word, count in ((b" abab", 3), (b" aaa", 2), (END, 5)):
