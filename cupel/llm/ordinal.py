@@ -8,6 +8,7 @@ import numpy as np
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _THRESHOLD_RIDGE = 1e-3
+_CURVATURE_PER_EXAMPLE = 0.01
 _ENTRIES_AT_ONCE = 1 << 17
 
 
@@ -57,25 +58,29 @@ def fit_cumulative_logit(
     Example ``rows[i]`` has feature ``features[i]``. Grades run from 0 to ``n_grades - 1``. Each
     weight is penalised in units of its entry in ``scales``, so a larger one lets it grow more.
     """
+    # The search runs in units that even out the curvature, or common features would stall it.
+    uses = _spread(np.ones(len(grades)), rows, features, n_features)
+    curvature = ridge + _CURVATURE_PER_EXAMPLE * uses * scales**2
+    units, penalty = scales / np.sqrt(curvature), ridge / curvature
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = parameters[:n_features], parameters[n_features:]
-        scores = _spread(scales * weights, features, rows, len(grades))
+        scores = _spread(units * weights, features, rows, len(grades))
         bounds = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
         above, below = scores - bounds[grades], bounds[grades + 1] - scores
         room = -np.expm1(-np.maximum(above + below, 1e-12))
         loss = (np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(room)).sum()
 
         push_up, push_down = _sigmoid(-above) + 1 / room - 1, _sigmoid(-below) + 1 / room - 1
-        by_weight = scales * _spread(push_down - push_up, rows, features, n_features)
+        by_weight = units * _spread(push_down - push_up, rows, features, n_features)
         ups, downs = (np.bincount(grades, push, n_grades) for push in (push_up, push_down))
         by_threshold = ups[1:] - downs[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], _sigmoid(steps[1:])])
-        shrinkage = np.concatenate([ridge * weights, _THRESHOLD_RIDGE * steps])
+        shrinkage = np.concatenate([penalty * weights, _THRESHOLD_RIDGE * steps])
         return loss + shrinkage @ parameters / 2, np.concatenate([by_weight, by_step]) + shrinkage
 
     best = _minimise(objective, np.zeros(n_features + n_grades - 1))
-    return scales * best[:n_features], _thresholds(best[n_features:])
+    return units * best[:n_features], _thresholds(best[n_features:])
 
 
 def _minimise(objective: Objective, point: np.ndarray, max_steps: int = 300) -> np.ndarray:

@@ -45,6 +45,15 @@ def test_of_two_equal_features_the_one_with_the_larger_scale_takes_the_weight():
     assert weights / weights[1] == pytest.approx([4, 1, 0], abs=0.01)
 
 
+def test_the_fit_converges_however_much_the_scales_differ():
+    rng = np.random.default_rng(18)
+    present, weights = rng.random((3000, 30)) < 0.5, rng.normal(size=30)
+    grades = (present @ weights + rng.logistic(size=3000) > weights.sum() / 2).astype(int)
+    even, _ = fit_cumulative_logit(*present.nonzero(), grades, 30, 2, 1.0, 100.0)
+    uneven, _ = fit_cumulative_logit(*present.nonzero(), grades, 30, 2, 1.0, np.logspace(1, 5, 30))
+    assert uneven == pytest.approx(even, abs=0.01)
+
+
 def test_the_features_of_a_text_do_not_depend_on_its_neighbours():
     texts = ["a b a", "b a b", "", "a"]
     together = quality_classifier._all_features(pa.array(texts)).to_pylist()
