@@ -41,10 +41,11 @@ def _votes(pages: pa.Array) -> pa.Array:
 
 
 def main_text(html: str, paths: list[int]) -> str:
-    """The text at the first of the paths that has any, else in the page's own best container."""
+    """The article at the first of the paths that has one, else in the page's own best container."""
     page = read_page(html)
-    chosen = next(filter(None, map(page.container_at, paths)), None) or page.best_container()
-    blocks = page.content(chosen) if chosen else []
+    blocks = next(filter(None, map(page.article_at, paths)), [])
+    if not blocks and (own := page.best_container()):
+        blocks = page.content(own)
     return "\n\n".join(" ".join(block.text.split()) for block in blocks)
 
 

@@ -96,6 +96,10 @@ class Container:
         """Whether its own text can be part of an article. Of a header, only the title can."""
         return not self.furniture and (not self.header or self.tag in _HEADINGS)
 
+    def holds(self, other: "Container") -> bool:
+        """Whether all blocks of another container are among its own."""
+        return self.first <= other.first and other.stop <= self.stop
+
     def describe(self) -> str:
         """The steps from the top of the page, as in ``body>div.post-``."""
         steps, at = [], self
@@ -133,9 +137,11 @@ class Page:
         It grows to an enclosing ``article`` element, or else to a parent that adds only a missing
         title, plain paragraphs or more sections of the same kind.
         """
-        best = inner = max(self.containers, key=lambda container: container.score)
-        if best.score <= 0:
-            return None
+        best = max(self.containers, key=lambda container: container.score)
+        return self._widened(best) if best.score > 0 else None
+
+    def _widened(self, inner: Container) -> Container:
+        best = inner
         if best.in_article:
             while best.tag != "article":
                 best = best.parent
@@ -148,18 +154,49 @@ class Page:
             best, inner = outer if added else best, outer
         return best
 
-    def container_at(self, path: int) -> Container | None:
-        """Of the containers with this path, the one with the most prose, if any has some."""
-        found = [it for it in self.containers if it.path == path and not it.furniture]
-        best = max(found, key=lambda it: (it.score, it.chars - it.link_chars), default=None)
-        return best if best and self.content(best) else None
+    def article_at(self, path: int) -> list[Block]:
+        """The blocks of the article that has this path, from all its parts, in reading order.
+
+        The container with the most prose is a part. So is every other one with the path that is a
+        section, or that the page's own best container holds together with it.
+        """
+        found = [it for it in self.containers if it.path == path and self.content(it)]
+        if len(found) < 2:
+            return self.content(found[0]) if found else []
+        best = max(found, key=lambda it: (it.score, it.prose()))
+        own = self.best_container()
+        around = own if own and own.holds(best) else best
+        parts = [it for it in found if around.holds(it) or self._is_section(it)]
+        return self._joined(parts, best, around) if len(parts) > 1 else self.content(best)
+
+    def _is_section(self, it: Container) -> bool:
+        """An ``article`` element is complete in itself, and no section of the one beside it."""
+        inside = (block.container for block in self.content(it))
+        return it.tag != "article" and any(_is_section_text(other, it) for other in inside)
+
+    def _joined(self, parts: list[Container], best: Container, around: Container) -> list[Block]:
+        """The parts, their titles and plain paragraphs, and what ``around`` holds between them."""
+        first, last = parts[0].first, parts[-1].first
+        kept = set(range(max(first, around.first), min(last, around.stop)))
+        for it in (*parts, self._widened(best)):
+            kept.update(range(it.first, it.stop))
+        for parent in {it.parent for it in parts}:
+            for at in range(parent.first, parent.stop):
+                if _continues(best, self.blocks[at].container, parent, untitled=at < last):
+                    kept.add(at)
+        return [self.blocks[at] for at in sorted(kept) if self.blocks[at].container.is_content()]
+
+
+def _is_section_text(text: Container, holder: Container) -> bool:
+    """Nameless boxes and table cells lay out anything, and so do boxes of loose text."""
+    return holder.step != "div" and holder.tag != "td" and text is not holder
 
 
 def _continues(article: Container, other: Container, parent: Container, untitled: bool) -> bool:
     """Whether text beside an article, within their parent, belongs to it."""
     holder = other.holder
     if holder.path == article.path:
-        return holder.step != "div" and holder.tag != "td" and other is not holder
+        return _is_section_text(other, holder)
     if parent.tag in ("", "body"):
         return False
     is_title = untitled and other.tag in _HEADINGS and (holder is parent or other.header)

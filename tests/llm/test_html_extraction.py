@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from cupel.llm import queries
 from cupel.llm.html_extraction import Consensus, extract_main_text, host_paths, main_text
+from cupel.llm.page_layout import read_page
 from tests.llm import corpora
 from tests.llm.corpora import bag, frame, prose
 
@@ -101,6 +102,39 @@ def test_the_host_outvotes_a_page_whose_unmarked_comments_are_longer(spark, broa
     assert bag(result) == bag([(number, url, text, len(text)) for number, url, _, text in cases])
 
 
+@pytest.mark.parametrize("part", ["<section><p>{}</section>", "<div class=text><p>{}</div>"])
+def test_a_host_of_one_part_pages_leaves_its_longer_pages_whole(spark, part):
+    rng = random.Random(19)
+    articles = [[prose(rng, rng.randint(20, 60)) for _ in range(n)] for n in [1] * 8 + [2, 3, 9]]
+    pages = [f"<div class=post>{''.join(map(part.format, it))}</div>" for it in articles]
+    rows = [(at, "http://a.test/", page) for at, page in enumerate(pages)]
+    result = extract_main_text(frame(spark, "pages", rows)).select("page_id", "text")
+    assert bag(result) == bag([(at, "\n\n".join(it)) for at, it in enumerate(articles)])
+
+
+@pytest.mark.parametrize(
+    ("tag", "layout", "kept"),
+    [
+        ("section", "<h1>T</h1>[<p>a]<h2>U</h2><p>b</p>[<p>cc]<p>d", "T a U b cc d"),
+        ("section", f"<h1>T</h1>[<p>a][<p>bb]<h3>No</h3><div class=z><p>{REMARK}</div>", "T a bb"),
+        ("section", "[<p>aaaa]<div class=z>No</div><aside>No</aside>[<p>b][No]", "aaaa b"),
+        ("section", "[<p>aaaa][<table><tr><td>b</table>]", "aaaa b"),
+        ("section", "[<p>aa][<p>bb]<div class=quote>c</div>[<p>dd][<p>ee]", "aa bb c dd ee"),
+        ("section", "[<p>a]</div><div class=post>[<p>bb]", "a bb"),
+        ("div", "[<p>a][<p>b][<p>c][<p>d]", "a b c d"),
+        ("div", "[<p>aaaa][<p>No]", "aaaa"),
+        ("article", "[<p>aaaa][<p>No]", "aaaa"),
+    ],
+)
+def test_the_parts_at_a_winning_path_are_joined_without_their_surroundings(tag, layout, kept):
+    def page(parts: str) -> str:
+        return "<div class=post>" + parts.replace("[", f"<{tag}>").replace("]", f"</{tag}>")
+
+    winner = read_page(page(f"[{BODY}]")).best_container()
+    assert winner.tag == tag
+    assert main_text(page(layout), [winner.path]).split("\n\n") == kept.split()
+
+
 def test_tied_paths_both_win_in_order_of_name(spark):
     layouts = ["<body><div class='b-7'>x</div>", "<body><div class='a'>x</div>"] * 2
     (host,) = host_paths(frame(spark, "pages", [(1, "h://s/", it) for it in layouts])).collect()
