@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,22 +30,31 @@ _WIDEST = 32
 _KEYS_AT_ONCE = 1 << 15
 _LEAKS = "array<struct<item_id: long, distance: long, end_word: long>>"
 _LEAK = pa.struct({"item_id": pa.int64(), "distance": pa.int64(), "end_word": pa.int64()})
+# One character with its marks: of a script without spaces, and of the one in which it is a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}ーｰ\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Yi}]\p{M}*"
+_IDEOGRAPH = r"\p{Han}\p{M}*"
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """An item has leaked if a stretch of a document is within ``edit_rate`` edits per word of it.
 
-    Words are runs of letters and digits, whatever their case. An edit inserts, deletes or replaces
-    one. Verbatim copies are always found, those with the most edits allowed with a probability of
-    about ``recall`` or more, and no match is false. Items of under ``min_words`` words are everyday
-    phrases and match nothing. The corpus is read once for every ``block_bytes`` of benchmark.
+    Words are runs of letters and digits, whatever their case. In scripts without spaces, such as
+    Chinese, Japanese and Thai, each character is a word. An edit inserts, deletes or replaces one.
+    Verbatim copies are always found, those with the most edits allowed with a probability of about
+    ``recall`` or more, and no match is false. The corpus is read once for every ``block_bytes`` of
+    benchmark.
+
+    An item with under ``min_words`` words and also under ``min_chars`` letters and digits is an
+    everyday phrase and matches nothing. For this count, a run of characters that only spell sounds,
+    as kana and Thai do, is one word.
     """
 
     edit_rate: float = 0.15
     recall: float = 0.99
     min_words: int = 5
     block_bytes: int = 2 << 20
+    min_chars: int = 25
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate <= 0.3 and 0 < self.recall < 1 and self.min_words > 0):
@@ -54,6 +64,18 @@ class LeakSearch:
         """How many edits an item of this length may have."""
         return math.floor(round(self.edit_rate * n_words, 9))
 
+    def is_distinctive(self, items: pa.Array) -> np.ndarray:
+        """Whether each item is more than an everyday phrase."""
+        n_words = np.diff(_words(items, _IDEOGRAPH).offsets)
+        letters = pc.replace_substring_regex(items, r"[^\p{L}\p{M}\p{N}]+", "")
+        is_long = pc.utf8_length(letters).to_numpy() >= self.min_chars
+        return (n_words >= self.min_words) | (is_long & (n_words > 0))
+
+
+def _words(texts: pa.Array, single: str = _UNSPACED) -> Words:
+    """Runs of letters and digits, in which each match of ``single`` is a word of its own."""
+    return Words.alphanumeric(pc.replace_substring_regex(texts, single, r" \0 "))
+
 
 class WindowTable:
     """The hashes of all item windows of one width, and where in which items each one stands."""
@@ -86,13 +108,13 @@ class BenchmarkIndex:
     """A block of items, ready to be searched for."""
 
     def __init__(self, ids: list[int | None], texts: pa.Array, search: LeakSearch):
-        words = Words.alphanumeric(texts)
+        words, distinctive = _words(texts), search.is_distinctive(texts)
         self.ids, self.search = ids, search
         self.items = np.split(words.hashes(), words.offsets[1:-1])
         self.pair_widths = np.zeros(1 << (16 * len(words.starts) + 1).bit_length(), np.uint32)
         places, edits = defaultdict(lambda: defaultdict(list)), defaultdict(int)
         for number, item in enumerate(self.items):
-            if len(item) < search.min_words:
+            if not distinctive[number]:
                 continue
             parts = math.ceil(len(item) / _WIDEST)
             width = len(item) // parts
@@ -121,7 +143,7 @@ class BenchmarkIndex:
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """The items in each text of a batch, each with its closest occurrence."""
-        words = Words.alphanumeric(texts)
+        words = _words(texts)
         hashes, bounds = words.hashes(), words.offsets
         suspects = defaultdict(set)
         for start, item, offset in self._collisions(hashes):

@@ -74,6 +74,37 @@ def test_leaks_match_brute_force(spark, block_bytes):
     assert bag(actual) == bag([(doc_id, leaks(text or "")) for doc_id, text in rows])
 
 
+def distances(item: str, texts: list[str]) -> list[list[int]]:
+    leaks = BenchmarkIndex([0], pa.array([item]), SEARCH).leaks(pa.array(texts))
+    return [[leak["distance"] for leak in own] for own in leaks.to_pylist()]
+
+
+@pytest.mark.parametrize(
+    ("item", "filler"),
+    [
+        ("小明有五个苹果，他给了小红两个，请问他还剩下几个苹果？", "文"),
+        ("日本で一番高い山はどこですか", "あ"),
+        ("เมืองหลวงของประเทศไทยคืออะไร", "ก"),
+    ],
+)
+def test_items_without_spaces_are_found_inside_running_text(item, filler):
+    copies = [item, item[:4] + filler + item[5:], item[: len(item) // 2]]
+    assert distances(item, [filler * 9 + it + filler * 9 for it in copies]) == [[0], [1], []]
+
+
+@pytest.mark.parametrize("n_words", [1, 2, 3, 4])
+def test_items_of_few_but_long_words_are_found_verbatim(n_words):
+    words = "Donaudampfschifffahrtsgesellschaft bitte genau buchstabieren".split()[:n_words]
+    item = " ".join(words)
+    texts = [item, f"Frage: {', '.join(words).upper()}? Ja", item[:-1], ""]
+    assert distances(item, texts) == [[0], [0], [], []]
+
+
+@pytest.mark.parametrize("item", ["none of the above", "谢谢你", "ありがとう", "สวัสดีครับ", "?" * 40])
+def test_everyday_phrases_match_nothing_in_any_script(item):
+    assert distances(item, [item, f"a {item} b"]) == [[], []]
+
+
 def test_the_filter_sees_through_case_and_punctuation_to_the_end_of_a_long_text(spark):
     rng = random.Random(15)
     item = prose(rng, 25)
