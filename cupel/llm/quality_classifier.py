@@ -119,15 +119,14 @@ def fit_grade_model(
     ratings: DataFrame,
     n_grades: int,
     max_examples: int = 20_000,
-    max_features: int = 2048,
     min_evidence: float = 12.0,
     ridge: float = 4.0,
 ) -> GradeModel:
     """Fit the model to ``ratings`` of ``doc_id`` and ``grade``, from 0 to ``n_grades - 1``.
 
     At most ``max_examples`` rated documents, picked by hash, are used. Spark tests each of their
-    features for a link with the grade. Of those with a chi-squared of ``min_evidence``, the best
-    ``max_features`` get a weight, so the fit sees a matrix of bounded size. The more a feature's
+    features for a link with the grade. Every one with a chi-squared of ``min_evidence`` gets a
+    weight. The fit sees a sparse matrix of which examples have which of them. The more a feature's
     frequency differs between grades, the less its weight is shrunk (after Wang and Manning, 2012).
     One insult can thus outweigh the hundreds of faintly reassuring words of a long text.
 
@@ -153,7 +152,7 @@ def fit_grade_model(
         .agg(F.min("grade").alias("grade"))
     )
     with staged(examples) as examples:
-        features = _telling_features(examples, max_features, min_evidence)
+        features = _telling_features(examples, min_evidence)
 
         def positions(texts: pa.Array) -> pa.Array:
             owners, found = _known_features(texts, features)
@@ -173,8 +172,8 @@ def fit_grade_model(
     return GradeModel(features, weights, thresholds.tolist())
 
 
-def _telling_features(examples: DataFrame, limit: int, min_evidence: float) -> pd.Index:
-    """The features that depend on the grade most clearly, by Pearson's chi-squared test."""
+def _telling_features(examples: DataFrame, min_evidence: float) -> pd.Index:
+    """All features that depend on the grade by Pearson's chi-squared test, in order of hash."""
     sizes = dict(examples.groupBy("grade").count().collect())
     total, having = sum(sizes.values()), F.count("*")
     departures = [
@@ -183,15 +182,14 @@ def _telling_features(examples: DataFrame, limit: int, min_evidence: float) -> p
     ]
     evidence = F.try_divide(sum(departures, F.lit(0.0)) * total**2, having * (total - having))
     features = F.array_distinct(stream_from_texts(_all_features, "text", "array<long>"))
-    best = (
+    telling = (
         examples.select("grade", F.explode(features).alias("feature"))
         .groupBy("feature")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(limit)
+        .select("feature")
     )
-    return pd.Index(best.toArrow()["feature"].to_numpy())
+    return pd.Index(np.sort(telling.toArrow()["feature"].to_numpy()))
 
 
 def grade_documents(

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from cupel.llm import quality_classifier, queries
+from cupel.llm.arrays import Words
 from cupel.llm.ordinal import fit_cumulative_logit, grade_contrasts
 from cupel.llm.quality_classifier import filter_by_grade, fit_grade_model, grade_documents
 from tests.llm import corpora
@@ -86,6 +87,17 @@ def test_unseen_texts_get_their_grade(spark):
     assert bag(filter_by_grade(docs, model, min_grade=2)) == bag(kept)
 
 
+def test_a_rare_insult_counts_beside_thousands_of_clearer_features(spark):
+    junk = " ".join(f"{number:04}" for number in range(3000))
+    texts = [f"{junk} x{at}" for at in range(20)] + [f"you nitwit x{at}" for at in range(20, 30)]
+    texts += [f"you {word} x{at}" for at, word in enumerate(["friend", "helper"] * 30, 30)]
+    ratings = frame(spark, "ratings", [(at, int(at >= 30)) for at in range(len(texts))])
+    model = fit_grade_model(documents(spark, texts), ratings, 2)
+    words = Words.alphanumeric(pa.array([f"{junk} nitwit"])).hashes().view(np.int64)
+    positions = model.features.get_indexer(words)
+    assert (positions >= 0).all() and (model.weights[positions] < 0).all()
+
+
 @pytest.mark.parametrize(("ratings", "kept"), [([], True), ([(0, 1)], True), ([(0, 0)], False)])
 def test_without_two_grades_the_model_is_constant(spark, ratings, kept):
     docs = frame(spark, "documents", [(0, "some words"), (0, "more"), (None, "..."), (None, "...")])
