@@ -26,7 +26,7 @@ BASE = [
 
 def scanned(text: str) -> tuple:
     spans = sorted(
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, regex, least) in enumerate(BASE)
         for match in re.finditer(regex, text)
         if len(match[1]) >= least
@@ -50,6 +50,22 @@ def test_base_spans_match_brute_force(spark, tmp_path):
     assert not re.search("Python|Arrow", corpora.plan_of(result))
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    cases = [
+        ("password=changeme", "assign:0:17", "assign:0:17"),
+        ("password=seven77", "", ""),
+        (f'\U0001f600 Token = "{HEX}"', "assign:2:43,hex:11:43", "assign:2:43,hex:11:43"),
+        (f"{HEX}api_key:longenough", "hex:0:33,assign:32:50", "hex:0:33,assign:32:50"),
+        ("Bearer token=q7Rv2LmZ9xKd", "assign:7:25", "assign:7:25,bearer:7:25"),
+        ("db://me:x9Kq2Lm7Tz@host", "", "url_password:8:18"),
+    ]
+    rows = [(at, text) for at, (text, _, _) in enumerate(cases)]
+    result = queries.secret_scan(spark, corpora.write_tables(tmp_path, documents=rows))
+    assert bag(result.select("doc_id", "base_sha256", "spans")) == [
+        (at, sha256(base.encode()).hexdigest(), spans) for at, (_, base, spans) in enumerate(cases)
+    ]
+
+
 def test_ownership_separates_examples_from_live_values(spark):
     rows = [(at, f"{ACCESS} and {COPIED}", None, f"owner{at % 3}") for at in range(5)]
     rows += [(at, f"see {HEX}", None, "owner0") for at in range(10, 20)]
