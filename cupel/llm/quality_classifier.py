@@ -24,6 +24,7 @@ from cupel.llm.arrays import (
     as_lists,
     chain,
     enumerate_runs,
+    from_bytes,
     mix,
     offsets_of,
     stream_from_texts,
@@ -153,20 +154,10 @@ def fit_grade_model(
     )
     with staged(examples) as examples:
         features = _telling_features(examples, min_evidence)
-
-        def positions(texts: pa.Array) -> pa.Array:
-            owners, found = _known_features(texts, features)
-            offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-            return as_lists(found.astype(np.int32), offsets)
-
-        present = apply_to_texts(positions, "text", "array<int>").alias("present")
-        matrix = examples.select(F.xxhash64("text").alias("order"), "grade", present).toArrow()
-    if not len(matrix):
+        rows, columns, grades = _design_matrix(examples, features)
+    if not len(grades):
         return GradeModel(features, np.zeros(0), [-1e300] * (n_grades - 1))
-    matrix = matrix.sort_by("order")
-    present, grades = matrix["present"].combine_chunks(), matrix["grade"].to_numpy()
-    rows = np.repeat(np.arange(len(grades), dtype=np.int32), present.value_lengths().to_numpy())
-    design = rows, present.flatten().to_numpy(), grades, len(features)
+    design = rows, columns, grades, len(features)
     scales = grade_contrasts(*design) ** 2
     weights, thresholds = fit_cumulative_logit(*design, n_grades, ridge, scales)
     return GradeModel(features, weights, thresholds.tolist())
@@ -192,6 +183,29 @@ def _telling_features(examples: DataFrame, min_evidence: float) -> pd.Index:
     return pd.Index(np.sort(telling.toArrow()["feature"].to_numpy()))
 
 
+def _design_matrix(
+    examples: DataFrame, features: pd.Index
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of an example's number and a position in ``features``, and each example's grade.
+
+    There are millions of pairs, so they are fetched and held in the narrowest integers that fit.
+    Examples are numbered by the hash of their text, whatever partition they come from.
+    """
+    position = np.min_scalar_type(len(features)).newbyteorder("<")
+
+    def packed_positions(texts: pa.Array) -> pa.Array:
+        owners, found = _known_features(texts, features)
+        offsets = offsets_of(np.bincount(owners, minlength=len(texts))) * position.itemsize
+        return from_bytes(found.astype(position).view(np.uint8), offsets).cast(pa.binary())
+
+    present = apply_to_texts(packed_positions, "text", "binary").alias("present")
+    packed = sorted(examples.select(F.xxhash64("text"), "grade", present).collect())
+    numbers = np.arange(len(packed), dtype=np.min_scalar_type(len(packed)))
+    lengths = np.array([len(example.present) for example in packed], int) // position.itemsize
+    columns = np.frombuffer(b"".join(example.present for example in packed), position)
+    return numbers.repeat(lengths), columns, np.array([example.grade for example in packed], int)
+
+
 def grade_documents(
     docs: DataFrame, model: GradeModel, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:

@@ -151,8 +151,7 @@ def load_vocabulary(path: str) -> Vocabulary:
 
     Raises ValueError for a tokenizer whose results could not be reproduced exactly.
     """
-    source = Path(path).read_text(encoding="utf-8")
-    described, library = json.loads(source), Tokenizer.from_str(source)
+    described = json.loads(Path(path).read_text(encoding="utf-8"))
     model, added = described["model"], described["added_tokens"]
     require = _requirement(path)
     require(model["type"] == "BPE", "a BPE model")
@@ -167,6 +166,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     specials = {t["content"]: chr(_FIRST_SPECIAL + at) for at, t in enumerate(added)}
     longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
     pattern = re.compile(f"({longest_first or '(?!)'})")
+    # The library only normalises and splits. Its own merge tables would take tens of megabytes.
+    without_tokens = described | {"model": model | {"vocab": {}, "merges": []}}
+    library = Tokenizer.from_str(json.dumps(without_tokens))
     require(library.pre_tokenizer is not None, "a pre-tokenizer")
     pre_tokeniser = PreTokeniser(specials, pattern, library.normalizer, library.pre_tokenizer)
     words = ["It's", " 12.", "\n\nOr", "  not!", "\nSo", " "]

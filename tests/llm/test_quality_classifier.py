@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +99,24 @@ def test_a_rare_insult_counts_beside_thousands_of_clearer_features(spark):
     assert (positions >= 0).all() and (model.weights[positions] < 0).all()
 
 
+@pytest.mark.parametrize(
+    ("n_words", "n_texts", "bytes_per_entry"), [(100, 20, 2), (300, 300, 4), (70_000, 20, 5)]
+)
+def test_the_fit_gets_every_entry_in_few_bytes(spark, n_words, n_texts, bytes_per_entry):
+    junk = " ".join(f"{number:05}" for number in range(n_words))
+    texts = [f"{'fine' if at % 2 else junk} x{at}" for at in range(n_texts)]
+    ratings = frame(spark, "ratings", [(at, at % 2) for at in range(n_texts)])
+    spy = mock.Mock(wraps=fit_cumulative_logit)
+    with mock.patch.object(quality_classifier, "fit_cumulative_logit", spy):
+        model = fit_grade_model(documents(spark, texts), ratings, 2)
+    rows, columns, grades = spy.call_args.args[:3]
+    owners, found = quality_classifier._known_features(pa.array(texts), model.features)
+    expected = [(at % 2, found[owners == at].tolist()) for at in range(n_texts)]
+    given = [(grade, columns[rows == at].tolist()) for at, grade in enumerate(grades)]
+    assert len(model.features) > n_words and sorted(given) == sorted(expected)
+    assert rows.nbytes + columns.nbytes == bytes_per_entry * len(found)
+
+
 @pytest.mark.parametrize(("ratings", "kept"), [([], True), ([(0, 1)], True), ([(0, 0)], False)])
 def test_without_two_grades_the_model_is_constant(spark, ratings, kept):
     docs = frame(spark, "documents", [(0, "some words"), (0, "more"), (None, "..."), (None, "...")])

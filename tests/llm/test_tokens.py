@@ -4,6 +4,7 @@ import json
 import random
 from hashlib import sha256
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,16 @@ def test_documents_survive_encoding_and_decoding(spark, tokenizers):
     assert bag(count_tokens(docs.limit(0), vocabulary)) == []
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_loading_builds_no_second_copy_of_the_merge_tables(name):
+    with mock.patch("cupel.llm.vocabulary.Tokenizer", wraps=Tokenizer) as library:
+        vocabulary = load_vocabulary(tokenizer_file(name))
+    built = json.loads(library.from_str.call_args.args[0])["model"]
+    assert (len(built["vocab"]), len(built["merges"])) == (0, 0)
+    described = json.loads(Path(tokenizer_file(name)).read_text())
+    assert len(vocabulary.merges.pairs) == len(described["model"]["merges"])
+
+
 def test_a_tokenizer_that_would_give_other_results_is_refused(tmp_path):
     described = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text())
     described["pre_tokenizer"]["add_prefix_space"] = True
